@@ -36,7 +36,7 @@ def is_object(text: Column) -> Column:
 
 def mask_quoted_non_finite(text: Column) -> Column:
     """Replace values such as ``"NaN"`` by ``MASKED_TEXT``, so that they fail as numbers like any other string."""
-    return F.regexp_replace(text, _QUOTED_NON_FINITE, f':"{MASKED_TEXT}"')
+    return F.regexp_replace(F.try_validate_utf8(text), _QUOTED_NON_FINITE, f':"{MASKED_TEXT}"')
 
 
 def field_types(text: Column) -> Column:
@@ -45,14 +45,14 @@ def field_types(text: Column) -> Column:
     Read as text, the string ``"1"`` and the number ``1`` look alike, so every string is first given a leading
     ``s``, with which no other JSON value begins.
     """
-    marked = F.when(F.is_valid_utf8(text), F.regexp_replace(text, _STRING_LITERAL, '"s$1"'))
+    marked = F.regexp_replace(F.try_validate_utf8(text), _STRING_LITERAL, '"s$1"')
     fields = last_entry_per_key(F.map_entries(parse_object(marked, "MAP<STRING, STRING>")))
     return F.transform(fields, lambda field: entry(F.substr(field.key, F.lit(2)), _type_of_marked(field.value)))
 
 
 def _parse_framed(text: Column, data_type: str) -> Column:
     """Parse text inside an outer object, whose last field is reached only if the text ends where it should."""
-    framed = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')))
+    framed = F.concat(F.lit('{"items":['), F.try_validate_utf8(text), F.lit('],"closed":true}'))
     return F.from_json(framed, f"items ARRAY<{data_type}>, closed BOOLEAN, damaged STRING", _OPTIONS)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rateloom.functions.epoch import QUARTER_HOUR, floor_to
 from rateloom.operators.providers import LandedCalls, assess_coin_responses, assess_pair_calls, assess_quote_responses
 from rateloom.operators.watchlists import expected_calls, for_each_poll
+from rateloom.schema import COIN_PROVIDER, QUOTE_PROVIDER
 
 
 class SortedCalls(NamedTuple):
@@ -69,7 +70,8 @@ def outages(outcomes: DataFrame, slot_seconds: int = QUARTER_HOUR) -> DataFrame:
 def poll_progress(landed: LandedCalls) -> DataFrame:
     """Per poll and provider, the calls it should have made, those that landed, and those that raised an error."""
     columns = ("poll_id", "source", "seq", F.isnotnull("error").alias("raised"))
-    calls = landed.responses.select(*columns).unionByName(assess_pair_calls(landed.pair_calls).select(*columns))
+    responses = landed.responses.where(F.col("source").isin(QUOTE_PROVIDER, COIN_PROVIDER))
+    calls = responses.select(*columns).unionByName(assess_pair_calls(landed.pair_calls).select(*columns))
     counts = (
         calls.distinct()
         .groupBy("poll_id", "source")

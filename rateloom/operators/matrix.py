@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateloom.operators.skew import shuffle_width
 
-_TILE = ("_tile_row", "_tile_column")
+# Tiles reach their tasks by hashing, which evens out only if there are several per task.
+_TILES_PER_TASK = 4
 
 
 def matrix_cells(rows: DataFrame, row_label: str, columns: DataFrame, column_label: str, matrix: str) -> DataFrame:
@@ -18,16 +19,15 @@ def matrix_cells(rows: DataFrame, row_label: str, columns: DataFrame, column_lab
     keeps its tile from matrix to matrix, so aggregating over the matrices combines well before the next shuffle.
     """
     tasks = shuffle_width(rows.sparkSession)
-    bands = math.isqrt(tasks - 1) + 1
+    bands = math.ceil(math.sqrt(tasks * _TILES_PER_TASK))
     every_band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
+    tile = [matrix, "_tile_row", "_tile_column"]
 
-    def band_of(label: str) -> Column:
-        return F.pmod(F.hash(label), F.lit(bands))
+    def tiled(side: DataFrame, label: str, own_axis: str, other_axis: str) -> DataFrame:
+        banded = side.withColumn(own_axis, F.pmod(F.hash(label), F.lit(bands))).withColumn(other_axis, every_band)
+        # A fixed partition count keeps adaptive execution from merging tasks because their inputs are small.
+        return banded.repartition(tasks, *tile)
 
-    def tiled(side: DataFrame, tile: tuple[Column, Column]) -> DataFrame:
-        # The fixed partition count keeps adaptive execution from merging tasks by the size of their small inputs.
-        return side.select("*", *map(lambda band, name: band.alias(name), tile, _TILE)).repartition(tasks, *keys)
-
-    keys = [matrix, *_TILE]
-    left, right = tiled(rows, (band_of(row_label), every_band)), tiled(columns, (every_band, band_of(column_label)))
-    return left.join(right, keys).drop(*_TILE)
+    left = tiled(rows, row_label, "_tile_row", "_tile_column")
+    right = tiled(columns, column_label, "_tile_column", "_tile_row")
+    return left.join(right, tile).drop("_tile_row", "_tile_column")

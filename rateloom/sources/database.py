@@ -57,14 +57,21 @@ class Database:
         rates.write.option("numPartitions", self.max_connections).jdbc(self.url, table, "append", self.options)
 
 
+def named_database(spark: SparkSession) -> Database:
+    """The database in the settings ``spark.rateloom.jdbc.{url,user,password,driver,maxConnections}``."""
+
+    def setting(name: str) -> str | None:
+        return spark.conf.get(SETTING_PREFIX + name, None)
+
+    if not (url := setting("url")):
+        raise ValueError(f"Set {SETTING_PREFIX}url to the JDBC address of the database.")
+    properties = {name: value for name in ("user", "password", "driver") if (value := setting(name))}
+    return Database(url, properties, int(setting("maxConnections") or Database.max_connections))
+
+
 def configured_database(spark: SparkSession) -> Database:
-    """The database named by the ``spark.rateloom.jdbc.*`` settings; a local session may do without one."""
-    names = ("url", "user", "password", "driver", "maxConnections")
-    settings = {name: value for name in names if (value := spark.conf.get(SETTING_PREFIX + name, None))}
-    if "url" not in settings:
-        return embedded_database(spark)
-    url, max_connections = settings.pop("url"), int(settings.pop("maxConnections", Database.max_connections))
-    return Database(url, settings, max_connections)
+    """The database that the settings name, or else an embedded one."""
+    return named_database(spark) if spark.conf.get(f"{SETTING_PREFIX}url", None) else embedded_database(spark)
 
 
 def embedded_database(spark: SparkSession) -> Database:

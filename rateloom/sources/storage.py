@@ -70,6 +70,11 @@ class SharedPath:
         """Whether a single file is there."""
         return self._files.isFile(self._path)
 
+    def create_folder_if_missing(self) -> None:
+        """Make a folder here, with its parents, unless something is already there."""
+        if not self.exists():
+            self._files.mkdirs(self._path)
+
     def children(self) -> list[str]:
         """The names of the entries of a folder."""
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]

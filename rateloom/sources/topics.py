@@ -10,12 +10,14 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateloom.schema import MESSAGE_SCHEMA
 from rateloom.sources.landed import stream_parquet
 from rateloom.sources.storage import SharedPath
 
 StartingPosition = Literal["earliest", "latest"]
 
+# Spark puts a partition column last. Declaring it so lets a stream start before the first topic folder exists.
+_FOLDER_SCHEMA = "message_id BIGINT, appended_at TIMESTAMP, value BINARY, topic STRING"
+
 
 class Topics(Protocol):
     """A set of named, append-only message logs."""
@@ -46,11 +48,12 @@ class FolderTopics:
 
     def read(self, *topics: str) -> DataFrame:
         """All messages that the given topics hold now."""
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.root).where(F.col("topic").isin(*topics))
+        return self.spark.read.schema(_FOLDER_SCHEMA).parquet(self.root).where(F.col("topic").isin(*topics))
 
     def subscribe(self, topic: str, starting: StartingPosition, checkpoint: str) -> DataFrame:
         """Stream a topic. A first start at ``latest`` records the backlog's files as done without opening them."""
-        files = stream_parquet(self.spark, self.root, MESSAGE_SCHEMA, self.files_per_batch)
+        SharedPath(self.spark, self.root).create_folder_if_missing()
+        files = stream_parquet(self.spark, self.root, _FOLDER_SCHEMA, self.files_per_batch)
         subscribed = SharedPath(self.spark, f"{checkpoint}/subscribed")
         if not subscribed.exists():
             if starting == "latest":
@@ -59,7 +62,7 @@ class FolderTopics:
         return files.where(F.col("topic") == topic)
 
     def _skip_backlog(self, checkpoint: str) -> None:
-        backlog = stream_parquet(self.spark, self.root, MESSAGE_SCHEMA)
+        backlog = stream_parquet(self.spark, self.root, _FOLDER_SCHEMA)
         unread = backlog.writeStream.foreachBatch(lambda batch, batch_id: None)
         unread.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 

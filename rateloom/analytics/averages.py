@@ -1,10 +1,12 @@
 """Candles, and averages by time, by period, over a moving window and with exponential weights."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateloom.analytics.observations import closes, closing_point, in_periods, opening_rate, points
-from rateloom.functions.epoch import DAY, HOUR, WEEK, floor_to, utc_day
+from rateloom.functions.epoch import DAY, HOUR, floor_to, utc_day
 from rateloom.operators.timeline import BLOCK, into_blocks, without_repeats
 from rateloom.schema import PAIR, SERIES, SERIES_SCHEMA
 
@@ -13,6 +15,9 @@ CANDLE_SCHEMA = (
     "open_rate DOUBLE, high_rate DOUBLE, low_rate DOUBLE, close_rate DOUBLE, n_observations BIGINT"
 )
 
+# A smoothing block is as long as its weights can decay without harm to doubles: about eight weeks at weight 0.1.
+_DECAY_PER_BLOCK = 1e-60
+
 
 def hourly_candles(raw: DataFrame) -> DataFrame:
     """Per series and hour, the open, high, low and close of its observations."""
@@ -86,42 +91,47 @@ def moving_bands(raw: DataFrame, window_seconds: int = HOUR) -> DataFrame:
 def smoothed_closes(raw: DataFrame, weight: float = 0.1) -> DataFrame:
     """Each series' hourly closes with their exponential moving average; ``weight`` is the newest close's share.
 
-    The recurrence is linear, so within a week the level is ``kept * level at the week's start + added``, and both
-    terms are running aggregates. Folding one such pair per week then gives every week's starting level.
+    The recurrence is linear, so within a block of hours the level is ``kept * level before the block + added``,
+    and both terms are running aggregates. Folding one such pair per block gives every block's starting level.
     """
-    if not 0 < weight <= 0.9:
-        raise ValueError("weight must be above 0 and at most 0.9")
-    hourly = closes(raw, SERIES, HOUR).withColumn("week", floor_to("period", WEEK))
-    week = Window.partitionBy(*SERIES, "week").orderBy("period")
-    terms = hourly.withColumn("kept", F.pow(1 - weight, F.row_number().over(week))).withColumn(
-        "added", F.col("kept") * F.sum(weight * F.col("rate") / F.col("kept")).over(week)
+    if not 0 < weight < 1:
+        raise ValueError("weight must lie between 0 and 1")
+    block_seconds = int(math.log(_DECAY_PER_BLOCK, 1 - weight)) * HOUR
+    block = Window.partitionBy(*SERIES, BLOCK).orderBy("period")
+    rate, scale = F.col("rate"), _DECAY_PER_BLOCK / F.col("kept")
+    terms = (
+        closes(raw, SERIES, HOUR)
+        .withColumn(BLOCK, floor_to("period", block_seconds))
+        .withColumn("kept", F.pow(1 - weight, F.row_number().over(block)))
+        .withColumn("added", F.sum(weight * rate * scale).over(block) / scale)
     )
-    is_first = F.col("period") == F.col("first_period")
-    return terms.join(_starting_levels(terms), [*SERIES, "week"]).select(
+    smoothed = _advance(F.col("level"), F.struct("kept", "added"))
+    return terms.join(_starting_levels(terms), [*SERIES, BLOCK]).select(
         *SERIES,
         F.timestamp_seconds("period").alias("hour_start"),
-        F.col("rate").alias("close_rate"),
-        F.when(is_first, F.col("rate")).otherwise(_advance(F.col("level"), F.struct("kept", "added"))).alias("smoothed_rate"),
+        rate.alias("close_rate"),
+        F.when(F.col("period") == F.col("first_period"), rate).otherwise(smoothed).alias("smoothed_rate"),
     )
 
 
 def _starting_levels(terms: DataFrame) -> DataFrame:
-    """Per series and week, the smoothed level before its first close. A series starts at its own first close."""
-    weeks = terms.groupBy(*SERIES, "week").agg(
+    """Per series and block, the smoothed level before its first close. A series starts at its own first close."""
+    blocks = terms.groupBy(*SERIES, BLOCK).agg(
         F.min("period").alias("first_period"),
         F.min_by("rate", "period").alias("first_rate"),
         *(F.max_by(term, "period").alias(term) for term in ("kept", "added")),
     )
-    series = Window.partitionBy(*SERIES).orderBy("week")
-    earlier_weeks = F.collect_list(F.struct("kept", "added")).over(series.rowsBetween(Window.unboundedPreceding, -1))
-    folded = weeks.withColumns(
+    series = Window.partitionBy(*SERIES).orderBy(BLOCK)
+    earlier_blocks = F.collect_list(F.struct("kept", "added")).over(series.rowsBetween(Window.unboundedPreceding, -1))
+    histories = blocks.withColumns(
         {
-            "earlier_weeks": earlier_weeks,
+            "earlier_blocks": earlier_blocks,
             "first_period": F.first("first_period").over(series),
             "first_rate": F.first("first_rate").over(series),
         }
     )
-    return folded.select(*SERIES, "week", "first_period", F.aggregate("earlier_weeks", "first_rate", _advance).alias("level"))
+    level = F.aggregate("earlier_blocks", "first_rate", _advance)
+    return histories.select(*SERIES, BLOCK, "first_period", level.alias("level"))
 
 
 def _advance(level: Column, step: Column) -> Column:

@@ -11,10 +11,14 @@ from rateloom.schema import SERIES
 def rate_board(raw: DataFrame) -> DataFrame:
     """Per series, its two newest points and how far it lags behind the newest observation of all.
 
-    Spark applies the rank filter before the window's shuffle, so each task sends two rows per series at most.
+    Spark applies a rank filter before its window's shuffle. Ranking within each input partition first thus lets
+    only two seconds per series leave a task, and keeps a flood of copies from meeting in one.
     """
+    rates = usable_rates(raw).withColumn("split", F.spark_partition_id())
+    within_split = F.dense_rank().over(Window.partitionBy(*SERIES, "split").orderBy(F.desc("timestamp")))
+    candidates = points(rates.withColumn("place", within_split).where(F.col("place") <= 2))
     newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("timestamp"))
-    last_two = points(raw).withColumn("place", F.row_number().over(newest_first)).where(F.col("place") <= 2)
+    last_two = candidates.withColumn("place", F.row_number().over(newest_first)).where(F.col("place") <= 2)
     newest_of_all = usable_rates(raw).agg(F.max("timestamp")).scalar()
     runner_up = F.col("place") == 2
     board = last_two.groupBy(*SERIES).agg(

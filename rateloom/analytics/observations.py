@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateloom.functions.epoch import HOUR, floor_to, in_calendar
-from rateloom.functions.numbers import is_usable_rate
+from rateloom.functions.numbers import is_usable_rate, log_ratio
 from rateloom.operators.quantiles import Medians, with_exact_medians
 from rateloom.operators.timeline import with_previous_period
 from rateloom.schema import PAIR, RAW_COLUMNS, SERIES
@@ -72,5 +72,5 @@ def median_rates(raw: DataFrame, span: int) -> DataFrame:
 def hourly_returns(raw: DataFrame) -> DataFrame:
     """Per pair and ``hour``, the ``log_return`` of its median rate since the hour before, where both exist."""
     paired = with_previous_period(median_rates(raw, HOUR), PAIR, "period", HOUR, "rate")
-    log_return = F.log(F.col("rate") / F.col("previous"))
+    log_return = log_ratio(F.col("rate"), F.col("previous"))
     return paired.select(*PAIR, F.col("period").alias("hour"), log_return.alias("log_return"))

@@ -1,10 +1,11 @@
 """How much rates move: top movers, volatility, drawdowns and correlations."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateloom.analytics.observations import closes, closing_point, hourly_returns, in_periods, opening_rate, points
 from rateloom.functions.epoch import DAY, MINUTE, floor_to, utc_day
+from rateloom.functions.numbers import log_ratio
 from rateloom.operators.matrix import matrix_cells
 from rateloom.schema import PAIR, SERIES, USD
 from rateloom.sources.storage import checkpoint
@@ -36,9 +37,10 @@ def realized_volatility(raw: DataFrame, slot_seconds: int = 5 * MINUTE) -> DataF
     """Per series and day, the root of the summed squared log returns between slot closes, not annualized."""
     slots = closes(raw, SERIES, slot_seconds).withColumn("day", utc_day("period"))
     previous = F.lag("rate").over(Window.partitionBy(*SERIES, "day").orderBy("period"))
-    returns = slots.withColumn("log_return", F.log(F.col("rate") / previous)).where(F.isnotnull("log_return"))
-    return returns.groupBy(*SERIES, "day").agg(
-        F.count("*").alias("n_returns"), F.sqrt(F.sum(F.col("log_return") * F.col("log_return"))).alias("volatility")
+    steps = slots.withColumn("previous", previous).where(F.isnotnull("previous"))
+    log_return = log_ratio(F.col("rate"), F.col("previous"))
+    return steps.groupBy(*SERIES, "day").agg(
+        F.count("*").alias("n_returns"), F.sqrt(F.sum(log_return**2)).alias("volatility")
     )
 
 
@@ -51,7 +53,7 @@ def deepest_drawdowns(raw: DataFrame) -> DataFrame:
     point = F.struct("rate", "timestamp")
     earliest_high = F.struct("rate", (-F.col("timestamp")).alias("negated_second"))
 
-    def fall(peak: str, trough: str):
+    def fall(peak: str, trough: str) -> Column:
         return F.struct(
             (F.col(f"{trough}.rate") / F.col(f"{peak}.rate")).alias("trough_ratio"),
             F.timestamp_seconds(f"{trough}.timestamp").alias("trough_ts"),

@@ -55,6 +55,7 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder to write to"},
     "--save": {"help": "new folder for the whole result; without it the first rows are shown"},
     "--topics": {"required": True, "help": f"{_KAFKA_PREFIX}host:port, or a folder with one subfolder per topic"},
+    "--kafka-option": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
     "--topic": {"default": CURRENCY_TOPIC, "help": "topic to read, or to write to where no route applies"},
     "--route": {"nargs": 2, "action": "append", "default": [], "metavar": ("SOURCE", "TOPIC")},
     "--rejected": {"help": "folder for the report of failed calls"},
@@ -75,9 +76,10 @@ _OPTIONS = {
 }
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
-_SUBSCRIPTION = ("--topics", "--topic", "--checkpoint", "--starting", "--interval")
+_TOPIC = ("--topics", "--kafka-option", "--topic")
+_SUBSCRIPTION = (*_TOPIC, "--checkpoint", "--starting", "--interval")
 _RAW_TABLE = ("--namespace", "--table", "--warehouse")
-_PUBLISHING = ("--data", "--topics", "--topic", "--route")
+_PUBLISHING = ("--data", *_TOPIC, "--route")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -188,7 +190,7 @@ def run_all(spark: SparkSession, options: Options) -> int:
     return _verdict(run_end_to_end(landed, subscription, raw, keyed, options.output, _routing(options)))
 
 
-@_command("--topics", "--topic", *_RAW_TABLE)
+@_command(*_TOPIC, *_RAW_TABLE)
 def backfill(spark: SparkSession, options: Options) -> None:
     """Insert the rates of a topic or its archive that the raw table lacks."""
     inserted = upkeep.backfill(_topics(spark, options).read(options.topic), _raw_table(spark, options))
@@ -238,7 +240,7 @@ def growth(spark: SparkSession, options: Options) -> None:
 
 def _topics(spark: SparkSession, options: Options) -> Topics:
     if options.topics.startswith(_KAFKA_PREFIX):
-        return KafkaTopics(spark, options.topics.removeprefix(_KAFKA_PREFIX))
+        return KafkaTopics(spark, options.topics.removeprefix(_KAFKA_PREFIX), dict(options.kafka_option))
     return FolderTopics(spark, options.topics)
 
 

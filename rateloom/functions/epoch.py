@@ -21,6 +21,11 @@ def in_calendar(seconds: ColumnOrName) -> Column:
     return as_column(seconds).between(FIRST_SECOND, LAST_SECOND)
 
 
+def instant(seconds: ColumnOrName) -> Column:
+    """The timestamp of an epoch second, or null outside years 1 to 9999."""
+    return F.when(in_calendar(seconds), F.timestamp_seconds(seconds))
+
+
 def floor_to(seconds: ColumnOrName, span: int) -> Column:
     """The first second of the ``span``-second period that holds an epoch second, also before 1970."""
     return as_column(seconds) - F.pmod(seconds, F.lit(span))
@@ -31,6 +36,6 @@ def utc_day(seconds: ColumnOrName) -> Column:
     return F.when(in_calendar(seconds), F.date_from_unix_date(F.floor(as_column(seconds) / DAY).cast("int")))
 
 
-def utc_day_of_instant(instant: ColumnOrName) -> Column:
+def utc_day_of_instant(timestamp: ColumnOrName) -> Column:
     """The date of a timestamp."""
-    return utc_day(F.unix_seconds(instant))
+    return utc_day(F.unix_seconds(timestamp))

@@ -25,6 +25,12 @@ def midpoint(low: Column, high: Column) -> Column:
     return low + (high - low) / 2
 
 
+def log_ratio(numerator: Column, denominator: Column) -> Column:
+    """The natural logarithm of one usable rate over another; finite even where the quotient is not."""
+    ratio = numerator / denominator
+    return F.when(is_usable_rate(ratio), F.log(ratio)).otherwise(F.log(numerator) - F.log(denominator))
+
+
 def round_to_millionths(value: ColumnOrName) -> Column:
     """Round to six decimals exactly as Python's ``round(value, 6)`` does.
 

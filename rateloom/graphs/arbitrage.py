@@ -9,7 +9,7 @@ from rateloom.graphs.kernels import MIN_IMPROVEMENT, profitable_loop
 from rateloom.graphs.reach import both_ways
 from rateloom.operators.skew import by_group_size, salted_join
 from rateloom.schema import PAIR, SERIES, SNAPSHOT
-from rateloom.sources.storage import checkpoint
+from rateloom.sources.storage import checkpoint, no_rows
 
 _GRAPH = ["source", "period"]
 _LOOP_SCHEMA = "source STRING, period BIGINT, symbols ARRAY<STRING>, gain DOUBLE"
@@ -89,7 +89,7 @@ def _loops_by_joins(legs: DataFrame) -> DataFrame:
     start = {"path": F.array("symbol"), "scores": F.array(F.lit(0.0)), "changed": F.lit(True)}
     paths = checkpoint(legs.select(*_GRAPH, F.col("base_currency").alias("symbol")).distinct().withColumns(start))
     outgoing = legs.withColumnRenamed("base_currency", "symbol")
-    loops = legs.sparkSession.createDataFrame([], _LOOP_SCHEMA).limit(0)
+    loops = no_rows(legs.sparkSession, _LOOP_SCHEMA)
     score = F.element_at("scores", -1)
     while not paths.where("changed").isEmpty():
         offer = F.struct((score + F.log("worth")).alias("score"), "path", "scores")

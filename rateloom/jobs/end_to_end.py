@@ -30,5 +30,6 @@ def run_end_to_end(
     publish_envelopes(landed, subscription.topics, routing, f"{report_folder}/rejected_calls")
     ingest_rates(replace(subscription, interval=None), raw).awaitTermination()
     report = build_and_check_models(raw.spark, raw.name, f"{raw.namespace}.{STAGING_VIEW}", keyed)
-    report.results.withColumn("passed", F.lit(report.passed)).write.parquet(f"{report_folder}/checks", mode="overwrite")
+    results = report.results.withColumn("passed", F.lit(report.passed))
+    ParquetTable(raw.spark, f"{report_folder}/checks", results.schema.toDDL()).replace(results)
     return report

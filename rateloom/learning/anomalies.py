@@ -63,7 +63,7 @@ def _expected_log_rates(rates: DataFrame) -> DataFrame:
     cells = cells.join(_daily_levels(cells), ["period", *PAIR])
     for keys in _EFFECTS:
         cells = _add_median_effect(checkpoint(cells), keys)
-    return cells.select(*_CELL, "expected")
+    return checkpoint(cells.select(*_CELL, "expected"))
 
 
 def _daily_levels(cells: DataFrame) -> DataFrame:

@@ -1,9 +1,7 @@
-"""The structure of hourly returns: each pair's beta, groups of pairs that behave alike, and common factors."""
+"""The structure of hourly returns: each pair's beta, and groups of pairs that behave alike."""
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,26 +11,18 @@ from rateloom.operators.quantiles import Medians, with_exact_medians
 from rateloom.schema import PAIR, USD
 from rateloom.sources.storage import checkpoint
 
-FACTOR_SCHEMA = "component INT, target_currency STRING, loading DOUBLE, variance_share DOUBLE"
-
-# Returns, and shares of variance, below this count as none.
-_NEGLIGIBLE = 1e-9
-
-# MLlib decomposes the covariance matrix in one process; with this many currencies it takes 200 MB.
-_MAX_FACTOR_CURRENCIES = 5_000
+# An hour counts as flat if its return is smaller than this.
+_FLAT_RETURN = 1e-9
 
 
 def pair_betas(raw: DataFrame, benchmark: tuple[str, str] = (USD, "EUR"), min_hours: int = 3) -> DataFrame:
-    """Per pair, the least-squares line of its hourly returns on the benchmark pair's; null if that never moves.
-
-    All lines are fitted in one aggregation. The broadcast benchmark has one row per calendar hour at most.
-    """
+    """Per pair, the least-squares line of its hourly returns on the benchmark pair's; null if that never moves."""
     returns = checkpoint(hourly_returns(raw))
     base, target = benchmark
     market = returns.where((F.col("base_currency") == base) & (F.col("target_currency") == target))
     moves = F.stddev_pop("market") >= MIN_DEVIATION
     return (
-        returns.join(F.broadcast(market.select("hour", F.col("log_return").alias("market"))), "hour")
+        returns.join(market.select("hour", F.col("log_return").alias("market")), "hour")
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("n_hours"),
@@ -53,7 +43,7 @@ def behavior_clusters(raw: DataFrame, clusters: int = 4, min_returns: int = 3, s
             .agg(
                 F.count("*").alias("n_returns"),
                 F.max("typical_move").alias("typical_move"),
-                (F.count_if(F.col("move") < _NEGLIGIBLE) / F.count("*")).alias("flat_share"),
+                (F.count_if(F.col("move") < _FLAT_RETURN) / F.count("*")).alias("flat_share"),
             )
         )
 
@@ -71,33 +61,3 @@ def behavior_clusters(raw: DataFrame, clusters: int = 4, min_returns: int = 3, s
     examples = VectorAssembler(inputCols=list(scores), outputCol="features").transform(profiles.withColumns(scores))
     model = KMeans(k=clusters, seed=seed, maxIter=200, predictionCol="cluster").fit(examples)
     return model.transform(examples).select(*profiles.columns, "cluster")
-
-
-def return_factors(raw: DataFrame, base: str = USD, components: int = 3, max_return: float = 0.05) -> DataFrame:
-    """The leading principal components of the hourly returns from ``base`` to all its targets.
-
-    Returns beyond ``max_return`` are bad ticks and are left out; missing ones count as 0. Each hour becomes one
-    vector, MLlib sums their covariance across the cluster, and only that matrix is decomposed centrally.
-    Loadings have unit length, with the largest positive.
-    """
-    spark = raw.sparkSession
-    returns = hourly_returns(raw.where(F.col("base_currency") == base))
-    returns = checkpoint(returns.where(F.abs("log_return") <= max_return))
-    distinct_targets = returns.select("target_currency").distinct()
-    targets = sorted(target for (target,) in distinct_targets.take(_MAX_FACTOR_CURRENCIES + 1))
-    if len(targets) > _MAX_FACTOR_CURRENCIES:
-        raise ValueError(f"{base} has returns against more than {_MAX_FACTOR_CURRENCIES} symbols")
-    by_target = F.map_from_entries(F.collect_list(F.struct("target_currency", "log_return")))
-    row = F.transform(F.lit(targets).cast("array<string>"), lambda name: F.zeroifnull(F.try_element_at("by_target", name)))
-    hours = checkpoint(returns.groupBy("hour").agg(by_target.alias("by_target")).select(row.alias("returns")))
-    if hours.distinct().limit(2).count() < 2:
-        return spark.createDataFrame([], FACTOR_SCHEMA)
-    vectors = hours.select(array_to_vector("returns").alias("returns"))
-    model = PCA(k=min(components, len(targets)), inputCol="returns").fit(vectors)
-    loadings = [
-        (number, target, float(loading * np.sign(axis[np.abs(axis).argmax()])), float(share))
-        for number, (axis, share) in enumerate(zip(model.pc.toArray().T, model.explainedVariance, strict=True), start=1)
-        if share >= _NEGLIGIBLE
-        for target, loading in zip(targets, axis, strict=True)
-    ]
-    return spark.createDataFrame(loadings, FACTOR_SCHEMA)

@@ -94,8 +94,9 @@ class _AcrossTasks:
         )
 
     def attach(self, rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+        rows = checkpoint(rows.drop("n_values"))
         medians = self.summarize(rows, keys, value).select(*keys, "n_values", F.col("median").alias(name))
-        return salted_join(rows.drop("n_values"), checkpoint(medians), keys)
+        return salted_join(rows, medians, keys)
 
     def _narrow(self, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
         shares = [step / _SLICES for step in range(1, _SLICES)]

@@ -1,5 +1,6 @@
 """Tools that keep one hot key or group from landing in a single task."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 from rateloom.sources.storage import checkpoint
 
 GROUP_LIMIT_SETTING = "spark.rateloom.groupRowLimit"
-DEFAULT_GROUP_LIMIT = 500_000
+DEFAULT_GROUP_LIMIT = 1_000_000
 
-# A key that holds more than this share of a table is salted. At most 1 / HOT_SHARE keys can.
-HOT_SHARE = 0.002
+# Up to this many oversized groups are told apart by a filter, and more by a join.
+MAX_LISTED_GROUPS = 1_000
+
+# With this many histogram buckets per shuffle partition, only a hot key can make its bucket stand out.
+_BUCKETS_PER_TASK = 32
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -30,33 +34,43 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], small: Transform, large:
     """Apply ``small`` to the groups that fit into a task and ``large`` to all others, and unite the results.
 
     The groups are counted first, which reads only the keys and combines before it shuffles. ``large`` is not
-    called if every group fits. Keys must not be null.
+    called if every group fits. Groups are known by a hash; a collision can only make a small one count as large.
     """
-    sizes = rows.groupBy(*keys).count()
-    oversized = sizes.where(F.col("count") > group_limit(rows.sparkSession)).select(*keys)
-    if oversized.isEmpty():
+    hashed = rows.withColumn("_group", F.xxhash64(*keys))
+    oversized = hashed.groupBy("_group").count().where(F.col("count") > group_limit(rows.sparkSession)).drop("count")
+    listed = [str(group) for (group,) in oversized.orderBy("_group").take(MAX_LISTED_GROUPS + 1)]
+    if not listed:
         return small(rows)
-    marked = salted_join(rows, checkpoint(oversized).withColumn("_oversized", F.lit(True)), keys, "left")
-    fitting = marked.where(F.isnull("_oversized")).select(*rows.columns)
-    return small(fitting).unionByName(large(marked.where("_oversized").select(*rows.columns)))
+    if len(listed) <= MAX_LISTED_GROUPS:
+        marked = hashed.withColumn("_large", F.expr(f"_group IN ({', '.join(listed)})"))
+    else:
+        flags = checkpoint(oversized).withColumn("_large", F.lit(True))
+        marked = salted_join(hashed, flags, ["_group"], "left").fillna({"_large": False})
+    fitting, too_large = (marked.where(F.col("_large") == flag).select(*rows.columns) for flag in (False, True))
+    return small(fitting).unionByName(large(too_large))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a lookup table of any size that has few rows per key, spreading the hot keys of ``rows``.
 
-    One extra pass over the keys finds the hot ones with a fixed-size sketch. Their rows are salted with the
-    number of the partition they come from, which a retried task reproduces and which also separates exact
-    copies; only their lookup rows are repeated for every salt. ``how`` is an inner or left join of any kind.
+    One extra pass counts the keys in a histogram of fixed size. A bucket that would fill more than half a task is
+    split in proportion, and only its lookup rows are repeated. A row's salt comes from the number of its partition,
+    which a retried task reproduces and which also separates exact copies. ``how`` is ``inner`` or any left join.
     """
-    key_hash = F.xxhash64(*keys)
-    [hot_hashes] = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
-    salts = F.when(key_hash.isin(hot_hashes), shuffle_width(rows.sparkSession)).otherwise(1)
+    tasks = shuffle_width(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)).cast("int")
+    histogram = dict(rows.groupBy(bucket).count().collect())
+    half_a_task = sum(histogram.values()) / tasks / 2
+    splits = [f"{number}, {math.ceil(n / half_a_task)}" for number, n in histogram.items() if n > half_a_task]
+    if not splits:
+        return rows.join(lookup, list(keys), how)
+    salts = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(splits)})"), bucket), F.lit(1))
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Before costly per-row work, spread a scan that has fewer splits than there are cores. Larger ones pass."""
+    """Before costly per-row work, spread a scan that would leave over half of the cores idle. Larger ones pass."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 < cores else rows

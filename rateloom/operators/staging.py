@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateloom.functions.epoch import FIRST_SECOND, LAST_SECOND
-from rateloom.functions.keys import hash_key
+from rateloom.functions.epoch import FIRST_SECOND, LAST_SECOND, instant
+from rateloom.functions.keys import hash_key, key_text
 from rateloom.schema import PAIR
 
 # Kept as SQL because a catalog view stores its definition as text.
@@ -28,6 +28,16 @@ def keyed_rates(raw: DataFrame) -> DataFrame:
     return raw.withColumn("hash_key", hash_key()).selectExpr("hash_key", *STAGED_SELECT_LIST)
 
 
+def times_sharing_keys(raw: DataFrame) -> DataFrame:
+    """Every ``ts`` that a row with one of these rows' keys could have.
+
+    The hashed text skips nulls, so it does not tell which of its parts is the time: source ``5`` without a
+    timestamp has the key of timestamp 5 without a source. Any part, or none, may thus be the time.
+    """
+    parts = raw.select(F.explode(F.array_append(F.split(key_text(), "[|]+"), "")).alias("part"))
+    return parts.select(instant(F.col("part").try_cast("bigint")).alias("ts"))
+
+
 def loaded_between(raw: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
     """The raw rows appended from ``start`` until before ``end``; either side may be open."""
     if start is not None:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rateloom.learning import anomalies, call_failures, forecast, structure
+from rateloom.learning import anomalies, call_failures, factors, forecast, structure
 from rateloom.plans.workspace import EARLIER_RUNS, raw_rates
 from rateloom.sources.landed import read_table
 
@@ -21,7 +21,7 @@ def cluster_pairs_by_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def currency_return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three common factors behind the currencies' hourly returns against USD."""
-    return structure.return_factors(raw_rates(spark, data_dir))
+    return factors.return_factors(raw_rates(spark, data_dir))
 
 
 def forecast_hourly_moves(spark: SparkSession, data_dir: str, train_until: datetime = EARLIER_RUNS[-1]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rateloom.operators.providers import LandedCalls
 from rateloom.sources.landed import read_table, table_path
-from rateloom.sources.raw_table import RawTable
+from rateloom.sources.raw_table import RawTable, create_namespace
 from rateloom.sources.storage import scratch_folder, unique_name
 from rateloom.sources.topics import FolderTopics
 from rateloom.streaming.subscription import Subscription
@@ -42,6 +42,13 @@ def new_topics(spark: SparkSession) -> FolderTopics:
     return FolderTopics(spark, scratch_folder(spark, "topics"))
 
 
+def new_namespace(spark: SparkSession) -> str:
+    """The name of an empty namespace."""
+    name = unique_name("rate")
+    create_namespace(spark, name, scratch_folder(spark, "warehouse"))
+    return name
+
+
 def new_raw_table(spark: SparkSession) -> RawTable:
     """A raw table, not yet created, in a namespace of its own."""
     return RawTable(spark, namespace=unique_name("rate"), location=scratch_folder(spark, "warehouse"))

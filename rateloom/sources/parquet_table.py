@@ -1,4 +1,4 @@
-"""A plain Parquet folder that batches can be merged into."""
+"""A plain Parquet folder that batches can be appended to and merged into, safely against interruption."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rateloom.operators.skew import salted_join
-from rateloom.sources.storage import SharedPath, StagingFolder, cached
+from rateloom.sources.storage import SharedPath, StagingFolder, cached, no_rows
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -18,11 +18,14 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True, eq=False)
 class ParquetTable:
-    """A table with one writer at a time, split into folders by ``partition``, an expression over its columns.
+    """A table with one writer at a time, split into folders by ``partition``, a date or number derived from a row.
 
-    Parquet cannot update rows, so a merge rewrites the partitions that its batch touches, and only those. Their
-    new content is staged in a hidden folder beside it and noted as pending. If the job dies while the
-    partitions are being overwritten, the next write finishes that step from the staged copy, so nothing is lost.
+    Parquet cannot update rows, so a merge rewrites the partitions that its batch touches, and only those. Every
+    change is first written to a hidden folder beside the table and noted there as pending. If the job dies while
+    the change is being put in place, the next write finishes it from that copy, so no row is lost.
+
+    ``gather`` brings the rows of a partition together before writing, so that it gets few and large files. Turn it
+    off for rows that have already been through ``gathered``.
     """
 
     spark: SparkSession
@@ -30,6 +33,7 @@ class ParquetTable:
     schema: str
     partition: Column | None = None
     partition_name: str = "day"
+    gather: bool = True
 
     def exists(self) -> bool:
         """Whether the table has been built; a half-written first build or rebuild does not count."""
@@ -37,81 +41,70 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """All rows; none if the table has not been built."""
-        return self.read_partitions(F.lit(True))
-
-    def read_partitions(self, wanted: Column) -> DataFrame:
-        """The rows of the partitions that meet a condition on the partition column, which is read as text."""
-        if not self.exists():
-            return self._no_rows()
-        return self._scan(self.path).where(wanted).select(*self._columns)
+        return self._read_folders([""] if self.exists() else [])
 
     def read_last_partition(self) -> DataFrame:
         """The rows of the partition whose name sorts last, found by listing folders and not by reading them."""
-        prefix = f"{self.partition_name}="
-        folders = SharedPath(self.spark, self.path).children() if self.exists() else []
-        named = [folder for folder in folders if folder.startswith(prefix) and folder != prefix + _NULL_PARTITION]
-        if not named:
-            return self._no_rows()
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{max(named)}")
+        named = sorted(folder for folder in self._stored_folders() if not folder.endswith(_NULL_PARTITION))
+        return self._read_folders(named[-1:])
 
     def read_beside(self, batch: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that a batch belongs to. Only the partitions' names are collected."""
-        if self.partition is None:
-            return self.read()
-        names = [name for (name,) in batch.select(self.partition.cast("string")).distinct().collect()]
-        stored = F.col(self.partition_name)
-        return self.read_partitions(stored.isin(names) | (stored.isNull() & F.lit(None in names)))
+        """The stored rows of the partitions that a batch belongs to. Other partitions are not even listed."""
+        return self._read_folders(self._folders_beside(batch))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
+        self._claim()
+        writer = self._writer(self._laid_out(rows)).option("partitionOverwriteMode", "static")
         self._pending.write_text(_REBUILD)
-        self._writer(self._clustered(rows), "static").parquet(self.path, mode="overwrite")
+        writer.parquet(self.path, mode="overwrite")
         self._pending.write_text("")
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at the stored ones."""
+        """Add rows, all or none, without looking at the stored ones."""
         self.recover()
-        if self.exists():
-            self._writer(self._clustered(rows), "static").parquet(self.path, mode="append")
-        else:
-            self.replace(rows)
+        self._commit(rows, overwritten=[])
 
     def merge(self, batch: DataFrame, combine: Combine) -> None:
-        """Replace the partitions that a batch touches by ``combine(their stored rows, batch)``."""
-        self.recover()
-        if not self.exists():
-            self.replace(combine(self.read(), batch))
-            return
-        stage = StagingFolder(self.spark, self._work_folder)
-        with cached(batch):
-            merged = self._clustered(combine(self.read_beside(batch), batch))
-            self._writer(merged, "static").parquet(f"{self._work_folder}/{stage.name}")
-        self._pending.write_text(stage.name)
+        """Replace the partitions that a batch touches by ``combine(their stored rows, batch)``.
+
+        The batch is evaluated twice, so cache it if it is costly. ``combine`` cannot empty a partition's folder.
+        """
         self.recover()
-        stage.discard()
+        folders = self._folders_beside(batch)
+        self._commit(combine(self._read_folders(folders), batch), overwritten=folders)
 
     def upsert(self, batch: DataFrame, key: Sequence[str]) -> None:
         """Delete the stored rows whose key is in the batch, then insert the whole batch, repeats included.
 
-        The key must be free of nulls and decide the partition.
+        Here and below, the key must be free of nulls and decide the partition.
         """
-        self.merge(batch, lambda stored, new: _without_keys_of(stored, new, key).unionByName(new))
 
-    def insert_missing(self, batch: DataFrame, key: Sequence[str]) -> None:
-        """Append one row for each key of the batch that is not stored yet; the same rules hold for the key."""
+        def replace_keys(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return salted_join(stored, new.select(*key).distinct(), key, "left_anti").unionByName(new)
+
+        with cached(batch):
+            self.merge(batch, replace_keys)
+
+    def insert_missing(self, batch: DataFrame, key: Sequence[str], look_beside: DataFrame | None = None) -> None:
+        """Append one row for each key of the batch that is not stored yet.
+
+        Where a key could be stored in another partition than its row's, ``look_beside`` gives rows of all such.
+        """
         self.recover()
         distinct = batch.dropDuplicates(list(key))
         if not self.exists():
-            self.replace(distinct)
+            self.append(distinct)
             return
         with cached(distinct):
-            self.append(distinct.join(self.read_beside(distinct), list(key), "left_anti"))
+            stored = self.read_beside(distinct if look_beside is None else look_beside)
+            self.append(distinct.join(stored, list(key), "left_anti"))
 
     def apply_changes(self, batch: DataFrame, key: Sequence[str], content: Sequence[str]) -> None:
         """Upsert a batch with one row per key, but rewrite nothing unless a stored key's ``content`` changed."""
         self.recover()
         if not self.exists():
-            self.replace(batch)
+            self.append(batch)
             return
         with cached(batch):
             stored = self.read_beside(batch)
@@ -122,12 +115,39 @@ class ParquetTable:
                 self.upsert(changes, key)
 
     def recover(self) -> None:
-        """Finish a merge that was staged but not completed. Every write does this first."""
+        """Put a staged change in place, if one is pending. This can be repeated, and every write does it first."""
         stage = self._pending.read_text()
-        if stage not in ("", _REBUILD):
-            staged = self._scan(f"{self._work_folder}/{stage}")
-            self._writer(staged, "dynamic").parquet(self.path, mode="overwrite")
-            self._pending.write_text("")
+        if stage in ("", _REBUILD):
+            return
+        replacements, additions = (f"{self._work_folder}/{stage}/overwrites={flag}" for flag in ("true", "false"))
+        if SharedPath(self.spark, replacements).exists():
+            schema = self.schema if self.partition is None else f"{self.schema}, {self.partition_name} STRING"
+            writer = self._writer(self.spark.read.schema(schema).parquet(replacements))
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        SharedPath(self.spark, additions).move_files_into(self.path)
+        self._pending.write_text("")
+
+    def _commit(self, rows: DataFrame, overwritten: list[str]) -> None:
+        """Stage rows as replacements for the ``overwritten`` folders and additions to all others, then apply them."""
+        self._claim()
+        if self._pending.read_text() == _REBUILD:
+            self.replace(rows)
+            return
+        stage, rows = StagingFolder(self.spark, self._work_folder), self._laid_out(rows)
+        if self.partition is None:
+            rows.write.parquet(f"{stage.path}/overwrites={'true' if overwritten else 'false'}")
+        else:
+            marked = rows.withColumn("overwrites", self._folder_of(F.col(self.partition_name)).isin(overwritten))
+            marked.write.partitionBy("overwrites", self.partition_name).parquet(stage.path)
+        self._pending.write_text(stage.name)
+        self.recover()
+        stage.discard()
+
+    def _claim(self) -> None:
+        """Make sure that a mistyped path cannot cost somebody else's files."""
+        folder = SharedPath(self.spark, self.path)
+        if not self._pending.exists() and folder.exists() and folder.children():
+            raise FileExistsError(f"{self.path} holds files but has no {self._work_folder}, so it is not this table.")
 
     @property
     def _work_folder(self) -> str:
@@ -142,25 +162,38 @@ class ParquetTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
+    def _folder_of(self, partition: Column) -> Column:
+        return F.concat(F.lit(f"{self.partition_name}="), F.coalesce(partition.cast("string"), F.lit(_NULL_PARTITION)))
+
+    def _stored_folders(self) -> set[str]:
+        names = SharedPath(self.spark, self.path).children() if self.exists() else []
+        return {name for name in names if name.startswith(f"{self.partition_name}=")}
 
-    def _scan(self, path: str) -> DataFrame:
-        schema = self.schema if self.partition is None else f"{self.schema}, {self.partition_name} STRING"
-        return self.spark.read.schema(schema).parquet(path)
+    def _folders_beside(self, batch: DataFrame) -> list[str]:
+        """The existing folders that a batch belongs to. Only folder names are collected."""
+        if not self.exists():
+            return []
+        if self.partition is None:
+            return [""]
+        touched = {name for (name,) in batch.select(self._folder_of(self.partition)).distinct().collect()}
+        return sorted(touched & self._stored_folders())
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files. Rebalancing splits a large partition over many tasks."""
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self._columns)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self._columns)
         if self.partition is None:
             return rows
-        return rows.withColumn(self.partition_name, self.partition).hint("rebalance", self.partition_name)
+        return (gathered(rows, self.partition) if self.gather else rows).withColumn(self.partition_name, self.partition)
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        if self.partition is None:
-            return rows.write
-        return rows.write.partitionBy(self.partition_name).option("partitionOverwriteMode", overwrite_mode)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write if self.partition is None else rows.write.partitionBy(self.partition_name)
 
 
-def _without_keys_of(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    return salted_join(stored, batch.select(*key).distinct(), key, "left_anti")
+def gathered(rows: DataFrame, partition: Column) -> DataFrame:
+    """Shuffle rows by their partition, merging small partitions into one task and splitting large ones over many."""
+    return rows.withColumn("_partition", partition).hint("rebalance", "_partition").drop("_partition")

@@ -6,6 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -55,11 +57,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty and so drops from joins and unions."""
+    return spark.range(1).select(F.inline(F.array().cast(ArrayType(StructType.fromDDL(schema))))).limit(0)
+
+
 class SharedPath:
     """A path on any file system that Spark can use, for the few operations that DataFrames do not offer."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self.path = path
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -79,6 +88,18 @@ class SharedPath:
         """The names of the entries of a folder."""
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def move_files_into(self, folder: str) -> None:
+        """Move this folder's data files and subfolders, if it has any, into another, adding to what is there."""
+        destination = SharedPath(self._spark, folder)
+        destination.create_folder_if_missing()
+        for name in self.children() if self.exists() else []:
+            source, target = (SharedPath(self._spark, f"{parent}/{name}") for parent in (self.path, folder))
+            if not target.exists():
+                if not self._files.rename(source._path, target._path):
+                    raise OSError(f"Could not move {source.path} to {target.path}")
+            elif not source.is_file():
+                source.move_files_into(target.path)
+
     def read_text(self) -> str:
         """The content of a small file; empty if there is none."""
         if not self.exists():

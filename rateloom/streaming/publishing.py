@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from rateloom.functions.epoch import MINUTE
 from rateloom.operators.envelopes import to_messages
 from rateloom.operators.providers import LandedCalls, all_envelopes
-from rateloom.operators.skew import salted_join
 from rateloom.schema import CURRENCY_TOPIC, PAIR_SCHEMA
 from rateloom.sources.parquet_table import ParquetTable
-from rateloom.sources.storage import cached
+from rateloom.sources.storage import checkpoint, no_rows
 from rateloom.streaming.subscription import start_stream
 
 _CALL_SCHEMA = (
@@ -20,8 +19,8 @@ _CALL_SCHEMA = (
 _OPEN_POLL_SCHEMA = "poll_id BIGINT, last_second BIGINT"
 _MESSAGE_SCHEMA = "message_id BIGINT, appended_at TIMESTAMP, value BINARY, poll_id BIGINT, provider STRING"
 
-# Calls and messages are stored in folders of this many consecutive poll ids, so a batch reads only recent ones.
-_POLLS_PER_FOLDER = 100_000
+# Runs of consecutive poll ids take turns among a fixed number of folders, so a batch opens only a few of them.
+_POLL_FOLDER = "pmod(poll_id div 100000, 256)"
 
 
 class EnvelopePublisher:
@@ -58,34 +57,38 @@ class EnvelopePublisher:
 
     def update(self, calls: DataFrame) -> None:
         """Store one batch of calls and publish the polls that have settled."""
-        with cached(calls):
-            seen = calls.select("poll_id", F.unix_seconds("fetched_at").alias("last_second"))
-            now = seen.agg(F.max("last_second")).first()[0]
-            if now is not None:
-                self._calls.append(calls)
-                self._release(seen, F.col("last_second") <= now - self._settle_seconds)
+        seen = calls.select("poll_id", F.unix_seconds("fetched_at").alias("last_second"))
+        now = seen.agg(F.max("last_second")).first()[0]
+        if now is not None:
+            self._calls.append(calls)
+            self._release(seen, F.col("last_second") <= now - self._settle_seconds)
 
     def finish(self) -> None:
         """Publish the polls that are still held back. Call this when the streams have ended."""
-        self._release(self._open_polls.read().limit(0), F.lit(True))
+        self._release(no_rows(self._polls.sparkSession, _OPEN_POLL_SCHEMA), F.lit(True))
 
     def read(self) -> DataFrame:
         """The published messages, each with the ``poll_id`` it stands for."""
         return self._topic.read().drop("provider")
 
     def _release(self, seen: DataFrame, is_settled: Column) -> None:
-        def publish_settled_and_keep_the_rest(held: DataFrame, new: DataFrame) -> DataFrame:
-            polls = held.unionByName(new).groupBy("poll_id").agg(F.max("last_second").alias("last_second"))
-            self._publish(polls.where(is_settled).select("poll_id"))
-            return polls.where(~is_settled)
-
-        self._open_polls.merge(seen, publish_settled_and_keep_the_rest)
+        """Publish the settled polls, and only then strike them off the list of open ones."""
+        self._open_polls.recover()
+        sightings = self._open_polls.read().unionByName(seen)
+        polls = checkpoint(sightings.groupBy("poll_id").agg(F.max("last_second").alias("last_second")))
+        self._publish(polls.where(is_settled))
+        self._open_polls.merge(polls.where(~is_settled), lambda _, still_open: still_open)
 
     def _publish(self, due: DataFrame) -> None:
-        calls = salted_join(self._calls.read_beside(due), due, ["poll_id"], "left_semi")
-        is_pair_call = F.isnull("source")
-        landed = LandedCalls(calls.where(~is_pair_call), calls.where(is_pair_call), self._polls, self._watchlists)
-        messages = to_messages(all_envelopes(landed), keep=["poll_id", "source"]).select(
+        """Calls are picked by range, which needs no shuffle, and only the finished envelopes by exact id."""
+        first, last = due.agg(F.min("poll_id"), F.max("poll_id")).first()
+        if first is None:
+            return
+        in_range, is_pair_call = F.col("poll_id").between(first, last), F.isnull("source")
+        calls, polls = self._calls.read_beside(due).where(in_range), self._polls.where(in_range)
+        landed = LandedCalls(calls.where(~is_pair_call), calls.where(is_pair_call), polls, self._watchlists)
+        envelopes = all_envelopes(landed).join(due, "poll_id")
+        messages = to_messages(envelopes, keep=["poll_id", "source"]).select(
             F.xxhash64("poll_id", "source").alias("message_id"),
             F.current_timestamp().alias("appended_at"),
             "value",
@@ -96,4 +99,4 @@ class EnvelopePublisher:
 
 
 def _by_poll_range(spark: SparkSession, path: str, schema: str) -> ParquetTable:
-    return ParquetTable(spark, path, schema, F.expr(f"poll_id div {_POLLS_PER_FOLDER}"), "poll_range")
+    return ParquetTable(spark, path, schema, F.expr(_POLL_FOLDER), "poll_range")

@@ -15,7 +15,7 @@ RATES = [0.9, 0.9, 0.9, 0.91, 0.905, 1.0, 1.0, 1.1, 1.1] * 3 + [
     *(65000.0, 15234567.5, 0.00063, 1.2e-05, 0.0, -1.5, math.nan, math.inf, -math.inf, None)
 ]
 OFFSETS = [0, 1, 59, 60, 299, 300, 301, 601, 3599, 3600, 3601, 7200, 10800, 14400, 21599, 21600, 21601, 86400]
-ODD_TIMES = [None, 0, -1, -3601, 85, MARCH_1 * 1000, 2**62, -(2**62), 253_402_300_800, -62_135_596_801]
+ODD_TIMES = [None, 0, -1, -3601, 85, MARCH_1 * 1000, 2**63 - 1, -(2**63), 253_402_300_800, -62_135_596_801]
 
 BROKEN_MESSAGES = [
     None,

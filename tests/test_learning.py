@@ -4,13 +4,15 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from rateloom.learning.anomalies import score_observations
 from rateloom.learning.call_failures import predict_failures
+from rateloom.learning.factors import return_factors
 from rateloom.learning.forecast import forecast_moves
-from rateloom.learning.structure import behavior_clusters, pair_betas, return_factors
+from rateloom.learning.structure import behavior_clusters, pair_betas
 from rateloom.plans import fitted
 from rateloom.plans.shared_sql import HOURLY_RETURNS, OBSERVATIONS, PAIR, instant
 from rateloom.plans.workspace import raw_rates
@@ -99,22 +101,35 @@ def test_clusters_are_tight_and_settled(spark, data_dir):
     assert np.choose(labels, distances).sum() <= (features**2).sum() / 2
 
 
+def principal_components(returns):
+    variances, axes = np.linalg.eigh(returns.fillna(0).cov())
+    expected = []
+    for component, variance, axis in zip((1, 2, 3), variances[::-1], axes.T[::-1], strict=False):
+        loadings, share = axis * np.sign(axis[np.abs(axis).argmax()]), float(variance / variances.sum())
+        if share >= 1e-9:
+            expected += [(component, *entry, share) for entry in zip(returns.columns, loadings.tolist(), strict=True)]
+    return expected
+
+
 def test_factors_are_the_leading_eigenvectors(spark, data_dir):
     sql = f"WITH {HOURLY_RETURNS} FROM hourly_returns WHERE base_currency = 'USD' AND abs(log_return) <= 0.05"
     returns = run_sql(data_dir, sql).to_pandas().pivot(index="hour", columns="target_currency", values="log_return")
-    variances, axes = np.linalg.eigh(returns.fillna(0).cov())
-    expected = []
-    for component in (1, 2, 3):
-        axis, share = axes[:, -component], float(variances[-component] / variances.sum())
-        loadings = axis * np.sign(axis[np.abs(axis).argmax()])
-        expected += [(component, *entry, share) for entry in zip(returns.columns, loadings.tolist(), strict=True)]
-    assert_same_rows(fitted.currency_return_factors(spark, data_dir), expected, tolerance=1e-7)
+    assert_same_rows(fitted.currency_return_factors(spark, data_dir), principal_components(returns), tolerance=1e-7)
+
+
+@pytest.mark.parametrize(("hours", "targets"), [(40, 300), (2, 300), (3, 30), (10, 2), (10, 1)])
+def test_factors_of_wide_narrow_and_low_rank_markets(spark, hours, targets):
+    returns = pd.DataFrame(np.random.default_rng(8).normal(0, 0.005, (hours, targets))).rename(columns=str)
+    levels = np.exp(returns.reindex(range(-1, hours), fill_value=0.0).cumsum()).stack()
+    rates = frame(spark, [("desk", hour * 3600, "USD", target, rate) for (hour, target), rate in levels.items()])
+    assert_same_rows(return_factors(rates), principal_components(returns), tolerance=1e-6)
 
 
 def test_a_market_that_never_moves_has_no_structure(spark):
     assert rows_of(pair_betas(steady_rates(spark))) == [("USD", "EUR", 9, None, None)]
     assert rows_of(behavior_clusters(steady_rates(spark))) == [("USD", "EUR", 9, 0.0, 1.0, 0)]
     assert rows_of(return_factors(steady_rates(spark))) == []
+    assert rows_of(return_factors(steady_rates(spark, 2.0), max_return=1)) == []
 
 
 def test_anomaly_scores_find_planted_errors_that_are_smaller_than_the_markets_moves(spark):

@@ -3,9 +3,11 @@
 import random
 import statistics
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rateloom.analytics.averages import smoothed_closes
 from rateloom.operators.envelopes import message_rates
 from rateloom.operators.matrix import matrix_cells
 from rateloom.operators.quantiles import with_exact_medians
@@ -13,7 +15,7 @@ from rateloom.operators.skew import salted_join
 from rateloom.operators.timeline import with_previous_period, with_trailing
 from rateloom.plans import market, quality
 from rateloom.sources.landed import read_table
-from tests.support import assert_same_rows, frame, physical_plan, rows_of, session_settings
+from tests.support import assert_same_rows, at, frame, physical_plan, rows_of, session_settings
 
 
 @pytest.fixture
@@ -74,6 +76,15 @@ def test_blocked_windows_see_across_block_boundaries(spark):
     assert_same_rows(trailing, [(time, len(times.intersection(range(time - 7, time)))) for time in times])
 
 
+@pytest.mark.parametrize("weight", [0.1, 0.99])
+def test_smoothing_carries_its_level_through_many_blocks(spark, weight):
+    dice = random.Random(7)
+    closes = pd.Series({hour: dice.lognormvariate(0, 4) for hour in sorted(dice.sample(range(-3000, 9000), 2000))})
+    rates = frame(spark, [("desk", hour * 3600, "USD", "EUR", rate) for hour, rate in closes.items()])
+    expected = [(at(hour * 3600), level) for hour, level in closes.ewm(alpha=weight, adjust=False).mean().items()]
+    assert_same_rows(smoothed_closes(rates, weight).select("hour_start", "smoothed_rate"), expected, tolerance=1e-12)
+
+
 def test_flattening_needs_no_shuffle_and_filters_do_not_repeat_the_parser(spark, sample_dir):
     rates = message_rates(read_table(spark, sample_dir, "rate_messages")).where("source = 'a' AND timestamp > 0")
     steps = physical_plan(rates).splitlines()

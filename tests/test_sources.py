@@ -77,6 +77,14 @@ def test_replace_ignores_the_sessions_overwrite_mode(spark, table):
     assert rows_of(table.read()) == [(11, "new")]
 
 
+@pytest.mark.parametrize("write", [ParquetTable.replace, ParquetTable.append])
+def test_a_folder_with_foreign_files_is_left_alone(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write(ParquetTable(spark, str(tmp_path), SCHEMA), frame(spark, [(1, "new")], SCHEMA))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_merge_leaves_no_staged_files_behind(spark, table, tmp_path):
     table.upsert(frame(spark, [(11, "new")], SCHEMA), ["id"])
     assert all(file.is_relative_to(table.path) for file in tmp_path.rglob("*.parquet"))

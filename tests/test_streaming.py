@@ -98,6 +98,14 @@ def test_keyed_ingest_survives_restarts_and_a_replay(spark, awkward_dir, subscri
     assert_matches_sql(table.read(), awkward_dir, ingestion_sql.STREAM_MESSAGES_TO_KEYED_TABLE)
 
 
+def test_unequal_rows_that_share_a_key_are_stored_once_even_across_days(spark, subscription, tmp_path):
+    table = keyed_table(spark, str(tmp_path / "keyed"))
+    for source, timestamp in ((None, MARCH_1), (str(MARCH_1), None)):
+        subscription.topics.publish(messages_frame(spark, [envelope(source, timestamp, {"USD": {"EUR": 0.9}})]))
+        ingest_keyed_rates(subscription, table).awaitTermination()
+    assert table.read().count() == 1
+
+
 def test_latest_skips_the_backlog_only_at_the_first_start(spark, subscription):
     table = new_raw_table(spark)
     for second, starting in ((1, "latest"), (2, "latest"), (3, "earliest")):

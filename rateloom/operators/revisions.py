@@ -1,8 +1,9 @@
-"""Copies and corrections among raw rows. All of these are aggregations, so copies combine before they shuffle."""
+"""Copies, corrections and gaps among rates. All of these are aggregations, so copies combine before they shuffle."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rateloom.functions.epoch import utc_day_of_instant
 from rateloom.schema import PAIR, RAW_COLUMNS, SNAPSHOT
 
 
@@ -22,3 +23,18 @@ def missing_rates(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     offered = candidates.select(*RAW_COLUMNS, F.lit(True).alias("missing"))
     both = offered.unionByName(stored.select(*RAW_COLUMNS, F.lit(False).alias("missing")))
     return both.groupBy(*RAW_COLUMNS).agg(F.every("missing").alias("missing")).where("missing").drop("missing")
+
+
+def reconcile(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per day and source, how two tables of keyed rates differ: rows missing from ``stored``, and surplus there."""
+    sides = expected.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
+    keys = sides.groupBy(utc_day_of_instant("ts").alias("day"), "source", "hash_key").agg(
+        F.count_if(~F.col("is_stored")).alias("expected"), F.count_if("is_stored").alias("stored")
+    )
+    matched = F.least("expected", "stored")
+    return keys.groupBy("day", "source").agg(
+        F.sum("expected").alias("n_expected"),
+        F.sum("stored").alias("n_stored"),
+        F.sum(F.col("expected") - matched).alias("n_missing"),
+        F.sum(F.col("stored") - matched).alias("n_surplus"),
+    )

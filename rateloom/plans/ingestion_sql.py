@@ -16,3 +16,9 @@ WITH {MESSAGE_RATES}
 SELECT {SERIES}, count(*) AS n_rows, count(*) FILTER (rate IS NULL OR NOT isfinite(rate)) AS n_missing_rates,
     min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
 FROM message_rates GROUP BY ALL"""
+
+REDELIVERED_MESSAGES = """
+SELECT topic, sha256(value) AS digest, count(*) AS n_deliveries,
+    make_timestamp(epoch_us(min(appended_at))) AS first_appended_at,
+    make_timestamp(epoch_us(max(appended_at))) AS last_appended_at
+FROM rate_messages WHERE octet_length(value) > 0 GROUP BY ALL HAVING n_deliveries > 1"""

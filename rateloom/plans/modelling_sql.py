@@ -40,6 +40,18 @@ INCREMENTAL_RATES_LOOKBACK = f"""
 WITH {_SEEN}, second_run AS ({_after_lookback_run("first_run", "seen_by_second_run")})
 SELECT * EXCLUDE (loaded) FROM ({_after_lookback_run("second_run", "keyed")})"""
 
+RECONCILE_KEYED_TABLE = f"""
+WITH {_PLAIN_RUNS},
+tallied AS (
+    SELECT ts, source, 'expected' AS tally FROM keyed
+    UNION ALL SELECT ts, source, 'stored' FROM third_run
+    UNION ALL SELECT ts, source, 'missing' FROM (FROM keyed EXCEPT ALL FROM third_run)
+    UNION ALL SELECT ts, source, 'surplus' FROM (FROM third_run EXCEPT ALL FROM keyed))
+SELECT ts::DATE AS day, source,
+    count(*) FILTER (tally = 'expected') AS n_expected, count(*) FILTER (tally = 'stored') AS n_stored,
+    count(*) FILTER (tally = 'missing') AS n_missing, count(*) FILTER (tally = 'surplus') AS n_surplus
+FROM tallied GROUP BY ALL"""
+
 BUILD_AND_CHECK = f"""
 WITH {_PLAIN_RUNS},
 nulls AS (
@@ -64,7 +76,7 @@ counts AS (
 SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM counts"""
 
 UPSERT_CORRECTED_RATES = f"""
-FROM exchange_rates
+SELECT * REPLACE (make_timestamp(epoch_us(loaded_at)) AS loaded_at) FROM exchange_rates
 WHERE source IS NOT NULL AND timestamp IS NOT NULL AND base_currency IS NOT NULL AND target_currency IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY {SERIES}, timestamp ORDER BY loaded_at DESC, rate DESC NULLS LAST) = 1"""
 

@@ -48,6 +48,11 @@ def daily_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_quality.nightly_build_losses(raw_rates(spark, data_dir))
 
 
+def lookback_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider, how many of a nightly build's lost rows each candidate lookback would bring back."""
+    return load_quality.lookback_recovery(raw_rates(spark, data_dir))
+
+
 def daily_source_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day and provider, the rows with missing values or unusable rates, the late ones and the copies."""
     return load_quality.source_quality(raw_rates(spark, data_dir))

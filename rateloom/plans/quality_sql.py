@@ -47,13 +47,24 @@ checked AS (
     ) AS failed_checks, {_STAGED} FROM keyed)
 SELECT CASE WHEN failed_checks = '' THEN 'clean' ELSE 'quarantine' END AS destination, * FROM checked"""
 
-DAILY_LOAD_AUDIT = f"""
-WITH arrivals AS (SELECT {LOAD_DAY} AS load_day, {TS} AS ts FROM exchange_rates),
+_MARKS = f"""arrivals AS (SELECT {LOAD_DAY} AS load_day, source, {TS} AS ts FROM exchange_rates),
 marks AS (
     SELECT load_day,
         (SELECT max(ts) FROM arrivals WHERE load_day < days.load_day) AS mark_before,
         (SELECT max(ts) FROM arrivals WHERE load_day <= days.load_day) AS mark_after
-    FROM (SELECT DISTINCT load_day FROM arrivals) days)
+    FROM (SELECT DISTINCT load_day FROM arrivals) days)"""
+
+LOOKBACK_RECOVERY = f"""
+WITH {_MARKS},
+late AS (
+    SELECT *, unnest([0, 3600, 21600, 86400, 259200]) AS lookback_seconds
+    FROM arrivals JOIN marks USING (load_day) WHERE ts <= mark_before)
+SELECT source, count(*) AS n_late, lookback_seconds,
+    count(*) FILTER (ts >= mark_before - to_seconds(lookback_seconds)) AS n_recovered
+FROM late GROUP BY ALL"""
+
+DAILY_LOAD_AUDIT = f"""
+WITH {_MARKS}
 SELECT load_day, mark_before, mark_after, count(*) AS n_arrived,
     count(*) FILTER (mark_before IS NULL OR ts > mark_before) AS n_loaded,
     count(*) FILTER (ts <= mark_before) AS n_late,

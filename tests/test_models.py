@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from rateloom.analytics.averages import hourly_candles
 from rateloom.jobs import models, rollups, upkeep
 from rateloom.operators.checks import AcceptedValues, NotNull, Relationships, Unique, run_suite
+from rateloom.operators.revisions import reconcile
+from rateloom.operators.staging import keyed_rates
 from rateloom.plans.workspace import new_raw_table
 from rateloom.sources.landed import SCHEMAS
 from tests.support import assert_same_rows, at, envelope, frame, messages_frame, rows_of
@@ -157,6 +159,12 @@ def test_late_rows_and_late_copies_revise_only_their_candles(spark, tmp_path):
     assert set((tmp_path / "candles" / "day=1970-01-02").iterdir()) == untouched
 
 
+def test_reconciling_counts_repeats_in_both_directions(spark):
+    expected, stored = (keyed_rates(named_rates(spark, names)) for names in ("aaabn", "abbc"))
+    differences = [("a", 3, 1, 2, 0), ("b", 1, 2, 0, 1), ("c", 0, 1, 0, 1), ("n", 1, 0, 1, 0)]
+    assert_same_rows(reconcile(expected, stored).drop("day"), differences)
+
+
 def test_covering_ranges_give_up_the_narrowest_gaps_first():
     starts = [100, 0, 10, 30]
     assert rollups.covering_ranges(starts, 10, 3) == [(0, 20), (30, 40), (100, 110)]

@@ -13,10 +13,10 @@ from rateloom.sources.storage import checkpoint
 
 def hourly_consensus(raw: DataFrame) -> DataFrame:
     """Per pair and hour, the median and range of the sources' own medians, so each source has one vote."""
-    group = (*PAIR, "period")
+    group = ("period", *PAIR)
 
     def count_votes(rates: DataFrame, medians: Medians) -> DataFrame:
-        votes = medians.summarize(rates.distinct(), (*group, "source"), "rate").select(*group, "median")
+        votes = medians.summarize(rates, (*group, "source"), "rate", distinct_rows=True).select(*group, "median")
         return medians.summarize(votes, group, "median")
 
     return with_exact_medians(in_periods(raw, HOUR), group, count_votes).select(
@@ -71,7 +71,7 @@ def rates_implied_by_coins(raw: DataFrame, anchor: str = USD) -> DataFrame:
     """Per currency and hour, the median rate implied by coins priced in it and in ``anchor``, against the market's."""
     coins, in_anchor = raw.where(F.col("source") == COIN_PROVIDER), F.col("target_currency") == anchor
     anchor_prices = points(coins.where(in_anchor)).select("base_currency", "timestamp", F.col("rate").alias("price"))
-    group = ("target_currency", "period")
+    group = ("period", "target_currency")
     implied = (
         points(coins.where(~in_anchor))
         .join(anchor_prices, ["base_currency", "timestamp"])

@@ -86,7 +86,7 @@ def _legs(requests: DataFrame, pivot: str) -> DataFrame:
     )
     second = F.unix_seconds("requested_at")
     half_seconds = second * 2 + (F.col("requested_at") > F.timestamp_seconds(second)).cast("int")
-    return requests.select("request_id", "amount", F.coalesce(half_seconds, F.lit(0)).alias("timestamp"), F.inline(legs))
+    return requests.select("request_id", "amount", F.zeroifnull(half_seconds).alias("timestamp"), F.inline(legs))
 
 
 def _quotes_in_force(legs: DataFrame, raw: DataFrame, max_age_seconds: int) -> DataFrame:

@@ -49,7 +49,7 @@ def filled_grid(raw: DataFrame, step_seconds: int = HOUR, stale_seconds: int = 6
     The last point before each grid instant offers itself to all instants it is fresh for, and the youngest wins.
     """
     next_grid_second = floor_to(F.col("timestamp") + (step_seconds - 1), step_seconds).alias("first_second")
-    latest = usable_rates(raw).groupBy(*SERIES, next_grid_second).agg(closing_point().alias("point"))
+    latest = usable_rates(raw).groupBy(next_grid_second, *SERIES).agg(closing_point().alias("point"))
     steps = F.sequence(F.lit(0), F.lit(stale_seconds - 1), F.lit(step_seconds))
     grid_second = F.col("first_second") + F.col("step")
     offers = latest.withColumn("step", F.explode(steps)).select(
@@ -88,9 +88,10 @@ def _runs_within_days(series_points: DataFrame) -> DataFrame:
 def _join_equal_neighbours(edge_runs: DataFrame) -> DataFrame:
     series = Window.partitionBy(*SERIES).orderBy("valid_from")
     goes_on = F.lag("valid_to").over(series).isNull() & F.lag("rate").over(series).eqNullSafe(F.col("rate"))
-    linked = edge_runs.withColumns({"goes_on": goes_on, "end": F.coalesce("valid_to", F.lead("valid_from").over(series))})
+    end = F.coalesce("valid_to", F.lead("valid_from").over(series))
     return (
-        linked.withColumn("run", F.count_if(~F.col("goes_on")).over(series))
+        edge_runs.withColumns({"goes_on": goes_on, "end": end})
+        .withColumn("run", F.count_if(~F.col("goes_on")).over(series))
         .groupBy(*SERIES, "run", "rate")
         .agg(
             F.min("valid_from").alias("valid_from"),

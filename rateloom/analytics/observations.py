@@ -44,7 +44,10 @@ def points(raw: DataFrame) -> DataFrame:
 
 
 def closing_point() -> Column:
-    """Aggregate: the latest ``timestamp`` and its highest ``rate``."""
+    """Aggregate: the latest ``timestamp`` and its highest ``rate``.
+
+    Spark sorts by the group keys to aggregate a struct, which is fastest with a time as the first key.
+    """
     return F.max(F.struct("timestamp", "rate"))
 
 
@@ -55,16 +58,16 @@ def opening_rate() -> Column:
 
 def closes(raw: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
     """Per key and ``period``, the ``timestamp`` and ``rate`` of its close."""
-    grouped = in_periods(raw, span).groupBy(*keys, "period")
+    grouped = in_periods(raw, span).groupBy("period", *keys)
     return grouped.agg(closing_point().alias("close")).select(*keys, "period", "close.*")
 
 
 def median_rates(raw: DataFrame, span: int) -> DataFrame:
     """Per pair and ``period``, the exact median ``rate`` of the observations of all sources."""
-    group = (*PAIR, "period")
+    group = ("period", *PAIR)
 
     def median_rate(rates: DataFrame, medians: Medians) -> DataFrame:
-        return medians.summarize(rates.distinct(), group, "rate").select(*group, F.col("median").alias("rate"))
+        return medians.summarize(rates, group, "rate", distinct_rows=True).select(*group, F.col("median").alias("rate"))
 
     return with_exact_medians(in_periods(raw, span), group, median_rate)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rateloom.functions.columns import ColumnOrName, as_column, let
+from rateloom.functions.columns import ColumnOrName, as_column, entry, let
 from rateloom.functions.json_text import MASKED_TEXT, mask_quoted_non_finite, parse_object
 from rateloom.schema import ENVELOPE
 
@@ -40,6 +40,31 @@ def encode_envelope() -> Column:
     return F.regexp_replace(text, _QUOTED_RATE, ":$1").cast("binary")
 
 
+def rate_map(rates: Column) -> Column:
+    """Nest an array of structs that start with ``base_currency`` and ``target_currency`` and have a ``rate``.
+
+    Of several for one pair the greatest wins, so the fields after the pair set the precedence.
+    """
+
+    def ends_run(ordered: Column, place: Column, field: str) -> Column:
+        return ~ordered[place][field].eqNullSafe(F.get(ordered, place + 1)[field])
+
+    def winners(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda _, i: ends_run(ordered, i, "target_currency") | ends_run(ordered, i, "base_currency")
+        )
+
+    def by_base(ordered: Column) -> Column:
+        def base_between(start: Column, end: Column) -> Column:
+            run = F.slice(ordered, start + 1, end - start)
+            return entry(ordered[start].base_currency, F.map_from_arrays(run.target_currency, run.rate))
+
+        ends = F.array_compact(F.transform(ordered, lambda _, i: F.when(ends_run(ordered, i, "base_currency"), i + 1)))
+        return let(ends, lambda cuts: F.transform(cuts, lambda end, i: base_between(_previous_cut(cuts, i), end)))
+
+    return F.map_from_entries(let(let(F.sort_array(rates), winners), by_base))
+
+
 def count_bases(rates_by_base: ColumnOrName) -> Column:
     """How many bases a rate map has; 0 for a null map."""
     return F.greatest(F.size(rates_by_base), F.lit(0)).cast("bigint")
@@ -54,3 +79,7 @@ def listed_rates(rates_by_base: ColumnOrName) -> Column:
     """All rates of a rate map as one array, null rates included; empty for a null map."""
     per_base = F.transform(F.array_compact(F.map_values(rates_by_base)), F.map_values)
     return F.coalesce(F.flatten(per_base), F.array())
+
+
+def _previous_cut(cuts: Column, place: Column) -> Column:
+    return F.coalesce(F.get(cuts, place - 1), F.lit(0))

@@ -36,7 +36,8 @@ def is_object(text: Column) -> Column:
 
 def mask_quoted_non_finite(text: Column) -> Column:
     """Replace values such as ``"NaN"`` by ``MASKED_TEXT``, so that they fail as numbers like any other string."""
-    return F.regexp_replace(F.try_validate_utf8(text), _QUOTED_NON_FINITE, f':"{MASKED_TEXT}"')
+    masked = F.regexp_replace(F.try_validate_utf8(text), _QUOTED_NON_FINITE, f':"{MASKED_TEXT}"')
+    return F.when(text.rlike(_QUOTED_NON_FINITE), masked).otherwise(text)
 
 
 def field_types(text: Column) -> Column:

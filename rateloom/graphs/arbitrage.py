@@ -1,19 +1,23 @@
 """Loops of conversions that end with more than they began with. Rates are used only as quoted, never inverted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateloom.analytics.observations import closes, is_proper_pair, points
+from rateloom.analytics.observations import closes, is_proper_pair, points, usable_rates
+from rateloom.functions.columns import let
 from rateloom.functions.epoch import HOUR
 from rateloom.graphs.kernels import MIN_IMPROVEMENT, profitable_loop
 from rateloom.graphs.reach import both_ways
-from rateloom.operators.skew import by_group_size, salted_join
+from rateloom.operators.skew import by_group_size, salted_join, unchanged
 from rateloom.schema import PAIR, SERIES, SNAPSHOT
 from rateloom.sources.storage import checkpoint, no_rows
 
 _GRAPH = ["source", "period"]
 _LOOP_SCHEMA = "source STRING, period BIGINT, symbols ARRAY<STRING>, gain DOUBLE"
 
+# Searching a list for each quote pays off only while the list is short. Longer ones are left to the joins.
+_SHORT_LIST = 256
+
 
 def profitable_triangles(raw: DataFrame, min_product: float = 1.0002) -> DataFrame:
     """The three-symbol loops within one source's quotes of one second whose product exceeds ``min_product``.
@@ -21,7 +25,8 @@ def profitable_triangles(raw: DataFrame, min_product: float = 1.0002) -> DataFra
     Each triangle is looked for only from its least connected symbol. A hub such as USD thus never pairs up its
     many edges, and a snapshot of m edges yields at most about m^1.5 candidates, the most triangles it could have.
     """
-    edges = _edges_by_rank(points(raw.where(is_proper_pair())))
+    quotes = usable_rates(raw.where(is_proper_pair()))
+    edges = _edges_by_rank(points(by_group_size(quotes, SNAPSHOT, small=_without_dead_ends, large=unchanged)))
 
     def leg(selected: DataFrame, base: str, target: str) -> DataFrame:
         names = {"base_currency": base, "target_currency": target, "rate": f"{base}_rate"}
@@ -64,8 +69,24 @@ def profitable_loops(raw: DataFrame, kept_per_leg: float = 0.9999) -> DataFrame:
     )
 
 
+def _without_dead_ends(quotes: DataFrame) -> DataFrame:
+    """A shortcut for small snapshots: most quotes involve a symbol that is only bought or only sold there."""
+
+    def between(symbols: Column) -> Column:
+        def connects(quote: Column) -> Column:
+            return F.array_contains(symbols, quote.base_currency) & F.array_contains(symbols, quote.target_currency)
+
+        count = F.size(symbols)
+        return F.when(count > _SHORT_LIST, F.col("quotes")).when(count >= 3, F.filter("quotes", connects))
+
+    snapshots = quotes.groupBy("timestamp", "source").agg(F.collect_list(F.struct(*PAIR, "rate")).alias("quotes"))
+    bought_and_sold = F.array_intersect("quotes.base_currency", "quotes.target_currency")
+    return snapshots.select(*SNAPSHOT, F.inline(let(bought_and_sold, between)))
+
+
 def _edges_by_rank(edges: DataFrame) -> DataFrame:
     """The edges between symbols that are both bought and sold, and whether each leads to a better connected one."""
+    edges = checkpoint(edges)
     ranks = (
         both_ways(edges)
         .groupBy(*SNAPSHOT, "symbol")
@@ -102,8 +123,8 @@ def _loops_by_joins(legs: DataFrame) -> DataFrame:
         judged = checkpoint(paths.join(offers, node, "left").withColumn("changed", improves))
         loops = checkpoint(loops.unionByName(_closed_loops(judged.where("changed"))))
         extended = {
-            "path": F.when(F.col("changed"), F.array_append("offer.path", F.col("symbol"))).otherwise(F.col("path")),
-            "scores": F.when(F.col("changed"), F.array_append("offer.scores", F.col("offer.score"))).otherwise(F.col("scores")),
+            name: F.when(F.col("changed"), F.array_append(f"offer.{name}", F.col(last))).otherwise(F.col(name))
+            for name, last in (("path", "symbol"), ("scores", "offer.score"))
         }
         paths = checkpoint(salted_join(judged.withColumns(extended).drop("offer"), loops, _GRAPH, "left_anti"))
     return loops
@@ -111,7 +132,8 @@ def _loops_by_joins(legs: DataFrame) -> DataFrame:
 
 def _closed_loops(improved: DataFrame) -> DataFrame:
     """Per graph, the best loop among the offered paths that already pass through the symbol they lead to."""
-    revisits = improved.withColumn("stop", F.array_position("offer.path", F.col("symbol")).cast("int")).where("stop > 0")
+    earlier_stop = F.array_position("offer.path", F.col("symbol")).cast("int")
+    revisits = improved.withColumn("stop", earlier_stop).where(F.col("stop") > 0)
     loop = F.struct(
         F.exp(F.col("offer.score") - F.element_at("offer.scores", F.col("stop"))).alias("gain"),
         F.slice("offer.path", F.col("stop"), F.size("offer.path")).alias("symbols"),

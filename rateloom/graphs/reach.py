@@ -41,7 +41,8 @@ def hops_by_joins(links: DataFrame, goal: str) -> DataFrame:
     level = 0
     while not (frontier := symbols.where(F.col("hops") == level)).isEmpty():
         level += 1
-        inward = salted_join(arcs, frontier.select("period", F.col("symbol").alias("neighbour")), ["period", "neighbour"])
+        nearer = frontier.select("period", F.col("symbol").alias("neighbour"))
+        inward = salted_join(arcs, nearer, ["period", "neighbour"])
         offers = inward.groupBy("period", "symbol").agg(F.min("neighbour").alias("offer"))
         reached = F.isnull("hops") & F.isnotnull("offer")
         update = {
@@ -60,7 +61,10 @@ def best_routes(raw: DataFrame, goal: str = USD, max_legs: int = 4, kept_per_leg
     outside_goal = raw.where(is_proper_pair() & (F.col("base_currency") != goal))
     legs = checkpoint(median_rates(outside_goal, DAY).withColumn("rate", F.col("rate") * kept_per_leg))
     last_legs = legs.where(F.col("target_currency") == goal).select(
-        "period", F.col("base_currency").alias("symbol"), F.col("rate").alias("best_rate"), F.array(*PAIR).alias("route")
+        "period",
+        F.col("base_currency").alias("symbol"),
+        F.col("rate").alias("best_rate"),
+        F.array(*PAIR).alias("route"),
     )
     best = last_legs
     for _ in range(max_legs - 1):

@@ -54,15 +54,16 @@ def _solve_by_joins(quotes: DataFrame, unit: str) -> DataFrame:
         .withColumns({"log_value": F.lit(0.0), "direction": residual * scale})
     )
     while not state.groupBy("period").agg(error.alias("error")).where(F.col("error") > RESIDUAL_TOLERANCE).isEmpty():
-        neighbours = arcs.join(state.select("period", F.col("symbol").alias("neighbour"), "direction"), ["period", "neighbour"])
-        pull = neighbours.groupBy(*_NODE).agg(F.sum("direction").alias("pull"))
+        neighbours = state.select("period", F.col("symbol").alias("neighbour"), "direction")
+        pull = arcs.join(neighbours, ["period", "neighbour"]).groupBy(*_NODE).agg(F.sum("direction").alias("pull"))
         probed = checkpoint(state.join(pull, _NODE).withColumn("effect", F.col("degree") * direction - F.col("pull")))
         step = F.when(error > RESIDUAL_TOLERANCE, error / F.sum(direction * effect)).otherwise(0.0)
         moved = _with_daily(probed, step=step, error_before=error).withColumns(
             {"log_value": F.col("log_value") + F.col("step") * direction, "residual": residual - F.col("step") * effect}
         )
         turned = _with_daily(moved, turn=F.coalesce(F.try_divide(error, F.max("error_before")), F.lit(0.0)))
-        state = checkpoint(turned.withColumn("direction", residual * scale + F.col("turn") * direction).select(*state.columns))
+        next_direction = residual * scale + F.col("turn") * direction
+        state = checkpoint(turned.withColumn("direction", next_direction).select(*state.columns))
     return state.select(*_NODE, "log_value", "degree")
 
 

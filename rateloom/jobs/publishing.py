@@ -8,6 +8,7 @@ from rateloom.operators.call_health import sort_calls
 from rateloom.operators.envelopes import SINGLE_TOPIC, Routing, nest_rates, reroute_messages, to_messages
 from rateloom.operators.providers import LandedCalls, all_envelopes
 from rateloom.operators.revisions import latest_revisions
+from rateloom.operators.skew import by_group_size, unchanged
 from rateloom.schema import PAIR, SNAPSHOT
 from rateloom.sources.topics import Topics
 
@@ -31,6 +32,9 @@ def reroute(messages: DataFrame, topics: Topics, routing: Routing) -> None:
 
 
 def replay_history(raw: DataFrame, topics: Topics, routing: Routing = SINGLE_TOPIC) -> None:
-    """Publish stored rates as one message per source and second, with each pair's latest revision."""
-    rates = latest_revisions(raw.dropna(subset=PAIR))
-    topics.publish(to_messages(nest_rates(rates, SNAPSHOT), routing))
+    """Publish stored rates as one message per source and second, with each pair's latest revision.
+
+    A second with too many rows for one task is first reduced to those revisions, which are all its message holds.
+    """
+    rates = by_group_size(raw.dropna(subset=PAIR), SNAPSHOT, small=unchanged, large=latest_revisions)
+    topics.publish(to_messages(nest_rates(rates, precedence=["loaded_at"]), routing))

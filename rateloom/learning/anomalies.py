@@ -84,8 +84,8 @@ def _add_median_effect(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("votes"), *approximate_quantiles("unexplained", effect=0.5))
         .where(F.col("votes") >= _MIN_VOTES)
     )
-    adjusted = cells.join(effects, list(keys), "left").withColumn("expected", F.col("expected") + F.zeroifnull("effect"))
-    return adjusted.select(*cells.columns)
+    adjusted = F.col("expected") + F.zeroifnull("effect")
+    return cells.join(effects, list(keys), "left").withColumn("expected", adjusted).select(*cells.columns)
 
 
 def _usual_errors(errors: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ def _with_features(calls: DataFrame, usual_share: float) -> DataFrame:
 
     def with_failure_share(slots: DataFrame, time: str, span: int, name: str) -> DataFrame:
         summed = with_trailing(slots, [], time, failures=(F.sum("n_failed"), span), attempts=(F.sum("n_calls"), span))
-        return summed.select(time, ((F.zeroifnull("failures") + usual_share) / (F.zeroifnull("attempts") + 1)).alias(name))
+        share = (F.zeroifnull("failures") + usual_share) / (F.zeroifnull("attempts") + 1)
+        return summed.select(time, share.alias(name))
 
     calls = calls.withColumn("tick", F.floor(F.unix_micros("fetched_at") / _TICK_MICROS))
     minute = F.floor(F.col("tick") / _TICKS_PER_MINUTE).alias("minute")

@@ -18,8 +18,6 @@ from rateloom.sources.storage import checkpoint
 # Added to a move before taking its logarithm, because pegged pairs do not move at all.
 _FLOOR = 1e-6
 
-_FEATURES = ("base_level", "pair_level", "recent_level", "day_sine", "day_cosine", "weekend", "weekend_level")
-
 
 def forecast_moves(raw: DataFrame, train_until: datetime) -> Evaluation:
     """Fit on the hours before ``train_until`` and predict the absolute log return of each later pair and hour.
@@ -34,15 +32,12 @@ def forecast_moves(raw: DataFrame, train_until: datetime) -> Evaluation:
         .withColumn("size", F.log(F.col("actual_move") + _FLOOR))
     )
     in_training = F.col("hour_start") < train_until
-    usual_size, median_move, greatest_move = (
-        moves.where(in_training).agg(F.avg("size"), F.percentile_approx("actual_move", 0.5), F.max("actual_move")).first()
-    )
+    statistics = F.avg("size"), F.percentile_approx("actual_move", 0.5), F.max("actual_move")
+    usual_size, median_move, greatest_move = moves.where(in_training).agg(*statistics).first()
     if usual_size is None:
         predicted, median_move = moves.withColumn("predicted_move", F.lit(0.0)), 0.0
     else:
-        examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(
-            checkpoint(_with_features(moves, usual_size))
-        )
+        examples = _with_features(moves, usual_size)
         model = LinearRegression(labelCol="size", solver="normal", regParam=1e-3).fit(examples.where(in_training))
         fitted = model.transform(examples)
         move = F.exp(F.col("prediction") + _median_residual(fitted.where(in_training))) - _FLOOR
@@ -56,7 +51,7 @@ def forecast_moves(raw: DataFrame, train_until: datetime) -> Evaluation:
 
 
 def _with_features(moves: DataFrame, usual_size: float) -> DataFrame:
-    """Add the features. Each level leans on the next wider one, so a new pair starts from that of its base."""
+    """Add ``features``. Each level leans on the next wider one, so a new pair starts from that of its base."""
 
     def level(history: str, wider: Column) -> Column:
         return (F.zeroifnull(f"{history}_total") + wider) / (F.zeroifnull(f"{history}_count") + 1)
@@ -77,8 +72,18 @@ def _with_features(moves: DataFrame, usual_size: float) -> DataFrame:
     pair_level = level("pair", base_level)
     angle = F.pmod("hour", F.lit(DAY)) * (2 * math.pi / DAY)
     weekend = (F.weekday(utc_day("hour")) >= 5).cast("double")
-    features = (base_level, pair_level, level("recent", pair_level), F.sin(angle), F.cos(angle), weekend, weekend * pair_level)
-    return pairs.join(bases.drop("size"), ["base_currency", "hour"]).withColumns(dict(zip(_FEATURES, features, strict=True)))
+    features = {
+        "base_level": base_level,
+        "pair_level": pair_level,
+        "recent_level": level("recent", pair_level),
+        "day_sine": F.sin(angle),
+        "day_cosine": F.cos(angle),
+        "weekend": weekend,
+        "weekend_level": weekend * pair_level,
+    }
+    histories = pairs.join(bases.drop("size"), ["base_currency", "hour"])
+    described = checkpoint(histories.withColumns(features).select(*moves.columns, *features))
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(described)
 
 
 def _median_residual(fitted: DataFrame) -> float:

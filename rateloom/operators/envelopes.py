@@ -6,7 +6,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateloom.functions.columns import entry, map_of
 from rateloom.functions.envelope import (
     count_bases,
     count_rates,
@@ -14,8 +13,9 @@ from rateloom.functions.envelope import (
     message_source,
     message_text,
     parse_envelope,
+    rate_map,
 )
-from rateloom.schema import CURRENCY_TOPIC, RAW_COLUMNS
+from rateloom.schema import CURRENCY_TOPIC, PAIR, RAW_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -65,15 +65,13 @@ def message_rates(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return flatten_envelopes(parse_messages(messages), keep)
 
 
-def nest_rates(rates: DataFrame, envelope_key: Sequence[str]) -> DataFrame:
-    """Fold rates, at most one per envelope and pair, into one ``rates_by_base`` per envelope.
+def nest_rates(rates: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
+    """Fold raw rates into one envelope per source and timestamp, each of which must fit into a task.
 
-    What is collected here is the content of a single message, so callers must have reduced repeats already.
+    Of several rates for one pair, the one with the greatest ``precedence`` columns wins, and then the highest.
     """
-    targets = map_of(F.collect_list(entry("target_currency", "rate")))
-    by_base = rates.repartition(*envelope_key).groupBy(*envelope_key, "base_currency").agg(targets.alias("targets"))
-    bases = map_of(F.collect_list(entry("base_currency", "targets")))
-    return by_base.groupBy(*envelope_key).agg(bases.alias("rates_by_base"))
+    listed = F.collect_list(F.struct(*PAIR, *precedence, "rate"))
+    return rates.groupBy("timestamp", "source").agg(rate_map(listed).alias("rates_by_base"))
 
 
 def to_messages(envelopes: DataFrame, routing: Routing = SINGLE_TOPIC, keep: Sequence[str] = ()) -> DataFrame:

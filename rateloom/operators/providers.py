@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateloom.functions.columns import entry, map_of
+from rateloom.functions.envelope import rate_map
 from rateloom.functions.json_text import is_object, mask_quoted_non_finite, parse_object
 from rateloom.functions.numbers import round_to_millionths
 from rateloom.operators.watchlists import for_each_poll, items
@@ -117,12 +118,11 @@ def pair_envelopes(pair_calls: DataFrame, polls: DataFrame, watchlists: DataFram
     )
     answers = _latest_good(assess_pair_calls(pair_calls), PAIR, "rate").join(for_each_poll(polls, lists), "poll_id")
     wanted = F.array_contains("bases", base) & F.array_contains("targets", target) & (base != target)
-    rate = F.when(wanted & F.isnotnull("rate"), entry(target, round_to_millionths("rate")))
-    by_base = answers.groupBy("poll_id", "bases", base).agg(_last_fetch(), F.collect_list(rate).alias("rates"))
-    answered = F.when(F.size("rates") > 0, entry(base, map_of(F.col("rates"))))
-    by_poll = by_base.groupBy("poll_id", "bases").agg(_last_fetch(), F.collect_list(answered).alias("answered"))
+    rate = F.when(wanted & F.isnotnull("rate"), F.struct(*PAIR, round_to_millionths("rate").alias("rate")))
+    by_poll = answers.withColumn("rate", rate).groupBy("poll_id", "bases")
+    answered = by_poll.agg(_last_fetch(), F.map_entries(rate_map(F.collect_list("rate"))).alias("answered"))
     blank = F.transform("bases", lambda listed: entry(listed, F.create_map().cast("MAP<STRING, DOUBLE>")))
-    return _as_envelopes(by_poll, PAIR_PROVIDER, map_of(F.concat(blank, "answered")))
+    return _as_envelopes(answered, PAIR_PROVIDER, map_of(F.concat(blank, "answered")))
 
 
 def all_envelopes(landed: LandedCalls) -> DataFrame:

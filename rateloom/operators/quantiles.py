@@ -30,8 +30,8 @@ def approximate_quantiles(value: str, **shares: float) -> list[Column]:
 class Medians(Protocol):
     """A way to find exact medians. An even count gives the mean of the middle two values."""
 
-    def summarize(self, rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-        """One row per group with ``n_values``, ``median``, ``low`` and ``high``."""
+    def summarize(self, rows: DataFrame, keys: Sequence[str], value: str, distinct_rows: bool = False) -> DataFrame:
+        """One row per group with ``n_values``, ``median``, ``low`` and ``high``; copies count once if asked."""
 
     def attach(self, rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
         """All rows, each with its group's ``n_values`` and, under ``name``, its group's median."""
@@ -56,9 +56,11 @@ def with_exact_medians(
 class _WithinTasks:
     """Medians of groups that are known to fit into a task."""
 
-    def summarize(self, rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    def summarize(self, rows: DataFrame, keys: Sequence[str], value: str, distinct_rows: bool = False) -> DataFrame:
         ordered, size = F.col("ordered"), F.size("ordered")
-        groups = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("ordered"))
+        rest = F.struct(*(column for column in rows.columns if column not in keys))
+        values = F.collect_set(rest)[value] if distinct_rows else F.collect_list(value)
+        groups = rows.groupBy(*keys).agg(F.sort_array(values).alias("ordered"))
         return groups.select(
             *keys,
             size.cast("bigint").alias("n_values"),
@@ -80,7 +82,8 @@ class _AcrossTasks:
     The sketch thus decides only how fast a group shrinks; the counts, and so the median, stay exact.
     """
 
-    def summarize(self, rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    def summarize(self, rows: DataFrame, keys: Sequence[str], value: str, distinct_rows: bool = False) -> DataFrame:
+        rows = rows.distinct() if distinct_rows else rows
         counts = rows.groupBy(*keys, F.col(value).alias("low")).agg(F.count("*").alias("n_values"))
         ranges = checkpoint(counts.withColumn("high", F.col("low")))
         enough = max(group_limit(rows.sparkSession), 2 * _SLICES)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateloom.functions.epoch import utc_day_of_instant
-from rateloom.schema import PAIR, RAW_COLUMNS, SNAPSHOT
+from rateloom.schema import PAIR, RAW_COLUMNS, SERIES, SNAPSHOT
 
 
 def collapse_copies(raw: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def collapse_copies(raw: DataFrame) -> DataFrame:
 
 def latest_revisions(raw: DataFrame) -> DataFrame:
     """Per source, second and pair, the rate loaded last; on a tie the highest, with NaN on top and null lowest."""
-    winners = raw.groupBy(*SNAPSHOT, *PAIR).agg(F.max(F.struct("loaded_at", "rate")).alias("winner"))
+    winners = raw.groupBy("timestamp", *SERIES).agg(F.max(F.struct("loaded_at", "rate")).alias("winner"))
     return winners.select(*SNAPSHOT, *PAIR, "winner.rate", "winner.loaded_at")
 
 

@@ -30,6 +30,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The transform that does nothing."""
+    return rows
+
+
 def by_group_size(rows: DataFrame, keys: Sequence[str], small: Transform, large: Transform) -> DataFrame:
     """Apply ``small`` to the groups that fit into a task and ``large`` to all others, and unite the results.
 

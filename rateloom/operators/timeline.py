@@ -59,7 +59,7 @@ def with_trailing(rows: DataFrame, keys: Sequence[str], time: str, **aggregates:
     """
     reach = max(span for _, span in aggregates.values())
     in_order = Window.partitionBy(*keys, BLOCK).orderBy(time)
-    trailing = {name: aggregate.over(in_order.rangeBetween(-span, -1)) for name, (aggregate, span) in aggregates.items()}
+    trailing = {name: column.over(in_order.rangeBetween(-span, -1)) for name, (column, span) in aggregates.items()}
     return without_repeats(into_blocks(rows, time, 4 * reach, reach).withColumns(trailing), time)
 
 

@@ -25,7 +25,9 @@ def check_unique_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.Unique("hash_key").failures(keyed_rates(raw_rates(spark, data_dir)))
 
 
-def check_accepted_bases(spark: SparkSession, data_dir: str, accepted: Sequence[str] = checks.ACCEPTED_BASES) -> DataFrame:
+def check_accepted_bases(
+    spark: SparkSession, data_dir: str, accepted: Sequence[str] = checks.ACCEPTED_BASES
+) -> DataFrame:
     """The base currencies outside the accepted list, with their row counts."""
     return checks.AcceptedValues("base_currency", accepted).failures(raw_rates(spark, data_dir))
 
@@ -37,7 +39,9 @@ def check_rate_relationships(spark: SparkSession, data_dir: str, built_at: datet
     return check.failures(staged_rates(raw))
 
 
-def gate_rates_by_checks(spark: SparkSession, data_dir: str, accepted: Sequence[str] = checks.ACCEPTED_BASES) -> DataFrame:
+def gate_rates_by_checks(
+    spark: SparkSession, data_dir: str, accepted: Sequence[str] = checks.ACCEPTED_BASES
+) -> DataFrame:
     """Sort the staged rows into a clean and a quarantine table by the row-level checks, and return both."""
     staged = staged_rates(raw_rates(spark, data_dir))
     return upkeep.gate(staged, checks.staged_row_checks(accepted), scratch_folder(spark, "gated"))

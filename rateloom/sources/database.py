@@ -167,7 +167,8 @@ class DatabaseTable:
         return f'"{self.schema}"."{self.table}{suffix}"'
 
     def _select(self, relation: str, predicates: list[str] | None = None) -> DataFrame:
-        return self.spark.read.jdbc(self.database.url, relation, predicates=predicates, properties=self.database.options)
+        database = self.database
+        return self.spark.read.jdbc(database.url, relation, predicates=predicates, properties=database.options)
 
     def _count(self, relation: str) -> int:
         with self._transaction() as statement:
@@ -179,8 +180,8 @@ class DatabaseTable:
     def _transaction(self) -> Iterator[Any]:
         """A JDBC statement whose work is committed if the block succeeds. Spark has no API for such statements."""
         jvm = self.spark._jvm
-        if "driver" in self.database.properties:
-            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.database.properties["driver"])
+        if jdbc_class := self.database.properties.get("driver"):
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(jdbc_class)
         properties = jvm.java.util.Properties()
         properties.putAll(dict(self.database.properties))
         connection = jvm.java.sql.DriverManager.getConnection(self.database.url, properties)

@@ -1,7 +1,7 @@
 """A plain Parquet folder that batches can be appended to and merged into, safely against interruption."""
 
+import dataclasses
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +12,23 @@ from rateloom.sources.storage import SharedPath, StagingFolder, cached, no_rows
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# The ``gather_ways`` for tables that keep exact copies.
+WAYS_FOR_COPIES = 16
+
 _REBUILD = "rebuild"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True, eq=False)
+@dataclasses.dataclass(frozen=True, eq=False)
 class ParquetTable:
-    """A table with one writer at a time, split into folders by ``partition``, a date or number derived from a row.
+    """A table with one writer at a time, split into folders by ``partition``, a date, number or word from each row.
 
     Parquet cannot update rows, so a merge rewrites the partitions that its batch touches, and only those. Every
     change is first written to a hidden folder beside the table and noted there as pending. If the job dies while
     the change is being put in place, the next write finishes it from that copy, so no row is lost.
 
-    ``gather`` brings the rows of a partition together before writing, so that it gets few and large files. Turn it
-    off for rows that have already been through ``gathered``.
+    Rows go through ``gathered`` before they are written, so that a partition gets few and large files.
+    ``gather_ways=0`` writes them as they lie.
     """
 
     spark: SparkSession
@@ -33,7 +36,7 @@ class ParquetTable:
     schema: str
     partition: Column | None = None
     partition_name: str = "day"
-    gather: bool = True
+    gather_ways: int = 1
 
     def exists(self) -> bool:
         """Whether the table has been built; a half-written first build or rebuild does not count."""
@@ -83,8 +86,7 @@ class ParquetTable:
         def replace_keys(stored: DataFrame, new: DataFrame) -> DataFrame:
             return salted_join(stored, new.select(*key).distinct(), key, "left_anti").unionByName(new)
 
-        with cached(batch):
-            self.merge(batch, replace_keys)
+        dataclasses.replace(self, gather_ways=WAYS_FOR_COPIES).merge(batch, replace_keys)
 
     def insert_missing(self, batch: DataFrame, key: Sequence[str], look_beside: DataFrame | None = None) -> None:
         """Append one row for each key of the batch that is not stored yet.
@@ -188,12 +190,20 @@ class ParquetTable:
         rows = rows.select(*self._columns)
         if self.partition is None:
             return rows
-        return (gathered(rows, self.partition) if self.gather else rows).withColumn(self.partition_name, self.partition)
+        if self.gather_ways:
+            rows = gathered(rows, self.partition, self.gather_ways)
+        return rows.withColumn(self.partition_name, self.partition)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write if self.partition is None else rows.write.partitionBy(self.partition_name)
 
 
-def gathered(rows: DataFrame, partition: Column) -> DataFrame:
-    """Shuffle rows by their partition, merging small partitions into one task and splitting large ones over many."""
-    return rows.withColumn("_partition", partition).hint("rebalance", "_partition").drop("_partition")
+def gathered(rows: DataFrame, partition: Column, ways: int = 1) -> DataFrame:
+    """Shuffle rows by their partition, merging small partitions into one task and splitting large ones over many.
+
+    Spark splits by compressed size, which masses of exact copies hardly have. Where such can occur, ``ways`` also
+    splits every partition up front.
+    """
+    way = F.spark_partition_id() % ways if ways > 1 else F.lit(0)
+    keyed = rows.withColumns({"_partition": partition, "_way": way})
+    return keyed.hint("rebalance", "_partition", "_way").drop("_partition", "_way")

@@ -74,7 +74,8 @@ def _accepted_rates(messages: DataFrame, last_accepted: DataFrame) -> DataFrame:
         rates.unionByName(last_accepted, allowMissingColumns=True)
         .groupBy(*SERIES, "timestamp")
         .agg(F.min(F.struct(*MESSAGE_KEY, (-F.col("rate")).alias("negated_rate"))).alias("first"))
-        .select(*SERIES, "timestamp", "first.appended_at", "first.message_id", (-F.col("first.negated_rate")).alias("rate"))
+        .select(*SERIES, "timestamp", "first.*")
+        .withColumn("rate", -F.col("negated_rate"))
     )
     arrival = F.struct(*MESSAGE_KEY)
     overtaken = with_later_minimum(first_arrivals, SERIES, arrival, "overtaken_at")

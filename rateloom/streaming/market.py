@@ -71,8 +71,8 @@ class SlidingStats(LiveTable):
     def partials(self, messages: DataFrame) -> DataFrame:
         """Rates are summed per slide first, so only those sums are repeated for the overlapping windows."""
         rates = in_periods(flatten_envelopes(parse_messages(messages).where(self._is_timely())), self._slide)
-        rate = F.col("rate")
-        slides = self.combine(rates.withColumns({"n_rows": F.lit(1), "total": rate, "low_rate": rate, "high_rate": rate}))
+        singles = {"n_rows": F.lit(1), **dict.fromkeys(("total", "low_rate", "high_rate"), F.col("rate"))}
+        slides = self.combine(rates.withColumns(singles))
         starts = F.sequence(F.col("period") - (self._window - self._slide), "period", F.lit(self._slide))
         return slides.withColumn("period", F.explode(starts))
 
@@ -87,9 +87,9 @@ class SlidingStats(LiveTable):
 
     def read(self) -> DataFrame:
         """One row per pair and window, unfinished windows included."""
-        start, mean = F.timestamp_seconds("period"), F.col("total") / F.col("n_rows")
-        windows = super().read()
-        return windows.select(*PAIR, start.alias("window_start"), "n_rows", mean.alias("mean_rate"), "low_rate", "high_rate")
+        start = F.timestamp_seconds("period").alias("window_start")
+        mean = (F.col("total") / F.col("n_rows")).alias("mean_rate")
+        return super().read().select(*PAIR, start, "n_rows", mean, "low_rate", "high_rate")
 
     def _is_timely(self) -> Column:
         arrival = F.unix_seconds("appended_at")
@@ -128,5 +128,6 @@ class ProviderDivergence(LiveTable):
             .when(F.greatest(quote, pair) / F.least(quote, pair) > self._max_ratio, "diverged")
             .otherwise("agreed")
         )
-        minutes = super().read().withColumn("minute_start", F.timestamp_seconds("period"))
-        return minutes.select(*PAIR, "minute_start", quote.alias("quote_rate"), pair.alias("pair_rate"), status.alias("status"))
+        start = F.timestamp_seconds("period").alias("minute_start")
+        minutes = super().read()
+        return minutes.select(*PAIR, start, quote.alias("quote_rate"), pair.alias("pair_rate"), status.alias("status"))

@@ -17,7 +17,15 @@ from rateloom.streaming.live_table import LiveTable
 class CheckCounts(LiveTable):
     """Per hour of arrival, how many messages and rates came, and how many rates fail the row-level checks."""
 
-    _COUNTS = ("n_messages", "n_barren", "n_rows", "n_null_source", "n_null_timestamp", "n_null_rate", "n_unaccepted_base")
+    _COUNTS = (
+        "n_messages",
+        "n_barren",
+        "n_rows",
+        "n_null_source",
+        "n_null_timestamp",
+        "n_null_rate",
+        "n_unaccepted_base",
+    )
 
     def __init__(self, spark: SparkSession, path: str, accepted_bases: Sequence[str] = ACCEPTED_BASES) -> None:
         counts = ", ".join(f"{count} BIGINT" for count in self._COUNTS)
@@ -59,7 +67,8 @@ class FeedSessions(LiveTable):
 
     def partials(self, messages: DataFrame) -> DataFrame:
         """The rates within one gap-long slot are sure to share a session, so each slot becomes one stretch."""
-        slots = in_periods(message_rates(messages), self._gap).groupBy(*SERIES, "period", utc_day("timestamp").alias("day"))
+        rates = in_periods(message_rates(messages), self._gap)
+        slots = rates.groupBy(*SERIES, "period", utc_day("timestamp").alias("day"))
         return slots.agg(
             F.min("timestamp").alias("first_second"),
             F.max("timestamp").alias("last_second"),
@@ -73,7 +82,8 @@ class FeedSessions(LiveTable):
     def read(self) -> DataFrame:
         """One row per session, open ones included."""
         pieces = super().read()
-        near_midnight = floor_to(F.col("first_second") - self._gap, DAY) < floor_to(F.col("last_second") + self._gap, DAY)
+        reaches_from, reaches_to = F.col("first_second") - self._gap, F.col("last_second") + self._gap
+        near_midnight = floor_to(reaches_from, DAY) < floor_to(reaches_to, DAY)
         sessions = pieces.where(~near_midnight).unionByName(self._join_close(pieces.where(near_midnight), SERIES))
         return sessions.select(
             *SERIES,

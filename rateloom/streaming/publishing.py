@@ -8,7 +8,7 @@ from rateloom.functions.epoch import MINUTE
 from rateloom.operators.envelopes import to_messages
 from rateloom.operators.providers import LandedCalls, all_envelopes
 from rateloom.schema import CURRENCY_TOPIC, PAIR_SCHEMA
-from rateloom.sources.parquet_table import ParquetTable
+from rateloom.sources.parquet_table import WAYS_FOR_COPIES, ParquetTable
 from rateloom.sources.storage import checkpoint, no_rows
 from rateloom.streaming.subscription import start_stream
 
@@ -99,4 +99,4 @@ class EnvelopePublisher:
 
 
 def _by_poll_range(spark: SparkSession, path: str, schema: str) -> ParquetTable:
-    return ParquetTable(spark, path, schema, F.expr(_POLL_FOLDER), "poll_range")
+    return ParquetTable(spark, path, schema, F.expr(_POLL_FOLDER), "poll_range", WAYS_FOR_COPIES)

@@ -47,7 +47,7 @@ BROKEN_MESSAGES = [
     b'{"source": "a", "timestamp": 99999999999999999999, "rates_by_base": {"USD": {"EUR": 4}}}',
     b'{"Source": "coingecko", "timestamp": 5, "rates_by_base": {"USD": {"EUR": 1}}, "meta": {"source": "coingecko"}}',
     b'{"source": "NaN", "timestamp": 5, "rates_by_base": {"NaN": {"NaN": NaN}}, "x": NaN, "y": "NaN", "z": [], "z": 1}',
-    b'{"source": "a \\"b\\" \\\\", "timestamp": 6,\n "rates_by_base": {"USD": {}, "GBP": null, "\\u20acUR": {"": 7}}}\n',
+    b'{"source": "a \\"b\\" \\\\", "timestamp": 6,\n "rates_by_base": {"A": {}, "B": null, "\\u20acUR": {"": 7}}}\n',
     b'{"source": "forex-python", "timestamp": %d, "rates_by_base": {"USD": {"EUR": 1, "EUR": 2}}, "": false}' % MARCH_1,
 ]
 
@@ -180,7 +180,8 @@ def _pair_calls(dice, polls):
         poll_id, _, started_at = dice.choice(polls)
         rate = dice.choice([dice.choice(RATES), dice.random(), 0.8612345, 4e-7])
         error = dice.choice(["no rate ☹", ""]) if dice.random() < 0.3 else None
-        rows.append((poll_id, seq, at(started_at.timestamp() + dice.random() * 9), *dice.choices(symbols, k=2), rate, error))
+        fetched_at = at(started_at.timestamp() + dice.random() * 9)
+        rows.append((poll_id, seq, fetched_at, *dice.choices(symbols, k=2), rate, error))
     return rows
 
 

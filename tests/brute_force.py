@@ -38,7 +38,9 @@ def read_message(value):
     if bases is not None and not well_nested:
         return "bad_rates", []
     second = timestamp if type(timestamp) is int and -(2**63) <= timestamp < 2**63 else None
-    rows = [(source, second, base, target, as_rate(rate)) for base, rates in bases or [] for target, rate in rates or []]
+    rows = [
+        (source, second, base, target, as_rate(rate)) for base, rates in bases or [] for target, rate in rates or []
+    ]
     if timestamp is not None and second is None:
         return "bad_timestamp", rows
     return "missing_field" if None in (source, timestamp, bases) else None, rows
@@ -64,7 +66,8 @@ def rejection(call):
 
 def distinct_calls(data_dir):
     """The calls of the three providers without their copies, in the order of their polls."""
-    responses = [call for call in records(data_dir, "provider_responses") if call["source"] in ("currencylayer", "coingecko")]
+    landed = records(data_dir, "provider_responses")
+    responses = [call for call in landed if call["source"] in ("currencylayer", "coingecko")]
     pair_calls = [{**call, "source": "forex-python"} for call in records(data_dir, "pair_rate_calls")]
     by_id = {(call["poll_id"], call["source"], call["seq"]): call for call in responses + pair_calls}
     return [by_id[key] for key in sorted(by_id)]

@@ -44,8 +44,8 @@ def envelope(source, timestamp, rates_by_base):
 
 def arrow_table(rows, schema):
     """Tuples as an Arrow table with the columns of a flat Spark schema."""
-    fields = [column.split() for column in schema.split(",")]
-    return pa.table({name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)})
+    fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
 
 
 def frame(spark, rows, schema=RAW_SCHEMA):
@@ -129,7 +129,8 @@ def session_settings(spark, settings):
 
 def _sort_key(row):
     exact = [(value is None, value) if not isinstance(value, float) else (False, 0) for value in row]
-    return exact, [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [(True, 0.0) if math.isnan(value) else (False, value) for value in floats]
 
 
 def _same(a, b, tolerance):

@@ -50,11 +50,13 @@ def test_live_publishing_feeds_a_database_that_can_be_exported(spark, landed_dir
     with session_settings(spark, {"spark.rateloom.jdbc.url": embedded_database(spark).url}):
         run(f"ingest --database --topics {tmp_path}/topics --checkpoint {tmp_path}/progress")
         run(f"export --output {tmp_path}/export")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/export").select("base_currency", "rate"), [("USD", 0.9), ("ALPHA", 12.5)])
+    exported = spark.read.parquet(f"{tmp_path}/export")
+    assert_same_rows(exported.select("base_currency", "rate"), [("USD", 0.9), ("ALPHA", 12.5)])
 
 
 def test_reports_and_tables_are_written_where_asked(spark, awkward_dir, tmp_path):
     run(f"report check_accepted_bases --data {awkward_dir} --save {tmp_path}/bases")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/bases"), awkward_dir, quality_sql.CHECK_ACCEPTED_BASES)
     run(f"candles --data {awkward_dir} --output {tmp_path}/candles --loaded-since 2024-03-08")
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/candles").drop("day"), awkward_dir, modelling_sql.HOURLY_RATE_CANDLES)
+    candles = spark.read.parquet(f"{tmp_path}/candles").drop("day")
+    assert_matches_sql(candles, awkward_dir, modelling_sql.HOURLY_RATE_CANDLES)

@@ -33,7 +33,8 @@ def with_canonical_value(messages):
 
 
 def as_published(source, timestamp, rates):
-    return source, timestamp, *sizes(rates), canonical({"source": source, "timestamp": timestamp, "rates_by_base": rates})
+    content = {"source": source, "timestamp": timestamp, "rates_by_base": rates}
+    return source, timestamp, *sizes(rates), canonical(content)
 
 
 @pytest.mark.parametrize("provider", NORMALIZERS)
@@ -109,6 +110,12 @@ def test_republished_messages_hold_the_latest_revisions(spark, data_dir):
     assert_same_rows(with_canonical_value(collection.republish_raw_rates(spark, data_dir)), expected)
 
 
+def test_republishing_oversized_seconds_gives_the_same_messages(spark, awkward_dir, request):
+    expected = rows_of(collection.republish_raw_rates(spark, awkward_dir))
+    request.getfixturevalue("tiny_group_limit")
+    assert_same_rows(collection.republish_raw_rates(spark, awkward_dir), expected)
+
+
 def test_flattening(spark, data_dir):
     values = [message["value"] for message in records(data_dir, "rate_messages")]
     expected = [row for value in values for row in brute_force.read_message(value)[1]]

@@ -15,7 +15,6 @@ from rateloom.functions.epoch import FIRST_SECOND, HOUR, LAST_SECOND, floor_to,
 from rateloom.functions.keys import fingerprint, hash_key
 from rateloom.functions.numbers import is_usable_rate, rate_text, round_to_millionths
 from rateloom.operators.envelopes import message_rates, nest_rates, to_messages
-from rateloom.schema import SNAPSHOT
 from tests.support import assert_same_rows, at, frame, rows_of
 
 
@@ -96,4 +95,4 @@ rate_keys = st.tuples(st.none() | labels, st.none() | st.integers(-(2**63), 2**6
 @given(st.dictionaries(rate_keys, st.none() | st.floats(), min_size=10, max_size=40))
 def test_rates_survive_the_trip_through_messages(spark, rates):
     rows = [(*key, rate) for key, rate in rates.items()]
-    assert_same_rows(message_rates(to_messages(nest_rates(frame(spark, rows), SNAPSHOT))), rows)
+    assert_same_rows(message_rates(to_messages(nest_rates(frame(spark, rows)))), rows)

@@ -91,10 +91,11 @@ def test_best_routes(spark, graph_dir):
     for (day,), edges in days.items():
         legs_into = defaultdict(list)
         for (base, target), rate in proper(edges).items():
-            legs_into[target].append((base, 0.999 * rate))
+            if base != "USD":
+                legs_into[target].append((base, 0.999 * rate))
         routes = [("USD", 1.0)]
         for _ in range(4):
-            routes = [(base, worth * rest) for start, rest in routes for base, worth in legs_into[start] if base != "USD"]
+            routes = [(base, worth * rest) for start, rest in routes for base, worth in legs_into[start]]
             for symbol, product in routes:
                 best[day, symbol] = max(best[day, symbol], product)
     result = rows_of(market.best_conversion_routes(spark, graph_dir))
@@ -108,7 +109,8 @@ def test_every_hour_with_a_profitable_loop_shows_one(spark, graph_dir):
     hours = graphs(graph_dir, f"source, {instant('hour')}", f"0.9999 * {CLOSE_RATE}")
     result = rows_of(market.arbitrage_cycles_any_length(spark, graph_dir))
     assert result
-    assert_same_rows([row[:2] for row in result], [key for key, legs in hours.items() if has_profitable_loop(proper(legs))])
+    profitable = [key for key, legs in hours.items() if has_profitable_loop(proper(legs))]
+    assert_same_rows([row[:2] for row in result], profitable)
     for source, hour, symbols, gain in result:
         assert symbols[0] == min(symbols) and len(set(symbols)) == len(symbols) > 1
         product = math.prod(hours[source, hour][leg] for leg in pairwise([*symbols, symbols[0]]))

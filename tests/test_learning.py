@@ -57,9 +57,9 @@ def test_forecast_without_training_data_or_variation(spark):
 def test_failure_model_beats_the_training_share(spark, sample_dir):
     result = predict_failures(read_table(spark, sample_dir, "pair_rate_calls"), at(MARCH_8))
     rows = rows_of(result.predictions)
-    calls = "SELECT DISTINCT poll_id, seq, error IS NOT NULL OR rate IS NULL FROM pair_rate_calls WHERE epoch(fetched_at)"
-    assert_same_rows([row[:3] for row in rows], run_sql(sample_dir, f"{calls} >= {MARCH_8}"))
-    share = np.mean([row[2] for row in rows_of(run_sql(sample_dir, f"{calls} < {MARCH_8}"))])
+    calls = "SELECT DISTINCT poll_id, seq, error IS NOT NULL OR rate IS NULL FROM pair_rate_calls"
+    assert_same_rows([row[:3] for row in rows], run_sql(sample_dir, f"{calls} WHERE epoch(fetched_at) >= {MARCH_8}"))
+    share = np.mean([row[2] for row in rows_of(run_sql(sample_dir, f"{calls} WHERE epoch(fetched_at) < {MARCH_8}"))])
     failed, probability = np.array([row[2:] for row in rows]).T
     assert result.model_error == pytest.approx(np.mean((probability - failed) ** 2))
     assert result.baseline_error == pytest.approx(np.mean((share - failed) ** 2))
@@ -145,7 +145,7 @@ def test_anomaly_scores_find_planted_errors_that_are_smaller_than_the_markets_mo
                     error += dice.choice([-0.03, 0.03])
                     planted.add((source, at(second), base, target))
                 rows.append((source, second, base, target, math.exp(log_values[base] - log_values[target] + error)))
-    suspects = set(rows_of(score_observations(frame(spark, rows)).where("suspect").select("source", "ts", *PAIR.split(", "))))
+    suspects = {row[:4] for row in rows_of(score_observations(frame(spark, rows)).where("suspect"))}
     assert len(suspects & planted) >= 0.9 * len(planted | suspects)
 
 

@@ -15,7 +15,16 @@ from rateloom.sources.landed import SCHEMAS
 from tests.support import assert_same_rows, at, envelope, frame, messages_frame, rows_of
 
 DAY = 86_400
-SECONDS = {"a": DAY - 100, "b": DAY + 20, "c": 3 * DAY, "d": DAY + 20, "e": DAY - 40, "f": DAY - 41, "n": None, "m": 10**15}
+SECONDS = {
+    "a": DAY - 100,
+    "b": DAY + 20,
+    "c": 3 * DAY,
+    "d": DAY + 20,
+    "e": DAY - 40,
+    "f": DAY - 41,
+    "m": 10**15,
+    "n": None,
+}
 
 
 def named_rates(spark, names):

@@ -24,8 +24,10 @@ def test_plan_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(PLANS[name](spark, data_dir), data_dir, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", ["consensus_rates", "rate_spikes", "coin_implied_rates", "fit_pair_betas"])
-def test_medians_of_oversized_groups_give_the_same_result(spark, awkward_dir, tiny_group_limit, name):
+@pytest.mark.parametrize(
+    "name", ["consensus_rates", "rate_spikes", "coin_implied_rates", "fit_pair_betas", "triangular_arbitrage"]
+)
+def test_oversized_groups_give_the_same_result(spark, awkward_dir, tiny_group_limit, name):
     assert_matches_sql(PLANS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
 
 

@@ -11,7 +11,7 @@ from rateloom.analytics.averages import smoothed_closes
 from rateloom.operators.envelopes import message_rates
 from rateloom.operators.matrix import matrix_cells
 from rateloom.operators.quantiles import with_exact_medians
-from rateloom.operators.skew import salted_join
+from rateloom.operators.skew import MAX_LISTED_GROUPS, by_group_size, salted_join
 from rateloom.operators.timeline import with_previous_period, with_trailing
 from rateloom.plans import market, quality
 from rateloom.sources.landed import read_table
@@ -45,6 +45,20 @@ def test_salted_join_equals_the_plain_join(spark, as_if_large, how):
     assert_same_rows(salted_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("large_groups", [3, MAX_LISTED_GROUPS + 1])
+def test_groups_are_told_apart_by_size(spark, tiny_group_limit, large_groups):
+    is_large = F.col("id") < large_groups
+    groups = spark.range(2 * large_groups).select(F.nullif("id", F.lit(0)).alias("key"), is_large.alias("is_large"))
+    rows = groups.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.col("is_large"), 5).otherwise(4))))
+    labelled = by_group_size(
+        rows,
+        ["key"],
+        small=lambda part: part.withColumn("is_large", F.lit(False)),
+        large=lambda part: part.withColumn("is_large", F.lit(True)),
+    )
+    assert_same_rows(labelled, rows)
+
+
 def test_one_matrix_is_filled_by_many_tasks(spark, as_if_large):
     rows, columns = (spark.range(100).select(F.col("id").alias(name), (F.col("id") * 0).alias("day")) for name in "ab")
     cells = matrix_cells(rows, "a", columns, "b", matrix="day")
@@ -94,8 +108,9 @@ def test_flattening_needs_no_shuffle_and_filters_do_not_repeat_the_parser(spark,
 
 def test_filters_and_column_choices_reach_the_parquet_reader(spark, sample_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        assert "ReadSchema: struct<base_currency:string>" in physical_plan(quality.check_accepted_bases(spark, sample_dir))
+        one_column = physical_plan(quality.check_accepted_bases(spark, sample_dir))
         plan = physical_plan(market.provider_spread(spark, sample_dir))
+    assert "ReadSchema: struct<base_currency:string>" in one_column
     assert "In(source, [currencylayer,forex-python])" in plan and "GreaterThan(rate,0.0)" in plan
     assert "loaded_at" not in plan
 

@@ -133,19 +133,22 @@ def test_export_replaces_the_earlier_one(spark, database_table, tmp_path):
 
 def test_database_settings_are_used_and_the_password_is_not_printed(spark):
     # The address and the credentials are made up for the test.
-    settings = {"url": "jdbc:postgresql://db.invalid/rates", "user": "loader", "password": "made-up", "maxConnections": "3"}
+    credentials = {"user": "loader", "password": "made-up"}
+    settings = {"url": "jdbc:postgresql://db.invalid/rates", **credentials, "maxConnections": "3"}
     with session_settings(spark, {f"spark.rateloom.jdbc.{name}": value for name, value in settings.items()}):
         database = configured_database(spark)
-    assert database == Database(settings["url"], {"user": "loader", "password": "made-up"}, 3)
+    assert database == Database(settings["url"], credentials, 3)
     assert database.text_type == "TEXT" and "made-up" not in repr(database)
 
 
 def test_kafka_subscription_passes_its_options_and_renames_the_columns(spark):
-    record = frame(spark, [("rates", 7, at(1), b"{}")], "topic STRING, offset BIGINT, timestamp TIMESTAMP, value BINARY")
+    schema = "topic STRING, offset BIGINT, timestamp TIMESTAMP, value BINARY"
+    record = frame(spark, [("rates", 7, at(1), b"{}")], schema)
     session = MagicMock()
     reader = session.readStream.format.return_value
     reader.options.return_value.load.return_value = record
-    messages = KafkaTopics(session, "broker.invalid:9092", {"minPartitions": "64"}).subscribe("rates", "latest", "unused")
+    topics = KafkaTopics(session, "broker.invalid:9092", {"minPartitions": "64"})
+    messages = topics.subscribe("rates", "latest", "unused")
     assert reader.options.call_args.kwargs == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "rates",

@@ -40,7 +40,7 @@ def spikes(raw: DataFrame, deviations: float = 10, min_share: float = 0.02, min_
     group = (*PAIR, "period")
 
     def find(rates: DataFrame, medians: Medians) -> DataFrame:
-        centred = medians.attach(rates.distinct(), group, "rate", "median_rate")
+        centred = medians.attach(rates, group, "rate", "median_rate", distinct_rows=True)
         distance = F.col("distance")
         measured = centred.withColumn("distance", F.abs(F.col("rate") - F.col("median_rate")))
         far = (distance > deviations * F.col("mad")) & (distance > min_share * F.col("median_rate"))

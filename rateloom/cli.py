@@ -14,11 +14,11 @@ from rateloom.operators.envelopes import Routing
 from rateloom.operators.load_quality import distinct_growth
 from rateloom.operators.staging import loaded_between, staged_rates
 from rateloom.plans.catalog import PLANS
-from rateloom.plans.workspace import landed_calls, raw_rates
+from rateloom.plans.workspace import landed_calls
 from rateloom.schema import CURRENCY_TOPIC
 from rateloom.session import build_session
 from rateloom.sources.database import DatabaseTable, named_database
-from rateloom.sources.landed import read_table, stream_table
+from rateloom.sources.landed import read_raw_rates, read_table
 from rateloom.sources.raw_table import RawTable
 from rateloom.sources.topics import FolderTopics, KafkaTopics, Topics
 from rateloom.streaming.alerts import JumpAlerts
@@ -127,10 +127,8 @@ def publish(spark: SparkSession, options: Options) -> None:
 @_command("--data", "--output", "--topic", "--checkpoint", "--interval")
 def publish_live(spark: SparkSession, options: Options) -> None:
     """Publish to a folder of topics while the calls are landing."""
-    polls, watchlists = (read_table(spark, options.data, name) for name in ("polls", "watchlists"))
-    streams = (stream_table(spark, options.data, name) for name in ("provider_responses", "pair_rate_calls"))
-    publisher = EnvelopePublisher(polls, watchlists, options.output, options.checkpoint, options.topic)
-    publisher.start(*streams, options.interval).awaitTermination()
+    publisher = EnvelopePublisher(spark, options.data, options.output, options.checkpoint, options.topic)
+    publisher.start(options.interval).awaitTermination()
     publisher.finish()
 
 
@@ -143,7 +141,7 @@ def reroute(spark: SparkSession, options: Options) -> None:
 @_command(*_PUBLISHING)
 def replay(spark: SparkSession, options: Options) -> None:
     """Publish the stored rates as messages, for a new consumer."""
-    publishing.replay_history(raw_rates(spark, options.data), _topics(spark, options), _routing(options))
+    publishing.replay_history(read_raw_rates(spark, options.data), _topics(spark, options), _routing(options))
 
 
 @_command(*_SUBSCRIPTION, *_RAW_TABLE, "--database", "--quarantine")
@@ -166,14 +164,18 @@ def watch(spark: SparkSession, options: Options) -> None:
     _LIVE_JOBS[options.summary](spark, options.output).start(_subscription(spark, options)).awaitTermination()
 
 
-@_command(*_RAW_TABLE, "--keyed", "--full-refresh", "--lookback-seconds", "--accepted-bases")
+@_command(*_RAW_TABLE, "--database", "--keyed", "--full-refresh", "--lookback-seconds", "--accepted-bases")
 def build(spark: SparkSession, options: Options) -> int:
     """Build the staging view and the hash-keyed table, and check them. Exits with 1 if any check fails."""
-    raw = _raw_table(spark, options)
+    if options.database:
+        _database_table(spark, options).read().createOrReplaceTempView(options.table)
+        raw_table, view = options.table, models.STAGING_VIEW
+    else:
+        raw_table, view = _raw_table(spark, options).name, f"{options.namespace}.{models.STAGING_VIEW}"
     checked = models.build_and_check_models(
         spark,
-        raw.name,
-        f"{raw.namespace}.{models.STAGING_VIEW}",
+        raw_table,
+        view,
         models.keyed_table(spark, options.keyed),
         full_refresh=options.full_refresh,
         lookback_seconds=options.lookback_seconds,
@@ -213,13 +215,13 @@ def export(spark: SparkSession, options: Options) -> None:
 @_command("--data", "--output")
 def compact(spark: SparkSession, options: Options) -> None:
     """Write the raw rates without their copies."""
-    upkeep.compact(raw_rates(spark, options.data), options.output)
+    upkeep.compact(read_raw_rates(spark, options.data), options.output)
 
 
 @_command("--data", "--output", "--loaded-since")
 def correct(spark: SparkSession, options: Options) -> None:
     """Merge raw rates into a table in which a corrected rate replaces the earlier one."""
-    batch = loaded_between(raw_rates(spark, options.data), options.loaded_since, None)
+    batch = loaded_between(read_raw_rates(spark, options.data), options.loaded_since, None)
     upkeep.merge_corrections(batch, upkeep.corrected_table(spark, options.output))
 
 
@@ -227,14 +229,14 @@ def correct(spark: SparkSession, options: Options) -> None:
 def candles(spark: SparkSession, options: Options) -> None:
     """Build or revise the hourly candles."""
     table = rollups.candle_table(spark, options.output)
-    rollups.refresh_candles(raw_rates(spark, options.data), table, options.loaded_since)
+    rollups.refresh_candles(read_raw_rates(spark, options.data), table, options.loaded_since)
 
 
 @_command("--data", "--output", "--first-day")
 def growth(spark: SparkSession, options: Options) -> None:
     """Update the daily sketches and show the estimated number of distinct rates."""
     table = rollups.sketch_table(spark, options.output)
-    rollups.refresh_sketches(raw_rates(spark, options.data), table, options.first_day)
+    rollups.refresh_sketches(read_raw_rates(spark, options.data), table, options.first_day)
     distinct_growth(table.read()).orderBy("load_day", ascending=False).show()
 
 

@@ -28,12 +28,17 @@ def approximate_quantiles(value: str, **shares: float) -> list[Column]:
 
 
 class Medians(Protocol):
-    """A way to find exact medians. An even count gives the mean of the middle two values."""
+    """A way to find exact medians. An even count gives the mean of the middle two values.
+
+    With ``distinct_rows``, rows that are equal in all columns count once.
+    """
 
     def summarize(self, rows: DataFrame, keys: Sequence[str], value: str, distinct_rows: bool = False) -> DataFrame:
-        """One row per group with ``n_values``, ``median``, ``low`` and ``high``; copies count once if asked."""
+        """One row per group with ``n_values``, ``median``, ``low`` and ``high``."""
 
-    def attach(self, rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, keys: Sequence[str], value: str, name: str, distinct_rows: bool = False
+    ) -> DataFrame:
         """All rows, each with its group's ``n_values`` and, under ``name``, its group's median."""
 
 
@@ -43,12 +48,11 @@ def with_exact_medians(
     """Run a computation that needs medians, giving each group the method that suits its size.
 
     ``compute`` must treat the groups of ``keys`` independently; it may take medians over these or finer groups.
-    Small groups reach it already partitioned by ``keys``, so all of its steps share one shuffle.
     """
     return by_group_size(
         rows,
         keys,
-        small=lambda groups: compute(groups.repartition(*keys), _WithinTasks()),
+        small=lambda groups: compute(groups, _WithinTasks()),
         large=lambda groups: compute(groups, _AcrossTasks()),
     )
 
@@ -69,7 +73,12 @@ class _WithinTasks:
             ordered[size - 1].alias("high"),
         )
 
-    def attach(self, rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, keys: Sequence[str], value: str, name: str, distinct_rows: bool = False
+    ) -> DataFrame:
+        if distinct_rows:
+            # Partitioned by group, removing the copies and the window share one shuffle.
+            rows = rows.repartition(*keys).distinct()
         group = Window.partitionBy(*keys)
         return rows.withColumns({"n_values": F.count("*").over(group), name: F.median(value).over(group)})
 
@@ -96,8 +105,10 @@ class _AcrossTasks:
             .agg(*self._collapsed(), midpoint(F.min(middle), F.max(middle)).alias("median"))
         )
 
-    def attach(self, rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-        rows = checkpoint(rows.drop("n_values"))
+    def attach(
+        self, rows: DataFrame, keys: Sequence[str], value: str, name: str, distinct_rows: bool = False
+    ) -> DataFrame:
+        rows = checkpoint((rows.distinct() if distinct_rows else rows).drop("n_values"))
         medians = self.summarize(rows, keys, value).select(*keys, "n_values", F.col("median").alias(name))
         return salted_join(rows, medians, keys)
 

@@ -6,9 +6,9 @@ from rateloom.functions.envelope import message_source
 from rateloom.jobs import publishing
 from rateloom.operators import call_health, providers, watchlists
 from rateloom.operators.envelopes import Routing, describe_messages, flatten_envelopes
-from rateloom.plans.workspace import landed_calls, new_topics, raw_rates
+from rateloom.plans.workspace import landed_calls, new_topics
 from rateloom.schema import COIN_PROVIDER, COIN_TOPIC, CURRENCY_TOPIC
-from rateloom.sources.landed import read_table, stream_table
+from rateloom.sources.landed import read_raw_rates, read_table
 from rateloom.sources.storage import scratch_folder
 from rateloom.streaming.publishing import EnvelopePublisher
 
@@ -35,7 +35,7 @@ def poll_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured series against the stored ones: delivered, never delivered, or never asked for."""
-    return watchlists.series_coverage(read_table(spark, data_dir, "watchlists"), raw_rates(spark, data_dir))
+    return watchlists.series_coverage(read_table(spark, data_dir, "watchlists"), read_raw_rates(spark, data_dir))
 
 
 def normalize_pair_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +86,8 @@ def publish_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_publish_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish envelopes from streams of landed calls until they end, and list the messages with their polls."""
-    publisher = EnvelopePublisher(
-        read_table(spark, data_dir, "polls"),
-        read_table(spark, data_dir, "watchlists"),
-        topics_root=new_topics(spark).root,
-        work_folder=scratch_folder(spark, "publisher"),
-    )
-    responses, pair_calls = (stream_table(spark, data_dir, name) for name in ("provider_responses", "pair_rate_calls"))
-    publisher.start(responses, pair_calls).awaitTermination()
+    publisher = EnvelopePublisher(spark, data_dir, new_topics(spark).root, scratch_folder(spark, "publisher"))
+    publisher.start().awaitTermination()
     publisher.finish()
     return describe_messages(publisher.read()).select("poll_id", *_MESSAGE_SUMMARY)
 
@@ -108,7 +102,7 @@ def route_messages_by_source(spark: SparkSession, data_dir: str, routing: Routin
 def republish_raw_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the raw table back into messages for a new consumer, and list them as read back."""
     topics = new_topics(spark)
-    publishing.replay_history(raw_rates(spark, data_dir), topics)
+    publishing.replay_history(read_raw_rates(spark, data_dir), topics)
     return describe_messages(topics.read(CURRENCY_TOPIC)).select(*_MESSAGE_SUMMARY, "value")
 
 

@@ -5,28 +5,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rateloom.learning import anomalies, call_failures, factors, forecast, structure
-from rateloom.plans.workspace import EARLIER_RUNS, raw_rates
-from rateloom.sources.landed import read_table
+from rateloom.plans.workspace import EARLIER_RUNS
+from rateloom.sources.landed import read_raw_rates, read_table
 
 
 def fit_pair_betas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's sensitivity to moves of USD to EUR, which is its hedge ratio."""
-    return structure.pair_betas(raw_rates(spark, data_dir))
+    return structure.pair_betas(read_raw_rates(spark, data_dir))
 
 
 def cluster_pairs_by_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs in four groups by how they move, which separates pegged, calm and wild ones."""
-    return structure.behavior_clusters(raw_rates(spark, data_dir))
+    return structure.behavior_clusters(read_raw_rates(spark, data_dir))
 
 
 def currency_return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three common factors behind the currencies' hourly returns against USD."""
-    return factors.return_factors(raw_rates(spark, data_dir))
+    return factors.return_factors(read_raw_rates(spark, data_dir))
 
 
 def forecast_hourly_moves(spark: SparkSession, data_dir: str, train_until: datetime = EARLIER_RUNS[-1]) -> DataFrame:
     """The predicted and actual size of each pair's hourly moves after the training period; the errors are logged."""
-    return forecast.forecast_moves(raw_rates(spark, data_dir), train_until).predictions
+    return forecast.forecast_moves(read_raw_rates(spark, data_dir), train_until).predictions
 
 
 def predict_call_failures(spark: SparkSession, data_dir: str, train_until: datetime = EARLIER_RUNS[-1]) -> DataFrame:
@@ -36,4 +36,4 @@ def predict_call_failures(spark: SparkSession, data_dir: str, train_until: datet
 
 def learned_quote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with the rate that other providers and related pairs suggest, and how suspect it is."""
-    return anomalies.score_observations(raw_rates(spark, data_dir))
+    return anomalies.score_observations(read_raw_rates(spark, data_dir))

@@ -4,115 +4,115 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rateloom.analytics import agreement, averages, conversion, history, risk
 from rateloom.graphs import arbitrage, reach, valuation
-from rateloom.plans.workspace import raw_rates
-from rateloom.sources.landed import read_table
+from rateloom.sources.landed import read_raw_rates, read_table
 
 
 def latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate board: each series' newest rate, the one before it, and its age."""
-    return history.rate_board(raw_rates(spark, data_dir))
+    return history.rate_board(read_raw_rates(spark, data_dir))
 
 
 def rate_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series as validity intervals, one per change of its rate, for point-in-time lookups."""
-    return history.validity_intervals(raw_rates(spark, data_dir))
+    return history.validity_intervals(read_raw_rates(spark, data_dir))
 
 
 def hourly_filled_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series on a regular hourly grid, with its last rate carried across gaps of less than six hours."""
-    return history.filled_grid(raw_rates(spark, data_dir))
+    return history.filled_grid(read_raw_rates(spark, data_dir))
 
 
 def time_weighted_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean rates weighted by how long each rate stood, so that bursts of polls do not bias them."""
-    return averages.time_weighted_means(raw_rates(spark, data_dir))
+    return averages.time_weighted_means(read_raw_rates(spark, data_dir))
 
 
 def period_average_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly average and closing rates per pair, as accounting needs them."""
-    return averages.period_averages(raw_rates(spark, data_dir))
+    return averages.period_averages(read_raw_rates(spark, data_dir))
 
 
 def moving_rate_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of every series with the mean, low and high of its trailing hour."""
-    return averages.moving_bands(raw_rates(spark, data_dir))
+    return averages.moving_bands(read_raw_rates(spark, data_dir))
 
 
 def smoothed_hourly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' hourly closes with an exponentially smoothed trend line."""
-    return averages.smoothed_closes(raw_rates(spark, data_dir))
+    return averages.smoothed_closes(read_raw_rates(spark, data_dir))
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten pairs that moved most, up or down."""
-    return risk.top_movers(raw_rates(spark, data_dir))
+    return risk.top_movers(read_raw_rates(spark, data_dir))
 
 
 def daily_realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' daily volatility from five-minute returns."""
-    return risk.realized_volatility(raw_rates(spark, data_dir))
+    return risk.realized_volatility(read_raw_rates(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' deepest fall from an earlier peak."""
-    return risk.deepest_drawdowns(raw_rates(spark, data_dir))
+    return risk.deepest_drawdowns(read_raw_rates(spark, data_dir))
 
 
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of the hourly returns of everything that is priced in USD."""
-    return risk.correlation_matrix(raw_rates(spark, data_dir))
+    return risk.correlation_matrix(read_raw_rates(spark, data_dir))
 
 
 def consensus_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One hourly rate per pair on which the providers agree, with the range of their votes."""
-    return agreement.hourly_consensus(raw_rates(spark, data_dir))
+    return agreement.hourly_consensus(read_raw_rates(spark, data_dir))
 
 
 def provider_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair and day, how far the two currency providers differ at nearly the same time."""
-    return agreement.daily_spread(raw_rates(spark, data_dir))
+    return agreement.daily_spread(read_raw_rates(spark, data_dir))
 
 
 def inverse_rate_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a provider's quotes for the two directions of a pair multiply to one."""
-    return agreement.round_trips(raw_rates(spark, data_dir))
+    return agreement.round_trips(read_raw_rates(spark, data_dir))
 
 
 def coin_implied_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The USD exchange rates that coin prices imply, against those of the currency providers."""
-    return agreement.rates_implied_by_coins(raw_rates(spark, data_dir))
+    return agreement.rates_implied_by_coins(read_raw_rates(spark, data_dir))
 
 
 def cross_rates_via_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily matrix of cross rates through USD, including pairs that no provider quotes."""
-    return conversion.daily_cross_rates(raw_rates(spark, data_dir))
+    return conversion.daily_cross_rates(read_raw_rates(spark, data_dir))
 
 
 def convert_amounts_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested amount at the rate in force at its time, falling back on the inverse pair and then on USD."""
-    return conversion.convert_amounts(read_table(spark, data_dir, "conversion_requests"), raw_rates(spark, data_dir))
+    requests = read_table(spark, data_dir, "conversion_requests")
+    return conversion.convert_amounts(requests, read_raw_rates(spark, data_dir))
 
 
 def conversion_hops_to_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many conversions separate each symbol from USD, and which symbols are cut off."""
-    return reach.daily_hops(raw_rates(spark, data_dir))
+    return reach.daily_hops(read_raw_rates(spark, data_dir))
 
 
 def best_conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, each symbol's most rewarding route into USD over at most four conversions with a fee on each."""
-    return reach.best_routes(raw_rates(spark, data_dir))
+    return reach.best_routes(read_raw_rates(spark, data_dir))
 
 
 def consistent_symbol_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the one USD value of each symbol that agrees best with all quotes."""
-    return valuation.daily_values(raw_rates(spark, data_dir)).withColumnRenamed("value", "usd_value")
+    return valuation.daily_values(read_raw_rates(spark, data_dir)).withColumnRenamed("value", "usd_value")
 
 
 def triangular_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-currency loops within one snapshot whose rates multiply to a gain."""
-    return arbitrage.profitable_triangles(raw_rates(spark, data_dir))
+    return arbitrage.profitable_triangles(read_raw_rates(spark, data_dir))
 
 
 def arbitrage_cycles_any_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a provider's closing rates admit a profitable loop of any length, each with one."""
-    return arbitrage.profitable_loops(raw_rates(spark, data_dir))
+    return arbitrage.profitable_loops(read_raw_rates(spark, data_dir))

@@ -9,32 +9,33 @@ from rateloom.analytics import plausibility
 from rateloom.jobs import rollups, upkeep
 from rateloom.operators import checks, load_quality
 from rateloom.operators.staging import as_of, keyed_rates, staged_rates
-from rateloom.plans.workspace import EARLIER_RUNS, raw_rates
+from rateloom.plans.workspace import EARLIER_RUNS
 from rateloom.schema import STAGED_COLUMNS
+from rateloom.sources.landed import read_raw_rates
 from rateloom.sources.storage import scratch_folder
 
 
 def check_not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that fail a not-null check, once per column at fault."""
     not_null = [checks.NotNull(column) for column in STAGED_COLUMNS]
-    return checks.failing_rows(staged_rates(raw_rates(spark, data_dir)), not_null)
+    return checks.failing_rows(staged_rates(read_raw_rates(spark, data_dir)), not_null)
 
 
 def check_unique_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hash keys that more than one raw row has, with their row counts."""
-    return checks.Unique("hash_key").failures(keyed_rates(raw_rates(spark, data_dir)))
+    return checks.Unique("hash_key").failures(keyed_rates(read_raw_rates(spark, data_dir)))
 
 
 def check_accepted_bases(
     spark: SparkSession, data_dir: str, accepted: Sequence[str] = checks.ACCEPTED_BASES
 ) -> DataFrame:
     """The base currencies outside the accepted list, with their row counts."""
-    return checks.AcceptedValues("base_currency", accepted).failures(raw_rates(spark, data_dir))
+    return checks.AcceptedValues("base_currency", accepted).failures(read_raw_rates(spark, data_dir))
 
 
 def check_rate_relationships(spark: SparkSession, data_dir: str, built_at: datetime = EARLIER_RUNS[-1]) -> DataFrame:
     """The staged rows whose rate is missing from the hash-keyed table as it was built at an earlier moment."""
-    raw = raw_rates(spark, data_dir)
+    raw = read_raw_rates(spark, data_dir)
     check = checks.Relationships("rate", parent=keyed_rates(as_of(raw, built_at)), field="rate")
     return check.failures(staged_rates(raw))
 
@@ -43,52 +44,52 @@ def gate_rates_by_checks(
     spark: SparkSession, data_dir: str, accepted: Sequence[str] = checks.ACCEPTED_BASES
 ) -> DataFrame:
     """Sort the staged rows into a clean and a quarantine table by the row-level checks, and return both."""
-    staged = staged_rates(raw_rates(spark, data_dir))
+    staged = staged_rates(read_raw_rates(spark, data_dir))
     return upkeep.gate(staged, checks.staged_row_checks(accepted), scratch_folder(spark, "gated"))
 
 
 def daily_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day, the high-water mark of a nightly incremental build and the rows it would lose for good."""
-    return load_quality.nightly_build_losses(raw_rates(spark, data_dir))
+    return load_quality.nightly_build_losses(read_raw_rates(spark, data_dir))
 
 
 def lookback_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider, how many of a nightly build's lost rows each candidate lookback would bring back."""
-    return load_quality.lookback_recovery(raw_rates(spark, data_dir))
+    return load_quality.lookback_recovery(read_raw_rates(spark, data_dir))
 
 
 def daily_source_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day and provider, the rows with missing values or unusable rates, the late ones and the copies."""
-    return load_quality.source_quality(raw_rates(spark, data_dir))
+    return load_quality.source_quality(read_raw_rates(spark, data_dir))
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how late each provider's rows arrive, from which to choose the incremental load's lookback."""
-    return load_quality.lag_quantiles(raw_rates(spark, data_dir))
+    return load_quality.lag_quantiles(read_raw_rates(spark, data_dir))
 
 
 def approx_distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per load day, and estimate from these the distinct rows of each day and to date."""
     table = rollups.sketch_table(spark, scratch_folder(spark, "sketches"))
-    rollups.refresh_sketches(raw_rates(spark, data_dir), table)
+    rollups.refresh_sketches(read_raw_rates(spark, data_dir), table)
     return load_quality.distinct_growth(table.read())
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each pair's usual range over the whole history, for plausibility limits."""
-    return plausibility.usual_ranges(raw_rates(spark, data_dir))
+    return plausibility.usual_ranges(read_raw_rates(spark, data_dir))
 
 
 def conflicting_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where one source gave different rates for the same pair and second, which the hash key cannot reveal."""
-    return plausibility.conflicts(raw_rates(spark, data_dir))
+    return plausibility.conflicts(read_raw_rates(spark, data_dir))
 
 
 def frozen_feed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider and hour, whether it kept answering while its prices stood still."""
-    return plausibility.frozen_hours(raw_rates(spark, data_dir))
+    return plausibility.frozen_hours(read_raw_rates(spark, data_dir))
 
 
 def rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad ticks that lie far from their pair's median of the day."""
-    return plausibility.spikes(raw_rates(spark, data_dir))
+    return plausibility.spikes(read_raw_rates(spark, data_dir))

@@ -16,11 +16,6 @@ from rateloom.streaming.subscription import Subscription
 EARLIER_RUNS = (datetime(2024, 3, 1, tzinfo=UTC), datetime(2024, 3, 8, tzinfo=UTC))
 
 
-def raw_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rate table with its ``loaded_at``."""
-    return read_table(spark, data_dir, "exchange_rates")
-
-
 def landed_calls(spark: SparkSession, data_dir: str) -> LandedCalls:
     """The providers' landed answers with their polls and watchlists."""
     names = ("provider_responses", "pair_rate_calls", "polls", "watchlists")

@@ -1,8 +1,9 @@
 """The input tables, each kept as ``<data folder>/<name>.parquet`` (one file or a folder) with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rateloom.schema import MESSAGE_SCHEMA, PAIR_SCHEMA, RAW_SCHEMA
+from rateloom.schema import MESSAGE_SCHEMA, PAIR_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from rateloom.sources.storage import SharedPath
 
 SCHEMAS = {
@@ -30,6 +31,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_raw_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rates with their ``loaded_at``.
+
+    The folder may also be the namespace that ingest writes to. A row there was loaded when its file was written.
+    """
+    ingested = f"{data_dir}/exchange_rates"
+    if SharedPath(spark, table_path(data_dir, "exchange_rates")).exists() or not SharedPath(spark, ingested).exists():
+        return read_table(spark, data_dir, "exchange_rates")
+    written_at = F.col("_metadata.file_modification_time")
+    return spark.read.schema(RAW_SCHEMA).parquet(ingested).select(*RAW_COLUMNS, written_at.alias("loaded_at"))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream that picks up files as they land."""
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)

@@ -1,14 +1,14 @@
 """A plain Parquet folder that batches can be appended to and merged into, safely against interruption."""
 
-import dataclasses
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rateloom.operators.skew import salted_join
-from rateloom.sources.storage import SharedPath, StagingFolder, cached, no_rows
+from rateloom.sources.storage import SharedPath, StagingFolder, materialized, no_rows
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -19,7 +19,7 @@ _REBUILD = "rebuild"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclasses.dataclass(frozen=True, eq=False)
+@dataclass(frozen=True, eq=False)
 class ParquetTable:
     """A table with one writer at a time, split into folders by ``partition``, a date, number or word from each row.
 
@@ -86,7 +86,7 @@ class ParquetTable:
         def replace_keys(stored: DataFrame, new: DataFrame) -> DataFrame:
             return salted_join(stored, new.select(*key).distinct(), key, "left_anti").unionByName(new)
 
-        dataclasses.replace(self, gather_ways=WAYS_FOR_COPIES).merge(batch, replace_keys)
+        self.merge(batch, replace_keys)
 
     def insert_missing(self, batch: DataFrame, key: Sequence[str], look_beside: DataFrame | None = None) -> None:
         """Append one row for each key of the batch that is not stored yet.
@@ -98,9 +98,9 @@ class ParquetTable:
         if not self.exists():
             self.append(distinct)
             return
-        with cached(distinct):
-            stored = self.read_beside(distinct if look_beside is None else look_beside)
-            self.append(distinct.join(stored, list(key), "left_anti"))
+        with materialized(distinct) as offered:
+            stored = self.read_beside(offered if look_beside is None else look_beside)
+            self.append(offered.join(stored, list(key), "left_anti"))
 
     def apply_changes(self, batch: DataFrame, key: Sequence[str], content: Sequence[str]) -> None:
         """Upsert a batch with one row per key, but rewrite nothing unless a stored key's ``content`` changed."""
@@ -108,9 +108,9 @@ class ParquetTable:
         if not self.exists():
             self.append(batch)
             return
-        with cached(batch):
-            stored = self.read_beside(batch)
-            changes = batch.join(stored, [*key, *content], "left_anti")
+        with materialized(batch) as offered:
+            stored = self.read_beside(offered)
+            changes = offered.join(stored, [*key, *content], "left_anti")
             if changes.join(stored, list(key), "left_semi").isEmpty():
                 self.append(changes)
             else:

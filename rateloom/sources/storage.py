@@ -57,6 +57,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in Parquet on shared storage for a few actions, and discard them afterwards.
+
+    This suits the result of a shuffle in a stream: a checkpoint per batch would pile up, and a cache would keep
+    every shuffle partition however small the batch.
+    """
+    spark = rows.sparkSession
+    folder = StagingFolder(spark, shared_folder(spark))
+    try:
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.discard()
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table, which the optimizer knows to be empty and so drops from joins and unions."""
     return spark.range(1).select(F.inline(F.array().cast(ArrayType(StructType.fromDDL(schema))))).limit(0)

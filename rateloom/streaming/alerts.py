@@ -10,7 +10,7 @@ from rateloom.operators.envelopes import message_rates
 from rateloom.operators.timeline import with_earlier_maximum, with_later_minimum
 from rateloom.schema import MESSAGE_KEY, RAW_SCHEMA, SERIES, SERIES_SCHEMA
 from rateloom.sources.parquet_table import ParquetTable
-from rateloom.sources.storage import cached
+from rateloom.sources.storage import materialized
 from rateloom.streaming.subscription import Subscription
 
 ALERT_SCHEMA = (
@@ -46,7 +46,10 @@ class JumpAlerts:
         A replay before the state has moved finds the same alerts already stored, and one after it accepts nothing.
         """
         self._last_accepted.recover()
-        with cached(_accepted_rates(messages, self._last_accepted.read())) as accepted:
+        with (
+            materialized(_first_arrivals(messages, self._last_accepted.read())) as arrivals,
+            materialized(_not_overtaken(arrivals)) as accepted,
+        ):
             self._alerts.insert_missing(self._jumps(accepted), [*SERIES, "ts"])
             self._last_accepted.merge(accepted, _newest)
 
@@ -64,19 +67,24 @@ class JumpAlerts:
         )
 
 
-def _accepted_rates(messages: DataFrame, last_accepted: DataFrame) -> DataFrame:
-    """A series' first arrival of each second, unless a later second had arrived before it.
+def _first_arrivals(messages: DataFrame, last_accepted: DataFrame) -> DataFrame:
+    """Per series and second, the first message that had it, with that message's highest rate.
 
     The stored rates take part with a null arrival, which sorts before every message.
     """
     rates = message_rates(messages, keep=MESSAGE_KEY).where(is_observation())
-    first_arrivals = (
+    return (
         rates.unionByName(last_accepted, allowMissingColumns=True)
         .groupBy(*SERIES, "timestamp")
         .agg(F.min(F.struct(*MESSAGE_KEY, (-F.col("rate")).alias("negated_rate"))).alias("first"))
         .select(*SERIES, "timestamp", "first.*")
         .withColumn("rate", -F.col("negated_rate"))
+        .drop("negated_rate")
     )
+
+
+def _not_overtaken(first_arrivals: DataFrame) -> DataFrame:
+    """The accepted rates: those before which no later second of their series had arrived."""
     arrival = F.struct(*MESSAGE_KEY)
     overtaken = with_later_minimum(first_arrivals, SERIES, arrival, "overtaken_at")
     in_order = overtaken.where(F.isnull("overtaken_at") | (arrival <= F.col("overtaken_at")))

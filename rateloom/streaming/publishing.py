@@ -8,10 +8,12 @@ from rateloom.functions.epoch import MINUTE
 from rateloom.operators.envelopes import to_messages
 from rateloom.operators.providers import LandedCalls, all_envelopes
 from rateloom.schema import CURRENCY_TOPIC, PAIR_SCHEMA
+from rateloom.sources.landed import read_table, stream_table
 from rateloom.sources.parquet_table import WAYS_FOR_COPIES, ParquetTable
-from rateloom.sources.storage import checkpoint, no_rows
+from rateloom.sources.storage import materialized, no_rows
 from rateloom.streaming.subscription import start_stream
 
+# Responses and single-pair calls in one table; the latter have no source.
 _CALL_SCHEMA = (
     "poll_id BIGINT, seq INT, source STRING, fetched_at TIMESTAMP, "
     f"{PAIR_SCHEMA}, rate DOUBLE, body STRING, error STRING"
@@ -24,7 +26,7 @@ _POLL_FOLDER = "pmod(poll_id div 100000, 256)"
 
 
 class EnvelopePublisher:
-    """Publishes exactly one message per poll and provider to a topic folder, from streams of landed calls.
+    """Publishes exactly one message per poll and provider to a topic folder, as calls land in a data folder.
 
     Nothing marks the end of a poll, so its envelopes are held back until the streams have moved on by
     ``settle_seconds`` from its last call, or until ``finish``. Should a call still arrive after that, the poll is
@@ -36,59 +38,65 @@ class EnvelopePublisher:
 
     def __init__(
         self,
-        polls: DataFrame,
-        watchlists: DataFrame,
+        spark: SparkSession,
+        data_dir: str,
         topics_root: str,
         work_folder: str,
         topic: str = CURRENCY_TOPIC,
         settle_seconds: int = 10 * MINUTE,
     ) -> None:
-        spark = polls.sparkSession
-        self._polls, self._watchlists, self._settle_seconds = polls, watchlists, settle_seconds
+        self._spark, self._data_dir, self._settle_seconds = spark, data_dir, settle_seconds
         self._checkpoint = f"{work_folder}/checkpoint"
-        self._calls = _by_poll_range(spark, f"{work_folder}/calls", _CALL_SCHEMA)
+        self._calls = self._table_by_poll(f"{work_folder}/calls", _CALL_SCHEMA)
         self._open_polls = ParquetTable(spark, f"{work_folder}/open_polls", _OPEN_POLL_SCHEMA)
-        self._topic = _by_poll_range(spark, f"{topics_root}/topic={topic}", _MESSAGE_SCHEMA)
+        self._topic = self._table_by_poll(f"{topics_root}/topic={topic}", _MESSAGE_SCHEMA)
 
-    def start(self, responses: DataFrame, pair_calls: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow the two streams from where the last run stopped; without an ``interval``, until they run dry."""
+    def start(self, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """Follow the landed calls from where the last run stopped; without an ``interval``, until they run dry."""
+        responses, pair_calls = (
+            stream_table(self._spark, self._data_dir, name, files_per_batch)
+            for name in ("provider_responses", "pair_rate_calls")
+        )
         calls = responses.unionByName(pair_calls, allowMissingColumns=True)
-        return start_stream(calls, lambda batch, _: self.update(batch), self._checkpoint, interval)
-
-    def update(self, calls: DataFrame) -> None:
-        """Store one batch of calls and publish the polls that have settled."""
-        seen = calls.select("poll_id", F.unix_seconds("fetched_at").alias("last_second"))
-        now = seen.agg(F.max("last_second")).first()[0]
-        if now is not None:
-            self._calls.append(calls)
-            self._release(seen, F.col("last_second") <= now - self._settle_seconds)
+        return start_stream(calls, lambda batch, _: self._take_in(batch), self._checkpoint, interval)
 
     def finish(self) -> None:
         """Publish the polls that are still held back. Call this when the streams have ended."""
-        self._release(no_rows(self._polls.sparkSession, _OPEN_POLL_SCHEMA), F.lit(True))
+        self._release(no_rows(self._spark, _OPEN_POLL_SCHEMA), F.lit(True))
 
     def read(self) -> DataFrame:
         """The published messages, each with the ``poll_id`` it stands for."""
         return self._topic.read().drop("provider")
 
+    def _take_in(self, calls: DataFrame) -> None:
+        seen = calls.select("poll_id", F.unix_seconds("fetched_at").alias("last_second"))
+        now = seen.agg(F.max("last_second")).first()[0]
+        if now is not None:
+            self._calls.append(calls)
+            self._release(seen, F.col("last_second") <= now - self._settle_seconds)
+
     def _release(self, seen: DataFrame, is_settled: Column) -> None:
         """Publish the settled polls, and only then strike them off the list of open ones."""
         self._open_polls.recover()
         sightings = self._open_polls.read().unionByName(seen)
-        polls = checkpoint(sightings.groupBy("poll_id").agg(F.max("last_second").alias("last_second")))
-        self._publish(polls.where(is_settled))
-        self._open_polls.merge(polls.where(~is_settled), lambda _, still_open: still_open)
+        with materialized(sightings.groupBy("poll_id").agg(F.max("last_second").alias("last_second"))) as polls:
+            self._publish(polls.where(is_settled))
+            self._open_polls.merge(polls.where(~is_settled), lambda _, still_open: still_open)
 
     def _publish(self, due: DataFrame) -> None:
         """Calls are picked by range, which needs no shuffle, and only the finished envelopes by exact id."""
         first, last = due.agg(F.min("poll_id"), F.max("poll_id")).first()
         if first is None:
             return
-        in_range, is_pair_call = F.col("poll_id").between(first, last), F.isnull("source")
-        calls, polls = self._calls.read_beside(due).where(in_range), self._polls.where(in_range)
-        landed = LandedCalls(calls.where(~is_pair_call), calls.where(is_pair_call), polls, self._watchlists)
-        envelopes = all_envelopes(landed).join(due, "poll_id")
-        messages = to_messages(envelopes, keep=["poll_id", "source"]).select(
+        in_range = F.col("poll_id").between(first, last)
+        calls = self._calls.read_beside(due).where(in_range)
+        landed = LandedCalls(
+            responses=calls.where(F.isnotnull("source")),
+            pair_calls=calls.where(F.isnull("source")),
+            polls=read_table(self._spark, self._data_dir, "polls").where(in_range),
+            watchlists=read_table(self._spark, self._data_dir, "watchlists"),
+        )
+        messages = to_messages(all_envelopes(landed).join(due, "poll_id"), keep=["poll_id", "source"]).select(
             F.xxhash64("poll_id", "source").alias("message_id"),
             F.current_timestamp().alias("appended_at"),
             "value",
@@ -97,6 +105,5 @@ class EnvelopePublisher:
         )
         self._topic.apply_changes(messages, key=["poll_id", "provider"], content=["value"])
 
-
-def _by_poll_range(spark: SparkSession, path: str, schema: str) -> ParquetTable:
-    return ParquetTable(spark, path, schema, F.expr(_POLL_FOLDER), "poll_range", WAYS_FOR_COPIES)
+    def _table_by_poll(self, path: str, schema: str) -> ParquetTable:
+        return ParquetTable(self._spark, path, schema, F.expr(_POLL_FOLDER), "polls", WAYS_FOR_COPIES)

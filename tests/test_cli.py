@@ -45,10 +45,11 @@ def test_run_all_delivers_the_report_with_its_verdict(spark, landed_dir, raw_tab
     assert_same_rows(checks.groupBy("status", "passed").count(), [("pass", False, 13), ("fail", False, 2)])
 
 
-def test_live_publishing_feeds_a_database_that_can_be_exported(spark, landed_dir, tmp_path):
+def test_live_publishing_feeds_a_database_that_can_be_modelled_and_exported(spark, landed_dir, tmp_path):
     run(f"publish-live --data {landed_dir} --output {tmp_path}/topics --checkpoint {tmp_path}/publisher")
     with session_settings(spark, {"spark.rateloom.jdbc.url": embedded_database(spark).url}):
         run(f"ingest --database --topics {tmp_path}/topics --checkpoint {tmp_path}/progress")
+        assert run(f"build --database --keyed {tmp_path}/keyed --accepted-bases USD ALPHA") == 0
         run(f"export --output {tmp_path}/export")
     exported = spark.read.parquet(f"{tmp_path}/export")
     assert_same_rows(exported.select("base_currency", "rate"), [("USD", 0.9), ("ALPHA", 12.5)])
@@ -60,3 +61,21 @@ def test_reports_and_tables_are_written_where_asked(spark, awkward_dir, tmp_path
     run(f"candles --data {awkward_dir} --output {tmp_path}/candles --loaded-since 2024-03-08")
     candles = spark.read.parquet(f"{tmp_path}/candles").drop("day")
     assert_matches_sql(candles, awkward_dir, modelling_sql.HOURLY_RATE_CANDLES)
+
+
+def test_upkeep_commands_work_on_the_table_that_ingest_wrote(spark, landed_dir, raw_table, tmp_path):
+    topics, ingested = f"--topics {tmp_path}/topics", f"--data {tmp_path}/warehouse"
+    run(f"publish --data {landed_dir} {topics}")
+    run(f"ingest {topics} --checkpoint {tmp_path}/progress {raw_table}")
+    expected_rows = {
+        f"compact {ingested} --output": 2,
+        f"correct {ingested} --loaded-since 2001-01-01 --output": 2,
+        f"growth {ingested} --output": 1,
+        f"replay {ingested} --topics": 2,
+        f"gate {raw_table} --output": 2,
+        f"watch latest {topics} --checkpoint {tmp_path}/watcher --output": 2,
+        f"ingest-keyed {topics} --checkpoint {tmp_path}/keyer --keyed": 2,
+    }
+    for number, (command, rows) in enumerate(expected_rows.items()):
+        assert run(f"{command} {tmp_path}/{number}") == 0
+        assert spark.read.parquet(f"{tmp_path}/{number}").count() == rows, command

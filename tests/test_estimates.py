@@ -13,7 +13,7 @@ from rateloom.operators.load_quality import distinct_growth
 from rateloom.operators.staging import as_of, loaded_between
 from rateloom.plans import quality
 from rateloom.plans.shared_sql import IN_CALENDAR, LOAD_DAY, PAIR, second_of
-from rateloom.plans.workspace import raw_rates
+from rateloom.sources.landed import read_raw_rates
 from tests.support import MARCH_8, at, rows_of, run_sql
 
 
@@ -72,7 +72,7 @@ def test_distinct_rows(spark, data_dir):
 
 
 def test_later_days_are_added_without_the_earlier_rows(spark, awkward_dir, tmp_path):
-    raw, table = raw_rates(spark, awkward_dir), sketch_table(spark, str(tmp_path / "sketches"))
+    raw, table = read_raw_rates(spark, awkward_dir), sketch_table(spark, str(tmp_path / "sketches"))
     refresh_sketches(as_of(raw, at(MARCH_8 + 3600)), table)
     refresh_sketches(loaded_between(raw, at(MARCH_8), None), table, first_day=date(2024, 3, 8))
     assert_growth_is_close(distinct_growth(table.read()), awkward_dir)

@@ -15,8 +15,7 @@ from rateloom.learning.forecast import forecast_moves
 from rateloom.learning.structure import behavior_clusters, pair_betas
 from rateloom.plans import fitted
 from rateloom.plans.shared_sql import HOURLY_RETURNS, OBSERVATIONS, PAIR, instant
-from rateloom.plans.workspace import raw_rates
-from rateloom.sources.landed import read_table
+from rateloom.sources.landed import read_raw_rates, read_table
 from tests.support import MARCH_1, MARCH_8, assert_same_rows, at, frame, rows_of, run_sql
 
 
@@ -25,7 +24,7 @@ def steady_rates(spark, growth=1.0):
 
 
 def test_forecast_beats_the_median_on_later_days(spark, sample_dir):
-    forecast = forecast_moves(raw_rates(spark, sample_dir), at(MARCH_8))
+    forecast = forecast_moves(read_raw_rates(spark, sample_dir), at(MARCH_8))
     rows = rows_of(forecast.predictions)
     moves = f"WITH {HOURLY_RETURNS} SELECT {PAIR}, {instant('hour')}, abs(log_return) FROM hourly_returns"
     assert_same_rows([row[:4] for row in rows], run_sql(sample_dir, f"{moves} WHERE hour >= {MARCH_8}"), 1e-9)
@@ -37,7 +36,7 @@ def test_forecast_beats_the_median_on_later_days(spark, sample_dir):
 
 
 def test_forecast_does_not_see_its_own_hour(spark, sample_dir):
-    raw = raw_rates(spark, sample_dir)
+    raw = read_raw_rates(spark, sample_dir)
     original = forecast_moves(raw, at(MARCH_8)).predictions.drop("actual_move")
     hours = sorted(hour for (hour,) in rows_of(original.select(F.unix_seconds("hour_start"))))
     cut = hours[len(hours) // 2]

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from itertools import pairwise
 
 import pandas as pd
 import pytest
@@ -115,9 +116,14 @@ def test_filters_and_column_choices_reach_the_parquet_reader(spark, sample_dir):
     assert "loaded_at" not in plan
 
 
-def test_medians_of_small_groups_share_one_shuffle(spark, sample_dir):
-    for plan in (market.consensus_rates, quality.rate_spikes):
-        assert physical_plan(plan(spark, sample_dir)).count("Exchange") == 1
+def test_both_medians_behind_the_spikes_share_one_shuffle(spark, sample_dir):
+    assert physical_plan(quality.rate_spikes(spark, sample_dir)).count("Exchange") == 1
+
+
+def test_consensus_combines_before_every_shuffle(spark, sample_dir):
+    steps = physical_plan(market.consensus_rates(spark, sample_dir)).splitlines()
+    shuffled = [below for step, below in pairwise(steps) if "Exchange" in step]
+    assert len(shuffled) == 2 and all("partial_collect" in step for step in shuffled)
 
 
 def test_rankings_are_cut_before_their_shuffle(spark, sample_dir):

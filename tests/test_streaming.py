@@ -1,6 +1,7 @@
 """Streams give the same result for any batching, and across crashes and restarts."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,8 @@ from rateloom.operators.providers import all_envelopes
 from rateloom.plans import ingestion_sql, live_sql
 from rateloom.plans.workspace import landed_calls, new_raw_table
 from rateloom.schema import MESSAGE_SCHEMA
-from rateloom.sources.landed import SCHEMAS, stream_table, table_path
+from rateloom.sources.landed import SCHEMAS, table_path
+from rateloom.sources.parquet_table import ParquetTable
 from rateloom.sources.topics import FolderTopics
 from rateloom.streaming.alerts import JumpAlerts
 from rateloom.streaming.ingest import ingest_keyed_rates, ingest_rates, quarantine_table
@@ -32,6 +34,8 @@ from tests.support import (
     rows_of,
 )
 
+CALL_TABLES = ("provider_responses", "pair_rate_calls")
+
 
 class Crashing(Subscription):
     """Dies after a batch has been written but before Spark records it as done."""
@@ -156,35 +160,54 @@ def test_untimely_messages_go_to_the_side_output_once(spark, tmp_path):
     assert [row.n_rows for row in stats.read().collect()] == [1] * 8
 
 
-def test_publisher_ends_with_whole_envelopes_however_the_calls_are_scattered(spark, awkward_dir, tmp_path):
-    landed, names = landed_calls(spark, awkward_dir), ("provider_responses", "pair_rate_calls")
-    for part in range(3):
-        for name in names:
-            rows = [tuple(row.values()) for row in records(awkward_dir, name)[part::3]]
-            frame(spark, rows, SCHEMAS[name]).write.parquet(table_path(tmp_path, name), mode="append")
-        publisher = EnvelopePublisher(landed.polls, landed.watchlists, f"{tmp_path}/topics", f"{tmp_path}/work")
-        publisher.start(*(stream_table(spark, str(tmp_path), name) for name in names)).awaitTermination()
+@pytest.fixture
+def land(spark, awkward_dir, tmp_path):
+    """Appends rows to a table of a data folder in ``tmp_path``, which starts with only polls and watchlists."""
+
+    def append(name, rows):
+        frame(spark, rows, SCHEMAS[name]).coalesce(1).write.parquet(table_path(tmp_path, name), mode="append")
+
+    for name in ("polls", "watchlists"):
+        append(name, [tuple(row.values()) for row in records(awkward_dir, name)])
+    for name in CALL_TABLES:
+        append(name, [])
+    return append
+
+
+def new_publisher(spark, folder):
+    return EnvelopePublisher(spark, str(folder), f"{folder}/topics", f"{folder}/work")
+
+
+def test_publisher_ends_with_whole_envelopes_despite_scattered_calls_and_a_crash(
+    spark, awkward_dir, land, tmp_path, monkeypatch
+):
+    for part in range(2):
+        for name in CALL_TABLES:
+            land(name, [tuple(row.values()) for row in records(awkward_dir, name)[part::2]])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(ParquetTable, "merge", Mock(side_effect=RuntimeError("power cut")))
+        new_publisher(spark, tmp_path).start(files_per_batch=1).awaitTermination()
+    publisher = new_publisher(spark, tmp_path)
+    assert not publisher.read().isEmpty()
+    publisher.start(files_per_batch=1).awaitTermination()
     for _ in range(2):
         publisher.finish()
-    expected = to_messages(all_envelopes(landed), keep=["poll_id"])
+    expected = to_messages(all_envelopes(landed_calls(spark, awkward_dir)), keep=["poll_id"])
     assert_same_rows(publisher.read().select("poll_id", "value"), expected.select("poll_id", "value"))
     topic = FolderTopics(spark, f"{tmp_path}/topics").read("currency_rates")
     assert_same_rows(topic.select("value"), expected.select("value"))
 
 
-def test_publisher_holds_a_poll_back_until_it_has_settled(spark, awkward_dir, tmp_path):
-    landed = landed_calls(spark, awkward_dir)
-    publisher = EnvelopePublisher(landed.polls, landed.watchlists, f"{tmp_path}/topics", f"{tmp_path}/work")
-
-    def land(poll_id, second, base):
-        call = (poll_id, second, "currencylayer", at(second), base, '{"success":true,"quotes":{}}', None)
-        responses = frame(spark, [call], SCHEMAS["provider_responses"])
-        publisher.update(responses.unionByName(landed.pair_calls.limit(0), allowMissingColumns=True))
-        return rows_of(describe_messages(publisher.read()).select("poll_id", "n_bases"))
+def test_publisher_holds_a_poll_back_until_it_has_settled(spark, land, tmp_path):
+    def published_after(poll_id, second, base):
+        body = '{"success":true,"quotes":{}}'
+        land("provider_responses", [(poll_id, second, "currencylayer", at(second), base, body, None)])
+        publisher = new_publisher(spark, tmp_path)
+        publisher.start().awaitTermination()
+        return sorted(rows_of(describe_messages(publisher.read()).select("poll_id", "n_bases")))
 
-    assert land(1, 0, "USD") == land(1, 5, "EUR") == []
-    assert land(2, 1000, "USD") == [(1, 2)]
+    assert published_after(1, 0, "USD") == published_after(1, 5, "EUR") == []
+    assert published_after(2, 1000, "USD") == [(1, 2)]
     files = set((tmp_path / "topics").glob("topic=*/*/*.parquet"))
-    assert land(2, 1000, "USD") == [(1, 2)]
-    assert land(3, 2000, "USD") in ([(1, 2), (2, 1)], [(2, 1), (1, 2)])
+    assert published_after(3, 2000, "USD") == [(1, 2), (2, 1)]
     assert files < set((tmp_path / "topics").glob("topic=*/*/*.parquet"))

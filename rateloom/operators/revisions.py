@@ -12,6 +12,11 @@ def collapse_copies(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*RAW_COLUMNS).agg(F.min("loaded_at").alias("first_loaded_at"), F.count("*").alias("copies"))
 
 
+def count_copies(raw: DataFrame) -> DataFrame:
+    """Each distinct raw row once, with its number of copies."""
+    return raw.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))
+
+
 def latest_revisions(raw: DataFrame) -> DataFrame:
     """Per source, second and pair, the rate loaded last; on a tie the highest, with NaN on top and null lowest."""
     winners = raw.groupBy("timestamp", *SERIES).agg(F.max(F.struct("loaded_at", "rate")).alias("winner"))

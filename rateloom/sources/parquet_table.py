@@ -100,7 +100,9 @@ class ParquetTable:
             return
         with materialized(distinct) as offered:
             stored = self.read_beside(offered if look_beside is None else look_beside)
-            self.append(offered.join(stored, list(key), "left_anti"))
+            # Asking from the stored side lets Spark broadcast a small batch instead of shuffling whole partitions.
+            known = stored.join(offered, list(key), "left_semi").select(*key).distinct()
+            self.append(offered.join(known, list(key), "left_anti"))
 
     def apply_changes(self, batch: DataFrame, key: Sequence[str], content: Sequence[str]) -> None:
         """Upsert a batch with one row per key, but rewrite nothing unless a stored key's ``content`` changed."""

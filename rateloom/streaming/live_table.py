@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rateloom.sources.parquet_table import ParquetTable
+from rateloom.sources.storage import materialized
 from rateloom.streaming.subscription import Subscription
 
 
@@ -44,4 +45,10 @@ class LiveTable(ABC):
                 return stored
             return self.combine(stored.drop("load_id").unionByName(batch)).withColumn("load_id", F.lit(load_id))
 
-        self._table.merge(self.partials(messages), add)
+        partials = self.partials(messages)
+        if self._table.partition is None or not self._table.exists():
+            self._table.merge(partials, add)
+            return
+        # Finding the days that a batch touches is a pass of its own, which should not parse the messages again.
+        with materialized(self.combine(partials)) as combined:
+            self._table.merge(combined, add)

@@ -61,7 +61,7 @@ def rate_text(rate: ColumnOrName) -> Column:
         .when((size < 1e-4) | (size >= 1e15), _scientific_text(rate))
         .when(rate == F.rint(rate), rate.try_cast("bigint").cast("string"))
         .when((size >= 1e-3) & (size < 1e7), text)
-        .otherwise(F.rtrim(text.try_cast("decimal(38, 22)").cast("string"), F.lit("0")))
+        .otherwise(F.regexp_replace(text.try_cast("decimal(38, 22)").cast("string"), "0+$", ""))
     )
 
 

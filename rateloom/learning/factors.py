@@ -16,13 +16,16 @@ FACTOR_SCHEMA = "component INT, target_currency STRING, loading DOUBLE, variance
 
 _MIN_VARIANCE_SHARE = 1e-9
 
+# Up to this many targets, a full decomposition is cheaper than iterating towards the leading components.
+_FEW_TARGETS = 200
+
 
 def return_factors(raw: DataFrame, base: str = USD, components: int = 3, max_return: float = 0.05) -> DataFrame:
     """The leading principal components of the hourly returns from ``base`` to all its targets.
 
     Returns beyond ``max_return`` are bad ticks and are left out; missing ones count as 0. Loadings have unit
-    length, with the largest positive. The matrix of hours stays distributed, and MLlib finds its leading singular
-    vectors iteratively, so all that is held centrally is a few numbers per target, like the result itself.
+    length, with the largest positive. The matrix of hours stays distributed; what is held centrally is a bounded
+    number of values per target, like the result itself.
     """
     spark = raw.sparkSession
     returns = hourly_returns(raw.where(F.col("base_currency") == base))
@@ -36,9 +39,9 @@ def return_factors(raw: DataFrame, base: str = USD, components: int = 3, max_ret
     if total_squares == 0:
         return no_rows(spark, FACTOR_SCHEMA)
     matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(centring.transform(hours).select("centred")))
-    decomposition = matrix.computeSVD(min(components, len(targets)))
-    shares = decomposition.s.toArray() ** 2 / total_squares
-    axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in decomposition.V.toArray().T]
+    decomposition = matrix.computeSVD(len(targets) if len(targets) <= _FEW_TARGETS else components)
+    shares = decomposition.s.toArray()[:components] ** 2 / total_squares
+    axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in decomposition.V.toArray().T[:components]]
     loadings = [
         (number, target, loading, share)
         for number, (axis, share) in enumerate(zip(axes, shares.tolist(), strict=True), start=1)

@@ -54,6 +54,6 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if SharedPath(spark, path).is_file():
-        # The file source wants a folder or a pattern, so a lone file is given as a pattern that matches only it.
-        path = f"{path[:-1]}[{path[-1]}]"
+        # This turns off the discovery of partitions, which insists on a folder.
+        reader = reader.option("recursiveFileLookup", True)
     return reader.parquet(path)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rateloom.operators.envelopes import parse_messages
 from rateloom.sources.parquet_table import ParquetTable
 from rateloom.sources.storage import materialized
 from rateloom.streaming.subscription import Subscription
@@ -22,8 +23,8 @@ class LiveTable(ABC):
         self._table = ParquetTable(spark, path, f"{schema}, load_id STRING", day)
 
     @abstractmethod
-    def partials(self, messages: DataFrame) -> DataFrame:
-        """What messages contribute, as rows of the stored schema."""
+    def partials(self, parsed: DataFrame) -> DataFrame:
+        """What parsed messages contribute, as rows of the stored schema."""
 
     @abstractmethod
     def combine(self, partials: DataFrame) -> DataFrame:
@@ -35,17 +36,17 @@ class LiveTable(ABC):
 
     def start(self, subscription: Subscription) -> StreamingQuery:
         """Keep the summary current, going on from wherever the subscription stopped."""
-        return subscription.start(self.update)
+        return subscription.start(lambda messages, load_id: self.update(parse_messages(messages), load_id))
 
-    def update(self, messages: DataFrame, load_id: str) -> None:
-        """Merge one batch of messages into the summary, unless it was the last one merged."""
+    def update(self, parsed: DataFrame, load_id: str) -> None:
+        """Merge one batch of parsed messages into the summary, unless it was the last one merged."""
 
         def add(stored: DataFrame, batch: DataFrame) -> DataFrame:
             if not stored.where(F.col("load_id") == load_id).isEmpty():
                 return stored
             return self.combine(stored.drop("load_id").unionByName(batch)).withColumn("load_id", F.lit(load_id))
 
-        partials = self.partials(messages)
+        partials = self.partials(parsed)
         if self._table.partition is None or not self._table.exists():
             self._table.merge(partials, add)
             return

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rateloom.analytics.observations import closing_point, in_periods, usable_rates
 from rateloom.functions.epoch import HOUR, MINUTE, QUARTER_HOUR, utc_day, utc_day_of_instant
-from rateloom.operators.envelopes import flatten_envelopes, message_rates, parse_messages
+from rateloom.operators.envelopes import flatten_envelopes
 from rateloom.schema import (
     MESSAGE_KEY,
     MESSAGE_SCHEMA,
@@ -27,9 +27,9 @@ class LatestRates(LiveTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, RAW_SCHEMA, day=None)
 
-    def partials(self, messages: DataFrame) -> DataFrame:
+    def partials(self, parsed: DataFrame) -> DataFrame:
         """Every usable rate is a candidate."""
-        return usable_rates(message_rates(messages))
+        return usable_rates(flatten_envelopes(parsed))
 
     def combine(self, partials: DataFrame) -> DataFrame:
         """The greatest timestamp wins, and then the highest rate."""
@@ -62,15 +62,15 @@ class SlidingStats(LiveTable):
         self.untimely = ParquetTable(spark, f"{folder}/untimely", MESSAGE_SCHEMA, utc_day_of_instant("appended_at"))
         self._window, self._slide, self._max_skew = window_seconds, slide_seconds, max_skew_seconds
 
-    def update(self, messages: DataFrame, load_id: str) -> None:
+    def update(self, parsed: DataFrame, load_id: str) -> None:
         """Set the untimely messages aside and merge the others."""
-        with cached(parse_messages(messages)) as parsed:
+        with cached(parsed):
             self.untimely.insert_missing(parsed.where(~self._is_timely()), MESSAGE_KEY)
-            super().update(messages, load_id)
+            super().update(parsed, load_id)
 
-    def partials(self, messages: DataFrame) -> DataFrame:
+    def partials(self, parsed: DataFrame) -> DataFrame:
         """Rates are summed per slide first, so only those sums are repeated for the overlapping windows."""
-        rates = in_periods(flatten_envelopes(parse_messages(messages).where(self._is_timely())), self._slide)
+        rates = in_periods(flatten_envelopes(parsed.where(self._is_timely())), self._slide)
         singles = {"n_rows": F.lit(1), **dict.fromkeys(("total", "low_rate", "high_rate"), F.col("rate"))}
         slides = self.combine(rates.withColumns(singles))
         starts = F.sequence(F.col("period") - (self._window - self._slide), "period", F.lit(self._slide))
@@ -109,16 +109,16 @@ class ProviderDivergence(LiveTable):
         super().__init__(spark, path, f"{PAIR_SCHEMA}, period BIGINT, {sides}", utc_day("period"))
         self._max_ratio = max_ratio
 
-    def partials(self, messages: DataFrame) -> DataFrame:
+    def partials(self, parsed: DataFrame) -> DataFrame:
         """Each rate is a candidate for its own provider's close."""
         source, point = F.col("source"), F.struct("timestamp", "rate")
-        rates = in_periods(message_rates(messages).where(source.isin(*self._SIDES.values())), MINUTE)
+        rates = in_periods(flatten_envelopes(parsed).where(source.isin(*self._SIDES.values())), MINUTE)
         sides = (F.when(source == provider, point).alias(side) for side, provider in self._SIDES.items())
         return rates.select(*PAIR, "period", *sides)
 
     def combine(self, partials: DataFrame) -> DataFrame:
         """On each side the greatest timestamp wins, and then the highest rate."""
-        return partials.groupBy(*PAIR, "period").agg(*(F.max(side).alias(side) for side in self._SIDES))
+        return partials.groupBy("period", *PAIR).agg(*(F.max(side).alias(side) for side in self._SIDES))
 
     def read(self) -> DataFrame:
         """One row per pair and minute, as ``one_sided``, ``diverged`` or ``agreed``."""

@@ -9,7 +9,7 @@ from rateloom.analytics.observations import in_periods
 from rateloom.functions.envelope import count_rates, listed_rates
 from rateloom.functions.epoch import DAY, HOUR, MINUTE, floor_to, utc_day
 from rateloom.operators.checks import ACCEPTED_BASES
-from rateloom.operators.envelopes import message_rates, parse_messages
+from rateloom.operators.envelopes import flatten_envelopes
 from rateloom.schema import SERIES, SERIES_SCHEMA
 from rateloom.streaming.live_table import LiveTable
 
@@ -32,11 +32,11 @@ class CheckCounts(LiveTable):
         super().__init__(spark, path, f"hour_start TIMESTAMP, {counts}", day=None)
         self._accepted_bases = accepted_bases
 
-    def partials(self, messages: DataFrame) -> DataFrame:
+    def partials(self, parsed: DataFrame) -> DataFrame:
         """The counts of each message, taken from its nested map without flattening it."""
         n_rows = F.col("n_rows")
         unaccepted = F.map_filter("rates_by_base", lambda base, _: ~base.isin(*self._accepted_bases))
-        sized = parse_messages(messages).withColumn("n_rows", count_rates("rates_by_base"))
+        sized = parsed.withColumn("n_rows", count_rates("rates_by_base"))
         return sized.select(
             F.timestamp_seconds(floor_to(F.unix_seconds("appended_at"), HOUR)).alias("hour_start"),
             F.lit(1).alias("n_messages"),
@@ -65,9 +65,9 @@ class FeedSessions(LiveTable):
         super().__init__(spark, path, schema, utc_day("first_second"))
         self._gap = gap_seconds
 
-    def partials(self, messages: DataFrame) -> DataFrame:
+    def partials(self, parsed: DataFrame) -> DataFrame:
         """The rates within one gap-long slot are sure to share a session, so each slot becomes one stretch."""
-        rates = in_periods(message_rates(messages), self._gap)
+        rates = in_periods(flatten_envelopes(parsed), self._gap)
         slots = rates.groupBy(*SERIES, "period", utc_day("timestamp").alias("day"))
         return slots.agg(
             F.min("timestamp").alias("first_second"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rateloom.jobs.models import keyed_table
-from rateloom.operators.envelopes import describe_messages, to_messages
+from rateloom.operators.envelopes import describe_messages, parse_messages, to_messages
 from rateloom.operators.providers import all_envelopes
 from rateloom.plans import ingestion_sql, live_sql
 from rateloom.plans.workspace import landed_calls, new_raw_table
@@ -155,7 +155,7 @@ def test_untimely_messages_go_to_the_side_output_once(spark, tmp_path):
     skews = [-7200, -7201, 7200, 7201]
     values = [envelope("desk", MARCH_1 + place + skew, {"USD": {"EUR": 1}}) for place, skew in enumerate(skews)]
     for _ in range(2):
-        stats.update(messages_frame(spark, values), "same load")
+        stats.update(parse_messages(messages_frame(spark, values)), "same load")
     assert_same_rows(stats.untimely.read().select("message_id", "value"), [(1, values[1]), (3, values[3])])
     assert [row.n_rows for row in stats.read().collect()] == [1] * 8
 

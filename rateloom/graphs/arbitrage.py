@@ -10,9 +10,10 @@ from rateloom.graphs.kernels import MIN_IMPROVEMENT, profitable_loop
 from rateloom.graphs.reach import both_ways
 from rateloom.operators.skew import by_group_size, salted_join, unchanged
 from rateloom.schema import PAIR, SERIES, SNAPSHOT
-from rateloom.sources.storage import checkpoint, no_rows
+from rateloom.sources.storage import checkpoint, no_rows, scratch_tables
 
 _GRAPH = ["source", "period"]
+_NODE = [*_GRAPH, "symbol"]
 _LOOP_SCHEMA = "source STRING, period BIGINT, symbols ARRAY<STRING>, gain DOUBLE"
 
 # Searching a list for each quote pays off only while the list is short. Longer ones are left to the joins.
@@ -87,7 +88,7 @@ def _without_dead_ends(quotes: DataFrame) -> DataFrame:
 def _edges_by_rank(edges: DataFrame) -> DataFrame:
     """The edges between symbols that are both bought and sold, and whether each leads to a better connected one."""
     edges = checkpoint(edges)
-    ranks = (
+    ranks = checkpoint(
         both_ways(edges)
         .groupBy(*SNAPSHOT, "symbol")
         .agg(F.count("*").alias("degree"), F.sum("sign").alias("balance"))
@@ -95,7 +96,7 @@ def _edges_by_rank(edges: DataFrame) -> DataFrame:
     )
     for side in PAIR:
         rank = F.struct("degree", "symbol").alias(f"{side}_rank")
-        edges = edges.join(ranks.select(*SNAPSHOT, F.col("symbol").alias(side), rank), [*SNAPSHOT, side])
+        edges = salted_join(edges, ranks.select(*SNAPSHOT, F.col("symbol").alias(side), rank), [*SNAPSHOT, side])
     ascends = F.col("base_currency_rank") < F.col("target_currency_rank")
     return checkpoint(edges.select(*SNAPSHOT, *PAIR, "rate", ascends.alias("ascends")))
 
@@ -106,28 +107,32 @@ def _loops_by_joins(legs: DataFrame) -> DataFrame:
     If a better path comes back to one of its own stops, the part since that stop is a profitable loop, and its
     graph is done. All other paths stay free of repeats, so the search ends after at most one step per symbol.
     """
-    node = [*_GRAPH, "symbol"]
-    start = {"path": F.array("symbol"), "scores": F.array(F.lit(0.0)), "changed": F.lit(True)}
-    paths = checkpoint(legs.select(*_GRAPH, F.col("base_currency").alias("symbol")).distinct().withColumns(start))
     outgoing = legs.withColumnRenamed("base_currency", "symbol")
-    loops = no_rows(legs.sparkSession, _LOOP_SCHEMA)
+    start = {"path": F.array("symbol"), "scores": F.array(F.lit(0.0)), "changed": F.lit(True)}
+    extended = {
+        name: F.when(F.col("changed"), F.array_append(f"offer.{name}", F.col(last))).otherwise(F.col(name))
+        for name, last in (("path", "symbol"), ("scores", "offer.score"))
+    }
+    with scratch_tables(legs.sparkSession) as store:
+        paths = store(outgoing.select(*_NODE).distinct().withColumns(start))
+        loops = no_rows(legs.sparkSession, _LOOP_SCHEMA)
+        while not paths.where("changed").isEmpty():
+            offered = store(_with_best_offer(paths, outgoing))
+            loops = store(loops.unionByName(_closed_loops(offered.where("changed"))))
+            paths = store(salted_join(offered.withColumns(extended).drop("offer"), loops, _GRAPH, "left_anti"))
+        return checkpoint(loops)
+
+
+def _with_best_offer(paths: DataFrame, outgoing: DataFrame) -> DataFrame:
+    """Extend the changed paths by one leg, and mark as ``changed`` the symbols whose best ``offer`` beats their own."""
     score = F.element_at("scores", -1)
-    while not paths.where("changed").isEmpty():
-        offer = F.struct((score + F.log("worth")).alias("score"), "path", "scores")
-        offers = (
-            salted_join(outgoing, paths.where("changed"), node)
-            .groupBy(*_GRAPH, F.col("target_currency").alias("symbol"))
-            .agg(F.max(offer).alias("offer"))
-        )
-        improves = F.coalesce(F.col("offer.score") > score + MIN_IMPROVEMENT, F.lit(False))
-        judged = checkpoint(paths.join(offers, node, "left").withColumn("changed", improves))
-        loops = checkpoint(loops.unionByName(_closed_loops(judged.where("changed"))))
-        extended = {
-            name: F.when(F.col("changed"), F.array_append(f"offer.{name}", F.col(last))).otherwise(F.col(name))
-            for name, last in (("path", "symbol"), ("scores", "offer.score"))
-        }
-        paths = checkpoint(salted_join(judged.withColumns(extended).drop("offer"), loops, _GRAPH, "left_anti"))
-    return loops
+    offers = (
+        salted_join(outgoing, paths.where("changed"), _NODE)
+        .groupBy(*_GRAPH, F.col("target_currency").alias("symbol"))
+        .agg(F.max(F.struct((score + F.log("worth")).alias("score"), "path", "scores")).alias("offer"))
+    )
+    improves = F.coalesce(F.col("offer.score") > score + MIN_IMPROVEMENT, F.lit(False))
+    return paths.join(offers, _NODE, "left").withColumn("changed", improves)
 
 
 def _closed_loops(improved: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from rateloom.functions.epoch import DAY, utc_day
 from rateloom.graphs.kernels import breadth_first
 from rateloom.operators.skew import by_group_size, salted_join
 from rateloom.schema import PAIR, USD
-from rateloom.sources.storage import checkpoint
+from rateloom.sources.storage import checkpoint, scratch_tables
 
 _HOPS_SCHEMA = "period BIGINT, symbol STRING, hops INT, next_symbol STRING"
 
@@ -37,20 +37,11 @@ def hops_by_joins(links: DataFrame, goal: str) -> DataFrame:
     """Breadth-first search in all periods at once, with one join per level and no limit on the depth."""
     arcs = both_ways(links).select("period", "symbol", "neighbour")
     start = {"hops": F.when(F.col("symbol") == goal, 0), "next_symbol": F.lit(None).cast("string")}
-    symbols = checkpoint(arcs.select("period", "symbol").distinct().withColumns(start))
-    level = 0
-    while not (frontier := symbols.where(F.col("hops") == level)).isEmpty():
-        level += 1
-        nearer = frontier.select("period", F.col("symbol").alias("neighbour"))
-        inward = salted_join(arcs, nearer, ["period", "neighbour"])
-        offers = inward.groupBy("period", "symbol").agg(F.min("neighbour").alias("offer"))
-        reached = F.isnull("hops") & F.isnotnull("offer")
-        update = {
-            "hops": F.when(reached, level).otherwise(F.col("hops")),
-            "next_symbol": F.when(reached, F.col("offer")).otherwise(F.col("next_symbol")),
-        }
-        symbols = checkpoint(symbols.join(offers, ["period", "symbol"], "left").withColumns(update).drop("offer"))
-    return symbols
+    with scratch_tables(links.sparkSession) as store:
+        symbols, level = store(arcs.select("period", "symbol").distinct().withColumns(start)), 0
+        while not symbols.where(F.col("hops") == level).isEmpty():
+            symbols, level = store(_reach_out_from(level, symbols, arcs)), level + 1
+        return checkpoint(symbols)
 
 
 def best_routes(raw: DataFrame, goal: str = USD, max_legs: int = 4, kept_per_leg: float = 0.999) -> DataFrame:
@@ -68,7 +59,8 @@ def best_routes(raw: DataFrame, goal: str = USD, max_legs: int = 4, kept_per_leg
     )
     best = last_legs
     for _ in range(max_legs - 1):
-        longer = legs.join(best.withColumnRenamed("symbol", "target_currency"), ["period", "target_currency"]).select(
+        onward = best.withColumnRenamed("symbol", "target_currency")
+        longer = salted_join(legs, onward, ["period", "target_currency"]).select(
             "period",
             F.col("base_currency").alias("symbol"),
             (F.col("rate") * F.col("best_rate")).alias("best_rate"),
@@ -77,3 +69,16 @@ def best_routes(raw: DataFrame, goal: str = USD, max_legs: int = 4, kept_per_leg
         winners = last_legs.unionByName(longer).groupBy("period", "symbol")
         best = winners.agg(F.max(F.struct("best_rate", "route")).alias("best")).select("period", "symbol", "best.*")
     return best.select(utc_day("period").alias("day"), "symbol", "best_rate", "route")
+
+
+def _reach_out_from(level: int, symbols: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Give the next level to the unreached neighbours of the symbols at ``level``."""
+    frontier = symbols.where(F.col("hops") == level).select("period", F.col("symbol").alias("neighbour"))
+    inward = salted_join(arcs, frontier, ["period", "neighbour"])
+    offers = inward.groupBy("period", "symbol").agg(F.min("neighbour").alias("offer"))
+    reached = F.isnull("hops") & F.isnotnull("offer")
+    update = {
+        "hops": F.when(reached, level + 1).otherwise(F.col("hops")),
+        "next_symbol": F.when(reached, F.col("offer")).otherwise(F.col("next_symbol")),
+    }
+    return symbols.join(offers, ["period", "symbol"], "left").withColumns(update).drop("offer")

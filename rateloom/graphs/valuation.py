@@ -1,15 +1,15 @@
 """One value per symbol that agrees best with all quotes. Rates derived from such values admit no arbitrage."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateloom.analytics.observations import is_proper_pair, median_rates
 from rateloom.functions.epoch import DAY, utc_day
 from rateloom.graphs.kernels import RESIDUAL_TOLERANCE, least_squares
 from rateloom.graphs.reach import both_ways, hops_by_joins
-from rateloom.operators.skew import by_group_size
+from rateloom.operators.skew import by_group_size, salted_join
 from rateloom.schema import PAIR, USD
-from rateloom.sources.storage import checkpoint
+from rateloom.sources.storage import checkpoint, scratch_tables
 
 _VALUES_SCHEMA = "period BIGINT, symbol STRING, log_value DOUBLE, degree BIGINT"
 _NODE = ["period", "symbol"]
@@ -40,33 +40,58 @@ def log_values(quotes: DataFrame, unit: str) -> DataFrame:
 def _solve_by_joins(quotes: DataFrame, unit: str) -> DataFrame:
     """Conjugate gradients, preconditioned by degree, with one row of state per day and symbol.
 
-    The step sizes have one row per calendar day, which bounds their broadcast.
+    The steps are arranged after Chronopoulos and Gear, so that each needs only one pass over the quotes and one
+    sum per day. Those sums have one row per calendar day, which bounds their broadcast.
     """
-    residual, direction, effect, scale = map(F.col, ("residual", "direction", "effect", "scale"))
-    error = F.sum(residual * residual * scale)
     arcs = checkpoint(both_ways(quotes))
     connected = hops_by_joins(quotes, unit).where(F.isnotnull("hops"))
-    state = checkpoint(
+    state = (
         arcs.groupBy(*_NODE)
         .agg(F.count("*").alias("degree"), F.sum(F.col("sign") * F.col("log_rate")).alias("residual"))
         .join(connected, _NODE, "left_semi")
         .withColumn("scale", F.when(F.col("symbol") == unit, 0.0).otherwise(1 / F.col("degree")))
-        .withColumns({"log_value": F.lit(0.0), "direction": residual * scale})
+        .withColumns(dict.fromkeys(("log_value", "direction", "direction_effect", "error", "step"), F.lit(0.0)))
     )
-    while not state.groupBy("period").agg(error.alias("error")).where(F.col("error") > RESIDUAL_TOLERANCE).isEmpty():
-        neighbours = state.select("period", F.col("symbol").alias("neighbour"), "direction")
-        pull = arcs.join(neighbours, ["period", "neighbour"]).groupBy(*_NODE).agg(F.sum("direction").alias("pull"))
-        probed = checkpoint(state.join(pull, _NODE).withColumn("effect", F.col("degree") * direction - F.col("pull")))
-        step = F.when(error > RESIDUAL_TOLERANCE, error / F.sum(direction * effect)).otherwise(0.0)
-        moved = _with_daily(probed, step=step, error_before=error).withColumns(
-            {"log_value": F.col("log_value") + F.col("step") * direction, "residual": residual - F.col("step") * effect}
-        )
-        turned = _with_daily(moved, turn=F.coalesce(F.try_divide(error, F.max("error_before")), F.lit(0.0)))
-        next_direction = residual * scale + F.col("turn") * direction
-        state = checkpoint(turned.withColumn("direction", next_direction).select(*state.columns))
-    return state.select(*_NODE, "log_value", "degree")
-
-
-def _with_daily(state: DataFrame, **aggregates: Column) -> DataFrame:
-    per_day = state.groupBy("period").agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return state.join(F.broadcast(per_day), "period")
+    with scratch_tables(quotes.sparkSession) as store:
+        while True:
+            probed = store(_with_nudge(state, arcs))
+            steps = store(_step_sizes(probed))
+            if steps.where(F.col("error") > RESIDUAL_TOLERANCE).isEmpty():
+                return checkpoint(probed.select(*_NODE, "log_value", "degree"))
+            state = _advance(probed.drop("error", "step").join(F.broadcast(steps), "period"))
+
+
+def _with_nudge(state: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Add the ``nudge`` that would clear each symbol's own residual, and what all nudges together would clear."""
+    nudged = state.withColumn("nudge", F.col("residual") * F.col("scale"))
+    neighbours = nudged.select("period", F.col("symbol").alias("neighbour"), "nudge")
+    pulls = salted_join(arcs, neighbours, ["period", "neighbour"]).groupBy(*_NODE).agg(F.sum("nudge").alias("pull"))
+    effect = F.col("degree") * F.col("nudge") - F.col("pull")
+    return nudged.join(pulls, _NODE).withColumn("nudge_effect", effect).drop("pull")
+
+
+def _step_sizes(probed: DataFrame) -> DataFrame:
+    """Per day, the remaining ``error``, the ``momentum`` of the last direction, and the next ``step``; 0 when done."""
+    days = probed.groupBy("period").agg(
+        F.sum(F.col("nudge") * F.col("residual")).alias("new_error"),
+        F.sum(F.col("nudge") * F.col("nudge_effect")).alias("curvature"),
+        F.max("error").alias("last_error"),
+        F.max("step").alias("last_step"),
+    )
+    error, under_way = F.col("new_error"), F.col("last_step") != 0
+    momentum = F.when(under_way, error / F.col("last_error")).otherwise(0.0)
+    curvature = F.col("curvature") - F.when(under_way, momentum * error / F.col("last_step")).otherwise(0.0)
+    step = F.when(error > RESIDUAL_TOLERANCE, error / curvature).otherwise(0.0)
+    return days.select("period", error.alias("error"), momentum.alias("momentum"), step.alias("step"))
+
+
+def _advance(probed: DataFrame) -> DataFrame:
+    direction = F.col("nudge") + F.col("momentum") * F.col("direction")
+    effect = F.col("nudge_effect") + F.col("momentum") * F.col("direction_effect")
+    moved = {
+        "direction": direction,
+        "direction_effect": effect,
+        "log_value": F.col("log_value") + F.col("step") * direction,
+        "residual": F.col("residual") - F.col("step") * effect,
+    }
+    return probed.withColumns(moved).drop("momentum")

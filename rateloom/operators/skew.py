@@ -86,5 +86,5 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 def _will_be_broadcast(rows: DataFrame) -> bool:
     """The planner's own test: its size estimate against ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    state = rows.sparkSession._jsparkSession.sessionState()
+    return state.planner().JoinSelection().canBroadcastBySize(rows._jdf.queryExecution().optimizedPlan(), state.conf())

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,21 +58,36 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in Parquet on shared storage for a few actions, and discard them afterwards.
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that stores rows in Parquet on shared storage until the block ends.
 
-    This suits the result of a shuffle in a stream: a checkpoint per batch would pile up, and a cache would keep
-    every shuffle partition however small the batch.
+    Loops need this in place of ``checkpoint``, which hands its size estimate on: joins multiply estimates, so they
+    would grow without bound from step to step, whereas a table has its true size.
     """
-    spark = rows.sparkSession
     folder = StagingFolder(spark, shared_folder(spark))
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder.path}/{unique_name('table')}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
     try:
-        rows.write.parquet(folder.path)
-        yield spark.read.schema(rows.schema).parquet(folder.path)
+        yield store
     finally:
         folder.discard()
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in a scratch table for a few actions.
+
+    This suits the result of a shuffle in a stream: a checkpoint per batch would pile up, and a cache would keep
+    every shuffle partition however small the batch.
+    """
+    with scratch_tables(rows.sparkSession) as store:
+        yield store(rows)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table, which the optimizer knows to be empty and so drops from joins and unions."""
     return spark.range(1).select(F.inline(F.array().cast(ArrayType(StructType.fromDDL(schema))))).limit(0)

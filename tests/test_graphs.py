@@ -25,9 +25,12 @@ def shapes_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("shapes"), exchange_rates=rows)
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "shapes_dir", "shapes_dir tiny_group_limit"])
+@pytest.fixture(params=[f"{name}_dir{way}" for name in ("sample", "awkward", "shapes") for way in ("", " by joins")])
 def graph_dir(request):
-    return [request.getfixturevalue(name) for name in request.param.split()][0]
+    """Each data folder; "by joins" with a group limit that sends nearly all graphs down the distributed path."""
+    if request.param.endswith("by joins"):
+        request.getfixturevalue("tiny_group_limit")
+    return request.getfixturevalue(request.param.split()[0])
 
 
 def graphs(data_dir, keys, rate):

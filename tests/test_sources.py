@@ -62,6 +62,23 @@ def test_interrupted_upsert_is_finished_by_the_next_run(spark, table, monkeypatc
     assert_same_rows(table.read(), [*rows_of(batch), (2, "old"), (12, "old"), (21, "old")])
 
 
+def test_interrupted_append_is_completed_and_not_repeated(spark, table, monkeypatch):
+    before, batch = rows_of(table.read()), [(3, "new"), (13, "new"), (33, "new"), (43, "new")]
+    children = storage.SharedPath.children
+
+    def die_halfway(folder):
+        names = sorted(children(folder), reverse=True)
+        yield from names[: len(names) // 2]
+        raise PowerCut
+
+    with monkeypatch.context() as patch, pytest.raises(PowerCut):
+        patch.setattr(storage.SharedPath, "children", die_halfway)
+        table.append(frame(spark, batch, SCHEMA))
+    assert len(before) < table.read().count() < len(before) + len(batch)
+    table.insert_missing(frame(spark, batch, SCHEMA), ["id"])
+    assert_same_rows(table.read(), before + batch)
+
+
 def test_half_written_rebuild_does_not_pass_for_a_table(spark, table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(PowerCut):
         die_while_overwriting(patch, spark, table)
@@ -158,6 +175,14 @@ def test_kafka_subscription_passes_its_options_and_renames_the_columns(spark):
     assert rows_of(messages.select("message_id", "topic", "appended_at", "value")) == [(7, "rates", at(1), b"{}")]
 
 
+def test_scratch_tables_are_discarded_even_after_an_error(spark):
+    with pytest.raises(PowerCut), storage.materialized(spark.range(3)) as table:
+        files = [storage.SharedPath(spark, name) for name in table.inputFiles()]
+        assert table.count() == 3 and all(file.exists() for file in files)
+        raise PowerCut
+    assert not any(file.exists() for file in files)
+
+
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     assert storage.scratch_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir") + "/trial_")
 

@@ -66,13 +66,12 @@ def test_interrupted_append_is_completed_and_not_repeated(spark, table, monkeypa
     before, batch = rows_of(table.read()), [(3, "new"), (13, "new"), (33, "new"), (43, "new")]
     children = storage.SharedPath.children
 
-    def die_halfway(folder):
-        names = sorted(children(folder), reverse=True)
-        yield from names[: len(names) // 2]
+    def die_after_one_file(folder):
+        yield max(children(folder))
         raise PowerCut
 
     with monkeypatch.context() as patch, pytest.raises(PowerCut):
-        patch.setattr(storage.SharedPath, "children", die_halfway)
+        patch.setattr(storage.SharedPath, "children", die_after_one_file)
         table.append(frame(spark, batch, SCHEMA))
     assert len(before) < table.read().count() < len(before) + len(batch)
     table.insert_missing(frame(spark, batch, SCHEMA), ["id"])

@@ -110,7 +110,7 @@ class _AcrossTasks:
     ) -> DataFrame:
         rows = checkpoint((rows.distinct() if distinct_rows else rows).drop("n_values"))
         medians = self.summarize(rows, keys, value).select(*keys, "n_values", F.col("median").alias(name))
-        return salted_join(rows, medians, keys)
+        return salted_join(rows, checkpoint(medians), keys)
 
     def _narrow(self, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
         shares = [step / _SLICES for step in range(1, _SLICES)]

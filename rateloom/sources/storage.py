@@ -26,7 +26,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="rateloom-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -41,10 +40,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them on shared storage, where they survive the loss of any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def checkpoint(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute rows once and keep them as a table on shared storage, where they survive the loss of any executor.
+
+    Unlike ``DataFrame.checkpoint``, a Parquet table lets later steps read single columns, and tells the planner its
+    true size instead of an estimate that every join before it has multiplied.
+    """
+    spark = rows.sparkSession
+    path = f"{folder or shared_folder(spark)}/{unique_name('checkpoint')}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -59,20 +64,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a function that stores rows in Parquet on shared storage until the block ends.
-
-    Loops need this in place of ``checkpoint``, which hands its size estimate on: joins multiply estimates, so they
-    would grow without bound from step to step, whereas a table has its true size.
-    """
+    """A ``checkpoint`` function whose tables last only until the block ends, for the steps of a loop."""
     folder = StagingFolder(spark, shared_folder(spark))
-
-    def store(rows: DataFrame) -> DataFrame:
-        path = f"{folder.path}/{unique_name('table')}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
     try:
-        yield store
+        yield lambda rows: checkpoint(rows, folder.path)
     finally:
         folder.discard()
 
@@ -81,7 +76,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in a scratch table for a few actions.
 
-    This suits the result of a shuffle in a stream: a checkpoint per batch would pile up, and a cache would keep
+    This suits the result of a shuffle in a stream: lasting checkpoints would pile up, and a cache would keep
     every shuffle partition however small the batch.
     """
     with scratch_tables(rows.sparkSession) as store:

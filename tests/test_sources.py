@@ -186,6 +186,14 @@ def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     assert storage.scratch_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir") + "/trial_")
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    context = MagicMock(master="local[2]", getCheckpointDir=lambda: None)
+    folder = storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert folder.startswith(str(tmp_path))
+    context.setCheckpointDir.assert_called_once_with(folder)
+
+
 @pytest.mark.parametrize("needs_sharing", [storage.shared_folder, configured_database])
 def test_a_cluster_never_falls_back_on_local_storage(needs_sharing):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

@@ -72,7 +72,7 @@ def _daily_levels(cells: DataFrame) -> DataFrame:
     values = checkpoint(log_values(quotes.where(is_proper_pair()), USD))
     for side in PAIR:
         value = values.select("period", F.col("symbol").alias(side), F.col("log_value").alias(f"{side}_value"))
-        quotes = quotes.join(value, ["period", side], "left")
+        quotes = salted_join(quotes, value, ["period", side], "left")
     implied = F.coalesce(F.col("base_currency_value") - F.col("target_currency_value"), "log_rate")
     return quotes.select("period", *PAIR, F.when(is_proper_pair(), implied).otherwise(0.0).alias("expected"))
 
@@ -85,7 +85,7 @@ def _add_median_effect(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where(F.col("votes") >= _MIN_VOTES)
     )
     adjusted = F.col("expected") + F.zeroifnull("effect")
-    return cells.join(effects, list(keys), "left").withColumn("expected", adjusted).select(*cells.columns)
+    return salted_join(cells, effects, keys, "left").withColumn("expected", adjusted).select(*cells.columns)
 
 
 def _usual_errors(errors: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rateloom.analytics.observations import hourly_returns
 from rateloom.functions.epoch import DAY, HOUR, WEEK, utc_day
 from rateloom.learning.evaluation import Evaluation, evaluate
+from rateloom.operators.skew import salted_join
 from rateloom.operators.timeline import with_trailing
 from rateloom.schema import PAIR
 from rateloom.sources.storage import checkpoint
@@ -59,8 +60,8 @@ def _with_features(moves: DataFrame, usual_size: float) -> DataFrame:
     base_hours = moves.groupBy("base_currency", "hour").agg(F.avg("size").alias("size"))
     total, count = F.sum("size"), F.count("size")
     bases = with_trailing(base_hours, ["base_currency"], "hour", base_total=(total, WEEK), base_count=(count, WEEK))
-    pairs = with_trailing(
-        moves,
+    histories = with_trailing(
+        salted_join(moves, bases.drop("size"), ["base_currency", "hour"]),
         PAIR,
         "hour",
         pair_total=(total, WEEK),
@@ -81,7 +82,6 @@ def _with_features(moves: DataFrame, usual_size: float) -> DataFrame:
         "weekend": weekend,
         "weekend_level": weekend * pair_level,
     }
-    histories = pairs.join(bases.drop("size"), ["base_currency", "hour"])
     described = checkpoint(histories.withColumns(features).select(*moves.columns, *features))
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(described)
 

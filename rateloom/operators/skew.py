@@ -58,13 +58,11 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], small: Transform, large:
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a lookup table of any size that has few rows per key, spreading the hot keys of ``rows``.
 
-    A lookup that is small enough for Spark to broadcast needs no help. Otherwise one extra pass counts the keys in a
-    histogram of fixed size. A bucket that would fill more than half a task is split in proportion, and only its
-    lookup rows are repeated. A row's salt comes from the number of its partition, which a retried task reproduces
-    and which also separates exact copies. ``how`` is ``inner`` or any left join.
+    One extra pass counts the keys in a histogram of fixed size. A bucket that would fill more than half a task is
+    split in proportion, and only its lookup rows are repeated. A row's salt comes from the number of its partition,
+    which a retried task reproduces and which also separates exact copies. Spark is still free to broadcast a lookup
+    that turns out small. ``how`` is ``inner`` or any left join.
     """
-    if _will_be_broadcast(lookup):
-        return rows.join(lookup, list(keys), how)
     tasks = shuffle_width(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)).cast("int")
     histogram = dict(rows.groupBy(bucket).count().collect())
@@ -82,9 +80,3 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     """Before costly per-row work, spread a scan that would leave over half of the cores idle. Larger ones pass."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 < cores else rows
-
-
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    """The planner's own test: its size estimate against ``spark.sql.autoBroadcastJoinThreshold``."""
-    state = rows.sparkSession._jsparkSession.sessionState()
-    return state.planner().JoinSelection().canBroadcastBySize(rows._jdf.queryExecution().optimizedPlan(), state.conf())

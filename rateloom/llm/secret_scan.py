@@ -27,7 +27,8 @@ RANDOM_KIND = "random"
 
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 
-# Strings that are random but public: hex digests from MD5 to SHA-512, integrity hashes, UUIDs, ULIDs and content ids.
+# Strings that look random but are public: hex digests from MD5 to SHA-512, integrity hashes, UUIDs, ULIDs, content ids
+# and timestamps.
 _KNOWN_FORMATS = re.compile(
     r"""
     (?<![A-Za-z0-9])(?:
@@ -36,6 +37,7 @@ _KNOWN_FORMATS = re.compile(
       | [0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}
       | 0[0-9A-HJKMNP-TV-Z]{25}
       | Qm[1-9A-HJ-NP-Za-km-z]{44}
+      | [0-9]{4}-?[0-9]{2}-?[0-9]{2}T[0-9-]{2,8}Z?
     )(?![A-Za-z0-9])
     """,
     re.VERBOSE,

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateloom.llm.spreading import Splits, Store, total_of, with_offsets
+from rateloom.llm.spreading import Store, total_of, with_offsets
 from rateloom.llm.words import WORD_PATTERN
 from rateloom.operators.skew import salted_join
 from rateloom.sources.storage import checkpoint, scratch_tables, unique_name
@@ -54,12 +54,12 @@ def plan_mix(
         raise ValueError("A node of the reduction tree needs at least two inputs.")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")
     with scratch_tables(documents.sparkSession) as store:
-        sized = store(documents.select("doc_id", _source_key(), size, _fingerprint().alias("fingerprint")))
+        measured = documents.select("doc_id", _source_key(), size, _fingerprint().alias("fingerprint"))
+        sized = store(measured.groupBy(measured.columns).agg(F.count("*").alias("repeats")))
         sources = _source_targets(sized, weights, total_share, max_copies, store)
-        splits = Splits(sized, F.col("fingerprint"), F.lit(1), fan_in)
         expected = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
         rows = salted_join(sized, sources, ["origin"]).withColumn("copies", F.least(expected, F.lit(max_copies)))
-        leaves = splits.deal(rows, F.col("fingerprint"), F.ceil(F.col("n_rows") / fan_in), "node")
+        leaves = _into_leaves(rows, fan_in)
         rounded = _round_up_the_tree(leaves, seed, fan_in, store).withColumn("copies", F.col("copies").cast("int"))
         taken = (F.col("copies") * F.col("size")).alias("taken")
         return checkpoint(
@@ -91,7 +91,8 @@ def _fingerprint() -> Column:
 
 def _source_targets(sized: DataFrame, weights: DataFrame, share: float, max_copies: int, store: Store) -> DataFrame:
     """Raise the words per unit of weight until the sources below their caps take up all that the others cannot."""
-    totals = sized.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"))
+    words = F.sum(F.col("size") * F.col("repeats"))
+    totals = sized.groupBy("origin").agg(words.alias("source_size"), F.sum("repeats").alias("n_rows"))
     given = weights.groupBy(_source_key()).agg(F.max("weight").alias("weight"))
     sources = store(totals.join(given, "origin", "left").withColumn("weight", F.greatest("weight", F.lit(0.0))))
     budget, cap, weight = share * total_of(sources, "source_size"), max_copies * F.col("source_size"), F.col("weight")
@@ -105,6 +106,16 @@ def _source_targets(sized: DataFrame, weights: DataFrame, share: float, max_copi
         level, n_capped = max(level, (budget - capped_words) / free_weight), now_capped
 
 
+def _into_leaves(rows: DataFrame, fan_in: int) -> DataFrame:
+    """Hash each source's rows into its leaf ``node``s. A row with very many ``repeats`` is shared among several."""
+    parts = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.ceil(F.col("repeats") / fan_in) - 1)))
+    placed = {
+        "node": F.pmod(F.xxhash64("fingerprint", "part"), F.ceil(F.col("n_rows") / fan_in)),
+        "repeats": F.least(F.col("repeats") - F.col("part") * fan_in, F.lit(fan_in)),
+    }
+    return parts.withColumns(placed).drop("part")
+
+
 def _round_up_the_tree(rows: DataFrame, seed: int, fan_in: int, store: Store) -> DataFrame:
     """Make ``copies`` whole, level by level. ``n_rows`` bounds how many rows of its source a level holds."""
     is_whole, levels = F.col("copies") == F.floor("copies"), []
@@ -123,13 +134,15 @@ def _settle_nodes(rows: DataFrame, seed: str, fan_in: int) -> DataFrame:
     def settle(node: pa.Table) -> pa.Table:
         # Large documents meet first, which tends to leave the last fraction with a small one.
         hashes = node["fingerprint"].combine_chunks().field("hash").to_numpy()
-        node = node.take(np.lexsort((hashes, -node["size"].to_numpy())))
+        order = np.lexsort((node["copies"].to_numpy(), hashes, -node["size"].to_numpy()))
+        node = node.take(np.repeat(order, node["repeats"].to_numpy()[order]))
         fractions, whole = np.modf(node["copies"].to_numpy())
         chance = random.Random(f"{seed}/{node['node'][0]}/{hashes.min()}")
         copies = whole + round_pairwise(fractions.tolist(), node["size"].to_pylist(), chance)
         if node["n_rows"][0].as_py() <= fan_in:
             copies = np.round(copies)
-        return node.set_column(node.column_names.index("copies"), "copies", pa.array(copies))
+        settled = {"copies": copies, "repeats": np.ones(len(node), np.int64)}
+        return pa.table({name: settled.get(name, node[name]) for name in node.column_names})
 
     return rows.groupBy("origin", "node").applyInArrow(settle, rows.schema)
 

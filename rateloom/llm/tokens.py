@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from array import array
 from pathlib import Path
 
@@ -26,6 +27,12 @@ _COUNTED_AT_ONCE = 1_024
 _REMEMBERED_WORDS = 500_000
 _REMEMBERED_WORD_BYTES = 24
 
+# Letters of ASCII and Latin-1 in UTF-8, after at most one space: what the split above leaves in one piece.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])++")
+
+# A byte-level vocabulary writes the bytes that are no visible Latin-1 character as the code points from 256 on.
+_BYTE_SYMBOLS = {byte: 256 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 
 def vocabulary_path(name: str) -> str:
     """The path of a file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -51,9 +58,9 @@ class TokenCounter:
 class TextEncoder:
     """Turns texts into the ids that a ``tokenizers`` file gives them, without added special tokens.
 
-    A plain byte-level vocabulary never merges across the space after a word. Its texts are therefore cut there, and
-    each distinct word is encoded once and remembered, which gives the same ids many times faster. Any other
-    vocabulary gets whole texts.
+    A plain byte-level vocabulary never merges across the end of a word. Its texts are therefore cut there, and each
+    distinct word is encoded once and remembered, which gives the same ids many times faster. Any other vocabulary
+    gets whole texts.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -67,25 +74,26 @@ class TextEncoder:
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; none for null."""
         data, text_offsets = flat_bytes(texts)
-        cuts = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        cuts = _word_edges(data) if self._by_word else np.zeros(len(data) + 1, bool)
         cuts[text_offsets] = True
         cuts = np.flatnonzero(cuts)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode(words.dictionary.to_pylist()), pa.large_binary())
+        encoded = pa.array(self._encode(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
         ids, offsets = flat_bytes(encoded.take(words.indices))
         return np.split(ids.view(np.uint32), offsets[np.searchsorted(cuts, text_offsets[1:-1])] // 4)
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
         tokenizer, remembered = self._shared.value
-        found = list(map(remembered.get, words))
+        found, merge = list(map(remembered.get, words)), tokenizer.model.tokenize
         for place in [place for place, ids in enumerate(found) if ids is None]:
             word = words[place]
-            ids = tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+            if self._by_word and _PLAIN_WORD.fullmatch(word):
+                ids = [token.id for token in merge(word.decode("latin-1").translate(_BYTE_SYMBOLS))]
+            else:
+                ids = tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
             found[place] = array("I", ids).tobytes()
-            if len(word) <= _REMEMBERED_WORD_BYTES:
+            if len(word) <= _REMEMBERED_WORD_BYTES and len(remembered) < _REMEMBERED_WORDS:
                 remembered[word] = found[place]
-        if len(remembered) > _REMEMBERED_WORDS:
-            remembered.clear()
         return found
 
 
@@ -98,13 +106,24 @@ def _read_vocabulary(path: str) -> bytes:
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    added = tokenizer.get_added_tokens_decoder().values()
-    return plain and tokenizer.normalizer is None and not any(" " in token.content or token.rstrip for token in added)
+    added_tokens_stay_whole = all(
+        re.fullmatch(r"<[\w|/]+>", token.content) and not (token.lstrip or token.rstrip or token.single_word)
+        for token in tokenizer.get_added_tokens_decoder().values()
+    )
+    return plain and tokenizer.normalizer is None and added_tokens_stay_whole
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks the spaces that follow visible ASCII or U+00C0 to U+07FF, none of which is white space."""
-    follows_word = np.zeros(len(data) + 1, bool)
-    follows_word[1:] = (data > 0x20) & (data < 0x7F)
-    follows_word[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    return follows_word & np.append(data == 0x20, False)
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """Marks places in UTF-8 at which the split is certain to cut, whatever lies further away.
+
+    They are before a space that follows visible ASCII or U+00C0 to U+07FF, between a letter and a line break or
+    punctuation, and between a single line break and visible text.
+    """
+    padded = np.concatenate([np.zeros(2, np.uint8), data, np.zeros(1, np.uint8)])
+    second_last, last, following = padded[:-2], padded[1:-1], padded[2:]
+    visible, folded = (padded > 0x20) & (padded < 0x7F), last | 0x20
+    after_word = visible[1:-1] | ((second_last >= 0xC3) & (second_last <= 0xDF))
+    after_letter = ((folded >= 0x61) & (folded <= 0x7A)) | ((second_last == 0xC3) & (last != 0x97) & (last != 0xB7))
+    punctuation = np.logical_or.reduce([following == mark for mark in b".,;:!?\n"])
+    line_start = visible[:-2] & (last == 0x0A) & (visible[2:] | (following == 0xC3))
+    return (after_word & (following == 0x20)) | (after_letter & punctuation) | line_start

@@ -14,7 +14,7 @@ from rateloom.sources.storage import checkpoint, no_rows, scratch_tables
 
 _GRAPH = ["source", "period"]
 _NODE = [*_GRAPH, "symbol"]
-_LOOP_SCHEMA = "source STRING, period BIGINT, symbols ARRAY<STRING>, gain DOUBLE"
+_LOOP_SCHEMA = "source STRING, period BIGINT, symbols ARRAY<STRING>, log_gain DOUBLE"
 
 # Searching a list for each quote pays off only while the list is short. Longer ones are left to the joins.
 _SHORT_LIST = 256
@@ -53,20 +53,23 @@ def profitable_triangles(raw: DataFrame, min_product: float = 1.0002) -> DataFra
 
 
 def profitable_loops(raw: DataFrame, kept_per_leg: float = 0.9999) -> DataFrame:
-    """Per source and hour whose closes admit one after fees, a profitable loop of any length and its ``gain``."""
+    """Per source and hour whose closes admit one after fees, a profitable loop of any length and its ``gain``.
+
+    The loop is the best of those that Bellman-Ford closes first, whether a graph is solved in a task or by joins.
+    """
 
     def within_tasks(graphs: DataFrame) -> DataFrame:
         return graphs.groupBy(*_GRAPH).applyInArrow(profitable_loop, _LOOP_SCHEMA)
 
     hourly = closes(raw.where(is_proper_pair()), SERIES, HOUR)
-    legs = checkpoint(hourly.select(*_GRAPH, *PAIR, (F.col("rate") * kept_per_leg).alias("worth")))
+    legs = checkpoint(hourly.select(*_GRAPH, *PAIR, F.log(F.col("rate") * kept_per_leg).alias("log_worth")))
     loops = by_group_size(legs, _GRAPH, small=within_tasks, large=_loops_by_joins)
     least_first = F.array_position("symbols", F.array_min("symbols")).cast("int")
     return loops.select(
         "source",
         F.timestamp_seconds("period").alias("hour_start"),
         F.slice(F.concat("symbols", "symbols"), least_first, F.size("symbols")).alias("symbols"),
-        "gain",
+        F.exp("log_gain").alias("gain"),
     )
 
 
@@ -87,18 +90,19 @@ def _without_dead_ends(quotes: DataFrame) -> DataFrame:
 
 def _edges_by_rank(edges: DataFrame) -> DataFrame:
     """The edges between symbols that are both bought and sold, and whether each leads to a better connected one."""
-    edges = checkpoint(edges)
-    ranks = checkpoint(
-        both_ways(edges)
-        .groupBy(*SNAPSHOT, "symbol")
-        .agg(F.count("*").alias("degree"), F.sum("sign").alias("balance"))
-        .where(F.abs("balance") < F.col("degree"))
-    )
-    for side in PAIR:
-        rank = F.struct("degree", "symbol").alias(f"{side}_rank")
-        edges = salted_join(edges, ranks.select(*SNAPSHOT, F.col("symbol").alias(side), rank), [*SNAPSHOT, side])
-    ascends = F.col("base_currency_rank") < F.col("target_currency_rank")
-    return checkpoint(edges.select(*SNAPSHOT, *PAIR, "rate", ascends.alias("ascends")))
+    with scratch_tables(edges.sparkSession) as store:
+        edges = store(edges)
+        ranks = store(
+            both_ways(edges)
+            .groupBy(*SNAPSHOT, "symbol")
+            .agg(F.count("*").alias("degree"), F.sum("sign").alias("balance"))
+            .where(F.abs("balance") < F.col("degree"))
+        )
+        for side in PAIR:
+            rank = F.struct("degree", "symbol").alias(f"{side}_rank")
+            edges = salted_join(edges, ranks.select(*SNAPSHOT, F.col("symbol").alias(side), rank), [*SNAPSHOT, side])
+        ascends = F.col("base_currency_rank") < F.col("target_currency_rank")
+        return checkpoint(edges.select(*SNAPSHOT, *PAIR, "rate", ascends.alias("ascends")))
 
 
 def _loops_by_joins(legs: DataFrame) -> DataFrame:
@@ -129,7 +133,7 @@ def _with_best_offer(paths: DataFrame, outgoing: DataFrame) -> DataFrame:
     offers = (
         salted_join(outgoing, paths.where("changed"), _NODE)
         .groupBy(*_GRAPH, F.col("target_currency").alias("symbol"))
-        .agg(F.max(F.struct((score + F.log("worth")).alias("score"), "path", "scores")).alias("offer"))
+        .agg(F.max(F.struct((score + F.col("log_worth")).alias("score"), "path", "scores")).alias("offer"))
     )
     improves = F.coalesce(F.col("offer.score") > score + MIN_IMPROVEMENT, F.lit(False))
     return paths.join(offers, _NODE, "left").withColumn("changed", improves)
@@ -140,7 +144,7 @@ def _closed_loops(improved: DataFrame) -> DataFrame:
     earlier_stop = F.array_position("offer.path", F.col("symbol")).cast("int")
     revisits = improved.withColumn("stop", earlier_stop).where(F.col("stop") > 0)
     loop = F.struct(
-        F.exp(F.col("offer.score") - F.element_at("offer.scores", F.col("stop"))).alias("gain"),
+        (F.col("offer.score") - F.element_at("offer.scores", F.col("stop"))).alias("log_gain"),
         F.slice("offer.path", F.col("stop"), F.size("offer.path")).alias("symbols"),
     )
-    return revisits.groupBy(*_GRAPH).agg(F.max(loop).alias("loop")).select(*_GRAPH, "loop.symbols", "loop.gain")
+    return revisits.groupBy(*_GRAPH).agg(F.max(loop).alias("loop")).select(*_GRAPH, "loop.symbols", "loop.log_gain")

@@ -56,46 +56,36 @@ def least_squares(quotes: pa.Table, root: str) -> pa.Table:
 
 
 def profitable_loop(legs: pa.Table) -> pa.Table:
-    """One loop whose worths multiply to more than 1, or no row, by Bellman-Ford from all symbols at once."""
+    """One loop whose log worths add up to a positive ``log_gain``, or no row, by Bellman-Ford from all symbols.
+
+    Every step and every tie is decided as in the search by joins, so both return the very same loop.
+    """
     symbols, base, target = _number_symbols(legs)
-    count, worth = len(symbols), legs["worth"].to_numpy()
-    log_worth, score = np.log(worth), np.zeros(count)
-    last_leg = np.zeros(count, dtype=int)
-    parent = np.full(count + 1, count)
-    loop: list[int] = []
-    while not loop:
+    log_worth, score = legs["log_worth"].to_numpy(), np.zeros(len(symbols))
+    changed = is_sold = np.bincount(base, minlength=len(symbols)) > 0
+    paths = [((symbol,), (0.0,)) for symbol in range(len(symbols))]
+    loops = []
+    while changed.any() and not loops:
         offers = score[base] + log_worth
-        better = np.flatnonzero(offers > score[target] + MIN_IMPROVEMENT)
-        if not better.size:
-            break
+        better = np.flatnonzero(changed[base] & is_sold[target] & (offers > score[target] + MIN_IMPROVEMENT))
         np.maximum.at(score, target[better], offers[better])
+        changed = np.bincount(target[better], minlength=len(symbols)) > 0
         best = better[offers[better] == score[target[better]]]
-        last_leg[target[best]] = best
-        parent[target[best]] = base[last_leg[target[best]]]
-        loop = _cycle_among(parent)
-    found = [last_leg[loop]] if loop else []
+        offered = dict(sorted((int(target[leg]), paths[base[leg]]) for leg in best))
+        for symbol, (path, scores) in offered.items():
+            if symbol in path:
+                stop = path.index(symbol)
+                loops.append((score[symbol] - scores[stop], path[stop:]))
+            paths[symbol] = (*path, symbol), (*scores, score[symbol])
+    found = sorted(loops)[-1:]
     return _result(
         legs,
         ["source", "period"],
-        symbols=pa.array([symbols.take(base[cycle]).to_pylist() for cycle in found], pa.list_(pa.string())),
-        gain=pa.array([worth[cycle].prod() for cycle in found], pa.float64()),
+        symbols=pa.array([symbols.take(list(loop)).to_pylist() for _, loop in found], pa.list_(pa.string())),
+        log_gain=pa.array([log_gain for log_gain, _ in found], pa.float64()),
     )
 
 
-def _cycle_among(parent: np.ndarray) -> list[int]:
-    """The nodes of some cycle of parent links, parents first. The last node stands for having no parent."""
-    ancestor = parent
-    for _ in range(len(parent).bit_length()):
-        ancestor = ancestor[ancestor]
-    start = ancestor.min()
-    if start == len(parent) - 1:
-        return []
-    cycle = [start]
-    while parent[cycle[-1]] != start:
-        cycle.append(parent[cycle[-1]])
-    return cycle[::-1]
-
-
 def _number_symbols(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The symbols in code point order, and each edge's base and target as positions among them."""
     base, target = edges["base_currency"], edges["target_currency"]

@@ -58,7 +58,7 @@ def _solve_by_joins(quotes: DataFrame, unit: str) -> DataFrame:
             steps = store(_step_sizes(probed))
             if steps.where(F.col("error") > RESIDUAL_TOLERANCE).isEmpty():
                 return checkpoint(probed.select(*_NODE, "log_value", "degree"))
-            state = _advance(probed.drop("error", "step").join(F.broadcast(steps), "period"))
+            state = _advance(probed.drop("error", "step").join(steps, "period"))
 
 
 def _with_nudge(state: DataFrame, arcs: DataFrame) -> DataFrame:

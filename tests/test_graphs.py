@@ -8,9 +8,10 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from rateloom.operators.skew import GROUP_LIMIT_SETTING
 from rateloom.plans import market
 from rateloom.plans.shared_sql import CLOSE_RATE, OBSERVATIONS, PAIR, instant
-from tests.support import MARCH_1, assert_same_rows, at, rows_of, run_sql, write_tables
+from tests.support import MARCH_1, assert_same_rows, at, rows_of, run_sql, session_settings, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -118,3 +119,9 @@ def test_every_hour_with_a_profitable_loop_shows_one(spark, graph_dir):
         assert symbols[0] == min(symbols) and len(set(symbols)) == len(symbols) > 1
         product = math.prod(hours[source, hour][leg] for leg in pairwise([*symbols, symbols[0]]))
         assert gain == pytest.approx(product, rel=1e-12) and gain > 1
+
+
+def test_the_loop_shown_does_not_depend_on_the_size_of_its_graph(spark, data_dir):
+    within_tasks = rows_of(market.arbitrage_cycles_any_length(spark, data_dir))
+    with session_settings(spark, {GROUP_LIMIT_SETTING: "4"}):
+        assert_same_rows(market.arbitrage_cycles_any_length(spark, data_dir), within_tasks)

@@ -13,13 +13,21 @@ log = logging.getLogger(__name__)
 class Evaluation:
     """The mean errors of a model and of its constant baseline; both are none if nothing was held out."""
 
+    measure: str
     predictions: DataFrame
     model_error: float | None
     baseline_error: float | None
 
+    def report(self, path: str) -> None:
+        """Append one row with the measure and both errors to a Parquet table."""
+        errors = (F.lit(getattr(self, name)).cast("double").alias(name) for name in ("model_error", "baseline_error"))
+        row = F.current_timestamp().alias("evaluated_at"), F.lit(self.measure).alias("measure"), *errors
+        self.predictions.sparkSession.range(1, numPartitions=1).select(*row).write.parquet(path, mode="append")
+        log.info("Stored the errors in %s", path)
+
 
 def evaluate(measure: str, predictions: DataFrame, model_loss: Column, baseline_loss: Column) -> Evaluation:
     """Average both losses over the predictions and log them."""
     model_error, baseline_error = predictions.agg(F.avg(model_loss), F.avg(baseline_loss)).first()
     log.info("%s: model %s, baseline %s", measure, model_error, baseline_error)
-    return Evaluation(predictions, model_error, baseline_error)
+    return Evaluation(measure, predictions, model_error, baseline_error)

@@ -19,6 +19,9 @@ _MIN_VARIANCE_SHARE = 1e-9
 # Up to this many targets, a full decomposition is cheaper than iterating towards the leading components.
 _FEW_TARGETS = 200
 
+# The decomposition holds a few vectors with one value per target centrally.
+MAX_TARGETS = 1_000_000
+
 
 def return_factors(raw: DataFrame, base: str = USD, components: int = 3, max_return: float = 0.05) -> DataFrame:
     """The leading principal components of the hourly returns from ``base`` to all its targets.
@@ -30,7 +33,9 @@ def return_factors(raw: DataFrame, base: str = USD, components: int = 3, max_ret
     spark = raw.sparkSession
     returns = hourly_returns(raw.where(F.col("base_currency") == base))
     returns = checkpoint(returns.where(F.abs("log_return") <= max_return))
-    targets = sorted(target for (target,) in returns.select("target_currency").distinct().collect())
+    targets = sorted(target for (target,) in returns.select("target_currency").distinct().take(MAX_TARGETS + 1))
+    if len(targets) > MAX_TARGETS:
+        raise ValueError(f"{base} is quoted against more than {MAX_TARGETS} symbols, too many for one decomposition.")
     if not targets:
         return no_rows(spark, FACTOR_SCHEMA)
     hours = checkpoint(_hourly_vectors(returns, targets))

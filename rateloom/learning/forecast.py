@@ -1,6 +1,7 @@
 """Forecasting how far a pair will move in the coming hour, whichever way."""
 
 import math
+import sys
 from datetime import datetime
 
 from pyspark.ml.feature import VectorAssembler
@@ -33,8 +34,8 @@ def forecast_moves(raw: DataFrame, train_until: datetime) -> Evaluation:
         .withColumn("size", F.log(F.col("actual_move") + _FLOOR))
     )
     in_training = F.col("hour_start") < train_until
-    statistics = F.avg("size"), F.percentile_approx("actual_move", 0.5), F.max("actual_move")
-    usual_size, median_move, greatest_move = moves.where(in_training).agg(*statistics).first()
+    statistics = F.avg("size"), F.percentile_approx("actual_move", 0.5)
+    usual_size, median_move = moves.where(in_training).agg(*statistics).first()
     if usual_size is None:
         predicted, median_move = moves.withColumn("predicted_move", F.lit(0.0)), 0.0
     else:
@@ -42,7 +43,8 @@ def forecast_moves(raw: DataFrame, train_until: datetime) -> Evaluation:
         model = LinearRegression(labelCol="size", solver="normal", regParam=1e-3).fit(examples.where(in_training))
         fitted = model.transform(examples)
         move = F.exp(F.col("prediction") + _median_residual(fitted.where(in_training))) - _FLOOR
-        predicted = fitted.withColumn("predicted_move", F.least(F.greatest(move, F.lit(0.0)), F.lit(greatest_move)))
+        finite_move = F.least(F.greatest(move, F.lit(0.0)), F.lit(sys.float_info.max))
+        predicted = fitted.withColumn("predicted_move", finite_move)
     return evaluate(
         "Mean absolute error of hourly moves",
         predicted.where(~in_training).select(*PAIR, "hour_start", "actual_move", "predicted_move"),

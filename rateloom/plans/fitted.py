@@ -5,8 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rateloom.learning import anomalies, call_failures, factors, forecast, structure
+from rateloom.learning.evaluation import Evaluation
 from rateloom.plans.workspace import EARLIER_RUNS
 from rateloom.sources.landed import read_raw_rates, read_table
+from rateloom.sources.storage import shared_folder
 
 
 def fit_pair_betas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,16 +26,32 @@ def currency_return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.return_factors(read_raw_rates(spark, data_dir))
 
 
-def forecast_hourly_moves(spark: SparkSession, data_dir: str, train_until: datetime = EARLIER_RUNS[-1]) -> DataFrame:
-    """The predicted and actual size of each pair's hourly moves after the training period; the errors are logged."""
-    return forecast.forecast_moves(read_raw_rates(spark, data_dir), train_until).predictions
+def forecast_hourly_moves(
+    spark: SparkSession, data_dir: str, train_until: datetime = EARLIER_RUNS[-1], errors_path: str | None = None
+) -> DataFrame:
+    """The predicted and actual size of each pair's hourly moves after the training period.
 
+    The errors of model and baseline go to the table at ``errors_path``, by default ``model_errors`` on shared storage.
+    """
+    return _reported(forecast.forecast_moves(read_raw_rates(spark, data_dir), train_until), errors_path)
 
-def predict_call_failures(spark: SparkSession, data_dir: str, train_until: datetime = EARLIER_RUNS[-1]) -> DataFrame:
-    """Each single-pair call after the training period with its predicted chance of failing; the errors are logged."""
-    return call_failures.predict_failures(read_table(spark, data_dir, "pair_rate_calls"), train_until).predictions
+
+def predict_call_failures(
+    spark: SparkSession, data_dir: str, train_until: datetime = EARLIER_RUNS[-1], errors_path: str | None = None
+) -> DataFrame:
+    """Each single-pair call after the training period with its predicted chance of failing.
+
+    The errors of model and baseline go to the table at ``errors_path``, by default ``model_errors`` on shared storage.
+    """
+    calls = read_table(spark, data_dir, "pair_rate_calls")
+    return _reported(call_failures.predict_failures(calls, train_until), errors_path)
 
 
 def learned_quote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with the rate that other providers and related pairs suggest, and how suspect it is."""
     return anomalies.score_observations(read_raw_rates(spark, data_dir))
+
+
+def _reported(evaluation: Evaluation, errors_path: str | None) -> DataFrame:
+    evaluation.report(errors_path or f"{shared_folder(evaluation.predictions.sparkSession)}/model_errors")
+    return evaluation.predictions

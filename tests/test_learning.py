@@ -153,3 +153,11 @@ def test_every_observation_gets_one_finite_score(spark, awkward_dir):
     observations = f"WITH {OBSERVATIONS} SELECT source, {instant('timestamp')}, {PAIR}, rate FROM observations"
     assert_same_rows([row[:5] for row in rows], run_sql(awkward_dir, observations))
     assert all(expected > 0 and 0 <= score < math.inf for *_, expected, score, _ in rows)
+
+
+def test_both_models_store_their_errors(spark, awkward_dir, tmp_path):
+    for plan in (fitted.forecast_hourly_moves, fitted.predict_call_failures):
+        plan(spark, awkward_dir, train_until=at(0), errors_path=str(tmp_path))
+    moves, failures = sorted(rows_of(spark.read.parquet(str(tmp_path)).drop("evaluated_at")))
+    assert moves[0] == "Mean absolute error of hourly moves" and moves[1] > 0 and moves[2] > 0
+    assert failures == ("Mean squared error of failure probabilities", 0.25, 0.25)

@@ -1,17 +1,24 @@
 """Testing, rounding and printing rates."""
 
+import json
 import math
+import sys
+from fractions import Fraction
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rateloom.functions.columns import ColumnOrName, as_column
+from rateloom.functions.columns import ColumnOrName, as_column, let
 
 _MILLION = 1e6
 # Multiplying by this constant splits a double into two halves of 26 bits (Veltkamp's method).
 _SPLITTER = 2.0**27 + 1
 # From here on, neighbouring doubles are more than a millionth apart.
 _COARSER_THAN_MILLIONTHS = 2.0**33
+# The decimal exponents that doubles have, and the digits that tell any two of them apart.
+_EXPONENTS = range(-324, 309)
+_DIGITS = 17
 
 
 def is_usable_rate(rate: ColumnOrName) -> Column:
@@ -40,8 +47,8 @@ def round_to_millionths(value: ColumnOrName) -> Column:
     """
     value = as_column(value)
     scaled = value * _MILLION
-    upper_half = value * _SPLITTER - (value * _SPLITTER - value)
-    error = (upper_half * _MILLION - scaled) + (value - upper_half) * _MILLION
+    upper_half, lower_half = _halves(value)
+    error = (upper_half * _MILLION - scaled) + lower_half * _MILLION
     nudge = F.when(F.abs(scaled - F.rint(scaled)) == 0.5, F.signum(error) / 2).otherwise(-0.0)
     return F.when(F.abs(value) < _COARSER_THAN_MILLIONTHS, F.rint(scaled + nudge) / _MILLION).otherwise(value)
 
@@ -65,12 +72,68 @@ def rate_text(rate: ColumnOrName) -> Column:
     )
 
 
+def _halves(value: Column) -> tuple[Column, Column]:
+    upper = value * _SPLITTER - (value * _SPLITTER - value)
+    return upper, value - upper
+
+
 def _scientific_text(value: Column) -> Column:
-    """Print 15, 16 or 17 digits, whichever first reads back unchanged; before Java 19 a cast may print too many."""
-    short, longer, longest = (F.format_string(f"%.{decimals}e", value) for decimals in (14, 15, 16))
-    padded = (
-        F.when(short.try_cast("double") == value, short)
-        .when(longer.try_cast("double") == value, longer)
-        .otherwise(longest)
-    )
+    """Before Java 19, printing is right up to 15 digits only, and not for subnormal numbers."""
+    short, size = F.format_string("%.14e", value), F.abs(value)
+    exact = F.concat(F.when(value < 0, "-").otherwise(""), let(size, _shortest_exact_text))
+    padded = F.when((short.try_cast("double") == value) & (size >= sys.float_info.min), short).otherwise(exact)
     return F.regexp_replace(padded, r"\.?0*e", "e")
+
+
+def _shortest_exact_text(size: Column) -> Column:
+    """Round the exact value to ever more digits, until the nearest such number or the next above reads back."""
+
+    def shortest(decimal: Column) -> Column:
+        def nearest_and_next(unit: Column) -> Column:
+            rest = decimal.digits % (2 * unit)
+            nearest = decimal.digits - rest + F.rint((rest + decimal.fraction) / unit).cast("bigint") * unit
+            return F.array(nearest, nearest + unit).cast("array<string>")
+
+        def text(digits: Column) -> Column:
+            exponent = decimal.exponent + F.length(digits) - _DIGITS
+            return F.concat(F.overlay(digits, F.lit("."), 2, 0), F.format_string("e%+03d", exponent))
+
+        most_dropped = F.when(size < sys.float_info.min, _DIGITS - 1).otherwise(1)
+        units = F.transform(F.sequence(most_dropped, F.lit(0)), lambda dropped: F.pow(10, dropped).cast("bigint"))
+        texts = F.transform(F.flatten(F.transform(units, nearest_and_next)), text)
+        return F.get(F.filter(texts, lambda candidate: candidate.try_cast("double") == size), 0)
+
+    printed_exponent = F.substring_index(F.format_string("%.16e", size), "e", -1).cast("int")
+    return let(let(printed_exponent, lambda exponent: _exact_decimal(size, exponent)), shortest)
+
+
+def _exact_decimal(size: Column, exponent: Column) -> Column:
+    """A struct of the ``exponent``, the first 17 ``digits`` and the ``fraction`` after them.
+
+    The product with a power of ten is taken to twice a double's precision, by recovering its rounding error.
+    """
+
+    def multiply(power: Column) -> Column:
+        shifted, high, low = size * power[0] * power[0], power[1], power[2]
+        (a, b), (c, d), product = _halves(shifted), _halves(high), shifted * high
+        return let(
+            (a * c - product) + a * d + b * c + b * d + shifted * low,
+            lambda error: F.struct(
+                exponent.alias("exponent"),
+                (product.cast("bigint") + F.floor(error)).alias("digits"),
+                (error - F.floor(error)).alias("fraction"),
+            ),
+        )
+
+    return let(F.from_json(F.lit(_powers_of_ten()), "array<array<double>>")[exponent - _EXPONENTS.start], multiply)
+
+
+@cache
+def _powers_of_ten() -> str:
+    """Per decimal exponent, the factor that makes 17 digits whole, as JSON: ``shift * shift * (high + low)``."""
+    powers = []
+    for exponent in _EXPONENTS:
+        shift = Fraction(2) ** round(-exponent * math.log2(10) / 2)
+        factor = Fraction(10) ** (_DIGITS - 1 - exponent) / shift**2
+        powers.append([float(shift), float(factor), float(factor - Fraction(float(factor)))])
+    return json.dumps(powers)

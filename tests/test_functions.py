@@ -39,6 +39,9 @@ def test_hash_key_spells_rates_as_postgres_does(spark):
         0.000012: "||1.2e-05",
         1e15: "||1e+15",
         2e23: "||2e+23",
+        4.933868695614654e18: "||4.933868695614654e+18",
+        1.7976931348623157e308: "||1.7976931348623157e+308",
+        5e-324: "||5e-324",
         -0.0: "||-0",
         math.nan: "||NaN",
         -math.inf: "||-Infinity",
@@ -51,7 +54,9 @@ def test_hash_key_spells_rates_as_postgres_does(spark):
 
 def test_rate_text_has_the_shortest_digits(spark):
     dice = random.Random(1)
-    values = [dice.choice([-1, 1]) * 10 ** dice.uniform(-12, 17) for _ in range(20_000)]
+    values = [dice.choice([-1, 1]) * 10 ** dice.uniform(-12, 25) for _ in range(20_000)]
+    values += [10 ** dice.uniform(-323, 308) for _ in range(10_000)] + [2.0**power for power in range(-1074, 1024)]
+    values += [math.nextafter(float(f"1e{power}"), side) for power in range(-322, 309) for side in (0, math.inf)]
     values += [float(f"{10 ** dice.uniform(-300, 300):.{dice.randint(1, 15)}g}") for _ in range(20_000)]
     assert apply(spark, rate_text, values) == [shortest_text(value) for value in values]
 

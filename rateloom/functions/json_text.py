@@ -1,32 +1,51 @@
 """Strict JSON parsing on top of ``from_json``.
 
-Left to itself, ``from_json`` accepts single quotes, invalid UTF-8, text after the closing brace, and ``"NaN"`` in
-quotes as a number. These functions accept none of that. A bare ``NaN`` or ``Infinity`` does count as a number,
-because that is how the collectors write one.
+Left to itself, ``from_json`` accepts single quotes, invalid UTF-8, text after the closing brace, ``+INF``, and
+``"NaN"`` in quotes as a number. These functions accept none of that. A bare ``NaN``, ``Infinity`` or ``-Infinity``
+does count as a number, because that is how the collectors write one.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
 from rateloom.functions.columns import entry, last_entry_per_key, let
 
 MASKED_TEXT = "?"
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
-_QUOTED_NON_FINITE = r':\s*"(?:NaN|[+-]?Infinity|[+-]INF)"'
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_INTEGER = r"^-?\d+$"
+_FOREIGN_INFINITY = ("INF", "+Infinity")
+
+
+def _any_spelling(word: str) -> str:
+    """Matches a word inside a JSON string, where each character may be written as an escape."""
+    return "".join(rf"(?:{re.escape(character)}|\\u(?i:{ord(character):04x}))" for character in word)
+
+
+_NON_FINITE_WORDS = ("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
+_QUOTED_NON_FINITE = rf':\s*"(?:{"|".join(map(_any_spelling, _NON_FINITE_WORDS))})"'
 
 
 def parse_object(text: Column, data_type: str) -> Column:
     """Parse text as a struct or map; null unless it is exactly one complete JSON object.
 
-    A struct field whose value has the wrong type becomes null and leaves the other fields intact. A map is null
-    as a whole if any value in it has the wrong type, and it keeps repeated keys.
+    A struct field whose value has the wrong type becomes null and leaves the other fields intact; of a repeated
+    field the last counts. A map is null as a whole if any value in it has the wrong type, and it keeps repeated
+    keys. Text that fits the type is parsed once.
     """
-    return let(
-        _parse_framed(text, data_type),
-        lambda frame: F.when(frame.damaged.isNull() | is_object(text), _sole_item(frame)),
-    )
+    fields = DataType.fromDDL(data_type)
+
+    def checked(frame: Column) -> Column:
+        item = _sole_item(frame)
+        salvaged = _without_superseded(item, text, fields) if isinstance(fields, StructType) else item
+        return F.when(frame.damaged.isNull(), item).when(is_object(text), salvaged)
+
+    return let(_parse_framed(text, data_type), checked)
 
 
 def is_object(text: Column) -> Column:
@@ -41,24 +60,79 @@ def mask_quoted_non_finite(text: Column) -> Column:
 
 
 def field_types(text: Column) -> Column:
-    """Entries of top-level field name and JSON type, or null if text is no object. A repeated field counts once.
-
-    Read as text, the string ``"1"`` and the number ``1`` look alike, so every string is first given a leading
-    ``s``, with which no other JSON value begins.
-    """
-    marked = F.regexp_replace(F.try_validate_utf8(text), _STRING_LITERAL, '"s$1"')
-    fields = last_entry_per_key(F.map_entries(parse_object(marked, "MAP<STRING, STRING>")))
+    """Entries of top-level field name and JSON type, or null if text is no object. A repeated field counts once."""
+    fields = last_entry_per_key(F.map_entries(parse_object(_marked(text), "MAP<STRING, STRING>")))
     return F.transform(fields, lambda field: entry(F.substr(field.key, F.lit(2)), _type_of_marked(field.value)))
 
 
+def first_string(text: Column, paths: Sequence[str]) -> Column:
+    """The first JSON string at one of some dotted paths of a JSON object, decoded; null if there is none."""
+    return F.substr(F.get(F.filter(_marked_values(text, paths), lambda value: value.startswith("s")), 0), F.lit(2))
+
+
+def first_integer(text: Column, paths: Sequence[str]) -> Column:
+    """The first 64-bit integer at one of some dotted paths of a JSON object; null if there is none."""
+    integers = F.filter(_marked_values(text, paths), lambda value: value.rlike(_INTEGER))
+    return F.get(F.array_compact(integers.try_cast("array<bigint>")), 0)
+
+
+def _marked(text: Column) -> Column:
+    """Gives every string a leading ``s``, with which no other value begins: as text, ``"1"`` and ``1`` look alike."""
+    return F.regexp_replace(F.try_validate_utf8(text), _STRING_LITERAL, '"s$1"')
+
+
+def _marked_values(text: Column, paths: Sequence[str]) -> Column:
+    """The marked text of the value at each path, whatever its type. Of a repeated field the last counts."""
+
+    def value_at(value: Column, path: str) -> Column:
+        for name in path.split("."):
+            value = F.from_json(value, f"`s{name}` STRING")[f"s{name}"]
+        return value
+
+    return let(_marked(text), lambda marked: F.array(*(value_at(marked, path) for path in paths)))
+
+
+def _without_superseded(item: Column, text: Column, fields: StructType) -> Column:
+    """Where the last copy of a repeated field has the wrong type, ``from_json`` keeps an earlier one."""
+    typed = [field for field in fields if field.dataType != StringType()]
+
+    def cleared(last_copies: Column) -> Column:
+        result = item
+        for place, field in enumerate(typed):
+            alone = F.concat(F.lit('{"copy":'), last_copies[place], F.lit("}"))
+            parsed = F.from_json(alone, f"copy {field.dataType.simpleString()}")
+            result = result.withField(field.name, F.when(parsed["copy"].isNotNull(), item[field.name]))
+        return result
+
+    return let(_marked_values(text, [field.name for field in typed]), cleared) if typed else item
+
+
 def _parse_framed(text: Column, data_type: str) -> Column:
-    """Parse text inside an outer object, whose last field is reached only if the text ends where it should."""
-    framed = F.concat(F.lit('{"items":['), F.try_validate_utf8(text), F.lit('],"closed":true}'))
-    return F.from_json(framed, f"items ARRAY<{data_type}>, closed BOOLEAN, damaged STRING", _OPTIONS)
+    """Parse text as the first of two entries of an outer object; ``closed`` says whether it ended where it should.
+
+    Both entries are named by a hash of the text, which the text cannot hold. So it can neither close the outer
+    object early nor open another in its place.
+    """
+
+    def parse(valid: Column) -> Column:
+        seal = F.xxhash64(valid).cast("string")
+        framed = F.concat(F.lit('{"items":{"'), seal, F.lit('":'), valid, F.lit(',"'), seal, F.lit('":null}}'))
+        schema = f"items MAP<STRING, {data_type}>, damaged STRING"
+        parsed = F.from_json(F.when(~_has_foreign_infinity(valid), framed), schema, _OPTIONS)
+        return let(parsed, lambda frame: frame.withField("closed", F.map_keys(frame["items"]) == F.array(seal, seal)))
+
+    return let(F.try_validate_utf8(text), parse)
+
+
+def _has_foreign_infinity(text: Column) -> Column:
+    """Whether a spelling of infinity that no collector writes stands outside all strings."""
+    outside = F.regexp_replace(text, _STRING_LITERAL, '""')
+    short, signed = (text.contains(token) & outside.contains(token) for token in _FOREIGN_INFINITY)
+    return short | signed
 
 
 def _sole_item(frame: Column) -> Column:
-    return F.when(frame.closed & (F.size(frame["items"]) == 1), F.get(frame["items"], 0))
+    return F.when(frame.closed, F.get(F.map_values(frame["items"]), 0))
 
 
 def _type_of_marked(value: Column) -> Column:
@@ -68,6 +142,6 @@ def _type_of_marked(value: Column) -> Column:
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
-        .when(value.rlike(r"^-?\d+$"), "integer")
+        .when(value.rlike(_INTEGER), "integer")
         .otherwise("float")
     )

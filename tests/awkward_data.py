@@ -17,7 +17,20 @@ RATES = [0.9, 0.9, 0.9, 0.91, 0.905, 1.0, 1.0, 1.1, 1.1] * 3 + [
 OFFSETS = [0, 1, 59, 60, 299, 300, 301, 601, 3599, 3600, 3601, 7200, 10800, 14400, 21599, 21600, 21601, 86400]
 ODD_TIMES = [None, 0, -1, -3601, 85, MARCH_1 * 1000, 2**63 - 1, -(2**63), 253_402_300_800, -62_135_596_801]
 
+# Endings with which a text could break out of a parser that wraps it in an outer value.
+BREAKOUTS = ['],"x":[1', '],"closed":true} junk', ',"x":null}} junk', '},"items":{"x":{}', ',"x":{}']
+_GOOD_MESSAGE = '{"source": "a", "timestamp": 5, "rates_by_base": {"USD": {"EUR": 1}}}'
+
 BROKEN_MESSAGES = [
+    *((_GOOD_MESSAGE + ending).encode() for ending in BREAKOUTS),
+    b'{"source": "a", "timestamp": 5, "rates_by_base": {"USD": {"EUR": "\\u004eaN"}}}',
+    b'{"source": "a", "timestamp": 5, "rates_by_base": {"USD": {"EUR": "\\u002BI\\u004EF"}}}',
+    b'{"source": "a", "timestamp": 5, "rates_by_base": {"USD": {"EUR": +INF}}}',
+    b'{"source": "a", "timestamp": 5, "rates_by_base": {"USD": {"EUR": +Infinity}}}',
+    b'{"source": "+INF", "timestamp": 5, "rates_by_base": {"INF": {"+Infinity": -Infinity}}}',
+    b'{"source": "a", "timestamp": 5, "rates_by_base": {"USD": {"EUR": 1}}, "rates_by_base": {"USD": {"EUR": "2"}}}',
+    b'{"source": "a", "timestamp": 5, "rates_by_base": {"USD": {"EUR": "1"}}, "rates_by_base": {"USD": {"EUR": NaN}}}',
+    b'{"source": "a", "timestamp": 5, "rates_by_base": {"USD": {"EUR": 8}}, "timestamp": "late"}',
     None,
     b"",
     b" ",
@@ -52,6 +65,16 @@ BROKEN_MESSAGES = [
 ]
 
 BROKEN_QUOTE_BODIES = [
+    *('{"success":true,"quotes":{"USDEUR":1}}' + ending for ending in BREAKOUTS),
+    '{"success":true,"quotes":{"USDEUR":"\\u004eaN"}}',
+    '{"success":true,"quotes":{"USDEUR":+INF}}',
+    '{"success":true,"quotes":{"USDEUR":1},"quotes":{"USDEUR":"2"}}',
+    '{"success":true,"quotes":{"USDEUR":1},"quotes":3}',
+    '{"success":true,"quotes":{"USDEUR":1},"success":"no"}',
+    '{"success":false,"error":{"code":"101","info":" no \\"key\\" \\u20ac"},"status":{"error_code":-7}}',
+    '{"success":false,"error":{"code":1.0,"info":5},"status":{"error_code":99999999999999999999}}',
+    '{"success":false,"error":{"code":1,"code":2,"info":"first"},"error":{"code":3,"code":4,"info":null}}',
+    '{"success":false,"error":"{\\"code\\":5}"}',
     None,
     "",
     "<html>\n<h1>Resting</h1>\n</html>",
@@ -74,6 +97,10 @@ BROKEN_QUOTE_BODIES = [
 ]
 
 BROKEN_COIN_BODIES = [
+    *('{"alpha":{"usd":1}}' + ending for ending in BREAKOUTS),
+    '{"alpha":{"usd":"\\u004eaN"}}',
+    '{"alpha":{"usd":-INF}}',
+    '{"alpha":{"usd":1},"alpha":{"usd":"2"}}',
     None,
     "{",
     "{}",

@@ -9,6 +9,7 @@ from rateloom.analytics.observations import closes, closing_point, in_periods, o
 from rateloom.functions.epoch import DAY, HOUR, floor_to, utc_day
 from rateloom.operators.timeline import BLOCK, into_blocks, without_repeats
 from rateloom.schema import PAIR, SERIES, SERIES_SCHEMA
+from rateloom.sources.storage import checkpoint
 
 CANDLE_SCHEMA = (
     f"{SERIES_SCHEMA}, hour_start TIMESTAMP, "
@@ -40,9 +41,12 @@ def time_weighted_means(raw: DataFrame, max_standing_seconds: int = HOUR) -> Dat
     replaced_at = F.lead("timestamp").over(Window.partitionBy(*SERIES, BLOCK).orderBy("timestamp"))
     until = F.least(replaced_at, F.col("timestamp") + max_standing_seconds, F.col(BLOCK) + DAY)
     standing = blocked.withColumn("seconds", until - F.greatest("timestamp", BLOCK)).where(F.col("seconds") > 0)
+    # Weights in seconds can overflow a huge rate, and weights in days underflow a tiny one.
+    weights = F.col("seconds"), F.col("seconds") / DAY
+    by_seconds, by_days = (F.sum(F.col("rate") * weight) / F.sum(weight) for weight in weights)
     days = standing.groupBy(*SERIES, BLOCK).agg(
         F.sum("seconds").alias("covered_seconds"),
-        (F.sum(F.col("rate") * F.col("seconds")) / F.sum("seconds")).alias("mean_rate"),
+        F.when(by_seconds < math.inf, by_seconds).otherwise(F.least(by_days, F.max("rate"))).alias("mean_rate"),
     )
     return days.select(*SERIES, utc_day(BLOCK).alias("day"), "covered_seconds", "mean_rate")
 
@@ -98,12 +102,18 @@ def smoothed_closes(raw: DataFrame, weight: float = 0.1) -> DataFrame:
         raise ValueError("weight must lie between 0 and 1")
     block_seconds = int(math.log(_DECAY_PER_BLOCK, 1 - weight)) * HOUR
     block = Window.partitionBy(*SERIES, BLOCK).orderBy("period")
-    rate, scale = F.col("rate"), _DECAY_PER_BLOCK / F.col("kept")
-    terms = (
+    rate = F.col("rate")
+
+    def added_by(rates: Column, scale: Column) -> Column:
+        return F.sum(F.when(rates, weight * scale * rate).otherwise(0.0)).over(block) / scale
+
+    # Small rates are scaled up and large ones down, so that neither leaves the range of a double.
+    growth = 1 / F.col("kept")
+    terms = checkpoint(
         closes(raw, SERIES, HOUR)
         .withColumn(BLOCK, floor_to("period", block_seconds))
         .withColumn("kept", F.pow(1 - weight, F.row_number().over(block)))
-        .withColumn("added", F.sum(weight * rate * scale).over(block) / scale)
+        .withColumn("added", added_by(rate < 1, growth) + added_by(rate >= 1, growth * _DECAY_PER_BLOCK))
     )
     smoothed = _advance(F.col("level"), F.struct("kept", "added"))
     return terms.join(_starting_levels(terms), [*SERIES, BLOCK]).select(

@@ -20,21 +20,28 @@ def daily_cross_rates(raw: DataFrame, pivot: str = USD) -> DataFrame:
     """Per day, the matrix of rates between all symbols that closed against ``pivot``, beside their own closes."""
     base, target = (F.col(side) for side in PAIR)
     daily = checkpoint(closes(raw.where(is_proper_pair()), PAIR, DAY).drop("timestamp"))
-    priced_in_pivot = target == pivot
-    direct, inverse = F.max(F.when(priced_in_pivot, F.col("rate"))), F.max(F.when(~priced_in_pivot, F.col("rate")))
-    values = (
-        daily.where(priced_in_pivot | (base == pivot))
-        .groupBy("period", F.when(priced_in_pivot, base).otherwise(target).alias("symbol"))
-        .agg(F.coalesce(direct, 1 / inverse).alias("value"))
-    )
+    values = pivot_values(daily, pivot)
     bases = values.withColumnsRenamed({"symbol": "base_currency", "value": "base_value"})
     targets = values.withColumnsRenamed({"symbol": "target_currency", "value": "target_value"})
-    cells = matrix_cells(bases, "base_currency", targets, "target_currency", matrix="period").where(base != target)
-    return cells.join(daily, ["period", *PAIR], "left").select(
+    quoted = daily.withColumnRenamed("rate", "known")
+    cells = matrix_cells(bases, "base_currency", targets, "target_currency", matrix="period", known=quoted)
+    return cells.where(base != target).select(
         utc_day("period").alias("day"),
         *PAIR,
         (F.col("base_value") / F.col("target_value")).alias("cross_rate"),
-        F.col("rate").alias("quoted_rate"),
+        F.col("known").alias("quoted_rate"),
+    )
+
+
+def pivot_values(daily: DataFrame, pivot: str) -> DataFrame:
+    """Per ``period``, each ``symbol``'s ``value``: its close to the pivot, or else 1 over the close from it."""
+    base, target = (F.col(side) for side in PAIR)
+    priced_in_pivot = target == pivot
+    direct, inverse = F.max(F.when(priced_in_pivot, F.col("rate"))), F.max(F.when(~priced_in_pivot, F.col("rate")))
+    return (
+        daily.where(is_proper_pair() & (priced_in_pivot | (base == pivot)))
+        .groupBy("period", F.when(priced_in_pivot, base).otherwise(target).alias("symbol"))
+        .agg(F.coalesce(direct, 1 / inverse).alias("value"))
     )
 
 

@@ -1,15 +1,23 @@
-"""A series' rate at a given time: now, by validity interval, or on a regular grid."""
+"""A rate at a given time: now, by validity interval, on a regular grid, or as it was known on each night."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateloom.analytics.observations import closing_point, points, usable_rates
-from rateloom.functions.epoch import DAY, HOUR, floor_to
-from rateloom.schema import SERIES
+from rateloom.analytics.observations import closing_point, is_observation, points, usable_rates
+from rateloom.functions.epoch import DAY, HOUR, floor_to, utc_day, utc_day_of_instant
+from rateloom.schema import PAIR, RAW_COLUMNS, SERIES
+from rateloom.sources.storage import checkpoint
 
 
 def rate_board(raw: DataFrame) -> DataFrame:
-    """Per series, its two newest points and how far it lags behind the newest observation of all.
+    """Per series, its two newest points and how far it lags behind the newest observation of all."""
+    board = checkpoint(newest_points(raw))
+    second = F.unix_seconds("ts")
+    return board.withColumn("age_seconds", board.agg(F.max(second)).scalar() - second)
+
+
+def newest_points(raw: DataFrame) -> DataFrame:
+    """Per series, its newest point and the one before.
 
     Spark applies a rank filter before its window's shuffle. Ranking within each input partition first thus lets
     only two seconds per series leave a task, and keeps a flood of copies from meeting in one.
@@ -19,15 +27,35 @@ def rate_board(raw: DataFrame) -> DataFrame:
     candidates = points(rates.withColumn("place", within_split).where(F.col("place") <= 2))
     newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("timestamp"))
     last_two = candidates.withColumn("place", F.row_number().over(newest_first)).where(F.col("place") <= 2)
-    newest_of_all = usable_rates(raw).agg(F.max("timestamp")).scalar()
     runner_up = F.col("place") == 2
-    board = last_two.groupBy(*SERIES).agg(
+    return last_two.groupBy(*SERIES).agg(
         F.timestamp_seconds(F.max("timestamp")).alias("ts"),
         F.max_by("rate", "timestamp").alias("rate"),
         F.timestamp_seconds(F.max(F.when(runner_up, F.col("timestamp")))).alias("previous_ts"),
         F.max(F.when(runner_up, F.col("rate"))).alias("previous_rate"),
     )
-    return board.withColumn("age_seconds", newest_of_all - F.unix_seconds("ts"))
+
+
+def close_versions(raw: DataFrame) -> DataFrame:
+    """Per pair and day, every version of its close that a nightly report has seen, so that old reports can be redone.
+
+    An observation is known from its first ``loaded_at``. Each night the close is the known rate with the latest
+    time; a tie goes to the one known last, so that corrections count, and then to the highest. A version begins on
+    the night ``known_from`` on which that rate changes, and lasts until ``known_to``, null for the current one.
+    The windows hold one row per night.
+    """
+    known = raw.where(is_observation()).groupBy(*RAW_COLUMNS).agg(F.min("loaded_at").alias("known_at"))
+    nights = known.groupBy(utc_day("timestamp").alias("day"), *PAIR, utc_day_of_instant("known_at").alias("known_from"))
+    by_night = Window.partitionBy(*PAIR, "day").orderBy("known_from")
+    changes = (
+        nights.agg(F.max(F.struct("timestamp", "known_at", "rate")).alias("newest"))
+        .withColumn("close_rate", F.max("newest").over(by_night).rate)
+        .withColumn("unchanged", F.lag("close_rate").over(by_night).eqNullSafe(F.col("close_rate")))
+        .where(~F.col("unchanged"))
+    )
+    version = F.row_number().over(by_night).alias("version")
+    known_to = F.lead("known_from").over(by_night).alias("known_to")
+    return changes.select(*PAIR, "day", version, "close_rate", "known_from", known_to)
 
 
 def validity_intervals(raw: DataFrame) -> DataFrame:

@@ -11,23 +11,29 @@ from rateloom.operators.skew import shuffle_width
 _TILES_PER_TASK = 4
 
 
-def matrix_cells(rows: DataFrame, row_label: str, columns: DataFrame, column_label: str, matrix: str) -> DataFrame:
+def matrix_cells(
+    rows: DataFrame, row_label: str, columns: DataFrame, column_label: str, matrix: str, known: DataFrame | None = None
+) -> DataFrame:
     """The cells of one matrix per value of ``matrix``, each with the data of its row and of its column.
 
     Labels are hashed into bands, and each task fills the tiles where some bands meet. Even a single matrix thus
     spreads over the whole cluster, while its inputs are repeated only by the square root of the task count. A cell
     keeps its tile from matrix to matrix, so aggregating over the matrices combines well before the next shuffle.
+
+    ``known`` may give some cells, by matrix and both labels, a value in a column ``known``. Those values travel to
+    the tiles with the rows, so the cells are never shuffled to meet them.
     """
     tasks = shuffle_width(rows.sparkSession)
     bands = math.ceil(math.sqrt(tasks * _TILES_PER_TASK))
     every_band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
+    row_band, column_band = (F.pmod(F.hash(label), F.lit(bands)) for label in (row_label, column_label))
+    left = rows.withColumn("_tile_row", row_band).withColumn("_tile_column", every_band)
+    right = columns.withColumn("_tile_column", column_band).withColumn("_tile_row", every_band)
+    if known is not None:
+        strip = [matrix, row_label, "_tile_column"]
+        values = F.map_from_entries(F.collect_list(F.struct(column_label, "known"))).alias("known")
+        left = left.join(known.withColumn("_tile_column", column_band).groupBy(*strip).agg(values), strip, "left")
+    # A fixed partition count keeps adaptive execution from merging tasks because their inputs are small.
     tile = [matrix, "_tile_row", "_tile_column"]
-
-    def tiled(side: DataFrame, label: str, own_axis: str, other_axis: str) -> DataFrame:
-        banded = side.withColumn(own_axis, F.pmod(F.hash(label), F.lit(bands))).withColumn(other_axis, every_band)
-        # A fixed partition count keeps adaptive execution from merging tasks because their inputs are small.
-        return banded.repartition(tasks, *tile)
-
-    left = tiled(rows, row_label, "_tile_row", "_tile_column")
-    right = tiled(columns, column_label, "_tile_column", "_tile_row")
-    return left.join(right, tile).drop("_tile_row", "_tile_column")
+    cells = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile).drop(*tile[1:])
+    return cells if known is None else cells.withColumn("known", F.try_element_at("known", column_label))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rateloom.analytics import agreement, averages, conversion, history, risk
+from rateloom.analytics import agreement, averages, conversion, history, positions, risk
 from rateloom.graphs import arbitrage, reach, valuation
 from rateloom.sources.landed import read_raw_rates, read_table
 
@@ -17,6 +17,11 @@ def rate_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.validity_intervals(read_raw_rates(spark, data_dir))
 
 
+def restated_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every nightly version of each pair's daily close, so that a past report can be reproduced after late rows."""
+    return history.close_versions(read_raw_rates(spark, data_dir))
+
+
 def hourly_filled_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series on a regular hourly grid, with its last rate carried across gaps of less than six hours."""
     return history.filled_grid(read_raw_rates(spark, data_dir))
@@ -93,6 +98,12 @@ def convert_amounts_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.convert_amounts(requests, read_raw_rates(spark, data_dir))
 
 
+def revalue_currency_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running balance that conversions leave in each currency, with its daily USD value and revaluation gain."""
+    requests = read_table(spark, data_dir, "conversion_requests")
+    return positions.revalued_positions(requests, read_raw_rates(spark, data_dir))
+
+
 def conversion_hops_to_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many conversions separate each symbol from USD, and which symbols are cut off."""
     return reach.daily_hops(read_raw_rates(spark, data_dir))

@@ -3,6 +3,8 @@
 from rateloom.plans.shared_sql import (
     CLOSE_RATE,
     HOURLY_RETURNS,
+    IS_OBSERVATION,
+    LOAD_DAY,
     OBSERVATIONS,
     OPEN_RATE,
     PAIR,
@@ -11,6 +13,7 @@ from rateloom.plans.shared_sql import (
     day_of,
     floor_to,
     instant,
+    second_of,
 )
 
 _IN_ORDER = f"WINDOW series AS (PARTITION BY {SERIES} ORDER BY timestamp)"
@@ -138,13 +141,14 @@ SELECT currency, {instant("hour")} AS hour_start, n_quotes, implied_rate, market
     implied_rate / market_rate AS premium_ratio
 FROM implied LEFT JOIN market USING (currency, hour)"""
 
-CROSS_RATES_VIA_USD = f"""
-WITH {_DAILY_CLOSES},
-usd_values AS (
+_USD_VALUES = """usd_values AS (
     SELECT day, symbol, coalesce(direct.rate, 1 / inverse.rate) AS usd_value
     FROM (SELECT day, base_currency AS symbol, rate FROM closes WHERE target_currency = 'USD') direct
     FULL JOIN (SELECT day, target_currency AS symbol, rate FROM closes WHERE base_currency = 'USD') inverse
-    USING (day, symbol) WHERE symbol <> 'USD')
+    USING (day, symbol) WHERE symbol <> 'USD')"""
+
+CROSS_RATES_VIA_USD = f"""
+WITH {_DAILY_CLOSES}, {_USD_VALUES}
 SELECT base.day, base.symbol AS base_currency, target.symbol AS target_currency,
     base.usd_value / target.usd_value AS cross_rate, closes.rate AS quoted_rate
 FROM usd_values base JOIN usd_values target ON base.day = target.day AND base.symbol <> target.symbol
@@ -180,3 +184,36 @@ FROM points a JOIN points b USING (source, timestamp) JOIN points c USING (sourc
 WHERE a.target_currency = b.base_currency AND b.target_currency = c.base_currency
     AND c.target_currency = a.base_currency
     AND symbol_a < symbol_b AND symbol_a < symbol_c AND symbol_b <> symbol_c AND product > 1.0002"""
+
+RESTATED_DAILY_CLOSES = f"""
+WITH known AS (
+    SELECT {SERIES}, timestamp, rate, {day_of("timestamp")} AS day, min(loaded_at) AS known_at, min({LOAD_DAY}) AS since
+    FROM exchange_rates WHERE {IS_OBSERVATION} GROUP BY ALL),
+nightly AS (
+    SELECT {PAIR}, day, night, first(rate ORDER BY timestamp DESC, known_at DESC, rate DESC) AS close_rate
+    FROM (SELECT DISTINCT {PAIR}, day, since AS night FROM known) JOIN known USING ({PAIR}, day)
+    WHERE since <= night GROUP BY ALL),
+changes AS (
+    FROM nightly QUALIFY close_rate IS DISTINCT FROM lag(close_rate) OVER (PARTITION BY {PAIR}, day ORDER BY night))
+SELECT {PAIR}, day, (row_number() OVER nights)::INT AS version, close_rate, night AS known_from,
+    lead(night) OVER nights AS known_to
+FROM changes WINDOW nights AS (PARTITION BY {PAIR}, day ORDER BY night)"""
+
+REVALUE_CURRENCY_POSITIONS = f"""
+WITH {_DAILY_CLOSES}, {_USD_VALUES},
+booked AS (
+    SELECT *, {day_of(second_of("requested_at"))} AS day
+    FROM conversion_requests JOIN ({CONVERT_AMOUNTS_ASOF}) USING (request_id)
+    WHERE method <> 'same' AND isfinite(converted_amount)),
+flows AS (
+    SELECT from_currency AS currency, day AS booked_on, amount AS flow FROM booked
+    UNION ALL SELECT to_currency, day, -converted_amount FROM booked),
+balances AS (
+    SELECT currency, day, sum(flow) AS balance
+    FROM flows JOIN (SELECT DISTINCT day FROM booked) ON booked_on <= day GROUP BY ALL),
+priced AS (
+    SELECT balances.*, CASE WHEN currency = 'USD' THEN 1.0 ELSE usd_value END AS usd_rate
+    FROM balances ASOF LEFT JOIN usd_values ON currency = symbol AND balances.day >= usd_values.day)
+SELECT *, balance * usd_rate AS usd_value,
+    lag(balance) OVER days * (usd_rate - lag(usd_rate) OVER days) AS revaluation_gain
+FROM priced WINDOW days AS (PARTITION BY currency ORDER BY day)"""

@@ -10,10 +10,9 @@ SELECT {HASH_KEY} AS hash_key, source, {TS} AS ts, {PAIR}, rate FROM message_rat
 
 STREAM_MESSAGES_TO_KEYED_TABLE = f"SELECT DISTINCT ON (hash_key) * FROM ({KEYED_MESSAGE_RATES})"
 
-# For the embedded database, which stores infinite rates as null too.
 INGEST_RATES_TO_DATABASE = f"""
 WITH {MESSAGE_RATES}
-SELECT {SERIES}, count(*) AS n_rows, count(*) FILTER (rate IS NULL OR NOT isfinite(rate)) AS n_missing_rates,
+SELECT {SERIES}, count(*) AS n_rows, count(*) FILTER (rate IS NULL OR isnan(rate)) AS n_missing_rates,
     min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
 FROM message_rates GROUP BY ALL"""
 

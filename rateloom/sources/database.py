@@ -8,7 +8,7 @@ from itertools import pairwise
 from typing import Any
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateloom.schema import RAW_COLUMNS
@@ -48,12 +48,14 @@ class Database:
         sizes = {"batchsize": str(_ROWS_PER_ROUND_TRIP), "fetchsize": str(_ROWS_PER_ROUND_TRIP)}
         return {**sizes, "pushDownPredicate": str(not self.is_derby).lower(), **self.properties}
 
+    def can_hold(self, rate: Column) -> Column:
+        """Whether the database can store a rate as a number."""
+        size = F.abs(rate)
+        return (size == 0) | size.between(sys.float_info.min, sys.float_info.max) if self.is_derby else F.lit(True)
+
     def insert(self, rates: DataFrame, table: str) -> None:
         """Insert rates into an existing table from many tasks, with null for those the database cannot hold."""
-        if self.is_derby:
-            size = F.abs("rate")
-            storable = (size == 0) | size.between(sys.float_info.min, sys.float_info.max)
-            rates = rates.withColumn("rate", F.when(storable, F.col("rate")))
+        rates = rates.withColumn("rate", F.when(self.can_hold(F.col("rate")), F.col("rate")))
         rates.write.option("numPartitions", self.max_connections).jdbc(self.url, table, "append", self.options)
 
 
@@ -89,8 +91,9 @@ def embedded_database(spark: SparkSession) -> Database:
 class DatabaseTable:
     """The five raw columns without a key, in PostgreSQL or another database that speaks standard SQL.
 
-    Two helper tables lie beside it: ``<table>_incoming`` holds the load in progress, and ``<table>_loads`` lists
-    the finished ones. One writer at a time may use them.
+    Three helper tables lie beside it, for one writer at a time. ``<table>_incoming`` holds the load in progress, and
+    ``<table>_loads`` lists the finished ones. A row whose rate is too large or too small for the database has null
+    in the table, and a copy with the rate as text in ``<table>_extremes``, from which ``read`` restores it.
     """
 
     spark: SparkSession
@@ -108,13 +111,17 @@ class DatabaseTable:
         text = self.database.text_type
         types = (text, "BIGINT", text, text, "DOUBLE PRECISION")
         rates = ", ".join(f'"{column}" {sql_type}' for column, sql_type in zip(RAW_COLUMNS, types, strict=True))
+        with_text = f'{rates}, "rate_text" {text}'
+        tables = {"": rates, "_incoming": with_text, "_extremes": with_text, "_loads": "id VARCHAR(200) PRIMARY KEY"}
         with self._transaction() as statement:
             catalog = statement.getConnection().getMetaData()
             if not catalog.getSchemas(None, self.schema).next():
                 statement.execute(f'CREATE SCHEMA "{self.schema}"')
-            for suffix, columns in {"": rates, "_incoming": rates, "_loads": "id VARCHAR(200) PRIMARY KEY"}.items():
+            for suffix, columns in tables.items():
                 if not catalog.getTables(None, self.schema, self.table + suffix, None).next():
                     statement.execute(f"CREATE TABLE {self._sibling(suffix)} ({columns})")
+                    if not suffix:
+                        statement.execute(f'CREATE INDEX "{self.table}_by_time" ON {self.name} ("timestamp")')
 
     def append(self, rates: DataFrame, load_id: str) -> None:
         """Append the rates of one load exactly once.
@@ -123,18 +130,31 @@ class DatabaseTable:
         write it twice. The tasks therefore fill the incoming table, and one transaction moves its rows over and
         records the load.
         """
-        incoming, loads = self._sibling("_incoming"), self._sibling("_loads")
+        incoming, extremes, loads = map(self._sibling, ("_incoming", "_extremes", "_loads"))
         quoted_id = "'" + load_id.replace("'", "''") + "'"
         if self._count(f"{loads} WHERE id = {quoted_id}"):
             return
-        self._stage(rates, incoming)
+        rate, columns = F.col("rate"), ", ".join(f'"{column}"' for column in RAW_COLUMNS)
+        extreme_rate = F.when(~self.database.can_hold(rate) & ~F.isnan(rate), rate.cast("string"))
+        self._stage(rates.select(*RAW_COLUMNS, extreme_rate.alias("rate_text")), incoming)
         with self._transaction() as statement:
             statement.execute(f"INSERT INTO {loads} VALUES ({quoted_id})")
-            statement.execute(f"INSERT INTO {self.name} SELECT * FROM {incoming}")
+            statement.execute(f"INSERT INTO {self.name} SELECT {columns} FROM {incoming}")
+            statement.execute(f'INSERT INTO {extremes} SELECT * FROM {incoming} WHERE "rate_text" IS NOT NULL')
             statement.execute(f"TRUNCATE TABLE {incoming}")
 
     def read(self) -> DataFrame:
-        """Read every row once, over several connections.
+        """Read every row once, over several connections, with the rates that the database could not hold restored."""
+        rates, extremes = self._read_ranges(), self._sibling("_extremes")
+        if not self._count(extremes):
+            return rates
+        copies = self._select(extremes)
+        restored = copies.withColumn("rate", F.col("rate_text").cast("double")).select(*RAW_COLUMNS)
+        missing = rates.where(F.isnull("rate")).exceptAll(copies.select(*RAW_COLUMNS))
+        return rates.where(F.isnotnull("rate")).union(missing).union(restored)
+
+    def _read_ranges(self) -> DataFrame:
+        """One indexed range of time per connection.
 
         Spark's even strides would be stretched by a few absurd timestamps until one task read nearly everything,
         so the ranges are cut at the quantiles of a small sample instead.
@@ -158,7 +178,7 @@ class DatabaseTable:
             for _ in range(_STAGING_ATTEMPTS):
                 with self._transaction() as statement:
                     statement.execute(f"TRUNCATE TABLE {incoming}")
-                self.database.insert(rates.select(*RAW_COLUMNS), incoming)
+                self.database.insert(rates, incoming)
                 if self._count(incoming) == expected:
                     return
         raise RuntimeError(f"{incoming} never held the {expected} rows written to it; is another job loading it?")

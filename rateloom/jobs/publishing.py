@@ -4,12 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from rateloom.operators.call_health import sort_calls
+from rateloom.operators.call_health import failure_report
 from rateloom.operators.envelopes import SINGLE_TOPIC, Routing, nest_rates, reroute_messages, to_messages
-from rateloom.operators.providers import LandedCalls, all_envelopes
+from rateloom.operators.providers import LandedCalls, all_envelopes, assess_responses, envelopes_of, with_pair_calls
 from rateloom.operators.revisions import latest_revisions
 from rateloom.operators.skew import by_group_size, unchanged
 from rateloom.schema import PAIR, SNAPSHOT
+from rateloom.sources.storage import materialized
 from rateloom.sources.topics import Topics
 
 log = logging.getLogger(__name__)
@@ -18,12 +19,19 @@ log = logging.getLogger(__name__)
 def publish_envelopes(
     landed: LandedCalls, topics: Topics, routing: Routing = SINGLE_TOPIC, rejected_path: str | None = None
 ) -> None:
-    """Publish one message per poll and provider. Failed calls are skipped, and reported to ``rejected_path``."""
-    topics.publish(to_messages(all_envelopes(landed), routing))
-    log.info("Published envelopes to %s", ", ".join(routing.topics))
-    if rejected_path is not None:
-        sort_calls(landed.responses, landed.pair_calls).rejected.write.parquet(rejected_path, mode="append")
+    """Publish one message per poll and provider. Failed calls are skipped, and reported to ``rejected_path``.
+
+    Each response is parsed once. Where there are two outputs, the outcome is kept, without the body, to feed both.
+    """
+    if rejected_path is None:
+        topics.publish(to_messages(all_envelopes(landed), routing))
+    else:
+        with materialized(assess_responses(landed.responses)) as responses:
+            assessed = with_pair_calls(responses, landed.pair_calls)
+            topics.publish(to_messages(envelopes_of(assessed, landed.polls, landed.watchlists), routing))
+            failure_report(assessed).write.parquet(rejected_path, mode="append")
         log.info("Reported the rejected calls in %s", rejected_path)
+    log.info("Published envelopes to %s", ", ".join(routing.topics))
 
 
 def reroute(messages: DataFrame, topics: Topics, routing: Routing) -> None:

@@ -1,15 +1,17 @@
 """How the calls to the providers went: failures, incomplete polls and outages."""
 
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateloom.functions.epoch import QUARTER_HOUR, floor_to
-from rateloom.operators.providers import LandedCalls, assess_coin_responses, assess_pair_calls, assess_quote_responses
+from rateloom.functions.epoch import QUARTER_HOUR, floor_to, utc_day_of_instant
+from rateloom.operators.providers import LandedCalls, assess_pair_calls, assess_responses, with_pair_calls
 from rateloom.operators.watchlists import expected_calls, for_each_poll
-from rateloom.schema import COIN_PROVIDER, QUOTE_PROVIDER
+from rateloom.schema import COIN_PROVIDER, PAIR, PAIR_PROVIDER, QUOTE_PROVIDER
+
+_CALL = ("poll_id", "source", "seq", "fetched_at")
+_CAUSE = (*PAIR, "reason", "error_code", "error_text")
 
 
 class SortedCalls(NamedTuple):
@@ -24,17 +26,19 @@ def call_outcomes(responses: DataFrame, pair_calls: DataFrame) -> DataFrame:
 
     Bodies are assessed and dropped before the copies are removed, so they never enter a shuffle.
     """
-    at_stake = {
-        "base": assess_quote_responses(responses),
-        "pair": assess_pair_calls(pair_calls),
-        "envelope": assess_coin_responses(responses),
-    }
-    failed = F.isnotnull("reason")
-    outcomes = (
-        calls.select("poll_id", "source", "seq", "fetched_at", "reason", F.when(failed, part).alias("lost"))
-        for part, calls in at_stake.items()
+    return with_pair_calls(assess_responses(responses), pair_calls).select(*_CALL, "reason", _lost()).distinct()
+
+
+def failure_report(assessed: DataFrame) -> DataFrame:
+    """Each distinct failed call with what it ``lost``, its base and target, and the provider's error code and text."""
+    return assessed.where(F.isnotnull("reason")).select(*_CALL, *_CAUSE, _lost()).distinct()
+
+
+def failure_causes(failures: DataFrame) -> DataFrame:
+    """Per UTC day and provider, how often and when each base or pair failed with each reason, code and text."""
+    return failures.groupBy(utc_day_of_instant("fetched_at").alias("day"), "source", *_CAUSE).agg(
+        F.count("*").alias("n_calls"), F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at")
     )
-    return reduce(DataFrame.unionByName, outcomes).distinct()
 
 
 def sort_calls(responses: DataFrame, pair_calls: DataFrame) -> SortedCalls:
@@ -84,3 +88,10 @@ def poll_progress(landed: LandedCalls) -> DataFrame:
     )
     expected = for_each_poll(landed.polls, expected_calls(landed.watchlists))
     return expected.join(counts, ["poll_id", "source"], "left").fillna(0).withColumn("status", status)
+
+
+def _lost() -> Column:
+    """What a failed call costs its envelope."""
+    source = F.col("source")
+    at_stake = F.when(source == QUOTE_PROVIDER, "base").when(source == PAIR_PROVIDER, "pair").otherwise("envelope")
+    return F.when(F.isnotnull("reason"), at_stake).alias("lost")

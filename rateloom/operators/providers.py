@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rateloom.functions.columns import entry, map_of
 from rateloom.functions.envelope import rate_map
-from rateloom.functions.json_text import is_object, mask_quoted_non_finite, parse_object
+from rateloom.functions.json_text import first_integer, first_string, is_object, mask_quoted_non_finite, parse_object
 from rateloom.functions.numbers import round_to_millionths
 from rateloom.operators.watchlists import for_each_poll, items
 from rateloom.schema import COIN_PROVIDER, PAIR, PAIR_PROVIDER, QUOTE_PROVIDER, RATES_BY_BASE
@@ -22,6 +22,10 @@ from rateloom.schema import COIN_PROVIDER, PAIR, PAIR_PROVIDER, QUOTE_PROVIDER,
 QUOTE_BODY = "STRUCT<success: BOOLEAN, quotes: MAP<STRING, DOUBLE>>"
 COIN_BODY = RATES_BY_BASE
 
+# Where the providers put the code and the text of a refusal.
+_ERROR_CODE_PATHS = ("error.code", "status.error_code")
+_ERROR_TEXT_PATHS = ("error.info", "error", "status.error_message")
+
 
 @dataclass(frozen=True)
 class LandedCalls:
@@ -75,12 +79,63 @@ def assess_pair_calls(pair_calls: DataFrame) -> DataFrame:
     return pair_calls.withColumns({"source": F.lit(PAIR_PROVIDER), "reason": reason})
 
 
+def assess_responses(responses: DataFrame) -> DataFrame:
+    """All that is needed of both providers' responses once their bodies are gone: the answer, or why there is none.
+
+    ``error_code`` and ``error_text`` are the provider's own for a refusal; a failed call has its error as text.
+    """
+    assessed = assess_quote_responses(responses).unionByName(assess_coin_responses(responses), allowMissingColumns=True)
+    refused, body = ~F.col("reason").isin("call_error", "malformed"), F.col("body")
+    return assessed.select(
+        *("poll_id", "source", "seq", "fetched_at", "base_currency", "quotes", "prices", "reason"),
+        F.when(refused, first_integer(body, _ERROR_CODE_PATHS)).alias("error_code"),
+        F.when(refused, first_string(body, _ERROR_TEXT_PATHS)).otherwise(F.col("error")).alias("error_text"),
+    )
+
+
+def with_pair_calls(assessed_responses: DataFrame, pair_calls: DataFrame) -> DataFrame:
+    """The assessed calls of all three providers in one table."""
+    pairs = assess_pair_calls(pair_calls).withColumnRenamed("error", "error_text")
+    return assessed_responses.unionByName(pairs, allowMissingColumns=True)
+
+
 def quote_envelopes(responses: DataFrame, prefix_only: bool = False) -> DataFrame:
     """One envelope per poll of the pair-quote provider. A failed response costs only its own base.
 
     Quotes are keyed like ``USDEUR``. The target is the key with every occurrence of the base deleted, which turns
     ``USDUSDT`` into ``T``; ``prefix_only`` strips the base from the front only. The base's own quote is dropped.
     """
+    return _quote_envelopes(assess_quote_responses(responses), prefix_only)
+
+
+def coin_envelopes(responses: DataFrame) -> DataFrame:
+    """One envelope per poll with a good coin response, its coin ids and currencies in upper case."""
+    return _coin_envelopes(assess_coin_responses(responses))
+
+
+def pair_envelopes(pair_calls: DataFrame, polls: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """One envelope per poll of the single-pair provider, over its watchlist's pairs, rounded to six decimals.
+
+    A failed call costs only its own pair, and a base whose calls all failed stays with an empty map.
+    """
+    return _pair_envelopes(assess_pair_calls(pair_calls), polls, watchlists)
+
+
+def all_envelopes(landed: LandedCalls) -> DataFrame:
+    """The envelopes of all three providers side by side. Those that quote the same pair are not reconciled."""
+    assessed = with_pair_calls(assess_responses(landed.responses), landed.pair_calls)
+    return envelopes_of(assessed, landed.polls, landed.watchlists)
+
+
+def envelopes_of(assessed: DataFrame, polls: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """``all_envelopes`` from calls that have been assessed already."""
+    quotes, pairs, coins = (
+        assessed.where(F.col("source") == source) for source in (QUOTE_PROVIDER, PAIR_PROVIDER, COIN_PROVIDER)
+    )
+    return _quote_envelopes(quotes).union(_pair_envelopes(pairs, polls, watchlists)).union(_coin_envelopes(coins))
+
+
+def _quote_envelopes(assessed: DataFrame, prefix_only: bool = False) -> DataFrame:
     base = F.col("base_currency")
 
     def target_of(key: Column) -> Column:
@@ -88,7 +143,7 @@ def quote_envelopes(responses: DataFrame, prefix_only: bool = False) -> DataFram
             return F.when(key.startswith(base), F.substr(key, F.length(base) + 1)).otherwise(key)
         return F.replace(key, base)
 
-    by_base = _latest_good(assess_quote_responses(responses), ["base_currency"], "quotes")
+    by_base = _latest_good(assessed, ["base_currency"], "quotes")
     foreign = F.filter(F.map_entries("quotes"), lambda quote: quote.key != F.concat(base, base))
     targets = map_of(F.transform(foreign, lambda quote: entry(target_of(quote.key), quote.value)))
     answered = F.when(base.isNotNull() & F.isnotnull("quotes"), entry(base, targets))
@@ -96,27 +151,21 @@ def quote_envelopes(responses: DataFrame, prefix_only: bool = False) -> DataFram
     return _as_envelopes(by_poll, QUOTE_PROVIDER, map_of(F.col("bases")))
 
 
-def coin_envelopes(responses: DataFrame) -> DataFrame:
-    """One envelope per poll with a good coin response, its coin ids and currencies in upper case."""
-
+def _coin_envelopes(assessed: DataFrame) -> DataFrame:
     def upper_keys(prices: Column) -> Column:
         return map_of(F.transform(F.map_entries(prices), lambda price: entry(F.upper(price.key), price.value)))
 
-    by_poll = _latest_good(assess_coin_responses(responses), [], "prices").where(F.isnotnull("prices"))
+    by_poll = _latest_good(assessed, [], "prices").where(F.isnotnull("prices"))
     rates = F.transform_values(upper_keys(F.col("prices")), lambda coin, prices: upper_keys(prices))
     return _as_envelopes(by_poll, COIN_PROVIDER, rates)
 
 
-def pair_envelopes(pair_calls: DataFrame, polls: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """One envelope per poll of the single-pair provider, over its watchlist's pairs, rounded to six decimals.
-
-    A failed call costs only its own pair, and a base whose calls all failed stays with an empty map.
-    """
+def _pair_envelopes(assessed: DataFrame, polls: DataFrame, watchlists: DataFrame) -> DataFrame:
     base, target = (F.col(side) for side in PAIR)
     lists = watchlists.select(
         "watchlist_id", items("base_currencies").alias("bases"), items("target_currencies").alias("targets")
     )
-    answers = _latest_good(assess_pair_calls(pair_calls), PAIR, "rate").join(for_each_poll(polls, lists), "poll_id")
+    answers = _latest_good(assessed, PAIR, "rate").join(for_each_poll(polls, lists), "poll_id")
     wanted = F.array_contains("bases", base) & F.array_contains("targets", target) & (base != target)
     rate = F.when(wanted & F.isnotnull("rate"), F.struct(*PAIR, round_to_millionths("rate").alias("rate")))
     by_poll = answers.withColumn("rate", rate).groupBy("poll_id", "bases")
@@ -125,15 +174,6 @@ def pair_envelopes(pair_calls: DataFrame, polls: DataFrame, watchlists: DataFram
     return _as_envelopes(answered, PAIR_PROVIDER, map_of(F.concat(blank, "answered")))
 
 
-def all_envelopes(landed: LandedCalls) -> DataFrame:
-    """The envelopes of all three providers side by side. Those that quote the same pair are not reconciled."""
-    return (
-        quote_envelopes(landed.responses)
-        .unionByName(pair_envelopes(landed.pair_calls, landed.polls, landed.watchlists))
-        .unionByName(coin_envelopes(landed.responses))
-    )
-
-
 def _latest_good(assessed: DataFrame, subject: Sequence[str], answer: str) -> DataFrame:
     """Per poll and subject, the last fetch time of all calls and the answer of the last call that was accepted."""
     accepted_seq = F.when(F.isnull("reason"), F.col("seq"))

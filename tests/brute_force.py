@@ -64,6 +64,23 @@ def rejection(call):
     return None if holds_only_prices(body["quotes"]) else "bad_price"
 
 
+def error_details(call):
+    """The code and the text that a failed call or its provider gave."""
+    if call["error"] is not None or rejection(call) in ("no_rate", "malformed"):
+        return None, call["error"]
+
+    def at_path(path):
+        value = parse(call["body"])
+        for name in path.split("."):
+            value = dict(value).get(name) if isinstance(value, Entries) else None
+        return value
+
+    codes = map(at_path, ("error.code", "status.error_code"))
+    texts = map(at_path, ("error.info", "error", "status.error_message"))
+    code = next((code for code in codes if type(code) is int and -(2**63) <= code < 2**63), None)
+    return code, next((text for text in texts if isinstance(text, str)), None)
+
+
 def distinct_calls(data_dir):
     """The calls of the three providers without their copies, in the order of their polls."""
     landed = records(data_dir, "provider_responses")

@@ -137,17 +137,30 @@ def run_suite(models: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Chec
 
 
 def _failure_counts(model: DataFrame, checks: Sequence[Check]) -> list[DataFrame]:
-    """The report rows for one model. Its not-null checks share a single scan."""
+    """The report rows for one model. All its row checks share a single scan."""
     counts = [
         check.count_failures(model).withColumns({"column_name": F.lit(check.column), "check_name": F.lit(check.name)})
         for check in checks
-        if not isinstance(check, NotNull)
+        if not isinstance(check, RowCheck)
     ]
-    nulls = [F.count_if(check.violated()).alias(check.column) for check in checks if isinstance(check, NotNull)]
-    if nulls:
-        per_column = model.agg(*nulls).unpivot([], None, "column_name", "failures")
-        counts.append(per_column.withColumn("check_name", F.lit(NotNull.name)))
-    return counts
+    row_checks = [check for check in checks if isinstance(check, RowCheck)]
+    return [*counts, _row_failure_counts(model, row_checks)] if row_checks else counts
+
+
+def _row_failure_counts(model: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
+    """Rows are grouped by their unaccepted values, which leaves one group for all good rows, and counted there."""
+    keys, tallies, totals = [], [F.count("*")], []
+    for place, check in enumerate(checks):
+        name = f"check_{place}"
+        if isinstance(check, AcceptedValues):
+            keys.append(F.when(check.violated(), F.col(check.column)).alias(name))
+            failures = F.count_distinct(name)
+        else:
+            tallies.append(F.count_if(check.violated()).alias(name))
+            failures = F.zeroifnull(F.sum(name))
+        totals.append(F.struct(F.lit(check.column), F.lit(check.name), failures))
+    report = model.groupBy(*keys).agg(*tallies).agg(F.array(*totals).alias("report"))
+    return report.select(F.inline("report").alias("column_name", "check_name", "failures"))
 
 
 def _value_counts(model: DataFrame, column: str) -> DataFrame:

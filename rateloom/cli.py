@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from rateloom.jobs import models, publishing, rollups, upkeep
-from rateloom.jobs.end_to_end import run_end_to_end
+from rateloom.jobs.end_to_end import run_end_to_end, run_live
 from rateloom.operators.checks import ACCEPTED_BASES, staged_row_checks
 from rateloom.operators.envelopes import Routing
 from rateloom.operators.load_quality import distinct_growth
@@ -18,15 +18,16 @@ from rateloom.plans.workspace import landed_calls
 from rateloom.schema import CURRENCY_TOPIC
 from rateloom.session import build_session
 from rateloom.sources.database import DatabaseTable, named_database
-from rateloom.sources.landed import read_raw_rates, read_table
+from rateloom.sources.landed import BATCH_BYTES, read_raw_rates, read_table
 from rateloom.sources.raw_table import RawTable
 from rateloom.sources.topics import FolderTopics, KafkaTopics, Topics
 from rateloom.streaming.alerts import JumpAlerts
 from rateloom.streaming.ingest import ingest_keyed_rates, ingest_rates, quarantine_table
 from rateloom.streaming.market import LatestRates, ProviderDivergence, SlidingStats
 from rateloom.streaming.monitoring import CheckCounts, FeedSessions
-from rateloom.streaming.publishing import EnvelopePublisher
+from rateloom.streaming.publishing import WHEN_COMPLETE, AtDeadline, EnvelopePublisher
 from rateloom.streaming.subscription import Subscription
+from rateloom.suites import model_suite, read_suite, shipped_suite
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], int | None]
@@ -56,9 +57,12 @@ _OPTIONS = {
     "--save": {"help": "new folder for the whole result; without it the first rows are shown"},
     "--topics": {"required": True, "help": f"{_KAFKA_PREFIX}host:port, or a folder with one subfolder per topic"},
     "--kafka-option": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "most bytes of files that a micro-batch takes"},
     "--topic": {"default": CURRENCY_TOPIC, "help": "topic to read, or to write to where no route applies"},
     "--route": {"nargs": 2, "action": "append", "default": [], "metavar": ("SOURCE", "TOPIC")},
     "--rejected": {"help": "folder for the report of failed calls"},
+    "--close-after": {"type": int, "help": "close a poll so many seconds after its first call, complete or not"},
+    "--more-to-come": {"action": "store_true", "help": "leave open polls open when the landed calls run dry"},
     "--checkpoint": {"required": True, "help": "shared folder in which the stream saves its progress"},
     "--starting": {"choices": ["earliest", "latest"], "default": "earliest", "help": "where a first start begins"},
     "--interval": {"help": "keep running with this trigger, such as '1 minute'; without it, catch up and end"},
@@ -71,15 +75,17 @@ _OPTIONS = {
     "--full-refresh": {"action": "store_true", "help": "rebuild the hash-keyed table from all raw rows"},
     "--lookback-seconds": {"type": int, "help": "also reload this span before the newest stored row"},
     "--accepted-bases": {"nargs": "+", "default": ACCEPTED_BASES, "metavar": "CODE"},
+    "--suite": {"help": "TOML file with the checks to run in place of the usual ones"},
     "--loaded-since": {"type": _instant, "help": "start of the previous run, in UTC unless an offset is given"},
     "--first-day": {"type": date.fromisoformat, "help": "first load day to summarize"},
 }
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
-_TOPIC = ("--topics", "--kafka-option", "--topic")
+_TOPIC = ("--topics", "--kafka-option", "--batch-bytes", "--topic")
 _SUBSCRIPTION = (*_TOPIC, "--checkpoint", "--starting", "--interval")
 _RAW_TABLE = ("--namespace", "--table", "--warehouse")
 _PUBLISHING = ("--data", *_TOPIC, "--route")
+_LIVE_PUBLISHING = (*_PUBLISHING, "--checkpoint", "--interval", "--close-after", "--more-to-come")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -124,12 +130,21 @@ def publish(spark: SparkSession, options: Options) -> None:
     publishing.publish_envelopes(landed, _topics(spark, options), _routing(options), options.rejected)
 
 
-@_command("--data", "--output", "--topic", "--checkpoint", "--interval")
+@_command(*_LIVE_PUBLISHING)
 def publish_live(spark: SparkSession, options: Options) -> None:
-    """Publish to a folder of topics while the calls are landing."""
-    publisher = EnvelopePublisher(spark, options.data, options.output, options.checkpoint, options.topic)
-    publisher.start(options.interval).awaitTermination()
-    publisher.finish()
+    """Publish while the calls are landing."""
+    publisher = _publisher(spark, options)
+    publisher.start(options.interval, options.batch_bytes).awaitTermination()
+    if not options.more_to_come:
+        publisher.finish()
+
+
+@_command(*_LIVE_PUBLISHING, *_RAW_TABLE)
+def collect_live(spark: SparkSession, options: Options) -> None:
+    """Publish while the calls are landing, and ingest all routed topics into the raw table at the same time."""
+    publisher, raw = _publisher(spark, options), _raw_table(spark, options)
+    progress = f"{options.checkpoint}/subscriber"
+    run_live(publisher, progress, raw, options.interval, not options.more_to_come, options.batch_bytes)
 
 
 @_command(*_PUBLISHING)
@@ -164,7 +179,7 @@ def watch(spark: SparkSession, options: Options) -> None:
     _LIVE_JOBS[options.summary](spark, options.output).start(_subscription(spark, options)).awaitTermination()
 
 
-@_command(*_RAW_TABLE, "--database", "--keyed", "--full-refresh", "--lookback-seconds", "--accepted-bases")
+@_command(*_RAW_TABLE, "--database", "--keyed", "--full-refresh", "--lookback-seconds", "--accepted-bases", "--suite")
 def build(spark: SparkSession, options: Options) -> int:
     """Build the staging view and the hash-keyed table, and check them. Exits with 1 if any check fails."""
     if options.database:
@@ -179,11 +194,18 @@ def build(spark: SparkSession, options: Options) -> int:
         models.keyed_table(spark, options.keyed),
         full_refresh=options.full_refresh,
         lookback_seconds=options.lookback_seconds,
-        accepted_bases=options.accepted_bases,
+        suite=read_suite(spark, options.suite) if options.suite else model_suite(options.accepted_bases),
     )
     return _verdict(checked)
 
 
+@_command("--data", "--suite")
+def check(spark: SparkSession, options: Options) -> int:
+    """Check the tables of a data folder, by default the landed calls. Exits with 1 if any check fails."""
+    suite = read_suite(spark, options.suite) if options.suite else shipped_suite("landed_calls")
+    return _verdict(models.run_checks(suite, lambda name: read_table(spark, options.data, name)))
+
+
 @_command("--data", "--route", *_SUBSCRIPTION, *_RAW_TABLE, "--keyed", "--output")
 def run_all(spark: SparkSession, options: Options) -> int:
     """Publish, ingest, build and check in one go. Exits with 1 if any check fails."""
@@ -243,7 +265,13 @@ def growth(spark: SparkSession, options: Options) -> None:
 def _topics(spark: SparkSession, options: Options) -> Topics:
     if options.topics.startswith(_KAFKA_PREFIX):
         return KafkaTopics(spark, options.topics.removeprefix(_KAFKA_PREFIX), dict(options.kafka_option))
-    return FolderTopics(spark, options.topics)
+    return FolderTopics(spark, options.topics, options.batch_bytes)
+
+
+def _publisher(spark: SparkSession, options: Options) -> EnvelopePublisher:
+    closing = WHEN_COMPLETE if options.close_after is None else AtDeadline(options.close_after)
+    topics = _topics(spark, options)
+    return EnvelopePublisher(spark, options.data, topics, options.checkpoint, _routing(options), closing)
 
 
 def _routing(options: Options) -> Routing:

@@ -2,15 +2,15 @@
 
 from dataclasses import replace
 
-from pyspark.sql import functions as F
-
 from rateloom.jobs.models import STAGING_VIEW, CheckReport, build_and_check_models
 from rateloom.jobs.publishing import publish_envelopes
 from rateloom.operators.envelopes import SINGLE_TOPIC, Routing
 from rateloom.operators.providers import LandedCalls
+from rateloom.sources.landed import BATCH_BYTES
 from rateloom.sources.parquet_table import ParquetTable
 from rateloom.sources.raw_table import RawTable
 from rateloom.streaming.ingest import ingest_rates
+from rateloom.streaming.publishing import EnvelopePublisher
 from rateloom.streaming.subscription import Subscription
 
 
@@ -30,6 +30,32 @@ def run_end_to_end(
     publish_envelopes(landed, subscription.topics, routing, f"{report_folder}/rejected_calls")
     ingest_rates(replace(subscription, interval=None), raw).awaitTermination()
     report = build_and_check_models(raw.spark, raw.name, f"{raw.namespace}.{STAGING_VIEW}", keyed)
-    results = report.results.withColumn("passed", F.lit(report.passed))
-    ParquetTable(raw.spark, f"{report_folder}/checks", results.schema.toDDL()).replace(results)
+    report.store(f"{report_folder}/checks")
     return report
+
+
+def run_live(
+    publisher: EnvelopePublisher,
+    checkpoint: str,
+    raw: RawTable,
+    interval: str | None = None,
+    input_ends: bool = False,
+    batch_bytes: int | None = BATCH_BYTES,
+) -> None:
+    """Run a publisher and, beside it, a subscriber that appends the rates of all its topics to the raw table.
+
+    Without an ``interval`` both work off what has landed and stop; the next run goes on from there. Stopping closes
+    no poll, unless ``input_ends`` says that no more calls will land. ``checkpoint`` is the subscriber's.
+    """
+    topics = ",".join(publisher.routing.topics)
+    subscriber = ingest_rates(Subscription(publisher.topics, checkpoint, topics, interval=interval or "1 second"), raw)
+    try:
+        publishing = publisher.start(interval, batch_bytes)
+        while not publishing.awaitTermination(1):
+            if not subscriber.isActive:
+                publishing.stop()
+        if input_ends and subscriber.isActive:
+            publisher.finish()
+        subscriber.processAllAvailable()
+    finally:
+        subscriber.stop()

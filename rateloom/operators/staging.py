@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateloom.functions.epoch import FIRST_SECOND, LAST_SECOND, instant
-from rateloom.functions.keys import hash_key, key_text
+from rateloom.functions.keys import hash_key
 from rateloom.schema import PAIR
 
 # Kept as SQL because a catalog view stores its definition as text.
@@ -28,14 +28,17 @@ def keyed_rates(raw: DataFrame) -> DataFrame:
     return raw.withColumn("hash_key", hash_key()).selectExpr("hash_key", *STAGED_SELECT_LIST)
 
 
-def times_sharing_keys(raw: DataFrame) -> DataFrame:
+def times_sharing_keys(keyed: DataFrame) -> DataFrame:
     """Every ``ts`` that a row with one of these rows' keys could have.
 
     The hashed text skips nulls, so it does not tell which of its parts is the time: source ``5`` without a
-    timestamp has the key of timestamp 5 without a source. Any part, or none, may thus be the time.
+    timestamp has the key of timestamp 5 without a source. Any whole number in a row, or none, may thus be the time.
     """
-    parts = raw.select(F.explode(F.array_append(F.split(key_text(), "[|]+"), "")).alias("part"))
-    return parts.select(instant(F.col("part").try_cast("bigint")).alias("ts"))
+    whole_rate = F.when(F.col("rate") == F.rint("rate"), F.col("rate").try_cast("bigint"))
+    numbers = F.regexp_extract_all(F.concat_ws("|", "source", *PAIR, whole_rate), F.lit(r"(?<![^|])-?\d+(?![^|])"), 0)
+    imitated = F.transform(numbers, lambda number: instant(number.try_cast("bigint")))
+    no_time = keyed.sparkSession.range(1).select(F.lit(None).cast("timestamp"))
+    return keyed.select(F.explode(F.array_append(imitated, F.col("ts"))).alias("ts")).union(no_time)
 
 
 def loaded_between(raw: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:

@@ -66,6 +66,13 @@ def rejected_provider_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_health.sort_calls(landed.responses, landed.pair_calls).rejected
 
 
+def provider_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the bases and pairs whose calls failed and why, in the providers' own error codes and words."""
+    landed = landed_calls(spark, data_dir)
+    assessed = providers.with_pair_calls(providers.assess_responses(landed.responses), landed.pair_calls)
+    return call_health.failure_causes(call_health.failure_report(assessed))
+
+
 def poll_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll and provider, the calls that should have been made against those that landed."""
     return call_health.poll_progress(landed_calls(spark, data_dir))
@@ -86,7 +93,7 @@ def publish_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_publish_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish envelopes from streams of landed calls until they end, and list the messages with their polls."""
-    publisher = EnvelopePublisher(spark, data_dir, new_topics(spark).root, scratch_folder(spark, "publisher"))
+    publisher = EnvelopePublisher(spark, data_dir, new_topics(spark), scratch_folder(spark, "publisher"))
     publisher.start().awaitTermination()
     publisher.finish()
     return describe_messages(publisher.read()).select("poll_id", *_MESSAGE_SUMMARY)

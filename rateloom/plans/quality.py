@@ -6,13 +6,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rateloom.analytics import plausibility
-from rateloom.jobs import rollups, upkeep
+from rateloom.jobs import models, rollups, upkeep
 from rateloom.operators import checks, load_quality
 from rateloom.operators.staging import as_of, keyed_rates, staged_rates
 from rateloom.plans.workspace import EARLIER_RUNS
 from rateloom.schema import STAGED_COLUMNS
-from rateloom.sources.landed import read_raw_rates
+from rateloom.sources.landed import read_raw_rates, read_table
 from rateloom.sources.storage import scratch_folder
+from rateloom.suites import read_suite, shipped_suite
+
+
+def run_declared_checks(spark: SparkSession, data_dir: str, suite_path: str | None = None) -> DataFrame:
+    """Run the suite in a TOML file on a data folder's tables, by default the shipped one for the landed calls.
+
+    The report is also stored, with the overall verdict, in a new ``checks`` folder on shared storage.
+    """
+    suite = read_suite(spark, suite_path) if suite_path else shipped_suite("landed_calls")
+    report = models.run_checks(suite, lambda name: read_table(spark, data_dir, name))
+    report.store(scratch_folder(spark, "checks"))
+    return report.results.withColumnRenamed("model", "table_name")
 
 
 def check_not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:

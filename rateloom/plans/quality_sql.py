@@ -104,3 +104,29 @@ SELECT source, {instant("timestamp")} AS ts, {PAIR}, rate, median_rate,
     median(abs(rate - median_rate)) OVER pair_day AS mad
 FROM centred WINDOW pair_day AS (PARTITION BY {PAIR}, day)
 QUALIFY count(*) OVER pair_day >= 5 AND abs(rate - median_rate) > greatest(10 * mad, 0.02 * median_rate)"""
+
+RUN_DECLARED_CHECKS = """
+WITH counts(table_name, column_name, check_name, failures) AS (
+    SELECT 'provider_responses', 'body', 'not_null', count(*) - count(body) FROM provider_responses
+    UNION ALL SELECT 'provider_responses', 'fetched_at', 'not_null', count(*) - count(fetched_at)
+        FROM provider_responses
+    UNION ALL SELECT 'pair_rate_calls', 'rate', 'not_null', count(*) - count(rate) FROM pair_rate_calls
+    UNION ALL SELECT 'polls', 'poll_id', 'unique', count(poll_id)
+        FROM (SELECT poll_id FROM polls GROUP BY poll_id HAVING count(*) > 1)
+    UNION ALL SELECT 'provider_responses', 'body', 'unique', count(body)
+        FROM (SELECT body FROM provider_responses GROUP BY body HAVING count(*) > 1)
+    UNION ALL SELECT 'provider_responses', 'source', 'accepted_values', count(DISTINCT source)
+        FROM provider_responses WHERE source NOT IN ('currencylayer', 'coingecko')
+    UNION ALL SELECT 'provider_responses', 'base_currency', 'accepted_values', count(DISTINCT base_currency)
+        FROM provider_responses WHERE base_currency NOT IN ('USD', 'EUR', 'GBP')
+    UNION ALL SELECT 'pair_rate_calls', 'base_currency', 'accepted_values', count(DISTINCT base_currency)
+        FROM pair_rate_calls WHERE base_currency NOT IN ('USD', 'EUR', 'GBP')
+    UNION ALL SELECT 'provider_responses', 'poll_id', 'relationships', count(poll_id)
+        FROM provider_responses ANTI JOIN polls USING (poll_id)
+    UNION ALL SELECT 'pair_rate_calls', 'poll_id', 'relationships', count(poll_id)
+        FROM pair_rate_calls ANTI JOIN polls USING (poll_id)
+    UNION ALL SELECT 'polls', 'poll_id', 'relationships', count(poll_id)
+        FROM polls ANTI JOIN provider_responses USING (poll_id)
+    UNION ALL SELECT 'polls', 'watchlist_id', 'relationships', count(watchlist_id)
+        FROM polls ANTI JOIN watchlists USING (watchlist_id))
+SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM counts"""

@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 from rateloom.operators.providers import LandedCalls
 from rateloom.sources.landed import read_table, table_path
-from rateloom.sources.raw_table import RawTable, create_namespace
+from rateloom.sources.raw_table import RawTable
+from rateloom.sources.sql_names import create_namespace
 from rateloom.sources.storage import scratch_folder, unique_name
 from rateloom.sources.topics import FolderTopics
 from rateloom.streaming.subscription import Subscription

@@ -29,3 +29,14 @@ MESSAGE_SCHEMA = "message_id BIGINT, topic STRING, appended_at TIMESTAMP, value
 
 # The order in which messages arrived, which also tells them apart.
 MESSAGE_KEY = ("appended_at", "message_id")
+
+# What the catalog says about the columns of the raw table and of both models.
+DESCRIPTIONS = {
+    "hash_key": "MD5 of the five raw values. Repeated rows share it, and a corrected rate gets its own.",
+    "source": "The provider that quoted the rate.",
+    "timestamp": "When the collector got the rate, in epoch seconds by its own clock.",
+    "ts": "When the collector got the rate; null if its clock was outside the years 1 to 9999.",
+    "base_currency": "The currency code or upper-case coin id of which one unit is priced.",
+    "target_currency": "The currency in which the price is given.",
+    "rate": "Units of the target per unit of the base, exactly as delivered.",
+}

@@ -20,6 +20,9 @@ SCHEMAS = {
     ),
 }
 
+# A stream works a backlog off in steps of this size, so that a crash loses one step and a cache holds one.
+BATCH_BYTES = 8 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -27,32 +30,39 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table as it is now."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a table of a data folder as it is now, with its declared schema if it is one of the input tables."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
-def read_raw_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rates with their ``loaded_at``.
+def raw_rates_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the raw rates lie in a data folder, which may also be the namespace that ingest writes to."""
+    landed, ingested = table_path(data_dir, "exchange_rates"), f"{data_dir}/exchange_rates"
+    return ingested if not SharedPath(spark, landed).exists() and SharedPath(spark, ingested).exists() else landed
 
-    The folder may also be the namespace that ingest writes to. A row there was loaded when its file was written.
-    """
-    ingested = f"{data_dir}/exchange_rates"
-    if SharedPath(spark, table_path(data_dir, "exchange_rates")).exists() or not SharedPath(spark, ingested).exists():
+
+def read_raw_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rates with their ``loaded_at``. A row that ingest has written was loaded when its file was."""
+    path = raw_rates_path(spark, data_dir)
+    if path == table_path(data_dir, "exchange_rates"):
         return read_table(spark, data_dir, "exchange_rates")
     written_at = F.col("_metadata.file_modification_time")
-    return spark.read.schema(RAW_SCHEMA).parquet(ingested).select(*RAW_COLUMNS, written_at.alias("loaded_at"))
+    return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS, written_at.alias("loaded_at"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """Read an input table as a stream that picks up files as they land."""
-    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], batch_bytes)
+
 
+def stream_parquet(spark: SparkSession, path: str, schema: str, batch_bytes: int | None) -> DataFrame:
+    """Stream a Parquet folder, oldest file first, or a single Parquet file.
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a Parquet folder, oldest file first, or a single Parquet file."""
+    A micro-batch takes whole files up to ``batch_bytes``, and at least one; without a limit it takes all new files.
+    """
     reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if SharedPath(spark, path).is_file():
         # This turns off the discovery of partitions, which insists on a folder.
         reader = reader.option("recursiveFileLookup", True)

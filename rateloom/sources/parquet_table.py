@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rateloom.operators.skew import salted_join
+from rateloom.operators.skew import Transform, salted_join, unchanged
 from rateloom.sources.storage import SharedPath, StagingFolder, materialized, no_rows
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -15,8 +15,9 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 # The ``gather_ways`` for tables that keep exact copies.
 WAYS_FOR_COPIES = 16
 
-_REBUILD = "rebuild"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Precedes the name of a pending change that is to become the whole table.
+_REBUILD = "rebuild "
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,7 +29,8 @@ class ParquetTable:
     the change is being put in place, the next write finishes it from that copy, so no row is lost.
 
     Rows go through ``gathered`` before they are written, so that a partition gets few and large files.
-    ``gather_ways=0`` writes them as they lie.
+    ``gather_ways=0`` writes them as they lie. If the folder is published under ``sql_name``, that name shows every
+    change at once.
     """
 
     spark: SparkSession
@@ -37,10 +39,11 @@ class ParquetTable:
     partition: Column | None = None
     partition_name: str = "day"
     gather_ways: int = 1
+    sql_name: str | None = None
 
     def exists(self) -> bool:
-        """Whether the table has been built; a half-written first build or rebuild does not count."""
-        return SharedPath(self.spark, self.path).exists() and self._pending.read_text() != _REBUILD
+        """Whether the table has been built."""
+        return SharedPath(self.spark, self.path).exists()
 
     def read(self) -> DataFrame:
         """All rows; none if the table has not been built."""
@@ -48,7 +51,7 @@ class ParquetTable:
 
     def read_last_partition(self) -> DataFrame:
         """The rows of the partition whose name sorts last, found by listing folders and not by reading them."""
-        named = sorted(folder for folder in self._stored_folders() if not folder.endswith(_NULL_PARTITION))
+        named = sorted(folder for folder in self._stored_folders() if not folder.endswith(NULL_PARTITION))
         return self._read_folders(named[-1:])
 
     def read_beside(self, batch: DataFrame) -> DataFrame:
@@ -56,12 +59,9 @@ class ParquetTable:
         return self._read_folders(self._folders_beside(batch))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be read from this table, its whole content."""
-        self._claim()
-        writer = self._writer(self._laid_out(rows)).option("partitionOverwriteMode", "static")
-        self._pending.write_text(_REBUILD)
-        writer.parquet(self.path, mode="overwrite")
-        self._pending.write_text("")
+        """Make ``rows`` the whole content. The old rows stay readable until all new ones have been written."""
+        self.recover()
+        self._commit(rows, overwritten=[], intent=_REBUILD)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, all or none, without looking at the stored ones."""
@@ -88,10 +88,11 @@ class ParquetTable:
 
         self.merge(batch, replace_keys)
 
-    def insert_missing(self, batch: DataFrame, key: Sequence[str], look_beside: DataFrame | None = None) -> None:
+    def insert_missing(self, batch: DataFrame, key: Sequence[str], look_beside: Transform = unchanged) -> None:
         """Append one row for each key of the batch that is not stored yet.
 
-        Where a key could be stored in another partition than its row's, ``look_beside`` gives rows of all such.
+        Where a key could be stored in another partition than its row's, ``look_beside`` turns the batch into rows
+        of all such partitions. The batch is evaluated once.
         """
         self.recover()
         distinct = batch.dropDuplicates(list(key))
@@ -99,30 +100,21 @@ class ParquetTable:
             self.append(distinct)
             return
         with materialized(distinct) as offered:
-            stored = self.read_beside(offered if look_beside is None else look_beside)
+            stored = self.read_beside(look_beside(offered))
             # Asking from the stored side lets Spark broadcast a small batch instead of shuffling whole partitions.
             known = stored.join(offered, list(key), "left_semi").select(*key).distinct()
             self.append(offered.join(known, list(key), "left_anti"))
 
-    def apply_changes(self, batch: DataFrame, key: Sequence[str], content: Sequence[str]) -> None:
-        """Upsert a batch with one row per key, but rewrite nothing unless a stored key's ``content`` changed."""
-        self.recover()
-        if not self.exists():
-            self.append(batch)
-            return
-        with materialized(batch) as offered:
-            stored = self.read_beside(offered)
-            changes = offered.join(stored, [*key, *content], "left_anti")
-            if changes.join(stored, list(key), "left_semi").isEmpty():
-                self.append(changes)
-            else:
-                self.upsert(changes, key)
-
     def recover(self) -> None:
         """Put a staged change in place, if one is pending. This can be repeated, and every write does it first."""
         stage = self._pending.read_text()
-        if stage in ("", _REBUILD):
+        if not stage:
             return
+        if stage.startswith(_REBUILD):
+            stage = stage.removeprefix(_REBUILD)
+            nothing = self._writer(self._laid_out(no_rows(self.spark, self.schema)))
+            nothing.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+            self._pending.write_text(stage)
         replacements, additions = (f"{self._work_folder}/{stage}/overwrites={flag}" for flag in ("true", "false"))
         if SharedPath(self.spark, replacements).exists():
             schema = self.schema if self.partition is None else f"{self.schema}, {self.partition_name} STRING"
@@ -130,22 +122,28 @@ class ParquetTable:
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         SharedPath(self.spark, additions).move_files_into(self.path)
         self._pending.write_text("")
+        if self.sql_name and self.spark.catalog.tableExists(self.sql_name):
+            self.spark.catalog.refreshTable(self.sql_name)
 
-    def _commit(self, rows: DataFrame, overwritten: list[str]) -> None:
+    def _commit(self, rows: DataFrame, overwritten: list[str], intent: str = "") -> None:
         """Stage rows as replacements for the ``overwritten`` folders and additions to all others, then apply them."""
         self._claim()
-        if self._pending.read_text() == _REBUILD:
-            self.replace(rows)
-            return
-        stage, rows = StagingFolder(self.spark, self._work_folder), self._laid_out(rows)
+        stage = StagingFolder(self.spark, self._work_folder)
+        try:
+            self._stage(self._laid_out(rows), overwritten, stage.path)
+        except Exception:
+            stage.discard()
+            raise
+        self._pending.write_text(intent + stage.name)
+        self.recover()
+        stage.discard()
+
+    def _stage(self, rows: DataFrame, overwritten: list[str], folder: str) -> None:
         if self.partition is None:
-            rows.write.parquet(f"{stage.path}/overwrites={'true' if overwritten else 'false'}")
+            rows.write.parquet(f"{folder}/overwrites={'true' if overwritten else 'false'}")
         else:
             marked = rows.withColumn("overwrites", self._folder_of(F.col(self.partition_name)).isin(overwritten))
-            marked.write.partitionBy("overwrites", self.partition_name).parquet(stage.path)
-        self._pending.write_text(stage.name)
-        self.recover()
-        stage.discard()
+            marked.write.partitionBy("overwrites", self.partition_name).parquet(folder)
 
     def _claim(self) -> None:
         """Make sure that a mistyped path cannot cost somebody else's files."""
@@ -167,7 +165,7 @@ class ParquetTable:
         return StructType.fromDDL(self.schema).names
 
     def _folder_of(self, partition: Column) -> Column:
-        return F.concat(F.lit(f"{self.partition_name}="), F.coalesce(partition.cast("string"), F.lit(_NULL_PARTITION)))
+        return F.concat(F.lit(f"{self.partition_name}="), F.coalesce(partition.cast("string"), F.lit(NULL_PARTITION)))
 
     def _stored_folders(self) -> set[str]:
         names = SharedPath(self.spark, self.path).children() if self.exists() else []

@@ -114,6 +114,12 @@ class SharedPath:
         """The names of the entries of a folder."""
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def move_to(self, target: "SharedPath") -> None:
+        """Give this file or folder a path at which nothing is yet."""
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def move_files_into(self, folder: str) -> None:
         """Move this folder's data files and subfolders, if it has any, into another, adding to what is there."""
         destination = SharedPath(self._spark, folder)
@@ -121,8 +127,7 @@ class SharedPath:
         for name in self.children() if self.exists() else []:
             source, target = (SharedPath(self._spark, f"{parent}/{name}") for parent in (self.path, folder))
             if not target.exists():
-                if not self._files.rename(source._path, target._path):
-                    raise OSError(f"Could not move {source.path} to {target.path}")
+                source.move_to(target)
             elif not source.is_file():
                 source.move_files_into(target.path)
 

@@ -10,26 +10,38 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateloom.sources.landed import stream_parquet
-from rateloom.sources.storage import SharedPath
+from rateloom.sources.landed import BATCH_BYTES, stream_parquet
+from rateloom.sources.storage import SharedPath, StagingFolder
 
 StartingPosition = Literal["earliest", "latest"]
 
+# About as many messages as fill a micro-batch of a folder topic.
+BATCH_MESSAGES = 50_000_000
+
 # Spark puts a partition column last. Declaring it so lets a stream start before the first topic folder exists.
 _FOLDER_SCHEMA = "message_id BIGINT, appended_at TIMESTAMP, value BINARY, topic STRING"
 
+# A Kafka message's id has its offset in so many low bits, and its partition above them.
+_OFFSET_BITS = 48
+
 
 class Topics(Protocol):
     """A set of named, append-only message logs."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append each row's ``value``, without a key, to the topic that its ``topic`` column names."""
+    def publish(self, messages: DataFrame, load_id: str | None = None) -> None:
+        """Append each row's ``value``, without a key, to the topic that its ``topic`` column names.
+
+        Where the topics can tell, repeating a ``load_id`` only sends what an earlier attempt has left unsent.
+        """
 
     def read(self, *topics: str) -> DataFrame:
         """All messages that the given topics hold now."""
 
-    def subscribe(self, topic: str, starting: StartingPosition, checkpoint: str) -> DataFrame:
-        """Stream a topic. ``starting`` matters only as long as ``checkpoint`` holds no saved progress."""
+    def subscribe(self, topic: str, starting: StartingPosition, checkpoint: str, bounded: bool = True) -> DataFrame:
+        """Stream a topic, or several with commas between. A stream that is not ``bounded`` takes all news at once.
+
+        ``starting`` matters only as long as ``checkpoint`` holds no saved progress.
+        """
 
 
 @dataclass(frozen=True)
@@ -38,31 +50,44 @@ class FolderTopics:
 
     spark: SparkSession
     root: str
-    files_per_batch: int | None = None
+    batch_bytes: int = BATCH_BYTES
+
+    def publish(self, messages: DataFrame, load_id: str | None = None) -> None:
+        """Append messages. Like a broker, number and date those that bring no id or time of their own.
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append messages. Like a broker, number and date those that bring no id or time of their own."""
+        A load with an id is written aside, noted, and then moved in, so it arrives once however often it is sent.
+        """
         stamps = {"message_id": F.monotonically_increasing_id(), "appended_at": F.current_timestamp()}
         stamped = [F.col(name) if name in messages.columns else stamp.alias(name) for name, stamp in stamps.items()]
-        messages.select(*stamped, "value", "topic").write.mode("append").partitionBy("topic").parquet(self.root)
+        writer = messages.select(*stamped, "value", "topic").write.partitionBy("topic")
+        if load_id is None:
+            writer.parquet(self.root, mode="append")
+            return
+        work = f"{self.root}/.loads"
+        note, stage = SharedPath(self.spark, f"{work}/{load_id}"), StagingFolder(self.spark, work)
+        if not note.read_text():
+            writer.parquet(stage.path)
+            note.write_text(stage.name)
+        SharedPath(self.spark, f"{work}/{note.read_text()}").move_files_into(self.root)
+        stage.discard()
 
     def read(self, *topics: str) -> DataFrame:
         """All messages that the given topics hold now."""
         return self.spark.read.schema(_FOLDER_SCHEMA).parquet(self.root).where(F.col("topic").isin(*topics))
 
-    def subscribe(self, topic: str, starting: StartingPosition, checkpoint: str) -> DataFrame:
-        """Stream a topic. A first start at ``latest`` records the backlog's files as done without opening them."""
+    def subscribe(self, topic: str, starting: StartingPosition, checkpoint: str, bounded: bool = True) -> DataFrame:
+        """Stream topics. A first start at ``latest`` records the backlog's files as done without opening them."""
         SharedPath(self.spark, self.root).create_folder_if_missing()
-        files = stream_parquet(self.spark, self.root, _FOLDER_SCHEMA, self.files_per_batch)
+        files = stream_parquet(self.spark, self.root, _FOLDER_SCHEMA, self.batch_bytes if bounded else None)
         subscribed = SharedPath(self.spark, f"{checkpoint}/subscribed")
         if not subscribed.exists():
             if starting == "latest":
                 self._skip_backlog(checkpoint)
             subscribed.write_text(starting)
-        return files.where(F.col("topic") == topic)
+        return files.where(F.col("topic").isin(topic.split(",")))
 
     def _skip_backlog(self, checkpoint: str) -> None:
-        backlog = stream_parquet(self.spark, self.root, _FOLDER_SCHEMA)
+        backlog = stream_parquet(self.spark, self.root, _FOLDER_SCHEMA, batch_bytes=None)
         unread = backlog.writeStream.foreachBatch(lambda batch, batch_id: None)
         unread.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
@@ -79,8 +104,8 @@ class KafkaTopics:
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send each row's ``value`` to the topic that its ``topic`` column names."""
+    def publish(self, messages: DataFrame, load_id: str | None = None) -> None:
+        """Send each row's ``value`` to its ``topic``, at least once: the connector cannot recognize a repeated load."""
         messages.select("topic", "value").write.format("kafka").options(**self.connector_options()).save()
 
     def read(self, *topics: str) -> DataFrame:
@@ -88,9 +113,10 @@ class KafkaTopics:
         options = self.connector_options(subscribe=",".join(topics))
         return kafka_records_as_messages(self.spark.read.format("kafka").options(**options).load())
 
-    def subscribe(self, topic: str, starting: StartingPosition, checkpoint: str) -> DataFrame:
-        """Stream a topic. The connector itself prefers a checkpoint's offsets to ``starting``."""
-        options = self.connector_options(subscribe=topic, startingOffsets=starting)
+    def subscribe(self, topic: str, starting: StartingPosition, checkpoint: str, bounded: bool = True) -> DataFrame:
+        """Stream topics. The connector itself prefers a checkpoint's offsets to ``starting``."""
+        limit = {"maxOffsetsPerTrigger": str(BATCH_MESSAGES)} if bounded else {}
+        options = limit | self.connector_options(subscribe=topic, startingOffsets=starting)
         return kafka_records_as_messages(self.spark.readStream.format("kafka").options(**options).load())
 
     def connector_options(self, **more: str) -> dict[str, str]:
@@ -99,7 +125,6 @@ class KafkaTopics:
 
 
 def kafka_records_as_messages(records: DataFrame) -> DataFrame:
-    """Give the connector's records the columns that the jobs expect."""
-    return records.select(
-        F.col("offset").alias("message_id"), "topic", F.col("timestamp").alias("appended_at"), "value"
-    )
+    """Give the connector's records the columns that the jobs expect. Offsets repeat from partition to partition."""
+    message_id = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
+    return records.select(message_id.alias("message_id"), "topic", F.col("timestamp").alias("appended_at"), "value")

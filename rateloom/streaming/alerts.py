@@ -1,5 +1,7 @@
 """Alerts on sudden jumps in a series."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,8 +35,11 @@ class JumpAlerts:
         self._max_change = max_change
 
     def start(self, subscription: Subscription) -> StreamingQuery:
-        """Watch a topic, going on from wherever the subscription stopped."""
-        return subscription.start(lambda messages, _: self.update(messages))
+        """Watch a topic, going on from wherever the subscription stopped.
+
+        Each batch takes all that has arrived, because a cut by size could put a later message into an earlier batch.
+        """
+        return replace(subscription, bounded=False).start(lambda messages, _: self.update(messages))
 
     def read(self) -> DataFrame:
         """All alerts so far."""

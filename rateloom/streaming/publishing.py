@@ -1,109 +1,203 @@
 """Publishing envelopes while the provider calls are still landing."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import time
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rateloom.functions.epoch import MINUTE
-from rateloom.operators.envelopes import to_messages
-from rateloom.operators.providers import LandedCalls, all_envelopes
-from rateloom.schema import CURRENCY_TOPIC, PAIR_SCHEMA
-from rateloom.sources.landed import read_table, stream_table
-from rateloom.sources.parquet_table import WAYS_FOR_COPIES, ParquetTable
-from rateloom.sources.storage import materialized, no_rows
+from rateloom.operators.envelopes import SINGLE_TOPIC, Routing, to_messages
+from rateloom.operators.providers import assess_responses, envelopes_of, with_pair_calls
+from rateloom.operators.skew import salted_join
+from rateloom.operators.watchlists import expected_calls, for_each_poll
+from rateloom.schema import MESSAGE_SCHEMA, PAIR, PAIR_SCHEMA, RATES_BY_BASE
+from rateloom.sources.landed import BATCH_BYTES, read_table, stream_table
+from rateloom.sources.parquet_table import ParquetTable
+from rateloom.sources.storage import SharedPath, no_rows, scratch_tables, unique_name
+from rateloom.sources.topics import Topics
 from rateloom.streaming.subscription import start_stream
 
-# Responses and single-pair calls in one table; the latter have no source.
-_CALL_SCHEMA = (
-    "poll_id BIGINT, seq INT, source STRING, fetched_at TIMESTAMP, "
-    f"{PAIR_SCHEMA}, rate DOUBLE, body STRING, error STRING"
+_ANSWERS = ("rate", "quotes", "prices")
+_ANSWER_SCHEMA = (
+    f"poll_id BIGINT, source STRING, {PAIR_SCHEMA}, fetched_at TIMESTAMP, landed ARRAY<INT>, "
+    f"seq INT, rate DOUBLE, quotes MAP<STRING, DOUBLE>, prices {RATES_BY_BASE}"
 )
-_OPEN_POLL_SCHEMA = "poll_id BIGINT, last_second BIGINT"
-_MESSAGE_SCHEMA = "message_id BIGINT, appended_at TIMESTAMP, value BINARY, poll_id BIGINT, provider STRING"
+_POLL_SCHEMA = "poll_id BIGINT, first_micros BIGINT, last_micros BIGINT"
+_SENT_SCHEMA = "poll_id BIGINT, source STRING, revision INT, digest STRING, message_id BIGINT"
+_OUTBOX_SCHEMA = f"{_SENT_SCHEMA}, topic STRING, value BINARY"
+_MICROS = 1_000_000
 
 # Runs of consecutive poll ids take turns among a fixed number of folders, so a batch opens only a few of them.
 _POLL_FOLDER = "pmod(poll_id div 100000, 256)"
 
 
+@dataclass(frozen=True)
+class WhenComplete:
+    """Publish a poll once all calls that its watchlist asks for have landed and ``settle_seconds`` have passed.
+
+    Other polls wait for the end of the input. Should a further call change a published envelope, a revision of that
+    one envelope is appended, so the latest revisions never depend on the order of the calls.
+    """
+
+    settle_seconds: int = 10 * MINUTE
+
+
+@dataclass(frozen=True)
+class AtDeadline:
+    """Close a poll ``seconds`` after its first call, complete or not, and ignore calls that are fetched later.
+
+    Nothing is ever revised. Calls must land in the order in which they were fetched.
+    """
+
+    seconds: int = 10 * MINUTE
+
+
+WHEN_COMPLETE = WhenComplete()
+
+
 class EnvelopePublisher:
-    """Publishes exactly one message per poll and provider to a topic folder, as calls land in a data folder.
+    """Publishes one message per poll and provider to routed topics, as calls land in a data folder.
 
-    Nothing marks the end of a poll, so its envelopes are held back until the streams have moved on by
-    ``settle_seconds`` from its last call, or until ``finish``. Should a call still arrive after that, the poll is
-    built again from all its calls and any envelope that changed is replaced in the topic. The final topic thus does
-    not depend on batch boundaries; a consumer that follows it live sees such a repair as a redelivery.
+    Nothing marks the end of a poll, so ``closing`` says when its envelopes go out. Time is told by the calls, by a
+    stored clock that never runs back. Of the calls, only the latest good answer per poll and subject is kept.
 
-    Every step can be repeated: copies of calls change no envelope, and an unchanged message is not sent again.
+    A published message is never changed or sent again. Messages pass through an outbox that is sent under one load
+    id and then entered in a list of what has been sent, so every step can be repeated after a crash.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         data_dir: str,
-        topics_root: str,
+        topics: Topics,
         work_folder: str,
-        topic: str = CURRENCY_TOPIC,
-        settle_seconds: int = 10 * MINUTE,
+        routing: Routing = SINGLE_TOPIC,
+        closing: WhenComplete | AtDeadline = WHEN_COMPLETE,
     ) -> None:
-        self._spark, self._data_dir, self._settle_seconds = spark, data_dir, settle_seconds
+        self.topics, self.routing = topics, routing
+        self._spark, self._data_dir, self._closing = spark, data_dir, closing
         self._checkpoint = f"{work_folder}/checkpoint"
-        self._calls = self._table_by_poll(f"{work_folder}/calls", _CALL_SCHEMA)
-        self._open_polls = ParquetTable(spark, f"{work_folder}/open_polls", _OPEN_POLL_SCHEMA)
-        self._topic = self._table_by_poll(f"{topics_root}/topic={topic}", _MESSAGE_SCHEMA)
+        self._clock, self._sending = (SharedPath(spark, f"{work_folder}/{name}") for name in ("clock", "sending"))
+        self._open_polls = ParquetTable(spark, f"{work_folder}/open_polls", _POLL_SCHEMA)
+        self._outbox = ParquetTable(spark, f"{work_folder}/outbox", _OUTBOX_SCHEMA)
+        self._sightings, self._answers, self._sent = (
+            ParquetTable(spark, f"{work_folder}/{name}", schema, F.expr(_POLL_FOLDER), "polls")
+            for name, schema in (("sightings", _POLL_SCHEMA), ("answers", _ANSWER_SCHEMA), ("sent", _SENT_SCHEMA))
+        )
 
-    def start(self, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    def start(self, interval: str | None = None, batch_bytes: int | None = BATCH_BYTES) -> StreamingQuery:
         """Follow the landed calls from where the last run stopped; without an ``interval``, until they run dry."""
         responses, pair_calls = (
-            stream_table(self._spark, self._data_dir, name, files_per_batch)
+            stream_table(self._spark, self._data_dir, name, batch_bytes)
             for name in ("provider_responses", "pair_rate_calls")
         )
         calls = responses.unionByName(pair_calls, allowMissingColumns=True)
         return start_stream(calls, lambda batch, _: self._take_in(batch), self._checkpoint, interval)
 
     def finish(self) -> None:
-        """Publish the polls that are still held back. Call this when the streams have ended."""
-        self._release(no_rows(self._spark, _OPEN_POLL_SCHEMA), F.lit(True))
+        """Publish the polls that are still open. Call this when no more calls will land."""
+        self._open_polls.recover()
+        self._publish(self._open_polls.read())
+        self._open_polls.replace(no_rows(self._spark, _POLL_SCHEMA))
 
     def read(self) -> DataFrame:
-        """The published messages, each with the ``poll_id`` it stands for."""
-        return self._topic.read().drop("provider")
+        """The latest revision of each envelope with its ``poll_id``, as held by topics that keep message ids."""
+        latest = self._sent.read().groupBy("poll_id", "source").agg(F.max_by("message_id", "revision").alias("id"))
+        used = self._sent.exists()
+        messages = self.topics.read(*self.routing.topics) if used else no_rows(self._spark, MESSAGE_SCHEMA)
+        return messages.join(latest.select(F.col("id").alias("message_id"), "poll_id"), "message_id")
 
     def _take_in(self, calls: DataFrame) -> None:
-        seen = calls.select("poll_id", F.unix_seconds("fetched_at").alias("last_second"))
-        now = seen.agg(F.max("last_second")).first()[0]
-        if now is not None:
-            self._calls.append(calls)
-            self._release(seen, F.col("last_second") <= now - self._settle_seconds)
-
-    def _release(self, seen: DataFrame, is_settled: Column) -> None:
-        """Publish the settled polls, and only then strike them off the list of open ones."""
-        self._open_polls.recover()
-        sightings = self._open_polls.read().unionByName(seen)
-        with materialized(sightings.groupBy("poll_id").agg(F.max("last_second").alias("last_second"))) as polls:
-            self._publish(polls.where(is_settled))
-            self._open_polls.merge(polls.where(~is_settled), lambda _, still_open: still_open)
+        """Store a batch's answers, publish the polls that are due, and only then strike those off the open list."""
+        micros, is_pair_call = F.unix_micros("fetched_at"), F.isnull("source").alias("is_pair_call")
+        times = calls.select("poll_id", is_pair_call, micros.alias("first_micros"), micros.alias("last_micros"))
+        with scratch_tables(self._spark) as store:
+            seen = store(_spans(times, "poll_id", "is_pair_call"))
+            now = self._advance_clock(seen)
+            self._answers.append(_latest_answers(self._in_time(calls, seen)))
+            self._open_polls.recover()
+            polls = _spans(self._open_polls.read().unionByName(seen.drop("is_pair_call")), "poll_id")
+            polls = store(self._with_due(polls, now))
+            self._publish(polls.where("due"))
+            self._open_polls.replace(polls.where("NOT due"))
+
+    def _advance_clock(self, seen: DataFrame) -> int:
+        """The clock follows the slower of the two streams, and no poll that claims to lie in the future."""
+        plausible = seen.where(F.col("last_micros") <= int(time.time() * _MICROS))
+        reached = [micros for _, micros in plausible.groupBy("is_pair_call").max("last_micros").collect()]
+        now = max(int(self._clock.read_text() or 0), min(reached, default=0))
+        self._clock.write_text(str(now))
+        return now
+
+    def _in_time(self, calls: DataFrame, seen: DataFrame) -> DataFrame:
+        if isinstance(self._closing, WhenComplete):
+            return calls
+        self._sightings.append(seen)
+        begun = _spans(self._sightings.read_beside(seen).join(seen, "poll_id", "semi"), "poll_id")
+        deadline = F.col("first_micros") + self._closing.seconds * _MICROS
+        timely = salted_join(calls, begun, ["poll_id"]).where(F.unix_micros("fetched_at") <= deadline)
+        return timely.select(*calls.columns)
+
+    def _with_due(self, polls: DataFrame, now: int) -> DataFrame:
+        if isinstance(self._closing, AtDeadline):
+            return polls.withColumn("due", F.col("first_micros") + self._closing.seconds * _MICROS < now)
+        answers = self._answers.read_beside(polls).join(polls, "poll_id", "semi")
+        calls = answers.select("poll_id", "source", F.explode("landed")).distinct()
+        landed = calls.groupBy("poll_id", "source").count()
+        planned = self._static("polls").join(polls, "poll_id", "semi")
+        expected = for_each_poll(planned, expected_calls(self._static("watchlists")))
+        has_all = F.every(F.zeroifnull("count") >= F.col("n_expected")).alias("complete")
+        progress = expected.join(landed, ["poll_id", "source"], "left").groupBy("poll_id").agg(has_all)
+        settled = F.col("last_micros") + self._closing.settle_seconds * _MICROS <= now
+        return polls.join(progress, "poll_id", "left").withColumn("due", settled & F.col("complete").eqNullSafe(True))
 
     def _publish(self, due: DataFrame) -> None:
-        """Calls are picked by range, which needs no shuffle, and only the finished envelopes by exact id."""
+        """Answers are picked by range, which needs no shuffle, and only the finished envelopes by exact id."""
+        self._send_outbox()
         first, last = due.agg(F.min("poll_id"), F.max("poll_id")).first()
         if first is None:
             return
         in_range = F.col("poll_id").between(first, last)
-        calls = self._calls.read_beside(due).where(in_range)
-        landed = LandedCalls(
-            responses=calls.where(F.isnotnull("source")),
-            pair_calls=calls.where(F.isnull("source")),
-            polls=read_table(self._spark, self._data_dir, "polls").where(in_range),
-            watchlists=read_table(self._spark, self._data_dir, "watchlists"),
-        )
-        messages = to_messages(all_envelopes(landed).join(due, "poll_id"), keep=["poll_id", "source"]).select(
-            F.xxhash64("poll_id", "source").alias("message_id"),
-            F.current_timestamp().alias("appended_at"),
-            "value",
-            "poll_id",
-            F.col("source").alias("provider"),
-        )
-        self._topic.apply_changes(messages, key=["poll_id", "provider"], content=["value"])
-
-    def _table_by_poll(self, path: str, schema: str) -> ParquetTable:
-        return ParquetTable(self._spark, path, schema, F.expr(_POLL_FOLDER), "polls", WAYS_FOR_COPIES)
+        answers = self._answers.read_beside(due).where(in_range).withColumn("reason", F.lit(None).cast("string"))
+        envelopes = envelopes_of(answers, self._static("polls").where(in_range), self._static("watchlists"))
+        messages = to_messages(envelopes.join(due, "poll_id", "semi"), self.routing, keep=["poll_id", "source"])
+        self._outbox.replace(self._unsent(messages, self._sent.read_beside(due).where(in_range)))
+        self._sending.write_text(unique_name("envelopes"))
+        self._send_outbox()
+
+    def _unsent(self, messages: DataFrame, sent: DataFrame) -> DataFrame:
+        latest = sent.groupBy("poll_id", "source").agg(F.max(F.struct("revision", "digest")).alias("latest"))
+        compared = messages.withColumn("digest", F.sha2("value", 256)).join(latest, ["poll_id", "source"], "left")
+        is_revision = (F.col("digest") != F.col("latest.digest")) & isinstance(self._closing, WhenComplete)
+        fresh = compared.where(F.isnull("latest") | is_revision)
+        numbered = fresh.withColumn("revision", F.zeroifnull("latest.revision") + 1)
+        return numbered.withColumn("message_id", F.xxhash64("poll_id", "source", "revision"))
+
+    def _send_outbox(self) -> None:
+        if load_id := self._sending.read_text():
+            self.topics.publish(self._outbox.read(), load_id)
+            self._sent.append(self._outbox.read())
+            self._sending.write_text("")
+
+    def _static(self, name: str) -> DataFrame:
+        return read_table(self._spark, self._data_dir, name)
+
+
+def _spans(times: DataFrame, *keys: str) -> DataFrame:
+    first, last = F.min("first_micros").alias("first_micros"), F.max("last_micros").alias("last_micros")
+    return times.groupBy(*keys).agg(first, last)
+
+
+def _latest_answers(calls: DataFrame) -> DataFrame:
+    """Per poll and subject: the last fetch time, the calls that have ``landed``, and the last good one's answer."""
+    pair_calls = calls.where(F.isnull("source")).drop("body")
+    assessed = with_pair_calls(assess_responses(calls), pair_calls)
+    good_seq = F.when(F.isnull("reason"), F.col("seq"))
+    return assessed.groupBy("poll_id", "source", *PAIR).agg(
+        F.max("fetched_at").alias("fetched_at"),
+        F.collect_set("seq").alias("landed"),
+        F.max(good_seq).alias("seq"),
+        *(F.max_by(answer, good_seq).alias(answer) for answer in _ANSWERS),
+    )

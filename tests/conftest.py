@@ -7,7 +7,7 @@ import pytest
 from rateloom.operators.skew import GROUP_LIMIT_SETTING
 from rateloom.session import build_session
 from tests import awkward_data
-from tests.support import session_settings, write_tables
+from tests.support import physical_plan, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A few weeks of realistic, dirty traffic."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -50,3 +52,26 @@ def tiny_group_limit(spark):
     """Makes groups of more than four rows count as too large for one task."""
     with session_settings(spark, {GROUP_LIMIT_SETTING: "4"}):
         yield
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Nothing is small enough to be broadcast or merged into one task."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plan of everything that is written to Parquet from now on."""
+    plans, writer = [], type(spark.range(0).write)
+    write = writer.parquet
+
+    def note_and_write(self, *arguments, **options):
+        plans.append(physical_plan(self._df))
+        write(self, *arguments, **options)
+
+    monkeypatch.setattr(writer, "parquet", note_and_write)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield plans

@@ -46,7 +46,7 @@ def test_run_all_delivers_the_report_with_its_verdict(spark, landed_dir, raw_tab
 
 
 def test_live_publishing_feeds_a_database_that_can_be_modelled_and_exported(spark, landed_dir, tmp_path):
-    run(f"publish-live --data {landed_dir} --output {tmp_path}/topics --checkpoint {tmp_path}/publisher")
+    run(f"publish-live --data {landed_dir} --topics {tmp_path}/topics --checkpoint {tmp_path}/publisher")
     with session_settings(spark, {"spark.rateloom.jdbc.url": embedded_database(spark).url}):
         run(f"ingest --database --topics {tmp_path}/topics --checkpoint {tmp_path}/progress")
         assert run(f"build --database --keyed {tmp_path}/keyed --accepted-bases USD ALPHA") == 0
@@ -55,6 +55,17 @@ def test_live_publishing_feeds_a_database_that_can_be_modelled_and_exported(spar
     assert_same_rows(exported.select("base_currency", "rate"), [("USD", 0.9), ("ALPHA", 12.5)])
 
 
+def test_live_collection_fills_the_raw_table_and_a_suite_file_checks_it(spark, landed_dir, raw_table, tmp_path):
+    folders = f"--topics {tmp_path}/topics --checkpoint {tmp_path}/progress"
+    assert run(f"collect-live --data {landed_dir} {folders} {raw_table} --route coingecko coins --close-after 60") == 0
+    suite = tmp_path / "suite.toml"
+    suite.write_text('[stg_incremental_exchange_rates]\nunique = ["source"]\naccepted_values.rate = [0.9, 12.5]')
+    assert run(f"build {raw_table} --keyed {tmp_path}/keyed --suite {suite}") == 0
+    assert spark.read.parquet(f"{tmp_path}/keyed").count() == 2
+    suite.write_text('[provider_responses]\nunique = ["poll_id"]')
+    assert run(f"check --data {landed_dir} --suite {suite}") == 1
+
+
 def test_reports_and_tables_are_written_where_asked(spark, awkward_dir, tmp_path):
     run(f"report check_accepted_bases --data {awkward_dir} --save {tmp_path}/bases")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/bases"), awkward_dir, quality_sql.CHECK_ACCEPTED_BASES)
@@ -68,6 +79,7 @@ def test_upkeep_commands_work_on_the_table_that_ingest_wrote(spark, landed_dir,
     run(f"publish --data {landed_dir} {topics}")
     run(f"ingest {topics} --checkpoint {tmp_path}/progress {raw_table}")
     expected_rows = {
+        f"report build_and_check {ingested} --save": 15,
         f"compact {ingested} --output": 2,
         f"correct {ingested} --loaded-since 2001-01-01 --output": 2,
         f"growth {ingested} --output": 1,

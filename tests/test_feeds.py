@@ -6,14 +6,16 @@ from itertools import groupby
 
 import pytest
 
+from rateloom.jobs.publishing import publish_envelopes
 from rateloom.operators.envelopes import message_rates
 from rateloom.operators.providers import quote_envelopes
 from rateloom.operators.staging import keyed_rates
 from rateloom.plans import collection, ingestion, modelling
+from rateloom.plans.workspace import landed_calls, new_topics
 from rateloom.sources.landed import SCHEMAS, read_table
 from tests import brute_force
 from tests.brute_force import Entries, canonical
-from tests.support import assert_same_rows, at, frame, records, rows_of, run_sql, second_of
+from tests.support import assert_same_rows, at, frame, records, rows_of, run_sql, second_of, write_tables
 
 NORMALIZERS = {
     "currencylayer": collection.normalize_pair_quotes,
@@ -149,3 +151,20 @@ def test_schema_drift(spark, data_dir):
     declared = {("source", "string"), ("timestamp", "integer"), ("rates_by_base", "object")}
     expected = [(*key, len(times), min(times), max(times), key[1:] in declared) for key, times in seen.items()]
     assert_same_rows(ingestion.message_schema_drift(spark, data_dir), expected)
+
+
+def test_failure_causes(spark, data_dir):
+    times = defaultdict(list)
+    for call in brute_force.distinct_calls(data_dir):
+        if reason := brute_force.rejection(call):
+            subject = call["fetched_at"].date(), call["source"], call["base_currency"], call.get("target_currency")
+            times[*subject, reason, *brute_force.error_details(call)].append(call["fetched_at"])
+    expected = [(*cause, len(when), min(when), max(when)) for cause, when in times.items()]
+    assert_same_rows(collection.provider_failure_causes(spark, data_dir), expected)
+
+
+def test_the_stored_report_names_the_pair_and_the_error(spark, tmp_path):
+    data_dir = write_tables(tmp_path, pair_rate_calls=[(1, 1, at(5), "USD", "XXX", None, "no such currency")] * 2)
+    publish_envelopes(landed_calls(spark, data_dir), new_topics(spark), rejected_path=f"{tmp_path}/rejected")
+    report = spark.read.parquet(f"{tmp_path}/rejected").select("base_currency", "target_currency", "error_text", "lost")
+    assert rows_of(report) == [("USD", "XXX", "no such currency", "pair")]

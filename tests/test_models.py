@@ -10,9 +10,10 @@ from rateloom.jobs import models, rollups, upkeep
 from rateloom.operators.checks import AcceptedValues, NotNull, Relationships, Unique, run_suite
 from rateloom.operators.revisions import reconcile
 from rateloom.operators.staging import keyed_rates
+from rateloom.plans import modelling, modelling_sql
 from rateloom.plans.workspace import new_raw_table
 from rateloom.sources.landed import SCHEMAS
-from tests.support import assert_same_rows, at, envelope, frame, messages_frame, rows_of
+from tests.support import assert_same_rows, at, envelope, frame, messages_frame, rows_of, run_sql
 
 DAY = 86_400
 SECONDS = {
@@ -98,6 +99,37 @@ def test_verdict_follows_the_checks(spark, raw_table, keyed):
     assert rows_of(report.results.where("failures > 0")) == [("stg_exchange_rates", "rate", "relationships", 1, "fail")]
 
 
+def test_the_incremental_model_can_be_selected_by_name_after_every_build(spark, raw_table, keyed):
+    for number, (names, options) in enumerate([("ab", {}), ("c", {}), ("e", {"full_refresh": True})]):
+        raw_table.append(named_rates(spark, names), f"load{number}")
+        view, suite = f"{raw_table.namespace}.staged", {models.KEYED_TABLE: {"not_null": ["ts"]}}
+        assert models.build_and_check_models(spark, raw_table.name, view, keyed, suite=suite, **options).passed
+        selected = spark.sql(f"SELECT * FROM {raw_table.namespace}.stg_incremental_exchange_rates")
+        assert_same_rows(selected, keyed_rates(raw_table.read()))
+
+
+def test_published_models_are_described_and_counted(spark, awkward_dir):
+    relations = {
+        "exchange_rates": "SELECT * EXCLUDE (loaded_at) FROM exchange_rates",
+        "stg_exchange_rates": f"SELECT * EXCLUDE (hash_key) FROM ({modelling_sql.INCREMENTAL_RATES_FULL_REFRESH})",
+        "stg_incremental_exchange_rates": modelling_sql.INCREMENTAL_RATES_LOAD,
+    }
+    types, expected = {"timestamp": "bigint", "ts": "timestamp", "rate": "double"}, []
+    for relation, sql in relations.items():
+        for position, name in enumerate(run_sql(awkward_dir, sql).column_names, start=1):
+            counts = f"SELECT count(*), count(*) - count({name}), count(DISTINCT {name}) FROM ({sql})"
+            (counted,) = rows_of(run_sql(awkward_dir, counts))
+            expected.append((relation, name, position, types.get(name, "string"), *counted))
+    catalog = modelling.catalog_published_models(spark, awkward_dir).toArrow()
+    assert_same_rows(catalog.drop_columns("description"), expected)
+    assert all(catalog["description"].to_pylist())
+
+
+def test_a_misspelt_kind_of_check_is_refused(spark):
+    with pytest.raises(ValueError, match="not_nul'"):
+        models.run_checks({"rates": {"not_nul": ["rate"]}}, lambda name: named_rates(spark, "a"))
+
+
 def test_failed_build_raises_before_any_check(spark, keyed):
     with pytest.raises(AnalysisException):
         models.build_and_check_models(spark, "no_such_table", "no_such_view", keyed)

@@ -12,6 +12,7 @@ STATEMENTS = {
     for name, plan in PLANS.items()
     if (statement := getattr(import_module(f"{plan.__module__}_sql"), name.upper(), None))
 }
+ROWS_WITHOUT_INPUT = {"build_and_check": 15, "catalog_published_models": 16, "run_declared_checks": 12}
 
 
 @pytest.fixture(scope="module")
@@ -33,4 +34,4 @@ def test_oversized_groups_give_the_same_result(spark, awkward_dir, tiny_group_li
 
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(PLANS[name](spark, empty_dir).collect()) == (15 if name == "build_and_check" else 0)
+    assert len(PLANS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -1,6 +1,7 @@
 """The properties that matter on a cluster: hot keys are spread, filters reach the files, and text is parsed once."""
 
 import random
+import re
 import statistics
 from itertools import pairwise
 
@@ -9,24 +10,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from rateloom.analytics.averages import smoothed_closes
+from rateloom.analytics.history import newest_points
+from rateloom.jobs import models
 from rateloom.operators.envelopes import message_rates
 from rateloom.operators.matrix import matrix_cells
 from rateloom.operators.quantiles import with_exact_medians
 from rateloom.operators.skew import MAX_LISTED_GROUPS, by_group_size, salted_join
 from rateloom.operators.timeline import with_previous_period, with_trailing
-from rateloom.plans import market, quality
-from rateloom.sources.landed import read_table
+from rateloom.plans import collection, market, quality
+from rateloom.plans.workspace import new_raw_table
+from rateloom.sources.landed import read_raw_rates, read_table
 from tests.support import assert_same_rows, at, frame, physical_plan, rows_of, session_settings
 
 
-@pytest.fixture
-def as_if_large(spark):
-    """Nothing is small enough to be broadcast or merged into one task."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
-        yield
-
-
 def largest_task_share(rows):
     counts = [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
     return max(counts) / sum(counts)
@@ -127,6 +123,40 @@ def test_consensus_combines_before_every_shuffle(spark, sample_dir):
 
 
 def test_rankings_are_cut_before_their_shuffle(spark, sample_dir):
-    for plan in (market.latest_rates, market.daily_top_movers):
-        steps = physical_plan(plan(spark, sample_dir)).splitlines()
+    for ranked in (newest_points(read_raw_rates(spark, sample_dir)), market.daily_top_movers(spark, sample_dir)):
+        steps = physical_plan(ranked).splitlines()
         assert any("WindowGroupLimit" in step and "Partial" in step for step in steps)
+
+
+def scans_of(plans, folder=""):
+    return [step for plan in plans for step in plan.splitlines() if "FileScan" in step and folder in step]
+
+
+@pytest.mark.parametrize("plan", [market.latest_rates, market.smoothed_hourly_rates])
+def test_the_raw_table_is_scanned_once(spark, awkward_dir, written_plans, plan):
+    result = physical_plan(plan(spark, awkward_dir))
+    assert len(scans_of([*written_plans, result], "exchange_rates.parquet")) == 1
+
+
+def test_publishing_reads_each_providers_bodies_once(spark, awkward_dir, written_plans):
+    collection.publish_rates(spark, awkward_dir)
+    quotes, coins = scans_of(written_plans, "provider_responses.parquet")
+    assert "EqualTo(source,currencylayer)" in quotes and "EqualTo(source,coingecko)" in coins
+
+
+def test_a_later_build_opens_only_the_last_days_and_its_checks_take_five_scans(spark, tmp_path, written_plans):
+    raw, keyed = new_raw_table(spark), models.keyed_table(spark, str(tmp_path / "keyed"))
+    raw.create()
+    raw.append(frame(spark, [("desk", day * 86_400, "USD", "EUR", 0.9) for day in range(3)]), "load")
+    models.load_keyed_table(raw.read(), keyed)
+    written_plans.clear()
+    models.build_and_check_models(spark, raw.name, f"{raw.namespace}.staged", keyed)
+    load, checks = written_plans
+    assert re.search(r"PartitionFilters: \[[^]]*rate_day#\d+ >= 1970-01-03", load)
+    assert len(scans_of([checks])) == 5
+
+
+def test_cross_rates_are_not_shuffled_once_they_are_made(spark, awkward_dir, as_if_large):
+    steps = physical_plan(market.cross_rates_via_usd(spark, awkward_dir)).splitlines()
+    topmost = next(step for step in steps if "Join" in step or "Exchange" in step)
+    assert "Join" in topmost and "_tile_row" in topmost

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rateloom.jobs.upkeep import export_by_day
@@ -12,10 +13,12 @@ from rateloom.sources import storage
 from rateloom.sources.database import Database, DatabaseTable, configured_database, embedded_database
 from rateloom.sources.parquet_table import ParquetTable
 from rateloom.sources.raw_table import RawTable
-from rateloom.sources.topics import KafkaTopics
-from tests.support import assert_same_rows, at, frame, rows_of, session_settings
+from rateloom.sources.topics import BATCH_MESSAGES, FolderTopics, KafkaTopics, kafka_records_as_messages
+from rateloom.streaming.ingest import ingest_rates, quarantine_table
+from tests.support import assert_same_rows, at, frame, messages_frame, rows_of, session_settings
 
 SCHEMA = "id INT, text STRING"
+KAFKA_SCHEMA = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"
 
 
 class PowerCut(Exception):
@@ -78,13 +81,21 @@ def test_interrupted_append_is_completed_and_not_repeated(spark, table, monkeypa
     assert_same_rows(table.read(), before + batch)
 
 
-def test_half_written_rebuild_does_not_pass_for_a_table(spark, table, monkeypatch):
+def test_failed_rebuild_leaves_the_old_rows(spark, table):
+    before = rows_of(table.read())
+    with pytest.raises(PySparkException, match="lost task"):
+        table.replace(frame(spark, [(1, "new")], SCHEMA).where(F.raise_error(F.lit("lost task")).isNull()))
+    assert_same_rows(table.read(), before)
+    table.insert_missing(frame(spark, [(1, "new"), (3, "new")], SCHEMA), ["id"])
+    assert_same_rows(table.read(), [*before, (3, "new")])
+
+
+def test_rebuild_that_dies_in_the_swap_is_finished_by_the_next_write(spark, table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(PowerCut):
         die_while_overwriting(patch, spark, table)
         table.replace(frame(spark, [(1, "new")], SCHEMA))
-    assert not table.exists()
-    table.append(frame(spark, [(1, "new")], SCHEMA))
-    assert rows_of(table.read()) == [(1, "new")]
+    table.append(frame(spark, [(2, "newer")], SCHEMA))
+    assert_same_rows(table.read(), [(1, "new"), (2, "newer")])
 
 
 def test_replace_ignores_the_sessions_overwrite_mode(spark, table):
@@ -114,6 +125,16 @@ def test_raw_table_finds_its_loads_again_in_a_new_catalog(spark, tmp_path):
     assert second.read("it's 1/2").count() == 1
 
 
+def test_raw_table_shows_five_columns_and_takes_each_load_once(spark, tmp_path):
+    table = RawTable(spark, storage.unique_name("rate"), location=str(tmp_path))
+    table.create()
+    rows = [("desk", second, "USD", "EUR", 0.9) for second in (-62_135_596_800, 1, 1, 86_400, 10**15, None)]
+    for _ in range(2):
+        table.append(frame(spark, rows), "load")
+        assert_same_rows(spark.sql(f"SELECT * FROM {table.name}"), rows)
+    assert len(list(tmp_path.glob("exchange_rates/rate_day=*/load_id=load"))) == 4
+
+
 def test_database_keeps_values_and_takes_each_load_once(spark, database_table):
     rows = [("desk ", 2**63 - 1, "€" * 40_000, "", 1e-300), (None,) * 5, *[("desk", -(2**63), "usd", "EUR", -0.5)] * 2]
     database_table.create()
@@ -123,6 +144,13 @@ def test_database_keeps_values_and_takes_each_load_once(spark, database_table):
     assert database_table.read().where(F.col("source") == "desk").count() == 3
 
 
+def test_database_gives_back_the_rates_that_it_cannot_hold_as_numbers(spark, database_table):
+    rows = [("desk", 1, "USD", "EUR", rate) for rate in (math.inf, math.inf, -math.inf, 5e-324, None, 0.9)]
+    for _ in range(2):
+        database_table.append(frame(spark, rows), "load")
+    assert_same_rows(database_table.read(), rows)
+
+
 def test_task_that_commits_twice_adds_no_rows_to_the_database(spark, database_table, monkeypatch):
     insert, repeats = Database.insert, iter([2, 1])
     monkeypatch.setattr(Database, "insert", lambda *arguments: [insert(*arguments) for _ in range(next(repeats))])
@@ -158,8 +186,7 @@ def test_database_settings_are_used_and_the_password_is_not_printed(spark):
 
 
 def test_kafka_subscription_passes_its_options_and_renames_the_columns(spark):
-    schema = "topic STRING, offset BIGINT, timestamp TIMESTAMP, value BINARY"
-    record = frame(spark, [("rates", 7, at(1), b"{}")], schema)
+    record = frame(spark, [("rates", 0, 7, at(1), b"{}")], KAFKA_SCHEMA)
     session = MagicMock()
     reader = session.readStream.format.return_value
     reader.options.return_value.load.return_value = record
@@ -170,10 +197,50 @@ def test_kafka_subscription_passes_its_options_and_renames_the_columns(spark):
         "subscribe": "rates",
         "startingOffsets": "latest",
         "minPartitions": "64",
+        "maxOffsetsPerTrigger": str(BATCH_MESSAGES),
     }
     assert rows_of(messages.select("message_id", "topic", "appended_at", "value")) == [(7, "rates", at(1), b"{}")]
 
 
+def test_kafka_reads_several_topics_at_once(spark):
+    session = MagicMock()
+    reader = session.read.format.return_value
+    reader.options.return_value.load.return_value = frame(spark, [("b", 1, 7, at(1), b"{}")], KAFKA_SCHEMA)
+    assert rows_of(KafkaTopics(session, "broker.invalid:9092").read("a", "b")) == [(2**48 + 7, "b", at(1), b"{}")]
+    session.read.format.assert_called_once_with("kafka")
+    assert reader.options.call_args.kwargs == {"kafka.bootstrap.servers": "broker.invalid:9092", "subscribe": "a,b"}
+
+
+def test_kafka_gets_topic_and_value_without_a_key(spark):
+    messages = MagicMock()
+    KafkaTopics(spark, "broker.invalid:9092", {"kafka.acks": "all"}).publish(messages)
+    messages.select.assert_called_once_with("topic", "value")
+    choose_format = messages.select.return_value.write.format
+    choose_format.assert_called_once_with("kafka")
+    set_options = choose_format.return_value.options
+    assert set_options.call_args.kwargs == {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.acks": "all"}
+    set_options.return_value.save.assert_called_once_with()
+
+
+def test_kafka_records_that_differ_only_in_partition_are_all_quarantined(spark, tmp_path):
+    # The broken values are made up for the test.
+    records = frame(spark, [("rates", partition, 7, at(1), b"{%d" % partition) for partition in range(3)], KAFKA_SCHEMA)
+    one_batch = SimpleNamespace(start=lambda handle: handle(kafka_records_as_messages(records), "load"))
+    quarantine = quarantine_table(spark, str(tmp_path / "quarantine"))
+    ingest_rates(one_batch, MagicMock(), quarantine)
+    assert_same_rows(quarantine.read().select("value"), [(b"{0",), (b"{1",), (b"{2",)])
+
+
+def test_a_load_reaches_folder_topics_once_despite_a_crash(spark, tmp_path, monkeypatch):
+    topics, messages = FolderTopics(spark, str(tmp_path)), messages_frame(spark, [b"1", b"2"])
+    with monkeypatch.context() as patch, pytest.raises(PowerCut):
+        patch.setattr(storage.SharedPath, "move_to", MagicMock(side_effect=PowerCut))
+        topics.publish(messages, "load")
+    for _ in range(2):
+        topics.publish(messages, "load")
+    assert_same_rows(topics.read("currency_rates").select("value"), [(b"1",), (b"2",)])
+
+
 def test_scratch_tables_are_discarded_even_after_an_error(spark):
     with pytest.raises(PowerCut), storage.materialized(spark.range(3)) as table:
         files = [storage.SharedPath(spark, name) for name in table.inputFiles()]

@@ -1,25 +1,25 @@
 """Streams give the same result for any batching, and across crashes and restarts."""
 
 from dataclasses import replace
-from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rateloom.jobs.end_to_end import run_live
 from rateloom.jobs.models import keyed_table
 from rateloom.operators.envelopes import describe_messages, parse_messages, to_messages
 from rateloom.operators.providers import all_envelopes
 from rateloom.plans import ingestion_sql, live_sql
+from rateloom.plans.collection import COINS_APART
 from rateloom.plans.workspace import landed_calls, new_raw_table
 from rateloom.schema import MESSAGE_SCHEMA
 from rateloom.sources.landed import SCHEMAS, table_path
-from rateloom.sources.parquet_table import ParquetTable
 from rateloom.sources.topics import FolderTopics
 from rateloom.streaming.alerts import JumpAlerts
 from rateloom.streaming.ingest import ingest_keyed_rates, ingest_rates, quarantine_table
 from rateloom.streaming.market import LatestRates, ProviderDivergence, SlidingStats
 from rateloom.streaming.monitoring import CheckCounts, FeedSessions
-from rateloom.streaming.publishing import EnvelopePublisher
+from rateloom.streaming.publishing import WHEN_COMPLETE, AtDeadline, EnvelopePublisher
 from rateloom.streaming.subscription import Subscription
 from tests import brute_force
 from tests.support import (
@@ -130,6 +130,27 @@ def test_running_stream_picks_up_new_messages(spark, subscription):
         query.stop()
 
 
+def test_a_backlog_of_many_files_is_worked_off_in_several_batches(spark, subscription, tmp_path):
+    for second in (3, 1, 2):
+        send(spark, subscription, second)
+    small_steps, table = replace(subscription, topics=replace(subscription.topics, batch_bytes=1)), new_raw_table(spark)
+    ingest = ingest_rates(small_steps, table)
+    ingest.awaitTermination()
+    assert ingest.lastProgress.batchId == 2
+    assert_same_rows(table.read().select("timestamp"), [(1,), (2,), (3,)])
+    alerts = JumpAlerts(spark, str(tmp_path / "jumps")).start(replace(small_steps, checkpoint=str(tmp_path / "other")))
+    alerts.awaitTermination()
+    assert alerts.lastProgress.batchId == 0
+
+
+def test_keyed_ingest_parses_a_later_batch_once(spark, subscription, tmp_path, written_plans):
+    table = keyed_table(spark, str(tmp_path / "keyed"))
+    for second in (1, 2):
+        send(spark, subscription, second)
+        ingest_keyed_rates(subscription, table).awaitTermination()
+    assert sum("from_json" in plan for plan in written_plans) == table.read().count() == 2
+
+
 def test_two_subscriptions_can_fill_one_table(spark, subscription, tmp_path):
     table = new_raw_table(spark)
     send(spark, subscription, 1)
@@ -161,53 +182,94 @@ def test_untimely_messages_go_to_the_side_output_once(spark, tmp_path):
 
 
 @pytest.fixture
-def land(spark, awkward_dir, tmp_path):
-    """Appends rows to a table of a data folder in ``tmp_path``, which starts with only polls and watchlists."""
+def land(spark, tmp_path):
+    """Appends rows to a table of a data folder in ``tmp_path``, whose tables start empty."""
 
     def append(name, rows):
         frame(spark, rows, SCHEMAS[name]).coalesce(1).write.parquet(table_path(tmp_path, name), mode="append")
 
-    for name in ("polls", "watchlists"):
-        append(name, [tuple(row.values()) for row in records(awkward_dir, name)])
-    for name in CALL_TABLES:
+    for name in ("polls", "watchlists", *CALL_TABLES):
         append(name, [])
     return append
 
 
-def new_publisher(spark, folder):
-    return EnvelopePublisher(spark, str(folder), f"{folder}/topics", f"{folder}/work")
+@pytest.fixture
+def land_responses(land):
+    """Lands (poll, second, base) for polls whose watchlist asks for one quote and, without a base, one coin price."""
+    land("watchlists", [(1, "USD", "USD", "alpha")])
+    land("polls", [(poll_id, 1, at(0)) for poll_id in range(10)])
+
+    def response(poll_id, second, base):
+        # The bodies are made up for the test.
+        quote, coin = f'{{"success":true,"quotes":{{"{base}XAU":{poll_id}}}}}', f'{{"alpha":{{"usd":{poll_id}}}}}'
+        source, body = ("currencylayer", quote) if base else ("coingecko", coin)
+        return poll_id, second % 10**6, source, at(second), base, body, None
+
+    return lambda *calls: land("provider_responses", [response(*call) for call in calls])
+
+
+def new_publisher(spark, folder, closing=WHEN_COMPLETE):
+    topics = FolderTopics(spark, f"{folder}/topics")
+    return EnvelopePublisher(spark, str(folder), topics, f"{folder}/work", COINS_APART, closing)
 
 
 def test_publisher_ends_with_whole_envelopes_despite_scattered_calls_and_a_crash(
     spark, awkward_dir, land, tmp_path, monkeypatch
 ):
-    for part in range(2):
-        for name in CALL_TABLES:
-            land(name, [tuple(row.values()) for row in records(awkward_dir, name)[part::2]])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(ParquetTable, "merge", Mock(side_effect=RuntimeError("power cut")))
-        new_publisher(spark, tmp_path).start(files_per_batch=1).awaitTermination()
-    publisher = new_publisher(spark, tmp_path)
-    assert not publisher.read().isEmpty()
-    publisher.start(files_per_batch=1).awaitTermination()
-    for _ in range(2):
+    def publish_and_die(*arguments):
+        publish(*arguments)
+        raise RuntimeError("power cut")
+
+    for name, parts in (("polls", 1), ("watchlists", 1), *((name, 2) for name in CALL_TABLES)):
+        for part in range(parts):
+            land(name, [tuple(row.values()) for row in records(awkward_dir, name)[part::parts]])
+    publisher, publish = new_publisher(spark, tmp_path), FolderTopics.publish
+    publisher.start(batch_bytes=1).awaitTermination()
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(FolderTopics, "publish", publish_and_die)
         publisher.finish()
-    expected = to_messages(all_envelopes(landed_calls(spark, awkward_dir)), keep=["poll_id"])
-    assert_same_rows(publisher.read().select("poll_id", "value"), expected.select("poll_id", "value"))
-    topic = FolderTopics(spark, f"{tmp_path}/topics").read("currency_rates")
-    assert_same_rows(topic.select("value"), expected.select("value"))
+    for _ in range(2):
+        new_publisher(spark, tmp_path).finish()
+    expected = to_messages(all_envelopes(landed_calls(spark, awkward_dir)), COINS_APART, keep=["poll_id"])
+    assert_same_rows(publisher.read().select(*expected.columns), expected)
+    sent = publisher.topics.read(*COINS_APART.topics)
+    assert sent.count() == sent.select("message_id").distinct().count()
+
+
+def test_a_late_call_sends_one_revision_and_nothing_else_again(spark, land_responses, tmp_path):
+    table = new_raw_table(spark)
+
+    def ingested_after(*calls):
+        land_responses(*calls)
+        run_live(new_publisher(spark, tmp_path), f"{tmp_path}/subscriber", table)
+        return sorted(rows_of(table.read().select("rate", "base_currency")))
 
+    settled = [(1.0, "ALPHA"), (1.0, "USD"), (2.0, "ALPHA"), (2.0, "USD")]
+    assert ingested_after((1, 0, "USD"), (1, 1, None), (2, 2, "USD"), (2, 3, None), (3, 1000, "USD")) == settled
+    assert ingested_after((1, 4, "EUR")) == sorted([*settled, (1.0, "EUR"), (1.0, "USD")])
 
-def test_publisher_holds_a_poll_back_until_it_has_settled(spark, land, tmp_path):
-    def published_after(poll_id, second, base):
-        body = '{"success":true,"quotes":{}}'
-        land("provider_responses", [(poll_id, second, "currencylayer", at(second), base, body, None)])
+
+def test_a_call_from_the_future_releases_no_half_built_poll(spark, land_responses, tmp_path):
+    def published_after(*calls):
+        land_responses(*calls)
         publisher = new_publisher(spark, tmp_path)
         publisher.start().awaitTermination()
-        return sorted(rows_of(describe_messages(publisher.read()).select("poll_id", "n_bases")))
+        return sorted(rows_of(describe_messages(publisher.read()).select("poll_id", "topic")))
+
+    assert published_after((1, 0, "USD"), (2, MARCH_1, "USD"), (2, MARCH_1 + 1, None)) == []
+    assert published_after((1, 1, None)) == [(1, "crypto_rates"), (1, "currency_rates")]
+
+
+def test_a_poll_closes_at_its_deadline_and_not_when_the_job_stops(spark, land_responses, tmp_path):
+    table = new_raw_table(spark)
+
+    def ingested_after(*calls, input_ends=False):
+        land_responses(*calls)
+        publisher = new_publisher(spark, tmp_path, AtDeadline(600))
+        run_live(publisher, f"{tmp_path}/subscriber", table, input_ends=input_ends)
+        return sorted(rows_of(table.read_with_topics().select("timestamp", "topic", "base_currency")))
 
-    assert published_after(1, 0, "USD") == published_after(1, 5, "EUR") == []
-    assert published_after(2, 1000, "USD") == [(1, 2)]
-    files = set((tmp_path / "topics").glob("topic=*/*/*.parquet"))
-    assert published_after(3, 2000, "USD") == [(1, 2), (2, 1)]
-    assert files < set((tmp_path / "topics").glob("topic=*/*/*.parquet"))
+    assert ingested_after((1, 0, "USD"), (2, 600, "USD")) == []
+    first_poll = [(0, "currency_rates", "USD"), (600, "crypto_rates", "ALPHA")]
+    assert ingested_after((1, 600, None), (1, 601, "EUR")) == first_poll
+    assert ingested_after((1, 602, "GBP"), input_ends=True) == [*first_poll, (600, "currency_rates", "USD")]

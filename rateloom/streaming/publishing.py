@@ -3,7 +3,7 @@
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +25,7 @@ _ANSWER_SCHEMA = (
     f"seq INT, rate DOUBLE, quotes MAP<STRING, DOUBLE>, prices {RATES_BY_BASE}"
 )
 _POLL_SCHEMA = "poll_id BIGINT, first_micros BIGINT, last_micros BIGINT"
+_OPEN_POLL_SCHEMA = f"{_POLL_SCHEMA}, complete BOOLEAN"
 _SENT_SCHEMA = "poll_id BIGINT, source STRING, revision INT, digest STRING, message_id BIGINT"
 _OUTBOX_SCHEMA = f"{_SENT_SCHEMA}, topic STRING, value BINARY"
 _MICROS = 1_000_000
@@ -80,7 +81,7 @@ class EnvelopePublisher:
         self._spark, self._data_dir, self._closing = spark, data_dir, closing
         self._checkpoint = f"{work_folder}/checkpoint"
         self._clock, self._sending = (SharedPath(spark, f"{work_folder}/{name}") for name in ("clock", "sending"))
-        self._open_polls = ParquetTable(spark, f"{work_folder}/open_polls", _POLL_SCHEMA)
+        self._open_polls = ParquetTable(spark, f"{work_folder}/open_polls", _OPEN_POLL_SCHEMA)
         self._outbox = ParquetTable(spark, f"{work_folder}/outbox", _OUTBOX_SCHEMA)
         self._sightings, self._answers, self._sent = (
             ParquetTable(spark, f"{work_folder}/{name}", schema, F.expr(_POLL_FOLDER), "polls")
@@ -100,7 +101,7 @@ class EnvelopePublisher:
         """Publish the polls that are still open. Call this when no more calls will land."""
         self._open_polls.recover()
         self._publish(self._open_polls.read())
-        self._open_polls.replace(no_rows(self._spark, _POLL_SCHEMA))
+        self._open_polls.replace(no_rows(self._spark, _OPEN_POLL_SCHEMA))
 
     def read(self) -> DataFrame:
         """The latest revision of each envelope with its ``poll_id``, as held by topics that keep message ids."""
@@ -114,14 +115,14 @@ class EnvelopePublisher:
         micros, is_pair_call = F.unix_micros("fetched_at"), F.isnull("source").alias("is_pair_call")
         times = calls.select("poll_id", is_pair_call, micros.alias("first_micros"), micros.alias("last_micros"))
         with scratch_tables(self._spark) as store:
-            seen = store(_spans(times, "poll_id", "is_pair_call"))
+            seen = store(times.groupBy("poll_id", "is_pair_call").agg(*_span()))
             now = self._advance_clock(seen)
             self._answers.append(_latest_answers(self._in_time(calls, seen)))
             self._open_polls.recover()
-            polls = _spans(self._open_polls.read().unionByName(seen.drop("is_pair_call")), "poll_id")
-            polls = store(self._with_due(polls, now))
-            self._publish(polls.where("due"))
-            self._open_polls.replace(polls.where("NOT due"))
+            known = self._open_polls.read().unionByName(self._with_completeness(seen.drop("is_pair_call")))
+            polls = store(known.groupBy("poll_id").agg(*_span(), F.bool_or("complete").alias("complete")))
+            self._publish(polls.where(self._is_due(now)))
+            self._open_polls.replace(polls.where(~self._is_due(now)))
 
     def _advance_clock(self, seen: DataFrame) -> int:
         """The clock follows the slower of the two streams, and no poll that claims to lie in the future."""
@@ -135,14 +136,20 @@ class EnvelopePublisher:
         if isinstance(self._closing, WhenComplete):
             return calls
         self._sightings.append(seen)
-        begun = _spans(self._sightings.read_beside(seen).join(seen, "poll_id", "semi"), "poll_id")
+        begun = self._sightings.read_beside(seen).join(seen, "poll_id", "semi").groupBy("poll_id").agg(*_span())
         deadline = F.col("first_micros") + self._closing.seconds * _MICROS
         timely = salted_join(calls, begun, ["poll_id"]).where(F.unix_micros("fetched_at") <= deadline)
         return timely.select(*calls.columns)
 
-    def _with_due(self, polls: DataFrame, now: int) -> DataFrame:
+    def _is_due(self, now: int) -> Column:
         if isinstance(self._closing, AtDeadline):
-            return polls.withColumn("due", F.col("first_micros") + self._closing.seconds * _MICROS < now)
+            return F.col("first_micros") + self._closing.seconds * _MICROS < now
+        return F.col("complete") & (F.col("last_micros") + self._closing.settle_seconds * _MICROS <= now)
+
+    def _with_completeness(self, polls: DataFrame) -> DataFrame:
+        """Add whether all of a poll's expected calls have landed, where that matters."""
+        if isinstance(self._closing, AtDeadline):
+            return polls.withColumn("complete", F.lit(False))
         answers = self._answers.read_beside(polls).join(polls, "poll_id", "semi")
         calls = answers.select("poll_id", "source", F.explode("landed")).distinct()
         landed = calls.groupBy("poll_id", "source").count()
@@ -150,8 +157,7 @@ class EnvelopePublisher:
         expected = for_each_poll(planned, expected_calls(self._static("watchlists")))
         has_all = F.every(F.zeroifnull("count") >= F.col("n_expected")).alias("complete")
         progress = expected.join(landed, ["poll_id", "source"], "left").groupBy("poll_id").agg(has_all)
-        settled = F.col("last_micros") + self._closing.settle_seconds * _MICROS <= now
-        return polls.join(progress, "poll_id", "left").withColumn("due", settled & F.col("complete").eqNullSafe(True))
+        return polls.join(progress, "poll_id", "left").fillna({"complete": False})
 
     def _publish(self, due: DataFrame) -> None:
         """Answers are picked by range, which needs no shuffle, and only the finished envelopes by exact id."""
@@ -185,9 +191,8 @@ class EnvelopePublisher:
         return read_table(self._spark, self._data_dir, name)
 
 
-def _spans(times: DataFrame, *keys: str) -> DataFrame:
-    first, last = F.min("first_micros").alias("first_micros"), F.max("last_micros").alias("last_micros")
-    return times.groupBy(*keys).agg(first, last)
+def _span() -> tuple[Column, Column]:
+    return F.min("first_micros").alias("first_micros"), F.max("last_micros").alias("last_micros")
 
 
 def _latest_answers(calls: DataFrame) -> DataFrame:

@@ -34,14 +34,17 @@ def log_values(quotes: DataFrame, unit: str) -> DataFrame:
     def within_tasks(graphs: DataFrame) -> DataFrame:
         return graphs.groupBy("period").applyInArrow(lambda graph: least_squares(graph, unit), _VALUES_SCHEMA)
 
-    return by_group_size(quotes, ["period"], small=within_tasks, large=lambda graphs: _solve_by_joins(graphs, unit))
+    def across_tasks(graphs: DataFrame) -> DataFrame:
+        return checkpoint_result(graphs.sparkSession, lambda: _solve_by_joins(graphs, unit))
+
+    return by_group_size(quotes, ["period"], small=within_tasks, large=across_tasks)
 
 
 def _solve_by_joins(quotes: DataFrame, unit: str) -> DataFrame:
     """Conjugate gradients, preconditioned by degree, with one row of state per day and symbol.
 
     The steps are arranged after Chronopoulos and Gear, so that each needs only one pass over the quotes and one
-    sum per day. Those sums have one row per calendar day, which bounds their broadcast.
+    sum per day.
     """
     arcs = checkpoint(both_ways(quotes))
     connected = hops_by_joins(quotes, unit).where(F.isnotnull("hops"))

@@ -13,7 +13,7 @@ from rateloom.functions.epoch import HOUR, utc_day_of_instant
 from rateloom.operators.load_quality import SKETCH_SCHEMA, daily_sketches
 from rateloom.operators.staging import loaded_between
 from rateloom.sources.parquet_table import ParquetTable
-from rateloom.sources.storage import checkpoint
+from rateloom.sources.storage import materialized
 
 _MAX_FILTER_RANGES = 32
 
@@ -62,4 +62,5 @@ def sketch_table(spark: SparkSession, path: str) -> ParquetTable:
 def refresh_sketches(raw: DataFrame, table: ParquetTable, first_day: date | None = None) -> None:
     """Store the sketches of all load days, or of those from ``first_day`` on; earlier days are not read again."""
     start = None if first_day is None else datetime.combine(first_day, time(), UTC)
-    table.upsert(checkpoint(daily_sketches(loaded_between(raw, start, None))), ["load_day"])
+    with materialized(daily_sketches(loaded_between(raw, start, None))) as sketches:
+        table.upsert(sketches, ["load_day"])

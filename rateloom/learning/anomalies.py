@@ -22,7 +22,7 @@ from rateloom.graphs.valuation import log_values
 from rateloom.operators.quantiles import approximate_quantiles
 from rateloom.operators.skew import salted_join
 from rateloom.schema import PAIR, SERIES, USD
-from rateloom.sources.storage import checkpoint
+from rateloom.sources.storage import checkpoint, checkpoint_result
 
 _CELL = (*SERIES, "hour")
 _EFFECTS = (("base_currency", "hour"), ("target_currency", "hour"), SERIES)
@@ -41,9 +41,7 @@ def score_observations(raw: DataFrame, threshold: float = 15.0) -> DataFrame:
     The score is the observation's log distance from the expected rate in units of its series' usual error, which
     is the distance that three quarters of the series stay within.
     """
-    rates = in_periods(raw, HOUR).withColumnRenamed("period", "hour")
-    joined = salted_join(rates, _expected_log_rates(rates), _CELL).distinct()
-    errors = checkpoint(joined.withColumn("error", F.abs(F.log("rate") - F.col("expected"))))
+    errors = checkpoint_result(raw.sparkSession, lambda: _with_errors(raw))
     score = F.col("error") / F.col("usual_error")
     return salted_join(errors, _usual_errors(errors), SERIES).select(
         "source",
@@ -56,6 +54,12 @@ def score_observations(raw: DataFrame, threshold: float = 15.0) -> DataFrame:
     )
 
 
+def _with_errors(raw: DataFrame) -> DataFrame:
+    rates = in_periods(raw, HOUR).withColumnRenamed("period", "hour")
+    joined = salted_join(rates, _expected_log_rates(rates), _CELL).distinct()
+    return joined.withColumn("error", F.abs(F.log("rate") - F.col("expected")))
+
+
 def _expected_log_rates(rates: DataFrame) -> DataFrame:
     logs = rates.withColumn("log_rate", F.log("rate"))
     cells = checkpoint(logs.groupBy(*_CELL).agg(*approximate_quantiles("log_rate", log_rate=0.5)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rateloom.functions.numbers import midpoint
 from rateloom.operators.skew import by_group_size, group_limit, salted_join
-from rateloom.sources.storage import checkpoint
+from rateloom.sources.storage import checkpoint, checkpoint_result
 
 # An estimate's rank is off by at most one part in this many.
 _SKETCH_ACCURACY = 2000
@@ -94,10 +94,7 @@ class _AcrossTasks:
     def summarize(self, rows: DataFrame, keys: Sequence[str], value: str, distinct_rows: bool = False) -> DataFrame:
         rows = rows.distinct() if distinct_rows else rows
         counts = rows.groupBy(*keys, F.col(value).alias("low")).agg(F.count("*").alias("n_values"))
-        ranges = checkpoint(counts.withColumn("high", F.col("low")))
-        enough = max(group_limit(rows.sparkSession), 2 * _SLICES)
-        while not ranges.groupBy(*keys).count().where(F.col("count") > enough).isEmpty():
-            ranges = checkpoint(self._narrow(ranges, keys))
+        ranges = checkpoint_result(rows.sparkSession, lambda: self._narrow_until_small(counts, keys))
         middle = F.when(F.col("holds_middle"), F.col("low"))
         return (
             self._mark_middle(ranges, keys)
@@ -112,6 +109,13 @@ class _AcrossTasks:
         medians = self.summarize(rows, keys, value).select(*keys, "n_values", F.col("median").alias(name))
         return salted_join(rows, checkpoint(medians), keys)
 
+    def _narrow_until_small(self, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        ranges = checkpoint(counts.withColumn("high", F.col("low")))
+        enough = max(group_limit(counts.sparkSession), 2 * _SLICES)
+        while not ranges.groupBy(*keys).count().where(F.col("count") > enough).isEmpty():
+            ranges = checkpoint(self._narrow(ranges, keys))
+        return ranges
+
     def _narrow(self, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
         shares = [step / _SLICES for step in range(1, _SLICES)]
         cuts = ranges.groupBy(*keys).agg(F.percentile_approx("low", shares, _SKETCH_ACCURACY).alias("cuts"))

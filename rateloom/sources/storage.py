@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one JVM."""
@@ -47,11 +50,22 @@ def checkpoint(rows: DataFrame, folder: str | None = None) -> DataFrame:
     true size instead of an estimate that every join before it has multiplied.
     """
     spark = rows.sparkSession
-    path = f"{folder or shared_folder(spark)}/{unique_name('checkpoint')}"
+    path = f"{folder or _passing_folder.get() or shared_folder(spark)}/{unique_name('checkpoint')}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Checkpoint what a function returns, and discard all checkpoints that it made on the way."""
+    outer, folder = _passing_folder.get() or shared_folder(spark), StagingFolder(spark, shared_folder(spark))
+    token = _passing_folder.set(folder.path)
+    try:
+        return checkpoint(compute(), outer)
+    finally:
+        _passing_folder.reset(token)
+        folder.discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for a few actions. Their lineage stays, so lost blocks are recomputed."""

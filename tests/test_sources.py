@@ -249,6 +249,12 @@ def test_scratch_tables_are_discarded_even_after_an_error(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_only_the_result_of_a_computation_stays_on_shared_storage(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path))
+    result = storage.checkpoint_result(spark, lambda: storage.checkpoint(spark.range(3)).where("id > 0"))
+    assert result.count() == 2 and len(list(tmp_path.iterdir())) == 1
+
+
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     assert storage.scratch_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir") + "/trial_")
 

@@ -40,34 +40,34 @@ class PiiModel:
     labelers: LabelModel
     weights: np.ndarray
 
-    @classmethod
-    def fit(cls, documents: DataFrame, max_training_spans: int = 50_000) -> "PiiModel":
-        """Learn from unlabelled texts.
-
-        The reliabilities rest on every candidate of every text, tallied by kind and votes, which have a fixed number
-        of combinations. The classifier is fitted to at most ``max_training_spans`` distinct candidates, drawn by
-        hash and evenly from those combinations, so that rare evidence is not crowded out.
-        """
-        with scratch_tables(documents.sparkSession) as store:
-            found = documents.select(F.inline(chunkwise(_examples, _EXAMPLES_SCHEMA, F.col("text"))))
-            examples = store(found.groupBy("kind", "votes", "features").agg(F.count("*").alias("n")))
-            strata = store(examples.groupBy("kind", "votes").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")))
-            tallies = strata.select("votes", "n").collect()
-            draw = F.pmod(F.xxhash64("features"), F.lit(1 << 40)) / (1 << 40) * F.col("distinct")
-            voted = examples.where(F.exists("votes", lambda vote: vote != ABSTAIN))
-            drawn = voted.join(F.broadcast(strata), ["kind", "votes"]).where(draw * len(tallies) < max_training_spans)
-            sample = drawn.orderBy(draw, "features").select("votes", "features").take(max_training_spans)
-        labelers = LabelModel.fit(list(LABELERS), tallies)
-        if not sample:
-            return cls(labelers, np.zeros(N_FEATURES, np.float32))
-        votes, features = (np.array(column) for column in zip(*sample, strict=True))
-        return cls(labelers, _train(features, labelers.probabilities(votes)))
-
     def probability(self, candidate: Candidate) -> float:
         """The classifier's probability that a candidate is personal data."""
         return float(sigmoid(self.weights[_features(candidate, _votes(candidate))].sum()))
 
 
+def fit_pii_model(documents: DataFrame, max_training_spans: int = 50_000) -> PiiModel:
+    """Learn from unlabelled texts.
+
+    The reliabilities rest on every candidate of every text, tallied by kind and votes, which have a fixed number
+    of combinations. The classifier is fitted to at most ``max_training_spans`` distinct candidates, drawn by
+    hash and evenly from those combinations, so that rare evidence is not crowded out.
+    """
+    with scratch_tables(documents.sparkSession) as store:
+        found = documents.select(F.inline(chunkwise(_examples, _EXAMPLES_SCHEMA, F.col("text"))))
+        examples = store(found.groupBy("kind", "votes", "features").agg(F.count("*").alias("n")))
+        strata = store(examples.groupBy("kind", "votes").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")))
+        tallies = strata.select("votes", "n").collect()
+        draw = F.pmod(F.xxhash64("features"), F.lit(1 << 40)) / (1 << 40) * F.col("distinct")
+        voted = examples.where(F.exists("votes", lambda vote: vote != ABSTAIN))
+        drawn = voted.join(F.broadcast(strata), ["kind", "votes"]).where(draw * len(tallies) < max_training_spans)
+        sample = drawn.orderBy(draw, "features").select("votes", "features").take(max_training_spans)
+    labelers = LabelModel.fit(list(LABELERS), tallies)
+    if not sample:
+        return PiiModel(labelers, np.zeros(N_FEATURES, np.float32))
+    votes, features = (np.array(column) for column in zip(*sample, strict=True))
+    return PiiModel(labelers, _train(features, labelers.probabilities(votes)))
+
+
 def scan_personal_data(documents: DataFrame, model: PiiModel | None = None, min_probability: float = 0.5) -> DataFrame:
     """Add each text's ``spans`` of personal data, by kind and then start, and ``masked_text`` with ``[KIND]`` for them.
 
@@ -79,7 +79,7 @@ def scan_personal_data(documents: DataFrame, model: PiiModel | None = None, min_
     Null and empty texts have no spans and stay as they are, and an empty table gives an empty result. All input
     columns are kept, except that any with the two added names are replaced.
     """
-    model = model or PiiModel.fit(documents)
+    model = model or fit_pii_model(documents)
 
     def find(text: str) -> list[Span]:
         spans, taken = [], bytearray(len(text))

@@ -1,6 +1,10 @@
-"""The corpora that the tests of the training-data operators share."""
+"""What the tests of the training-data operators share."""
+
+import io
+import pickle
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from rateloom.llm.tables import SCHEMAS, read_corpus
 from tests.llm.support import ODD_DOCUMENTS, with_clashing_columns
@@ -13,3 +17,24 @@ def documents(request, spark):
     if request.param == "sample":
         return read_corpus(spark, request.getfixturevalue("sample_dir"), "documents")
     return with_clashing_columns(frame(spark, ODD_DOCUMENTS if request.param == "odd" else [], SCHEMAS["documents"]))
+
+
+class WithoutTheLibrary(pickle.Unpickler):
+    """Unpickles like an executor on which this library is not installed."""
+
+    def find_class(self, module, name):
+        assert not module.startswith("rateloom"), f"a task would have to import {module}.{name}"
+        return super().find_class(module, name)
+
+
+@pytest.fixture(autouse=True)
+def self_contained_tasks(monkeypatch):
+    """Checks every function that is sent to the executors."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked_dumps(serializer, command):
+        pickled = dumps(serializer, command)
+        WithoutTheLibrary(io.BytesIO(pickled)).load()
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked_dumps)

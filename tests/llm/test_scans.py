@@ -9,7 +9,7 @@ from hashlib import sha256
 import pytest
 
 from rateloom.llm import pii_labelers, plans, secret_scan
-from rateloom.llm.pii import PiiModel, scan_personal_data
+from rateloom.llm.pii import fit_pii_model, scan_personal_data
 from rateloom.llm.secret_scan import scan_secrets
 from rateloom.llm.spans import summarize_spans
 from rateloom.llm.tokens import vocabulary_path
@@ -137,7 +137,7 @@ def mentions(seed, count):
 
 
 def test_the_classifier_is_right_on_held_out_texts(spark):
-    model = PiiModel.fit(texts_frame(spark, [text for text, _ in mentions(1, 3000)]), max_training_spans=1000)
+    model = fit_pii_model(texts_frame(spark, [text for text, _ in mentions(1, 3000)]), max_training_spans=1000)
     texts, expected = zip(*mentions(10_000, 1000), strict=True)
     scanned = scan_personal_data(texts_frame(spark, texts), model).orderBy("doc_id").collect()
     found = [[row.text[span.start : span.end] for span in row.spans] for row in scanned]

@@ -9,7 +9,7 @@ from rateloom.graphs.kernels import RESIDUAL_TOLERANCE, least_squares
 from rateloom.graphs.reach import both_ways, hops_by_joins
 from rateloom.operators.skew import by_group_size, salted_join
 from rateloom.schema import PAIR, USD
-from rateloom.sources.storage import checkpoint, scratch_tables
+from rateloom.sources.storage import checkpoint, checkpoint_result, scratch_tables
 
 _VALUES_SCHEMA = "period BIGINT, symbol STRING, log_value DOUBLE, degree BIGINT"
 _NODE = ["period", "symbol"]

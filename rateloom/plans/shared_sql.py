@@ -64,12 +64,14 @@ hourly_returns AS (
     SELECT {PAIR}, later.hour, ln(later.rate / earlier.rate) AS log_return
     FROM medians later JOIN medians earlier USING ({PAIR}) WHERE later.hour = earlier.hour + 3600)"""
 
-MESSAGE_RATES = f"""fields AS (
-    SELECT message_id, appended_at, field.key, arg_max(field.value, field.id) AS last_copy
-    FROM (SELECT *, try(decode(value)) AS text FROM rate_messages WHERE topic = 'currency_rates'),
-        json_each(CASE WHEN json_valid(text) THEN text::JSON END) field
+MESSAGE_RATES = f"""texts AS (
+    SELECT message_id, appended_at, try(decode(value)) AS text FROM rate_messages WHERE topic = 'currency_rates'),
+fields AS (
+    SELECT message_id, field.key, arg_max(field.value, field.id) AS last_copy
+    FROM texts, json_each(CASE WHEN json_valid(text) THEN text::JSON END) field
     WHERE field.key IN ('source', 'timestamp', 'rates_by_base') GROUP BY ALL),
-documents AS (SELECT message_id, appended_at, json_group_object(key, last_copy) AS document FROM fields GROUP BY ALL),
+objects AS (SELECT message_id, json_group_object(key, last_copy) AS document FROM fields GROUP BY ALL),
+documents AS (SELECT message_id, appended_at, document FROM texts LEFT JOIN objects USING (message_id)),
 bases AS (
     SELECT message_id, base.key AS base_currency, base.value AS targets, base.type
     FROM documents, json_each(document -> 'rates_by_base') base

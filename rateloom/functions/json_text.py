@@ -6,7 +6,7 @@ does count as a number, because that is how the collectors write one.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,17 +40,16 @@ def parse_object(text: Column, data_type: str) -> Column:
     """
     fields = DataType.fromDDL(data_type)
 
-    def checked(frame: Column) -> Column:
-        item = _sole_item(frame)
+    def checked(item: Column, intact: Column) -> Column:
         salvaged = _without_superseded(item, text, fields) if isinstance(fields, StructType) else item
-        return F.when(frame.damaged.isNull(), item).when(is_object(text), salvaged)
+        return F.when(intact, item).when(is_object(text), salvaged)
 
-    return let(_parse_framed(text, data_type), checked)
+    return _parse_framed(text, data_type, checked)
 
 
 def is_object(text: Column) -> Column:
     """Whether text is exactly one complete JSON object; never null."""
-    return let(_parse_framed(text, "STRUCT<>"), lambda frame: frame.damaged.isNull() & _sole_item(frame).isNotNull())
+    return _parse_framed(text, "STRUCT<>", lambda item, intact: intact & item.isNotNull())
 
 
 def mask_quoted_non_finite(text: Column) -> Column:
@@ -107,11 +106,11 @@ def _without_superseded(item: Column, text: Column, fields: StructType) -> Colum
     return let(_marked_values(text, [field.name for field in typed]), cleared) if typed else item
 
 
-def _parse_framed(text: Column, data_type: str) -> Column:
-    """Parse text as the first of two entries of an outer object; ``closed`` says whether it ended where it should.
+def _parse_framed(text: Column, data_type: str, use: Callable[[Column, Column], Column]) -> Column:
+    """Pass ``use`` the parsed text, null unless it ends where it should, and whether all of it fitted the type.
 
-    Both entries are named by a hash of the text, which the text cannot hold. So it can neither close the outer
-    object early nor open another in its place.
+    The text is parsed as the first of two entries of an outer object. Both are named by a hash of the text, which
+    the text cannot hold. So it can neither close the outer object early nor open another in its place.
     """
 
     def parse(valid: Column) -> Column:
@@ -119,7 +118,7 @@ def _parse_framed(text: Column, data_type: str) -> Column:
         framed = F.concat(F.lit('{"items":{"'), seal, F.lit('":'), valid, F.lit(',"'), seal, F.lit('":null}}'))
         schema = f"items MAP<STRING, {data_type}>, damaged STRING"
         parsed = F.from_json(F.when(~_has_foreign_infinity(valid), framed), schema, _OPTIONS)
-        return let(parsed, lambda frame: frame.withField("closed", F.map_keys(frame["items"]) == F.array(seal, seal)))
+        return let(parsed, lambda frame: use(_sealed_item(frame["items"], seal), frame.damaged.isNull()))
 
     return let(F.try_validate_utf8(text), parse)
 
@@ -131,8 +130,8 @@ def _has_foreign_infinity(text: Column) -> Column:
     return short | signed
 
 
-def _sole_item(frame: Column) -> Column:
-    return F.when(frame.closed, F.get(F.map_values(frame["items"]), 0))
+def _sealed_item(entries: Column, seal: Column) -> Column:
+    return F.when(F.map_keys(entries) == F.array_repeat(seal, 2), F.get(F.map_values(entries), 0))
 
 
 def _type_of_marked(value: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     The fields come out of a generator because the optimizer would otherwise copy the parser into every filter on
     them. This way each message is parsed once.
     """
-    return messages.select("*", F.inline_outer(F.array(parse_envelope("value"))))
+    return messages.select("*", F.inline_outer(F.array(_envelope_in_value())))
 
 
 def flatten_envelopes(envelopes: DataFrame, keep: Sequence[str] = (), keep_empty: bool = False) -> DataFrame:
@@ -93,3 +94,9 @@ def describe_messages(messages: DataFrame) -> DataFrame:
             "value": message_text("value"),
         }
     )
+
+
+@cache
+def _envelope_in_value() -> Column:
+    """Building the parser's expression takes longer than parsing a small batch, so it is built once."""
+    return parse_envelope("value")

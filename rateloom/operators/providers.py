@@ -8,6 +8,7 @@ row is the envelope itself.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,17 +40,14 @@ class LandedCalls:
 
 def assess_quote_responses(responses: DataFrame) -> DataFrame:
     """The pair-quote responses with their ``quotes`` and the ``reason`` for rejecting them, null if there is none."""
-    body = F.col("body")
-    parsed = responses.where(F.col("source") == QUOTE_PROVIDER).select(
-        "*", F.inline_outer(F.array(parse_object(mask_quoted_non_finite(body), QUOTE_BODY)))
-    )
+    parsed = responses.where(F.col("source") == QUOTE_PROVIDER).select("*", F.inline_outer(F.array(_body(QUOTE_BODY))))
     succeeded = F.col("success").eqNullSafe(True)
     reason = (
         F.when(F.isnotnull("error"), "call_error")
         .when(succeeded & F.isnotnull("quotes"), None)
-        .when(~is_object(body), "malformed")
+        .when(~_body_is_object(), "malformed")
         .when(~succeeded, "unsuccessful")
-        .when(parse_object(body, "STRUCT<quotes: STRUCT<>>").quotes.isNull(), "no_quotes")
+        .when(_body("STRUCT<quotes: STRUCT<>>").quotes.isNull(), "no_quotes")
         .otherwise("bad_price")
     )
     return parsed.withColumn("reason", reason)
@@ -60,14 +58,12 @@ def assess_coin_responses(responses: DataFrame) -> DataFrame:
 
     This provider has no success flag; its refusals are recognized by holding something other than prices.
     """
-    body = F.col("body")
-    parsed = responses.where(F.col("source") == COIN_PROVIDER).withColumn(
-        "prices", F.explode_outer(F.array(parse_object(mask_quoted_non_finite(body), COIN_BODY)))
-    )
+    coin_responses = responses.where(F.col("source") == COIN_PROVIDER)
+    parsed = coin_responses.withColumn("prices", F.explode_outer(F.array(_body(COIN_BODY))))
     reason = (
         F.when(F.isnotnull("error"), "call_error")
         .when(F.forall(F.map_values("prices"), F.isnotnull), None)
-        .when(~is_object(body), "malformed")
+        .when(~_body_is_object(), "malformed")
         .otherwise("bad_price")
     )
     return parsed.withColumn("reason", reason)
@@ -85,12 +81,8 @@ def assess_responses(responses: DataFrame) -> DataFrame:
     ``error_code`` and ``error_text`` are the provider's own for a refusal; a failed call has its error as text.
     """
     assessed = assess_quote_responses(responses).unionByName(assess_coin_responses(responses), allowMissingColumns=True)
-    refused, body = ~F.col("reason").isin("call_error", "malformed"), F.col("body")
-    return assessed.select(
-        *("poll_id", "source", "seq", "fetched_at", "base_currency", "quotes", "prices", "reason"),
-        F.when(refused, first_integer(body, _ERROR_CODE_PATHS)).alias("error_code"),
-        F.when(refused, first_string(body, _ERROR_TEXT_PATHS)).otherwise(F.col("error")).alias("error_text"),
-    )
+    kept = "poll_id", "source", "seq", "fetched_at", "base_currency", "quotes", "prices", "reason"
+    return assessed.select(*kept, *_error_details())
 
 
 def with_pair_calls(assessed_responses: DataFrame, pair_calls: DataFrame) -> DataFrame:
@@ -135,6 +127,26 @@ def envelopes_of(assessed: DataFrame, polls: DataFrame, watchlists: DataFrame) -
     return _quote_envelopes(quotes).union(_pair_envelopes(pairs, polls, watchlists)).union(_coin_envelopes(coins))
 
 
+@cache
+def _body(data_type: str) -> Column:
+    """The parsed body. Like the next two, this expression takes longer to build than to run on a small batch."""
+    return parse_object(mask_quoted_non_finite(F.col("body")), data_type)
+
+
+@cache
+def _body_is_object() -> Column:
+    return is_object(F.col("body"))
+
+
+@cache
+def _error_details() -> tuple[Column, Column]:
+    refused, body = ~F.col("reason").isin("call_error", "malformed"), F.col("body")
+    return (
+        F.when(refused, first_integer(body, _ERROR_CODE_PATHS)).alias("error_code"),
+        F.when(refused, first_string(body, _ERROR_TEXT_PATHS)).otherwise(F.col("error")).alias("error_text"),
+    )
+
+
 def _quote_envelopes(assessed: DataFrame, prefix_only: bool = False) -> DataFrame:
     base = F.col("base_currency")
 

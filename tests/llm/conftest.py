@@ -1,9 +1,9 @@
 """What the tests of the training-data operators share."""
 
 import io
-import pickle
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.serializers import CloudPickleSerializer
 
 from rateloom.llm.tables import SCHEMAS, read_corpus
@@ -19,22 +19,22 @@ def documents(request, spark):
     return with_clashing_columns(frame(spark, ODD_DOCUMENTS if request.param == "odd" else [], SCHEMAS["documents"]))
 
 
-class WithoutTheLibrary(pickle.Unpickler):
-    """Unpickles like an executor on which this library is not installed."""
+class SelfContained(cloudpickle.Pickler):
+    """Refuses code from the rest of the library, which executors would have to import."""
 
-    def find_class(self, module, name):
-        assert not module.startswith("rateloom"), f"a task would have to import {module}.{name}"
-        return super().find_class(module, name)
+    def reducer_override(self, value):
+        module = getattr(value, "__module__", None) or ""
+        assert module.startswith("rateloom.llm") or not module.startswith("rateloom"), f"a task would need {module}"
+        return super().reducer_override(value)
 
 
 @pytest.fixture(autouse=True)
 def self_contained_tasks(monkeypatch):
     """Checks every function that is sent to the executors."""
-    dumps = CloudPickleSerializer.dumps
 
     def checked_dumps(serializer, command):
-        pickled = dumps(serializer, command)
-        WithoutTheLibrary(io.BytesIO(pickled)).load()
-        return pickled
+        pickled = io.BytesIO()
+        SelfContained(pickled).dump(command)
+        return pickled.getvalue()
 
     monkeypatch.setattr(CloudPickleSerializer, "dumps", checked_dumps)

@@ -73,8 +73,10 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     Of rows that agree in id, source and text, one stands for all their copies.
     """
     key, copies = unique_name("fingerprint"), unique_name("copies")
-    wanted = plan.groupBy(F.col("fingerprint").alias(key)).agg(F.sum("copies").alias(copies)).where(F.col(copies) > 0)
-    distinct = documents.withColumn(key, _fingerprint()).dropDuplicates([key])
+    # As text both keys have the very same type, so the join reuses the shuffle that finds the repeats.
+    taken = plan.where("copies > 0").groupBy(F.col("fingerprint").cast("string").alias(key))
+    wanted = taken.agg(F.sum("copies").alias(copies))
+    distinct = documents.withColumn(key, _fingerprint().cast("string")).dropDuplicates([key])
     repeated = distinct.join(wanted, key).withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
     return repeated.drop(key, copies)
 

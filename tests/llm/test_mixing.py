@@ -11,7 +11,7 @@ import pytest
 from rateloom.llm import plans
 from rateloom.llm.mixing import apply_mix, cyclic_weights, plan_mix, round_pairwise
 from tests.llm.support import words
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 SCHEMA = "doc_id BIGINT, source STRING, text STRING"
 
@@ -57,6 +57,12 @@ def test_a_hot_source_full_of_repeats_climbs_a_deep_tree_alike_under_any_partiti
     assert_same_rows(first.drop("fingerprint"), second.drop("fingerprint"))
 
 
+def test_applying_a_mix_shuffles_the_texts_and_the_plan_once_each(spark, as_if_large):
+    documents = frame(spark, [(1, "a", "one"), (2, "b", "two")], SCHEMA)
+    mixed = apply_mix(documents, plan_mix(documents, cyclic_weights(documents, [1])))
+    assert physical_plan(mixed).count("Exchange") == 2
+
+
 def test_pairwise_rounding_keeps_every_expectation_and_the_total():
     fractions, sizes, chance = [0.2, 0.5, 0.9, 0.0, 0.35, 0.6], [10, 3, 7, 5, 1, 20], random.Random(1)
     draws = np.array([round_pairwise(fractions, sizes, chance) for _ in range(20_000)])

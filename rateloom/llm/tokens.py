@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from rateloom.llm.arrays import binary_array, flat_bytes
+from rateloom.llm.arrays import as_list, binary_array, flat_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_VOCABULARY_BYTES = 64 << 20
@@ -78,7 +78,7 @@ class TextEncoder:
         cuts[text_offsets] = True
         cuts = np.flatnonzero(cuts)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        encoded = pa.array(self._encode(as_list(words.dictionary)), pa.large_binary())
         ids, offsets = flat_bytes(encoded.take(words.indices))
         return np.split(ids.view(np.uint32), offsets[np.searchsorted(cuts, text_offsets[1:-1])] // 4)
 

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rateloom.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, run_sums, slices_of
+from rateloom.llm.arrays import as_list, binary_array, flat_bytes, offsets_of, ranges, run_sums, slices_of
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -58,7 +58,7 @@ class Words:
 
     def window_hashes(self, width: int, n_windows: np.ndarray) -> np.ndarray:
         """64-bit hashes of each text's first windows of ``width`` words. A window stops where its text ends."""
-        known = np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary.to_pylist()), np.uint64)
+        known = np.fromiter(map(xxhash.xxh3_64_intdigest, as_list(self.vocabulary)), np.uint64)
         gaps = np.arange(len(self.offsets)) * width
         spaced = np.zeros(len(self.codes) + gaps[-1] + width, np.uint64)
         spaced[np.arange(len(self.codes)) + gaps[self.text_numbers]] = known[self.codes]

@@ -13,7 +13,7 @@ from rateloom.learning.evaluation import Evaluation, evaluate
 from rateloom.operators.skew import salted_join
 from rateloom.operators.timeline import with_trailing
 from rateloom.schema import PAIR
-from rateloom.sources.storage import checkpoint
+from rateloom.sources.storage import checkpoint, scratch_tables
 
 # The provider's recent record is counted in ticks of a tenth of a second, because a whole poll takes about one.
 _TICK_MICROS = 100_000
@@ -31,20 +31,22 @@ def predict_failures(pair_calls: DataFrame, train_until: datetime) -> Evaluation
     ones need no dictionary. The baseline is the training failure share, and the error is the mean squared one.
     """
     failed = (F.isnotnull("error") | F.isnull("rate")).alias("failed")
-    calls = checkpoint(pair_calls.select("poll_id", "seq", "fetched_at", *PAIR, failed).distinct())
     in_training, label = F.col("fetched_at") < train_until, F.col("failed").cast("double")
-    share = calls.where(in_training).agg(F.avg(label)).first()[0]
-    baseline = 0.5 if share is None else share
-    if share in (None, 0, 1):
-        predicted = calls.withColumn("probability", F.lit(baseline))
-    else:
-        hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
-        examples = hasher.transform(checkpoint(_with_features(calls, share))).withColumn("label", label)
-        model = LogisticRegression(regParam=0.005, tol=1e-4).fit(examples.where(in_training))
-        predicted = model.transform(examples).withColumn("probability", vector_to_array("probability")[1])
+    with scratch_tables(pair_calls.sparkSession) as store:
+        calls = store(pair_calls.select("poll_id", "seq", "fetched_at", *PAIR, failed).distinct())
+        share = calls.where(in_training).agg(F.avg(label)).first()[0]
+        baseline = 0.5 if share is None else share
+        if share in (None, 0, 1):
+            predicted = calls.withColumn("probability", F.lit(baseline))
+        else:
+            hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
+            examples = hasher.transform(store(_with_features(calls, share))).withColumn("label", label)
+            model = LogisticRegression(regParam=0.005, tol=1e-4).fit(examples.where(in_training))
+            predicted = model.transform(examples).withColumn("probability", vector_to_array("probability")[1])
+        later = checkpoint(predicted.where(~in_training).select("poll_id", "seq", "failed", "probability"))
     return evaluate(
         "Mean squared error of failure probabilities",
-        predicted.where(~in_training).select("poll_id", "seq", "failed", "probability"),
+        later,
         model_loss=(F.col("probability") - label) ** 2,
         baseline_loss=(label - baseline) ** 2,
     )

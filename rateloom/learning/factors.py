@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rateloom.analytics.observations import hourly_returns
 from rateloom.schema import USD
-from rateloom.sources.storage import checkpoint, no_rows
+from rateloom.sources.storage import no_rows, scratch_tables
 
 FACTOR_SCHEMA = "component INT, target_currency STRING, loading DOUBLE, variance_share DOUBLE"
 
@@ -32,19 +32,20 @@ def return_factors(raw: DataFrame, base: str = USD, components: int = 3, max_ret
     """
     spark = raw.sparkSession
     returns = hourly_returns(raw.where(F.col("base_currency") == base))
-    returns = checkpoint(returns.where(F.abs("log_return") <= max_return))
-    targets = sorted(target for (target,) in returns.select("target_currency").distinct().take(MAX_TARGETS + 1))
-    if len(targets) > MAX_TARGETS:
-        raise ValueError(f"{base} is quoted against more than {MAX_TARGETS} symbols, too many for one decomposition.")
-    if not targets:
-        return no_rows(spark, FACTOR_SCHEMA)
-    hours = checkpoint(_hourly_vectors(returns, targets))
-    centring = StandardScaler(inputCol="returns", outputCol="centred", withMean=True, withStd=False).fit(hours)
-    total_squares = float(np.sum(centring.std.toArray() ** 2)) * (hours.count() - 1)
-    if total_squares == 0:
-        return no_rows(spark, FACTOR_SCHEMA)
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(centring.transform(hours).select("centred")))
-    decomposition = matrix.computeSVD(len(targets) if len(targets) <= _FEW_TARGETS else components)
+    with scratch_tables(spark) as store:
+        returns = store(returns.where(F.abs("log_return") <= max_return))
+        targets = sorted(target for (target,) in returns.select("target_currency").distinct().take(MAX_TARGETS + 1))
+        if len(targets) > MAX_TARGETS:
+            raise ValueError(f"{base} is quoted against over {MAX_TARGETS} symbols, too many for one decomposition.")
+        if not targets:
+            return no_rows(spark, FACTOR_SCHEMA)
+        hours = store(_hourly_vectors(returns, targets))
+        centring = StandardScaler(inputCol="returns", outputCol="centred", withMean=True, withStd=False).fit(hours)
+        total_squares = float(np.sum(centring.std.toArray() ** 2)) * (hours.count() - 1)
+        if total_squares == 0:
+            return no_rows(spark, FACTOR_SCHEMA)
+        matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(centring.transform(hours).select("centred")))
+        decomposition = matrix.computeSVD(len(targets) if len(targets) <= _FEW_TARGETS else components)
     shares = decomposition.s.toArray()[:components] ** 2 / total_squares
     axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in decomposition.V.toArray().T[:components]]
     loadings = [

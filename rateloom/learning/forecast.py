@@ -15,7 +15,7 @@ from rateloom.learning.evaluation import Evaluation, evaluate
 from rateloom.operators.skew import salted_join
 from rateloom.operators.timeline import with_trailing
 from rateloom.schema import PAIR
-from rateloom.sources.storage import checkpoint
+from rateloom.sources.storage import checkpoint, scratch_tables
 
 # Added to a move before taking its logarithm, because pegged pairs do not move at all.
 _FLOOR = 1e-6
@@ -28,26 +28,23 @@ def forecast_moves(raw: DataFrame, train_until: datetime) -> Evaluation:
     the pair and its base moved over the past week and hours, the time of day and the weekend. Only earlier hours
     enter a prediction. The baseline is the median training move, and the error is the mean absolute one.
     """
-    moves = checkpoint(
-        hourly_returns(raw)
-        .withColumns({"hour_start": F.timestamp_seconds("hour"), "actual_move": F.abs("log_return")})
-        .withColumn("size", F.log(F.col("actual_move") + _FLOOR))
-    )
     in_training = F.col("hour_start") < train_until
-    statistics = F.avg("size"), F.percentile_approx("actual_move", 0.5)
-    usual_size, median_move = moves.where(in_training).agg(*statistics).first()
-    if usual_size is None:
-        predicted, median_move = moves.withColumn("predicted_move", F.lit(0.0)), 0.0
-    else:
-        examples = _with_features(moves, usual_size)
-        model = LinearRegression(labelCol="size", solver="normal", regParam=1e-3).fit(examples.where(in_training))
-        fitted = model.transform(examples)
-        move = F.exp(F.col("prediction") + _median_residual(fitted.where(in_training))) - _FLOOR
-        finite_move = F.least(F.greatest(move, F.lit(0.0)), F.lit(sys.float_info.max))
-        predicted = fitted.withColumn("predicted_move", finite_move)
+    with scratch_tables(raw.sparkSession) as store:
+        moves = store(
+            hourly_returns(raw)
+            .withColumns({"hour_start": F.timestamp_seconds("hour"), "actual_move": F.abs("log_return")})
+            .withColumn("size", F.log(F.col("actual_move") + _FLOOR))
+        )
+        statistics = F.avg("size"), F.percentile_approx("actual_move", 0.5)
+        usual_size, median_move = moves.where(in_training).agg(*statistics).first()
+        if usual_size is None:
+            predicted, median_move = moves.withColumn("predicted_move", F.lit(0.0)), 0.0
+        else:
+            predicted = _with_predicted_move(store(_with_features(moves, usual_size)), in_training)
+        later = checkpoint(predicted.where(~in_training).select(*PAIR, "hour_start", "actual_move", "predicted_move"))
     return evaluate(
         "Mean absolute error of hourly moves",
-        predicted.where(~in_training).select(*PAIR, "hour_start", "actual_move", "predicted_move"),
+        later,
         model_loss=F.abs(F.col("actual_move") - F.col("predicted_move")),
         baseline_loss=F.abs(F.col("actual_move") - median_move),
     )
@@ -84,8 +81,15 @@ def _with_features(moves: DataFrame, usual_size: float) -> DataFrame:
         "weekend": weekend,
         "weekend_level": weekend * pair_level,
     }
-    described = checkpoint(histories.withColumns(features).select(*moves.columns, *features))
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(described)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    return assembler.transform(histories.withColumns(features)).select(*moves.columns, "features")
+
+
+def _with_predicted_move(examples: DataFrame, in_training: Column) -> DataFrame:
+    model = LinearRegression(labelCol="size", solver="normal", regParam=1e-3).fit(examples.where(in_training))
+    fitted = model.transform(examples)
+    move = F.exp(F.col("prediction") + _median_residual(fitted.where(in_training))) - _FLOOR
+    return fitted.withColumn("predicted_move", F.least(F.greatest(move, F.lit(0.0)), F.lit(sys.float_info.max)))
 
 
 def _median_residual(fitted: DataFrame) -> float:

@@ -9,7 +9,7 @@ from rateloom.analytics.observations import hourly_returns
 from rateloom.analytics.risk import MIN_DEVIATION
 from rateloom.operators.quantiles import Medians, with_exact_medians
 from rateloom.schema import PAIR, USD
-from rateloom.sources.storage import checkpoint
+from rateloom.sources.storage import checkpoint, checkpoint_result
 
 # An hour counts as flat if its return is smaller than this.
 _FLAT_RETURN = 1e-9
@@ -47,8 +47,11 @@ def behavior_clusters(raw: DataFrame, clusters: int = 4, min_returns: int = 3, s
             )
         )
 
-    moves = checkpoint(hourly_returns(raw).select(*PAIR, F.abs("log_return").alias("move")))
-    profiles = checkpoint(with_exact_medians(moves, PAIR, profile).where(F.col("n_returns") >= min_returns))
+    def profile_all() -> DataFrame:
+        moves = checkpoint(hourly_returns(raw).select(*PAIR, F.abs("log_return").alias("move")))
+        return with_exact_medians(moves, PAIR, profile).where(F.col("n_returns") >= min_returns)
+
+    profiles = checkpoint_result(raw.sparkSession, profile_all)
     features = {"move_score": F.log(F.col("typical_move") + 1e-6), "flat_score": F.col("flat_share")}
     moments = profiles.agg(*(F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in features.values())).first()
     scores = {

@@ -2,6 +2,7 @@
 
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from rateloom.learning.structure import behavior_clusters, pair_betas
 from rateloom.plans import fitted
 from rateloom.plans.shared_sql import HOURLY_RETURNS, OBSERVATIONS, PAIR, instant
 from rateloom.sources.landed import read_raw_rates, read_table
+from rateloom.sources.storage import shared_folder
 from tests.support import MARCH_1, MARCH_8, assert_same_rows, at, frame, rows_of, run_sql
 
 
@@ -23,6 +25,22 @@ def steady_rates(spark, growth=1.0):
     return frame(spark, [("desk", MARCH_8 + hour * 3600, "USD", "EUR", growth**hour) for hour in range(-5, 5)])
 
 
+@pytest.mark.parametrize(
+    ("plan", "n_tables"),
+    [
+        (fitted.forecast_hourly_moves, 1),
+        (fitted.predict_call_failures, 1),
+        (fitted.cluster_pairs_by_behavior, 1),
+        (fitted.currency_return_factors, 0),
+    ],
+)
+def test_a_model_leaves_only_the_table_that_its_result_reads(spark, sample_dir, plan, n_tables):
+    shared = Path(shared_folder(spark))
+    before = set(shared.rglob("checkpoint_*"))
+    assert plan(spark, sample_dir).collect()
+    assert len(set(shared.rglob("checkpoint_*")) - before) == n_tables
+
+
 def test_forecast_beats_the_median_on_later_days(spark, sample_dir):
     forecast = forecast_moves(read_raw_rates(spark, sample_dir), at(MARCH_8))
     rows = rows_of(forecast.predictions)

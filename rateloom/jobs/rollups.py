@@ -17,6 +17,9 @@ from rateloom.sources.storage import materialized
 
 _MAX_FILTER_RANGES = 32
 
+# Beyond so many touched periods, longer periods are listed instead.
+MAX_LISTED_PERIODS = 10_000
+
 
 def candle_table(spark: SparkSession, path: str) -> ParquetTable:
     """The hourly candles, in one folder per UTC day."""
@@ -27,13 +30,12 @@ def refresh_candles(raw: DataFrame, table: ParquetTable, loaded_since: datetime
     """Build the candle table, or revise the hours to which the rows loaded since some moment belong.
 
     A late row may be a copy of one that a candle has already counted, so those hours are computed anew from the
-    raw table. Only the list of hours is collected, to make a time filter that the Parquet reader can use.
+    raw table. Only a bounded list of periods is collected, to make a time filter that the Parquet reader can use.
     """
     if loaded_since is None or not table.exists():
         table.replace(hourly_candles(raw))
         return
-    touched = in_periods(loaded_between(raw, loaded_since, None), HOUR).select("period").distinct()
-    ranges = covering_ranges([hour for (hour,) in touched.collect()], HOUR, _MAX_FILTER_RANGES)
+    ranges = _touched_ranges(loaded_between(raw, loaded_since, None))
 
     def revised(seconds: Column) -> Column:
         return reduce(or_, (seconds.between(start, end - 1) for start, end in ranges))
@@ -43,6 +45,16 @@ def refresh_candles(raw: DataFrame, table: ParquetTable, loaded_since: datetime
         table.merge(candles, lambda stored, new: stored.where(~revised(F.unix_seconds("hour_start"))).unionByName(new))
 
 
+def _touched_ranges(rows: DataFrame) -> list[tuple[int, int]]:
+    """A few ranges of whole hours that cover all rows, however widely bad clocks have scattered them."""
+    span = HOUR
+    while True:
+        starts = in_periods(rows, span).select("period").distinct().orderBy("period").take(MAX_LISTED_PERIODS + 1)
+        if len(starts) <= MAX_LISTED_PERIODS:
+            return covering_ranges([start for (start,) in starts], span, _MAX_FILTER_RANGES)
+        span *= 24
+
+
 def covering_ranges(starts: list[int], span: int, max_ranges: int) -> list[tuple[int, int]]:
     """At most ``max_ranges`` half-open ranges that cover all given periods and leave out the widest gaps."""
     starts = sorted(starts)

@@ -189,6 +189,16 @@ def test_compacting_again_leaves_the_same_content(spark, tmp_path):
         assert_same_rows(compacted, [(1, at(20), 2), (None, at(5), 1)])
 
 
+def test_late_rows_in_more_hours_than_can_be_listed_all_reach_their_candles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rollups, "MAX_LISTED_PERIODS", 3)
+    early = [(10, 1.0, 10), (DAY, 3.0, DAY)]
+    everything = loaded_rates(spark, *early, *((day * DAY + 5, 2.0, 2 * DAY) for day in range(0, 60, 7)))
+    table = rollups.candle_table(spark, str(tmp_path / "candles"))
+    rollups.refresh_candles(loaded_rates(spark, *early), table)
+    rollups.refresh_candles(everything, table, loaded_since=at(2 * DAY))
+    assert_same_rows(table.read(), hourly_candles(everything))
+
+
 def test_late_rows_and_late_copies_revise_only_their_candles(spark, tmp_path):
     early = [(10, 1.0, 10), (7200, 2.0, 7200), (DAY, 3.0, DAY)]
     everything = loaded_rates(spark, *early, (10, 1.0, 2 * DAY), (5, 0.5, 2 * DAY), (2 * DAY, 4.0, 2 * DAY))

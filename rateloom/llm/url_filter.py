@@ -1,6 +1,7 @@
 """Judging URLs by listed rules and by association rules mined from labelled URLs, without Python in any task."""
 
 from collections.abc import Sequence
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -8,12 +9,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rateloom.llm.spreading import Store
 from rateloom.operators.skew import salted_join, shuffle_width
 from rateloom.sources.storage import checkpoint, no_rows, scratch_tables, unique_name
 
 ALLOW, BLOCK = "allow", "block"
-MINED_RULE_SCHEMA = "tokens ARRAY<STRING>, verdict STRING, confidence DOUBLE, support DOUBLE, anchor STRING"
 
+_COUNTED_RULE_SCHEMA = "tokens ARRAY<STRING>, verdict STRING, confidence DOUBLE, n_right BIGINT"
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 
@@ -62,39 +64,41 @@ def mine_rules(
     min_confidence: float = 0.9,
     min_support: float = 0.002,
     min_urls: int = 10,
-    max_basket_tokens: int = 10,
+    max_rule_tokens: int = 4,
+    tree_tokens: int = 10,
 ) -> DataFrame:
     """Mine the token combinations that predict the ``verdict`` of a ``url``, with FP-growth.
 
-    A rule has sorted ``tokens``, a ``verdict``, its ``confidence`` and ``support``, and its rarest token as ``anchor``.
-    It must be right for ``min_confidence`` of the URLs that it fits, and for ``min_support`` of all URLs and at least
-    ``min_urls``. It is dropped if leaving out one token does as well.
+    A rule has up to ``max_rule_tokens`` sorted ``tokens``, a ``verdict``, its ``confidence`` and ``support``, and its
+    rarest token as ``anchor``. It must be right for ``min_confidence`` of the URLs that it fits, and for
+    ``min_support`` of all URLs and at least ``min_urls``. It is dropped if some of its tokens alone do as well.
 
-    A basket with n tokens has 2 ** n combinations, so a URL is mined by its ``max_basket_tokens`` frequent tokens
-    that say most about the verdict. Repeated rows count once, and rows without one of the two verdicts not at all.
+    Every token of every URL counts. FP-growth lists all 2 ** n combinations of n shared tokens, so URLs with more
+    than ``tree_tokens`` frequent tokens stay out of its trees, and the combinations that they hold are counted by
+    joins instead. That limit shapes the work and never the result.
+
+    Repeated rows count once, and rows without one of the two verdicts not at all. A null or empty URL has no tokens.
+    Other columns are ignored, and an empty table gives no rules.
     """
-    spark = labelled.sparkSession
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict").distinct()
-    with scratch_tables(spark) as store:
-        urls = store(known.select("url", "verdict", url_tokens(F.col("url")).alias("tokens")))
-        blocked = (F.col("verdict") == BLOCK).cast("int")
-        n_urls, blocked_share = urls.agg(F.count("*"), F.avg(blocked)).first()
+    with scratch_tables(labelled.sparkSession) as store:
+        urls = store(known.select(F.sha2("url", 256).alias("key"), "verdict", url_tokens(F.col("url")).alias("held")))
+        n_urls = urls.count()
         needed = max(min_urls, min_support * n_urls, 1)
-        if needed > n_urls:
-            return no_rows(spark, MINED_RULE_SCHEMA)
-        postings = urls.select("url", "verdict", F.explode_outer("tokens").alias("token"))
-        surprise = F.abs(F.sum(blocked) - F.count("*") * blocked_share) / F.sqrt(F.count("*"))
-        counted = postings.groupBy("token").agg(F.count("token").alias("n"), surprise.alias("surprise"))
-        frequent = store(counted.where(F.col("n") >= needed))
-        baskets = store(_baskets(postings, frequent, max_basket_tokens))
-        miner = FPGrowth(
-            minSupport=(needed - 1e-6) / n_urls, minConfidence=min_confidence, numPartitions=shuffle_width(spark)
-        )
-        mined = miner.fit(baskets).associationRules.select(
-            F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence", "support"
-        )
-        rules = store(mined.where(F.col("verdict").isin(ALLOW, BLOCK)))
-        return checkpoint(_anchored(_without_redundant(rules), frequent))
+        postings = urls.select("key", "verdict", F.explode("held").alias("token"))
+        frequent = store(postings.groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") >= needed))
+        baskets = store(_baskets(postings, frequent).withColumn("is_long", F.size("held") > tree_tokens))
+
+        def strong(rules: DataFrame) -> DataFrame:
+            wanted = rules.where((F.col("confidence") >= min_confidence) & (F.size("tokens") <= max_rule_tokens))
+            return store(_anchored(wanted.withColumn("support", F.col("n_right") / n_urls).drop("n_right"), frequent))
+
+        rules = strong(_rules_from_trees(baskets.where("NOT is_long"), needed, min_confidence))
+        if baskets.where("is_long").count():
+            undercounted = _fitting(baskets.where("is_long"), "held", rules).select("tokens").distinct()
+            recounted = strong(_rules_of_long_baskets(baskets, needed, max_rule_tokens, store))
+            rules = store(rules.join(undercounted, "tokens", "anti").unionByName(recounted))
+        return checkpoint(_without_redundant(rules))
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -110,8 +114,7 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame,
     """
     held, best = unique_name("tokens"), unique_name("best")
     rows = pages.withColumn(held, url_tokens(F.col("url")))
-    probes = rows.select(held).distinct().withColumn("anchor", F.explode(held))
-    fitting = salted_join(probes, mined, ["anchor"]).where(F.size(F.array_except("tokens", held)) == 0)
+    fitting = _fitting(rows.select(held).distinct(), held, mined)
     strongest = fitting.groupBy(held).agg(F.max(F.struct("confidence", "support", "verdict", "tokens")).alias(best))
     matched = salted_join(rows, checkpoint(strongest), [held], "left")
     split = matched.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
@@ -128,16 +131,67 @@ def _url_part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _URL_PARTS, number)
 
 
-def _baskets(postings: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame:
-    """Each URL's most telling frequent tokens and its verdict, as ``items``."""
-    ranked = F.when(F.col("n").isNotNull(), F.struct("surprise", "token"))
-    telling = F.slice(F.sort_array(F.collect_list(ranked), asc=False).token, 1, max_tokens)
-    gathered = salted_join(postings, frequent, ["token"], "left").groupBy("url", "verdict").agg(telling.alias("tokens"))
-    return gathered.select(F.array_append("tokens", F.col("verdict")).alias("items"))
+def _fitting(rows: DataFrame, held: str, combinations: DataFrame) -> DataFrame:
+    """Pair rows with the combinations whose ``tokens`` all lie in the column ``held``, looked up by ``anchor``."""
+    proposed = salted_join(rows.withColumn("anchor", F.explode(held)), combinations, ["anchor"])
+    return proposed.where(F.size(F.array_except("tokens", held)) == 0)
+
+
+def _baskets(postings: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each URL's ``verdict`` and the frequent tokens that are ``held`` in it."""
+    urls = salted_join(postings, frequent, ["token"]).groupBy("key", "verdict")
+    return urls.agg(F.sort_array(F.collect_list("token")).alias("held")).drop("key")
+
+
+def _rules_from_trees(baskets: DataFrame, needed: float, min_confidence: float) -> DataFrame:
+    spark, n_baskets = baskets.sparkSession, baskets.count()
+    if needed > n_baskets:
+        return no_rows(spark, _COUNTED_RULE_SCHEMA)
+    min_support = (needed - 1e-6) / n_baskets
+    miner = FPGrowth(minSupport=min_support, minConfidence=min_confidence, numPartitions=shuffle_width(spark))
+    model = miner.fit(baskets.select(F.array_append("held", F.col("verdict")).alias("items")))
+    return model.associationRules.select(
+        F.sort_array("antecedent").alias("tokens"),
+        F.col("consequent")[0].alias("verdict"),
+        "confidence",
+        F.round(F.col("support") * n_baskets).cast("long").alias("n_right"),
+    ).where(F.col("verdict").isin(ALLOW, BLOCK))
+
+
+def _rules_of_long_baskets(baskets: DataFrame, needed: float, max_tokens: int, store: Store) -> DataFrame:
+    """Count over all baskets the combinations that a long one holds, adding a token at a time.
+
+    A combination stops growing when it is too rare, when its URLs agree in their verdict, or when its last token
+    ruled out none of them: no longer one could then do better than its own parts.
+    """
+    n, n_blocked = F.col("n"), F.col("n_blocked")
+    tallies = F.count("*").alias("n"), F.count_if(F.col("verdict") == BLOCK).alias("n_blocked")
+    baskets = store(baskets.groupBy("held", "is_long").agg(*tallies))
+    later = F.filter("held", lambda token: token > F.col("anchor"))
+    longer = F.explode(F.transform(later, lambda token: F.array_append("tokens", token)))
+    totals = F.sum(n).alias("n"), F.sum(n_blocked).alias("n_blocked"), F.bool_or("is_long").alias("is_long")
+    useful = F.col("is_long") & (F.greatest(n_blocked, n - n_blocked) >= needed) & ~n.eqNullSafe(F.col("n_before"))
+
+    start = {"tokens": F.array().cast("array<string>"), "anchor": F.lit(""), "n_before": F.lit(None).cast("long")}
+    growing, levels = baskets.withColumns(start), []
+    while True:
+        grown = growing.withColumn("tokens", longer).groupBy("tokens", "n_before").agg(*totals)
+        levels.append(store(grown.where(useful)))
+        disputed = levels[-1].where(n_blocked.between(1, n - 1))
+        if len(levels) >= max_tokens or disputed.count() == 0:
+            break
+        stems = disputed.select("tokens", F.array_max("tokens").alias("anchor"), n.alias("n_before"))
+        growing = _fitting(baskets, "held", stems)
+    by_verdict = F.explode(F.create_map(F.lit(BLOCK), n_blocked, F.lit(ALLOW), n - n_blocked))
+    counted = reduce(DataFrame.unionByName, levels).select("tokens", n, by_verdict.alias("verdict", "n_right"))
+    return counted.where(F.col("n_right") >= needed).withColumn("confidence", F.col("n_right") / n).drop("n")
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
-    shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+    def chosen_by(bits: Column) -> Column:
+        return F.filter("tokens", lambda _, place: F.getbit(bits, place) == 1)
+
+    shorter = F.explode(F.transform(F.sequence(F.lit(0), F.expr("shiftleft(1, size(tokens)) - 2")), chosen_by))
     parents = rules.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("without"))
     compared = rules.withColumn("shorter", shorter).join(parents, ["shorter", "verdict"])
     redundant = compared.where("without >= confidence").select("tokens", "verdict")

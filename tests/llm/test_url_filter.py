@@ -4,11 +4,13 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from rateloom.llm import plans
 from rateloom.llm.plans_sql import LISTED_URL_RULES
 from rateloom.llm.url_filter import ALLOW, BLOCK, judge_urls, mine_rules
 from tests.llm.sql import assert_matches_corpus_sql
-from tests.llm.support import prose, runs_no_python, with_clashing_columns, words
+from tests.llm.support import runs_no_python, with_clashing_columns
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 LABELLED = "url STRING, verdict STRING"
@@ -25,19 +27,26 @@ def labelled_urls(seed, count):
         yield f"https://{host}.invalid/{first}/{second}/{number}", BLOCK if unwanted else ALLOW, tokens
 
 
-def test_mined_rules_equal_counting_every_combination_and_judge_new_urls(spark):
-    rows = list(labelled_urls(1, 2000))
-    right = Counter((part, verdict) for _, verdict, all_ in rows for n in range(1, 5) for part in combinations(all_, n))
+def parts_of(tokens, most):
+    return (part for n in range(1, most + 1) for part in combinations(tokens, n))
+
+
+def rules_by_counting(rows, n_urls):
+    right = Counter((part, verdict) for _, verdict, tokens in rows for part in parts_of(tokens, 4))
     confidences = {rule: n / (right[rule[0], ALLOW] + right[rule[0], BLOCK]) for rule, n in right.items()}
     strong = {rule: confidence for rule, confidence in confidences.items() if confidence >= 0.9 and right[rule] >= 10}
-    expected = [
-        (list(part), verdict, confidence)
+    return [
+        (list(part), verdict, confidence, right[part, verdict] / n_urls)
         for (part, verdict), confidence in strong.items()
-        if all(strong.get((shorter, verdict), 0) < confidence for shorter in combinations(part, len(part) - 1))
+        if all(strong.get((shorter, verdict), 0) < confidence for shorter in parts_of(part, len(part) - 1))
     ]
+
+
+def test_mined_rules_equal_counting_every_combination_and_judge_new_urls(spark):
+    rows = list(labelled_urls(1, 2000))
     noise = [(None, BLOCK), (rows[0][0], None), *[rows[1][:2]] * 500]
     mined = mine_rules(with_clashing_columns(frame(spark, [*(row[:2] for row in rows), *noise], LABELLED)))
-    assert_same_rows(mined.select("tokens", "verdict", "confidence"), expected, tolerance=1e-12)
+    assert_same_rows(mined.drop("anchor"), rules_by_counting(rows, len(rows) + 1), tolerance=1e-12)
 
     held_out = frame(spark, [row[:2] for row in labelled_urls(2, 1000)], "url STRING, truth STRING")
     assert judge_urls(held_out, [], mined).where("verdict = truth").count() >= 965
@@ -46,10 +55,23 @@ def test_mined_rules_equal_counting_every_combination_and_judge_new_urls(spark):
     assert_same_rows(verdicts, [("org/", ALLOW), (None, BLOCK)])
 
 
+@pytest.mark.parametrize("tree_tokens", [0, 7, 20])
+def test_long_urls_count_with_all_their_tokens(spark, tree_tokens):
+    dice, names, rows = random.Random(3), "free pills maps help news shop wiki bets jobs cars food toys".split(), []
+    for number in range(400):
+        path = dice.sample(names, dice.choice([2, 3, 3, 4, 4, 5]) if number % 50 else 7)
+        unwanted = ("bets" in path or {"free", "pills"} <= set(path)) != (dice.random() < 0.04)
+        tokens = sorted(["host:invalid", *(f"path:{name}" for name in path)])
+        rows.append((f"https://invalid/{'/'.join(path)}/{number}", BLOCK if unwanted else ALLOW, tokens))
+    mined = mine_rules(frame(spark, [row[:2] for row in rows], LABELLED), tree_tokens=tree_tokens)
+    assert_same_rows(mined.drop("anchor"), rules_by_counting(rows, len(rows)), tolerance=1e-12)
+
+
 def test_many_urls_with_many_common_tokens_do_not_explode(spark):
-    path = "/".join(words(prose(1, 200)))
-    mined = mine_rules(frame(spark, [(f"http://spam.invalid/{path}/{n}", BLOCK) for n in range(30)], LABELLED))
-    assert [len(tokens) for (tokens,) in rows_of(mined.select("tokens"))] == [1] * 10
+    names = [first + second for first, second in combinations("abcdefghijklmnopqrstu", 2)]
+    rows = [(f"http://invalid/{'/'.join(names)}/{number}", BLOCK if number else ALLOW) for number in range(30)]
+    expected = [([token], BLOCK) for token in ["host:invalid", *(f"path:{name}" for name in names)]]
+    assert_same_rows(mine_rules(frame(spark, rows, LABELLED)).select("tokens", "verdict"), expected)
 
 
 def test_odd_urls_under_the_listed_rules(spark):

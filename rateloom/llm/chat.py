@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rateloom.llm.spreading import Store, with_offsets
 from rateloom.operators.skew import salted_join
-from rateloom.sources.storage import checkpoint
+from rateloom.sources.storage import checkpoint, scratch_tables
 
 _LAST_BLOCK = 2**63 - 1
 
@@ -83,7 +84,7 @@ def expand_replies(
 
     A result row has ``conv_id``, ``example`` (a key that sorts as the conversation runs), ``part``, ``text``, and
     ``loss_start`` and ``loss_end``: the code points of ``text`` to train on, or null. An example has one part for
-    each block of ``block_turns`` turn numbers that it spans, to be joined in the order of ``part``. Usually that is
+    each block of at most ``block_turns`` turns that it spans, to be joined in the order of ``part``. Usually that is
     one row, and no task ever gathers a long conversation. ``complete`` marks the example that holds all turns. If a
     conversation does not end in a reply, that is an extra example without loss, so that no turn is dropped.
 
@@ -91,7 +92,8 @@ def expand_replies(
     rows are repeated turns. Rows without a ``conv_id`` form one conversation. Texts of any length stay whole, other
     columns are ignored, and an empty table gives an empty result.
     """
-    blocks = checkpoint(_formatted_blocks(turns, template, block_turns))
+    with scratch_tables(turns.sparkSession) as store:
+        blocks = checkpoint(_formatted_blocks(_placed_turns(turns, block_turns, store), template))
     header = template.header(F.lit(trained_role))
 
     def ending(turn: Column, place: Column) -> Column:
@@ -117,14 +119,41 @@ def expand_replies(
     return last_parts.unionByName(_earlier_parts(blocks, examples), allowMissingColumns=True)
 
 
-def _formatted_blocks(turns: DataFrame, template: ChatTemplate, block_turns: int) -> DataFrame:
-    """One row per block of a conversation, with its formatted turns in order and the conversation's extent."""
+def _placed_turns(turns: DataFrame, block_turns: int, store: Store) -> DataFrame:
+    """Each ``turn``, as a struct that sorts in order, with its ``conversation`` and its block there, ``part``.
+
+    The turn number gives the block, except in conversations whose equal or missing numbers would overfill one.
+    """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     placed = turns.select(
         F.struct("conv_id").alias("conversation"),
         F.coalesce(F.expr(f"turn DIV {block_turns}"), F.lit(_LAST_BLOCK)).alias("part"),
         F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text).alias("turn"),
     )
+    overfull = placed.groupBy("conversation", "part").count().where(F.col("count") > block_turns)
+    crowded = store(overfull.select("conversation", F.lit(True).alias("crowded")).distinct())
+    if crowded.count() == 0:
+        return placed
+    marked = salted_join(placed, crowded, ["conversation"], "left")
+    by_rank = _placed_by_rank(marked.where("crowded"), block_turns, store)
+    return marked.where("crowded IS NULL").drop("crowded").unionByName(by_rank)
+
+
+def _placed_by_rank(turns: DataFrame, block_turns: int, store: Store) -> DataFrame:
+    """Fill each conversation's blocks in order. The repeats of a turn are ranked as one run, which may span blocks."""
+    runs = store(turns.groupBy("conversation", "turn").agg(F.count("*").alias("repeats")))
+    ranked = with_offsets(runs, [F.col("conversation"), F.col("turn")], F.col("repeats"), store)
+    firsts = ranked.groupBy("conversation").agg(F.min("offset").alias("first"))
+    start = F.col("offset") - F.col("first")
+    end, block_start = start + F.col("repeats"), F.col("part") * block_turns
+    parts = F.explode(F.sequence(F.floor(start / block_turns), F.floor((end - 1) / block_turns)))
+    n_within = (F.least(end, block_start + block_turns) - F.greatest(start, block_start)).cast("int")
+    spread = salted_join(ranked, firsts, ["conversation"]).withColumn("part", parts)
+    return spread.select("conversation", "part", F.explode(F.array_repeat("turn", n_within)).alias("turn"))
+
+
+def _formatted_blocks(placed: DataFrame, template: ChatTemplate) -> DataFrame:
+    """One row per block of a conversation, with its formatted turns in order and the conversation's extent."""
     formatted = F.transform(F.sort_array(F.collect_list("turn")), lambda turn: template.render(turn.role, turn.text))
     blocks = placed.groupBy("conversation", "part").agg(formatted.alias("turns"))
     extents = blocks.groupBy("conversation").agg(F.max("part").alias("last_part"), F.count("*").alias("n_parts"))

@@ -62,6 +62,19 @@ def test_odd_conversations_survive_the_round_trip(spark):
     assert_same_rows(digests.select(*DIGESTS), expected_digests(rows))
 
 
+def test_equal_and_missing_turn_numbers_overfill_no_block(spark):
+    rows = [
+        *((None, turn % 2, "assistant" if turn % 3 else "user", f"said {turn}") for turn in range(30)),
+        *[(1, None, "assistant", "again")] * 19,
+        (1, 7, "user", "first"),
+        (2, 0, "user", "calm"),
+        (2, 9, "assistant", "indeed"),
+    ]
+    examples = expand_replies(turns_frame(spark, rows), block_turns=4)
+    assert max(text.count("<|turn|>") for (text,) in rows_of(examples.select("text"))) == 4
+    assert_same_rows(conversation_digests(examples).select(*DIGESTS), expected_digests(rows))
+
+
 def test_sample_conversations_survive_the_round_trip_without_python(spark, sample_dir, written_plans):
     digests = conversation_digests(plans.chat_examples(spark, sample_dir)).select(*DIGESTS)
     assert_same_rows(digests, expected_digests(rows_of(read_corpus(spark, sample_dir, "conversations"))))

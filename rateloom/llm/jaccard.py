@@ -28,6 +28,9 @@ from rateloom.sources.storage import checkpoint, scratch_tables
 # What a set weighs in a pack besides its shingles, so that tiny sets cannot crowd one.
 _SET_WEIGHT = 64
 
+# Every further part of a family is one more pack to visit, so a part is at most so many times smaller than a pack.
+_FINEST_CUT = 16
+
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
 
@@ -116,11 +119,17 @@ def _link_sets(ranked: DataFrame, percent: int, pack_shingles: int, store: Store
 
 
 def _packed(ranked: DataFrame, percent: int, pack_shingles: int) -> DataFrame:
-    """Add each set's ``weight``, ``pack``, ``prefix`` and ``group``. A large family is spread over several packs."""
+    """Add each set's ``weight``, ``pack``, ``prefix`` and ``group``.
+
+    A large family is cut into parts as heavy as the average pack. Where a wide shuffle leaves the packs less than
+    full, it thus spreads as evenly as all other sets and does not hold up the stage with a few full ones.
+    """
     n_shared, family = F.size("shared").cast("long"), F.col("family")
     weighed = ranked.withColumn("weight", n_shared + _SET_WEIGHT)
-    n_packs = group_count(ranked.sparkSession, total_of(weighed, "weight"), pack_shingles)
-    part = F.pmod(F.xxhash64("node"), Splits(weighed, family, F.col("weight"), pack_shingles).of(family))
+    total = total_of(weighed, "weight")
+    n_packs = group_count(ranked.sparkSession, total, pack_shingles)
+    part_weight = max(total // n_packs, pack_shingles // _FINEST_CUT, 1)
+    part = F.pmod(F.xxhash64("node"), Splits(weighed, family, F.col("weight"), part_weight).of(family))
     prefix = F.slice("shared", 1, (_prefix_hundredths(n_shared, F.col("size"), percent) / 100).cast("int"))
     packed = weighed.withColumns({"pack": F.pmod(F.xxhash64(family, part), F.lit(n_packs)), "prefix": prefix})
     return packed.withColumn("group", F.xxhash64("pack", "size", "prefix"))

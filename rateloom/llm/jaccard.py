@@ -28,7 +28,7 @@ from rateloom.sources.storage import checkpoint, scratch_tables
 # What a set weighs in a pack besides its shingles, so that tiny sets cannot crowd one.
 _SET_WEIGHT = 64
 
-# Every further part of a family is one more pack to visit, so a part is at most so many times smaller than a pack.
+# Lighter packs mean more visits within a family, so they are at most so many times lighter than full ones.
 _FINEST_CUT = 16
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
@@ -91,8 +91,16 @@ def _reach(n_left: Numbers, size: Numbers, percent: int) -> Numbers:
 
 
 def _link_sets(ranked: DataFrame, percent: int, pack_shingles: int, store: Store) -> DataFrame:
-    """Links that connect exactly the sets which a chain of similar pairs connects."""
-    members = _packed(ranked, percent, pack_shingles)
+    """Links that connect exactly the sets which a chain of similar pairs connects.
+
+    Families and crowds of visitors are cut by the weight of the average pack. Where a wide shuffle leaves the packs
+    less than full, they thus spread like all other sets and do not hold up a stage with a few full tiles.
+    """
+    weighed = ranked.withColumn("weight", F.size("shared").cast("long") + _SET_WEIGHT)
+    total = total_of(weighed, "weight")
+    n_packs = group_count(ranked.sparkSession, total, pack_shingles)
+    pack_weight = max(total // n_packs, pack_shingles // _FINEST_CUT, 1)
+    members = _packed(weighed, percent, n_packs, pack_weight)
     postings = store(_postings_across_packs(members, percent))
     stops = postings.groupBy("shingle", F.col("pack").alias("stop")).agg(
         F.min("size").alias("least_size"), F.max("reach").alias("best_reach")
@@ -102,7 +110,7 @@ def _link_sets(ranked: DataFrame, percent: int, pack_shingles: int, store: Store
         fits = (percent * F.col("least_size") <= F.col("reach")) & (percent * F.col("size") <= F.col("best_reach"))
         trips = travellers.join(stops, "shingle").where(fits & (F.col("stop") != F.col("pack")))
         visitors = labelled.join(store(trips.select("group", "label", "stop").distinct()), ["group", "label"])
-        tiles = _tiles(labelled, visitors.withColumn("pack", F.col("stop")), within_packs, pack_shingles)
+        tiles = _tiles(labelled, visitors.withColumn("pack", F.col("stop")), within_packs, pack_weight)
         return store(tiles.groupBy("pack", "lane").applyInArrow(lambda tile: _join_tile(tile, percent), LINK_SCHEMA))
 
     leaders = postings.where("node = leader").withColumn("label", F.col("node"))
@@ -118,18 +126,10 @@ def _link_sets(ranked: DataFrame, percent: int, pack_shingles: int, store: Store
     return classes.union(visit(members.join(labels, ["node", "group"]), outsiders, False))
 
 
-def _packed(ranked: DataFrame, percent: int, pack_shingles: int) -> DataFrame:
-    """Add each set's ``weight``, ``pack``, ``prefix`` and ``group``.
-
-    A large family is cut into parts as heavy as the average pack. Where a wide shuffle leaves the packs less than
-    full, it thus spreads as evenly as all other sets and does not hold up the stage with a few full ones.
-    """
+def _packed(weighed: DataFrame, percent: int, n_packs: int, pack_weight: int) -> DataFrame:
+    """Add each set's ``pack``, ``prefix`` and ``group``. A large family is spread over several packs."""
     n_shared, family = F.size("shared").cast("long"), F.col("family")
-    weighed = ranked.withColumn("weight", n_shared + _SET_WEIGHT)
-    total = total_of(weighed, "weight")
-    n_packs = group_count(ranked.sparkSession, total, pack_shingles)
-    part_weight = max(total // n_packs, pack_shingles // _FINEST_CUT, 1)
-    part = F.pmod(F.xxhash64("node"), Splits(weighed, family, F.col("weight"), part_weight).of(family))
+    part = F.pmod(F.xxhash64("node"), Splits(weighed, family, F.col("weight"), pack_weight).of(family))
     prefix = F.slice("shared", 1, (_prefix_hundredths(n_shared, F.col("size"), percent) / 100).cast("int"))
     packed = weighed.withColumns({"pack": F.pmod(F.xxhash64(family, part), F.lit(n_packs)), "prefix": prefix})
     return packed.withColumn("group", F.xxhash64("pack", "size", "prefix"))
@@ -153,9 +153,9 @@ def _postings_across_packs(members: DataFrame, percent: int) -> DataFrame:
     return led.withColumn("reach", _reach(F.col("n_left"), F.col("size"), percent)).drop("n_left")
 
 
-def _tiles(residents: DataFrame, visitors: DataFrame, within_packs: bool, pack_shingles: int) -> DataFrame:
+def _tiles(residents: DataFrame, visitors: DataFrame, within_packs: bool, pack_weight: int) -> DataFrame:
     """Divide each pack's visitors into lanes of bounded weight, and give every lane the pack's residents."""
-    n_lanes = Splits(visitors, F.col("pack"), F.col("weight"), 4 * pack_shingles).of(F.col("pack"))
+    n_lanes = Splits(visitors, F.col("pack"), F.col("weight"), 2 * pack_weight).of(F.col("pack"))
     columns = "pack", "group", "label", "size", "shared"
     hosts = residents.select(*columns, F.explode(F.sequence(F.lit(0), n_lanes - 1)).alias("lane"))
     hosts = hosts.withColumns({"indexed": F.lit(True), "probing": F.lit(within_packs) & (F.col("lane") == 0)})

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateloom.functions.numbers import midpoint
-from rateloom.operators.skew import by_group_size, group_limit, salted_join
+from rateloom.operators.skew import by_group_size, group_limit, salted_join, task_count
 from rateloom.sources.storage import checkpoint, checkpoint_result
 
 # An estimate's rank is off by at most one part in this many.
@@ -78,7 +78,7 @@ class _WithinTasks:
     ) -> DataFrame:
         if distinct_rows:
             # Partitioned by group, removing the copies and the window share one shuffle.
-            rows = rows.repartition(*keys).distinct()
+            rows = rows.repartition(task_count(rows), *keys).distinct()
         group = Window.partitionBy(*keys)
         return rows.withColumns({"n_values": F.count("*").over(group), name: F.median(value).over(group)})
 

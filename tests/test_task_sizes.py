@@ -5,7 +5,10 @@ import re
 import pytest
 
 from rateloom.analytics import plausibility
-from tests.support import frame, physical_plan, session_settings
+from rateloom.jobs import upkeep
+from rateloom.operators.checks import AcceptedValues
+from rateloom.sources.storage import unique_name
+from tests.support import assert_same_rows, frame, physical_plan, session_settings
 
 ROWS_PER_TASK = 40
 
@@ -32,3 +35,23 @@ def first_shuffle_width(plan):
 
 def test_spikes_take_more_tasks_for_more_rates(spark, tasks):
     assert first_shuffle_width(physical_plan(plausibility.spikes(hourly_rates(spark, tasks)))) == tasks
+
+
+def test_partitioned_writes_need_no_sort_while_the_gate_writes(spark, tmp_path, monkeypatch):
+    table, writer = unique_name("sides"), type(spark.range(0).write)
+    spark.sql(f"CREATE TABLE {table} (id BIGINT, side BIGINT) USING parquet PARTITIONED BY (side)")
+    write, sorted_writes = writer.parquet, []
+
+    def writes_sort():
+        return "Sort [" in spark.sql(f"EXPLAIN INSERT INTO {table} SELECT id, id % 2 FROM range(9)").first()[0]
+
+    def note_and_write(self, path, **options):
+        if not self._df.isEmpty():
+            sorted_writes.append(writes_sort() or "Sort" in physical_plan(self._df))
+        write(self, path, **options)
+
+    monkeypatch.setattr(writer, "parquet", note_and_write)
+    gated = upkeep.gate(hourly_rates(spark, 1), [AcceptedValues("base_currency", ["USD"])], str(tmp_path / "gated"))
+    assert_same_rows(gated.groupBy("destination").count(), [("clean", 20), ("quarantine", 20)])
+    assert sorted_writes == [False]
+    assert writes_sort()

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateloom.analytics.observations import in_periods, is_proper_pair, median_rates, points, usable_rates
-from rateloom.functions.epoch import HOUR, MINUTE, floor_to, utc_day
+from rateloom.analytics.observations import in_periods, is_proper_pair, median_rates, points, spread_rates, usable_rates
+from rateloom.functions.epoch import DAY, HOUR, MINUTE, floor_to, utc_day
 from rateloom.operators.quantiles import Medians, with_exact_medians
 from rateloom.operators.timeline import carry_forward
-from rateloom.schema import COIN_PROVIDER, PAIR, PAIR_PROVIDER, QUOTE_PROVIDER, SNAPSHOT, USD
+from rateloom.schema import COIN_PROVIDER, PAIR, PAIR_PROVIDER, QUOTE_PROVIDER, USD
 from rateloom.sources.storage import checkpoint
 
 
@@ -52,19 +52,24 @@ def daily_spread(
 def round_trips(raw: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     """Per source, day and two symbols, how close the products of simultaneous opposite quotes come to one."""
     outward = F.col("base_currency") < F.col("target_currency")
+    quotes = in_periods(raw.where(is_proper_pair()), DAY).withColumns(
+        {"symbol_a": F.least(*PAIR), "symbol_b": F.greatest(*PAIR), "outward": outward}
+    )
+    group = ("source", "period", "symbol_a", "symbol_b")
     trips = (
-        usable_rates(raw.where(is_proper_pair()))
-        .groupBy(*SNAPSHOT, F.least(*PAIR).alias("symbol_a"), F.greatest(*PAIR).alias("symbol_b"))
-        .agg(_highest_rate(outward, "there"), _highest_rate(~outward, "back"))
+        spread_rates(quotes.drop(*PAIR), group)
+        .groupBy(*group, "timestamp")
+        .agg(_highest_rate(F.col("outward"), "there"), _highest_rate(~F.col("outward"), "back"))
         .withColumn("product", F.col("there") * F.col("back"))
         .where(F.isnotnull("product"))
     )
-    return trips.groupBy("source", utc_day("timestamp").alias("day"), "symbol_a", "symbol_b").agg(
+    days = trips.groupBy(*group).agg(
         F.count("*").alias("n_snapshots"),
         F.count_if(F.abs(F.col("product") - 1) > tolerance).alias("n_inconsistent"),
         F.min("product").alias("min_round_trip"),
         F.max("product").alias("max_round_trip"),
     )
+    return days.withColumn("period", utc_day("period")).withColumnRenamed("period", "day")
 
 
 def rates_implied_by_coins(raw: DataFrame, anchor: str = USD) -> DataFrame:

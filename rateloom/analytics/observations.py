@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rateloom.functions.epoch import HOUR, floor_to, in_calendar
 from rateloom.functions.numbers import is_usable_rate, log_ratio
 from rateloom.operators.quantiles import Medians, with_exact_medians
+from rateloom.operators.skew import by_group_size, task_count, unchanged
 from rateloom.operators.timeline import with_previous_period
 from rateloom.schema import PAIR, RAW_COLUMNS, SERIES
 
@@ -43,6 +44,20 @@ def points(raw: DataFrame) -> DataFrame:
     return usable_rates(raw).groupBy(*SERIES, "timestamp").agg(F.max("rate").alias("rate"))
 
 
+def highest_rates(rates: DataFrame) -> DataFrame:
+    """Of usable rates that are equal in all other columns, the highest, once."""
+    return rates.groupBy(*rates.drop("rate").columns).agg(F.max("rate").alias("rate"))
+
+
+def spread_rates(rates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle usable rates into tasks of bounded size by ``keys``, one of which must be a short period.
+
+    Nearly every rate is a point of its own, so aggregating before the shuffle would hold a whole input split in
+    memory and save nothing. Only oversized groups, such as floods of copies, are first cut to their ``highest_rates``.
+    """
+    return by_group_size(rates, keys, small=unchanged, large=highest_rates).repartition(task_count(rates), *keys)
+
+
 def closing_point() -> Column:
     """Aggregate: the latest ``timestamp`` and its highest ``rate``.
 

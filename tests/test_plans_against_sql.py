@@ -26,7 +26,15 @@ def test_plan_matches_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["consensus_rates", "rate_spikes", "coin_implied_rates", "fit_pair_betas", "triangular_arbitrage"]
+    "name",
+    [
+        "consensus_rates",
+        "rate_spikes",
+        "coin_implied_rates",
+        "fit_pair_betas",
+        "triangular_arbitrage",
+        "inverse_rate_consistency",
+    ],
 )
 def test_oversized_groups_give_the_same_result(spark, awkward_dir, tiny_group_limit, name):
     assert_matches_sql(PLANS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from rateloom.analytics import plausibility
+from rateloom.analytics import agreement, plausibility
+from rateloom.analytics.observations import in_periods, spread_rates
 from rateloom.jobs import upkeep
 from rateloom.operators.checks import AcceptedValues
 from rateloom.sources.storage import unique_name
@@ -55,3 +56,15 @@ def test_partitioned_writes_need_no_sort_while_the_gate_writes(spark, tmp_path,
     assert_same_rows(gated.groupBy("destination").count(), [("clean", 20), ("quarantine", 20)])
     assert sorted_writes == [False]
     assert writes_sort()
+
+
+def test_round_trips_take_more_tasks_for_more_rates_and_one_shuffle(spark, tasks):
+    plan = physical_plan(agreement.round_trips(hourly_rates(spark, tasks)))
+    assert first_shuffle_width(plan) == tasks and plan.count("Exchange") == 1
+
+
+def test_a_flood_of_copies_is_cut_before_it_is_spread(spark, tiny_group_limit):
+    flood = [("desk", 5, "USD", "EUR", rate) for rate in (0.8, 0.9)] * 50
+    rare = ("desk", 5, "USD", "GBP", 0.7)
+    spread = spread_rates(in_periods(frame(spark, [*flood, rare]), 60), ["period", "target_currency"])
+    assert_same_rows(spread.drop("period"), [max(flood), rare])

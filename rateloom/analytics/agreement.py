@@ -1,10 +1,17 @@
 """How well the providers agree with each other and with themselves."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateloom.analytics.observations import in_periods, is_proper_pair, median_rates, points, spread_rates, usable_rates
-from rateloom.functions.epoch import DAY, HOUR, MINUTE, floor_to, utc_day
+from rateloom.analytics.observations import (
+    highest_rates,
+    in_periods,
+    is_proper_pair,
+    median_rates,
+    spread_rates,
+    usable_rates,
+)
+from rateloom.functions.epoch import DAY, HOUR, MINUTE, utc_day
 from rateloom.operators.quantiles import Medians, with_exact_medians
 from rateloom.operators.timeline import carry_forward
 from rateloom.schema import COIN_PROVIDER, PAIR, PAIR_PROVIDER, QUOTE_PROVIDER, USD
@@ -75,13 +82,14 @@ def round_trips(raw: DataFrame, tolerance: float = 0.0005) -> DataFrame:
 def rates_implied_by_coins(raw: DataFrame, anchor: str = USD) -> DataFrame:
     """Per currency and hour, the median rate implied by coins priced in it and in ``anchor``, against the market's."""
     coins, in_anchor = raw.where(F.col("source") == COIN_PROVIDER), F.col("target_currency") == anchor
-    anchor_prices = points(coins.where(in_anchor)).select("base_currency", "timestamp", F.col("rate").alias("price"))
+    coin_hour = ("period", "base_currency")
+    anchor_price = F.max(F.when(in_anchor, F.col("rate"))).over(Window.partitionBy("timestamp", *coin_hour))
     group = ("period", "target_currency")
     implied = (
-        points(coins.where(~in_anchor))
-        .join(anchor_prices, ["base_currency", "timestamp"])
-        .withColumns({"period": floor_to("timestamp", HOUR), "implied": F.col("rate") / F.col("price")})
-        .select(*group, "implied")
+        highest_rates(spread_rates(in_periods(coins, HOUR), coin_hour))
+        .withColumn("price", anchor_price)
+        .where(~in_anchor & F.isnotnull("price"))
+        .select(*group, (F.col("rate") / F.col("price")).alias("implied"))
     )
     hours = with_exact_medians(
         checkpoint(implied), group, lambda quotes, medians: medians.summarize(quotes, group, "implied")

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateloom.analytics.observations import closes, closing_point, in_periods, opening_rate, points
+from rateloom.analytics.observations import block_points, closes, closing_point, in_periods, opening_rate, usable_rates
 from rateloom.functions.epoch import DAY, HOUR, floor_to, utc_day
 from rateloom.operators.timeline import BLOCK, into_blocks, without_repeats
 from rateloom.schema import PAIR, SERIES, SERIES_SCHEMA
@@ -37,8 +37,8 @@ def time_weighted_means(raw: DataFrame, max_standing_seconds: int = HOUR) -> Dat
 
     A rate stands until the next point, but for ``max_standing_seconds`` at most, and may stand past midnight.
     """
-    blocked = into_blocks(points(raw), "timestamp", DAY, max_standing_seconds)
-    replaced_at = F.lead("timestamp").over(Window.partitionBy(*SERIES, BLOCK).orderBy("timestamp"))
+    blocked = block_points(into_blocks(usable_rates(raw), "timestamp", DAY, max_standing_seconds), BLOCK)
+    replaced_at = F.lead("timestamp").over(Window.partitionBy(BLOCK, *SERIES).orderBy("timestamp"))
     until = F.least(replaced_at, F.col("timestamp") + max_standing_seconds, F.col(BLOCK) + DAY)
     standing = blocked.withColumn("seconds", until - F.greatest("timestamp", BLOCK)).where(F.col("seconds") > 0)
     # Weights in seconds can overflow a huge rate, and weights in days underflow a tiny one.
@@ -69,7 +69,7 @@ def moving_bands(raw: DataFrame, window_seconds: int = HOUR) -> DataFrame:
     window, so that each window is the tail of one block plus the head of the next. Two running aggregates give
     these in constant time per row, and nothing is subtracted, so a spike leaves no rounding residue behind.
     """
-    blocked = into_blocks(points(raw), "timestamp", window_seconds, window_seconds)
+    blocked = block_points(into_blocks(usable_rates(raw), "timestamp", window_seconds, window_seconds), BLOCK)
     own = F.col("timestamp") >= F.col(BLOCK)
     split = blocked.withColumns(
         {
@@ -78,7 +78,7 @@ def moving_bands(raw: DataFrame, window_seconds: int = HOUR) -> DataFrame:
             "tail": F.when(~own, F.col("rate")),
         }
     )
-    block = Window.partitionBy(*SERIES, BLOCK).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    block = Window.partitionBy(BLOCK, *SERIES).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     forward, backward = block.orderBy("offset"), block.orderBy(F.desc("offset"), F.desc("timestamp"))
     n_points = F.count("head").over(forward) + F.count("tail").over(backward)
     total = F.sum("head").over(forward) + F.coalesce(F.sum("tail").over(backward), F.lit(0.0))

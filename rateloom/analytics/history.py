@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateloom.analytics.observations import closing_point, is_observation, points, usable_rates
+from rateloom.analytics.observations import (
+    block_points,
+    closing_point,
+    in_periods,
+    is_observation,
+    points,
+    usable_rates,
+)
 from rateloom.functions.epoch import DAY, HOUR, floor_to, utc_day, utc_day_of_instant
 from rateloom.schema import PAIR, RAW_COLUMNS, SERIES
 from rateloom.sources.storage import checkpoint
@@ -64,7 +71,7 @@ def validity_intervals(raw: DataFrame) -> DataFrame:
     Runs are found day by day. Only a day's first and last run can go on across midnight, so only those two enter
     the window over the whole series.
     """
-    runs = _runs_within_days(points(raw))
+    runs = _runs_within_days(block_points(in_periods(raw, DAY), "period"))
     columns = (*SERIES, "valid_from", "valid_to", "rate", "n_points")
     inner = runs.where(~F.col("at_edge")).select(*columns)
     intervals = inner.unionByName(_join_equal_neighbours(runs.where("at_edge")).select(*columns))
@@ -94,8 +101,8 @@ def filled_grid(raw: DataFrame, step_seconds: int = HOUR, stale_seconds: int = 6
 
 
 def _runs_within_days(series_points: DataFrame) -> DataFrame:
-    day = Window.partitionBy(*SERIES, "day").orderBy("timestamp")
-    numbered = series_points.withColumn("day", floor_to("timestamp", DAY)).withColumns(
+    day = Window.partitionBy("period", *SERIES).orderBy("timestamp")
+    numbered = series_points.withColumns(
         {
             "place": F.row_number().over(day),
             "points_of_day": F.count("*").over(day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),

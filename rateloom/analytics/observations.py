@@ -7,7 +7,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateloom.functions.epoch import HOUR, floor_to, in_calendar
@@ -40,10 +40,21 @@ def in_periods(raw: DataFrame, span: int) -> DataFrame:
 
 
 def points(raw: DataFrame) -> DataFrame:
-    """One row per series and second."""
+    """One row per series and second, of rates that are already few or well spread; else see ``block_points``."""
     return usable_rates(raw).groupBy(*SERIES, "timestamp").agg(F.max("rate").alias("rate"))
 
 
+def block_points(rates: DataFrame, block: str) -> DataFrame:
+    """The points of usable rates within each ``block`` of time, in tasks of bounded size.
+
+    A window by ``block`` and series, in the order of ``timestamp``, needs no further shuffle or sort.
+    """
+    keys = (block, *SERIES)
+    following = F.lead("timestamp").over(Window.partitionBy(*keys).orderBy("timestamp", "rate"))
+    marked = spread_rates(rates, keys).withColumn("highest", ~following.eqNullSafe(F.col("timestamp")))
+    return marked.where("highest").drop("highest")
+
+
 def highest_rates(rates: DataFrame) -> DataFrame:
     """Of usable rates that are equal in all other columns, the highest, once."""
     return rates.groupBy(*rates.drop("rate").columns).agg(F.max("rate").alias("rate"))

@@ -34,6 +34,9 @@ def test_plan_matches_its_sql(spark, data_dir, name):
         "fit_pair_betas",
         "triangular_arbitrage",
         "inverse_rate_consistency",
+        "rate_change_history",
+        "time_weighted_daily_rates",
+        "moving_rate_bands",
     ],
 )
 def test_oversized_groups_give_the_same_result(spark, awkward_dir, tiny_group_limit, name):

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from rateloom.analytics import agreement, plausibility
+from rateloom.analytics import agreement, averages, history, plausibility
 from rateloom.analytics.observations import in_periods, spread_rates
 from rateloom.jobs import upkeep
 from rateloom.operators.checks import AcceptedValues
@@ -68,3 +68,19 @@ def test_a_flood_of_copies_is_cut_before_it_is_spread(spark, tiny_group_limit):
     rare = ("desk", 5, "USD", "GBP", 0.7)
     spread = spread_rates(in_periods(frame(spark, [*flood, rare]), 60), ["period", "target_currency"])
     assert_same_rows(spread.drop("period"), [max(flood), rare])
+
+
+def test_validity_intervals_take_more_tasks_for_more_rates(spark, tasks):
+    assert first_shuffle_width(physical_plan(history.validity_intervals(hourly_rates(spark, tasks)))) == tasks
+
+
+@pytest.mark.parametrize("report", [averages.time_weighted_means, averages.moving_bands])
+def test_overlapping_blocks_take_tasks_for_their_repeats_too_and_one_shuffle(spark, tasks, report):
+    plan = physical_plan(report(hourly_rates(spark, tasks)))
+    assert tasks < first_shuffle_width(plan) <= 2 * tasks and plan.count("Exchange") == 1
+
+
+def test_coin_prices_take_more_tasks_for_more_rates_and_one_shuffle(spark, tasks, written_plans):
+    agreement.rates_implied_by_coins(hourly_rates(spark, tasks, "coingecko"))
+    (plan,) = written_plans
+    assert first_shuffle_width(plan) == tasks and plan.count("Exchange") == 1

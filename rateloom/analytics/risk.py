@@ -3,8 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateloom.analytics.observations import closes, closing_point, hourly_returns, in_periods, opening_rate, points
-from rateloom.functions.epoch import DAY, MINUTE, floor_to, utc_day
+from rateloom.analytics.observations import (
+    block_points,
+    closes,
+    closing_point,
+    hourly_returns,
+    in_periods,
+    opening_rate,
+)
+from rateloom.functions.epoch import DAY, MINUTE, utc_day
 from rateloom.functions.numbers import log_ratio
 from rateloom.operators.matrix import matrix_cells
 from rateloom.schema import PAIR, SERIES, USD
@@ -62,15 +69,14 @@ def deepest_drawdowns(raw: DataFrame) -> DataFrame:
             F.col(f"{trough}.rate").alias("trough_rate"),
         )
 
-    day_so_far = Window.partitionBy(*SERIES, "day").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
+    day_so_far = Window.partitionBy("period", *SERIES).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
     days = (
-        points(raw)
-        .withColumn("day", floor_to("timestamp", DAY))
+        block_points(in_periods(raw, DAY), "period")
         .withColumns({"point": point, "peak": F.max(earliest_high).over(day_so_far)})
-        .groupBy(*SERIES, "day")
+        .groupBy("period", *SERIES)
         .agg(F.max("peak").alias("high"), F.min("point").alias("low"), F.min(fall("peak", "point")).alias("own_fall"))
     )
-    earlier_days = Window.partitionBy(*SERIES).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = Window.partitionBy(*SERIES).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     long_fall = F.when(F.isnotnull("earlier_high"), fall("earlier_high", "low"))
     deepest = (
         days.withColumn("earlier_high", F.max("high").over(earlier_days))

@@ -37,6 +37,7 @@ def test_plan_matches_its_sql(spark, data_dir, name):
         "rate_change_history",
         "time_weighted_daily_rates",
         "moving_rate_bands",
+        "max_drawdown",
     ],
 )
 def test_oversized_groups_give_the_same_result(spark, awkward_dir, tiny_group_limit, name):

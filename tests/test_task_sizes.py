@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from rateloom.analytics import agreement, averages, history, plausibility
+from rateloom.analytics import agreement, averages, history, plausibility, risk
 from rateloom.analytics.observations import in_periods, spread_rates
 from rateloom.jobs import upkeep
 from rateloom.operators.checks import AcceptedValues
@@ -84,3 +84,8 @@ def test_coin_prices_take_more_tasks_for_more_rates_and_one_shuffle(spark, tasks
     agreement.rates_implied_by_coins(hourly_rates(spark, tasks, "coingecko"))
     (plan,) = written_plans
     assert first_shuffle_width(plan) == tasks and plan.count("Exchange") == 1
+
+
+def test_drawdowns_take_more_tasks_for_more_rates_and_then_shuffle_only_days(spark, tasks):
+    plan = physical_plan(risk.deepest_drawdowns(hourly_rates(spark, tasks)))
+    assert first_shuffle_width(plan) == tasks and plan.count("Exchange") == 2

@@ -1,25 +1,49 @@
 """What analysts find when they select from a published name."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, catalog
 from pyspark.sql import functions as F
 
+from rateloom.operators.skew import bounded_tasks
+from rateloom.sources.storage import checkpoint
+
+# Spark's limit on the columns of one aggregation by grouping sets.
+_COLUMNS_PER_SCAN = 64
+
 
 def profile_columns(spark: SparkSession, name: str) -> DataFrame:
-    """One row per column of a table or view: what the catalog says of it, and its exact counts from a single scan.
+    """One row per column of a table or view: what the catalog says of it, and its exact counts as they are now.
 
-    NaN is a value and equals itself, and the two zeros are one value.
+    One scan counts up to 64 columns. NaN is a value and equals itself, and the two zeros are one value.
     """
-    columns = [
+    table, columns = spark.table(name), list(enumerate(spark.catalog.listColumns(name), start=1))
+    profiles = (
+        _profile(table, name.rpartition(".")[2], columns[start : start + _COLUMNS_PER_SCAN])
+        for start in range(0, len(columns), _COLUMNS_PER_SCAN)
+    )
+    with bounded_tasks(table):
+        return checkpoint(reduce(DataFrame.unionByName, profiles))
+
+
+def _profile(table: DataFrame, relation: str, columns: Sequence[tuple[int, catalog.Column]]) -> DataFrame:
+    """Count each column's values first: ``count_distinct`` would hold every other counter once per value."""
+    names = [column.name for _, column in columns]
+    values = table.groupingSets([[name] for name in names], *names).agg(F.count("*").alias("_rows"))
+    # Every row is counted once per column, and a value stands beside nulls in all other columns.
+    n_rows = F.expr(f"coalesce(sum(_rows), 0) div {len(names)}")
+    described = [
         F.struct(
-            F.lit(name.rpartition(".")[2]).alias("relation"),
+            F.lit(relation).alias("relation"),
             F.lit(column.name).alias("column_name"),
             F.lit(position).alias("position"),
             F.lit(column.dataType).alias("data_type"),
             F.lit(column.description).cast("string").alias("description"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull(column.name)).alias("n_nulls"),
-            F.count_distinct(column.name).alias("n_distinct"),
+            n_rows.alias("n_rows"),
+            (n_rows - F.zeroifnull(F.sum(F.when(F.isnotnull(column.name), F.col("_rows"))))).alias("n_nulls"),
+            F.count(column.name).alias("n_distinct"),
         )
-        for position, column in enumerate(spark.catalog.listColumns(name), start=1)
+        for position, column in columns
     ]
-    return spark.table(name).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return values.agg(F.array(*described).alias("columns")).select(F.inline("columns"))

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 
 from rateloom.analytics.averages import hourly_candles
 from rateloom.jobs import models, rollups, upkeep
+from rateloom.jobs.profiling import profile_columns
 from rateloom.operators.checks import AcceptedValues, NotNull, Relationships, Unique, run_suite
 from rateloom.operators.revisions import reconcile
 from rateloom.operators.staging import keyed_rates
@@ -125,6 +126,24 @@ def test_published_models_are_described_and_counted(spark, awkward_dir):
     assert all(catalog["description"].to_pylist())
 
 
+def counts_of(rows):
+    rows.createOrReplaceTempView("profiled")
+    return profile_columns(rows.sparkSession, "profiled").select("position", "n_rows", "n_nulls", "n_distinct")
+
+
+def test_profiles_count_nulls_copies_and_odd_numbers(spark):
+    codes, rates = ["USD", "USD", "usd", "", None, None], [math.nan, math.nan, 0.0, -0.0, math.inf, None]
+    rows = frame(spark, zip(codes, rates, [None] * 6, strict=True), "code STRING, rate DOUBLE, note STRING")
+    assert_same_rows(counts_of(rows), [(1, 6, 2, 3), (2, 6, 1, 3), (3, 6, 6, 0)])
+    assert_same_rows(counts_of(rows.select("code")), [(1, 6, 2, 3)])
+    assert_same_rows(counts_of(rows.limit(0)), [(position, 0, 0, 0) for position in (1, 2, 3)])
+
+
+def test_profiles_cover_all_columns_of_a_wide_table(spark):
+    rows = spark.range(100).selectExpr(*(f"id % {n} AS modulo_{n}" for n in range(1, 67)))
+    assert_same_rows(counts_of(rows), [(n, 100, 0, n) for n in range(1, 67)])
+
+
 def test_a_misspelt_kind_of_check_is_refused(spark):
     with pytest.raises(ValueError, match="not_nul'"):
         models.run_checks({"rates": {"not_nul": ["rate"]}}, lambda name: named_rates(spark, "a"))

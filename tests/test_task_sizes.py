@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rateloom.analytics import agreement, averages, history, plausibility, risk
 from rateloom.analytics.observations import in_periods, spread_rates
 from rateloom.jobs import upkeep
+from rateloom.jobs.profiling import profile_columns
 from rateloom.operators.checks import AcceptedValues
 from rateloom.sources.storage import unique_name
 from tests.support import assert_same_rows, frame, physical_plan, session_settings
@@ -89,3 +91,18 @@ def test_coin_prices_take_more_tasks_for_more_rates_and_one_shuffle(spark, tasks
 def test_drawdowns_take_more_tasks_for_more_rates_and_then_shuffle_only_days(spark, tasks):
     plan = physical_plan(risk.deepest_drawdowns(hourly_rates(spark, tasks)))
     assert first_shuffle_width(plan) == tasks and plan.count("Exchange") == 2
+
+
+def test_profiles_take_more_tasks_for_more_values_and_hold_one_counter_for_each(spark, tasks, tmp_path, written_plans):
+    name, path = unique_name("keys"), str(tmp_path / "keys")
+    spark.range(tasks * ROWS_PER_TASK, numPartitions=1).select(F.md5(F.hex("id")).alias("key")).write.parquet(path)
+    spark.read.parquet(path).createTempView(name)
+    sizes = ("shuffle.partitions", "files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes")
+    before = [spark.conf.get(f"spark.sql.{size}") for size in sizes]
+    profile = profile_columns(spark, name)
+    (plan,) = (plan for plan in [*written_plans, physical_plan(profile)] if "Exchange" in plan)
+    shuffle, combining, *_ = plan.rpartition("Exchange ")[2].splitlines()
+    assert int(re.match(r"hashpartitioning\(.*, (\d+)\), ", shuffle)[1]) >= tasks
+    assert "functions=[partial_count(1)]" in combining
+    assert_same_rows(profile.select("n_distinct"), [(tasks * ROWS_PER_TASK,)])
+    assert [spark.conf.get(f"spark.sql.{size}") for size in sizes] == before

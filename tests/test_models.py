@@ -201,6 +201,26 @@ def test_corrections_do_not_depend_on_the_order_of_batches(spark, tmp_path, orde
     assert_same_rows(table.read().select("timestamp", "rate"), expected)
 
 
+def test_corrections_evaluate_a_batch_once_and_leave_other_days_alone(spark, tmp_path):
+    table = upkeep.corrected_table(spark, str(tmp_path / "corrected"))
+    upkeep.merge_corrections(loaded_rates(spark, (1, 0.9, 10), (2, 0.9, 30), (DAY, 0.9, 10), (10**15, 5.0, 10)), table)
+    untouched = list(tmp_path.glob("corrected/day=1970-01-02/*.parquet"))
+    new = [(1, None, 20), (2, 0.8, 20), (10**15, math.nan, 10), (None, 1.0, 20), *[(2 * DAY, 0.7, 20)] * 2]
+    batch, evaluated = loaded_rates(spark, *new), spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            evaluated.add(part.num_rows)
+            yield part
+
+    upkeep.merge_corrections(batch.mapInArrow(counted, batch.schema), table)
+    upkeep.merge_corrections(batch.limit(0), table)
+    expected = [(1, None), (2, 0.9), (DAY, 0.9), (2 * DAY, 0.7), (10**15, math.nan)]
+    assert_same_rows(table.read().select("timestamp", "rate"), expected)
+    assert untouched and all(file.exists() for file in untouched)
+    assert evaluated.value == len(new)
+
+
 def test_compacting_again_leaves_the_same_content(spark, tmp_path):
     raw = loaded_rates(spark, (1, math.nan, 30), (1, math.nan, 20), (None, None, 5))
     for _ in range(2):

@@ -65,6 +65,18 @@ def test_interrupted_upsert_is_finished_by_the_next_run(spark, table, monkeypatc
     assert_same_rows(table.read(), [*rows_of(batch), (2, "old"), (12, "old"), (21, "old")])
 
 
+def test_interrupted_merge_in_steps_is_finished_from_its_staged_rows(spark, table, monkeypatch):
+    def last_texts(stored, new):
+        return stored.unionByName(new).groupBy("id").agg(F.max("text").alias("text"))
+
+    batch = frame(spark, [(1, "young"), (11, "young"), (11, "younger"), (12, "ancient"), (31, "young")], SCHEMA)
+    with monkeypatch.context() as patch, pytest.raises(PowerCut):
+        die_while_overwriting(patch, spark, table)
+        table.merge(batch, last_texts, associative=True)
+    table.recover()
+    assert_same_rows(table.read(), [(1, "young"), (2, "old"), (11, "younger"), (12, "old"), (21, "old"), (31, "young")])
+
+
 def test_interrupted_append_is_completed_and_not_repeated(spark, table, monkeypatch):
     before, batch = rows_of(table.read()), [(3, "new"), (13, "new"), (33, "new"), (43, "new")]
     children = storage.SharedPath.children

Hold fewer sorted rows in the tasks of moving_rate_bands

Symptom: The window tasks of moving_rate_bands spill where memory is short.
Evidence: Hour-long blocks doubled 6.1 million rates to 12.2 million shuffled rows, and each task sorted its rows three times, holding up to 252 MB.
Fix: A block now spans four windows, with running aggregates for each, so only a quarter of the rates are repeated. The forward aggregates use the order in which the points already lie, which saves one sort. Sums add up in the same order as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 995 -> 708 s, shuffle 1.61 -> 0.99 GB, spill 1.47 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 906 -> 201 MB; at 6 GB of input CPU 4052 -> 2786 s, shuffle 8.86 -> 5.40 GB, spill 8.43 -> 0.00 GB, read 10.06 -> 10.06 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 973 -> 872 MB; with hot keys, at 1 GB of input CPU 864 -> 698 s, shuffle 1.72 -> 1.06 GB, spill 1.57 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 906 -> 201 MB.

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rateloom.analytics.observations import block_points, closes, closing_point, in_periods, opening_rate, usable_rates
@@ -19,6 +19,9 @@ CANDLE_SCHEMA = (
 # A smoothing block is as long as its weights can decay without harm to doubles: about eight weeks at weight 0.1.
 _DECAY_PER_BLOCK = 1e-60
 
+# A block of moving bands repeats the window before it. Longer blocks repeat fewer rows, but need more aggregates.
+_WINDOWS_PER_BLOCK = 4
+
 
 def hourly_candles(raw: DataFrame) -> DataFrame:
     """Per series and hour, the open, high, low and close of its observations."""
@@ -65,30 +68,26 @@ def period_averages(raw: DataFrame, kinds: tuple[str, ...] = ("week", "month"))
 def moving_bands(raw: DataFrame, window_seconds: int = HOUR) -> DataFrame:
     """Every point with the count, mean, low and high of its series' points less than ``window_seconds`` older.
 
-    Spark would aggregate a sliding frame afresh for every row. Instead, time is cut into blocks as long as the
-    window, so that each window is the tail of one block plus the head of the next. Two running aggregates give
+    Spark would aggregate a sliding frame afresh for every row. Instead, time is cut into periods as long as the
+    window, so that each window is the tail of one period plus the head of the next. Running aggregates give
     these in constant time per row, and nothing is subtracted, so a spike leaves no rounding residue behind.
+    The heads run in the order in which the points already lie; only the tails need a sort.
     """
-    blocked = block_points(into_blocks(usable_rates(raw), "timestamp", window_seconds, window_seconds), BLOCK)
-    own = F.col("timestamp") >= F.col(BLOCK)
-    split = blocked.withColumns(
-        {
-            "offset": F.pmod("timestamp", F.lit(window_seconds)),
-            "head": F.when(own, F.col("rate")),
-            "tail": F.when(~own, F.col("rate")),
-        }
-    )
+    blocked = into_blocks(usable_rates(raw), "timestamp", _WINDOWS_PER_BLOCK * window_seconds, window_seconds)
+    period = F.floor((F.col("timestamp") - F.col(BLOCK)) / window_seconds)
     block = Window.partitionBy(BLOCK, *SERIES).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    forward, backward = block.orderBy("offset"), block.orderBy(F.desc("offset"), F.desc("timestamp"))
-    n_points = F.count("head").over(forward) + F.count("tail").over(backward)
-    total = F.sum("head").over(forward) + F.coalesce(F.sum("tail").over(backward), F.lit(0.0))
+    forward, backward = block.orderBy("timestamp"), block.orderBy(F.desc("offset"), F.desc("timestamp"))
+    heads = _with_running_band(block_points(blocked, BLOCK), "head", forward, period, periods_back=0)
+    offsets = heads.withColumn("offset", F.pmod("timestamp", F.lit(window_seconds)))
+    halves = _with_running_band(offsets, "tail", backward, period, periods_back=1)
+    n_points = F.col("head_count") + F.col("tail_count")
     bands = {
         "n_points": n_points,
-        "mean_rate": F.try_divide(total, n_points),
-        "low_rate": F.least(F.min("head").over(forward), F.min("tail").over(backward)),
-        "high_rate": F.greatest(F.max("head").over(forward), F.max("tail").over(backward)),
+        "mean_rate": F.try_divide(F.col("head_sum") + F.coalesce("tail_sum", F.lit(0.0)), n_points),
+        "low_rate": F.least("head_min", "tail_min"),
+        "high_rate": F.greatest("head_max", "tail_max"),
     }
-    banded = without_repeats(split.withColumns(bands), "timestamp")
+    banded = without_repeats(halves.withColumns(bands), "timestamp")
     return banded.select(*SERIES, F.timestamp_seconds("timestamp").alias("ts"), "rate", *bands)
 
 
@@ -124,6 +123,22 @@ def smoothed_closes(raw: DataFrame, weight: float = 0.1) -> DataFrame:
     )
 
 
+def _with_running_band(points: DataFrame, name: str, frame: WindowSpec, period: Column, periods_back: int) -> DataFrame:
+    """Add ``<name>_count``, ``_sum``, ``_min`` and ``_max`` of a frame's rates that lie ``periods_back`` periods back.
+
+    Each ``period`` of a block has running aggregates of its own, and a point picks those for the one it lies in.
+    """
+    periods = range(_WINDOWS_PER_BLOCK)
+    rates = {f"rate_for_{number}": F.when(period == number - periods_back, F.col("rate")) for number in periods}
+    picked = {
+        f"{name}_{kind}": F.coalesce(
+            *(F.when(period == number, aggregate(rate).over(frame)) for number, rate in enumerate(rates))
+        )
+        for kind, aggregate in {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}.items()
+    }
+    return points.withColumns(rates).withColumns(picked).drop(*rates)
+
+
 def _starting_levels(terms: DataFrame) -> DataFrame:
     """Per series and block, the smoothed level before its first close. A series starts at its own first close."""
     blocks = terms.groupBy(*SERIES, BLOCK).agg(

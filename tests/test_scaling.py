@@ -1,5 +1,6 @@
 """The properties that matter on a cluster: hot keys are spread, filters reach the files, and text is parsed once."""
 
+import math
 import random
 import re
 import statistics
@@ -9,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rateloom.analytics.averages import smoothed_closes
+from rateloom.analytics.averages import moving_bands, smoothed_closes
 from rateloom.analytics.history import newest_points
 from rateloom.jobs import models
 from rateloom.operators.envelopes import message_rates
@@ -87,6 +88,19 @@ def test_blocked_windows_see_across_block_boundaries(spark):
     assert_same_rows(trailing, [(time, len(times.intersection(range(time - 7, time)))) for time in times])
 
 
+def test_moving_bands_see_across_blocks_and_ignore_copies_and_broken_rows(spark):
+    dice = random.Random(8)
+    points = {time: float(dice.randint(2, 99)) for time in dice.sample(range(-150, 150), 170)}
+    rows = [("desk", time, "USD", "EUR", rate) for time, top in points.items() for rate in (top, top, top - 1)]
+    rows += [("desk", 3, "USD", "EUR", rate) for rate in (None, math.nan, math.inf, 0.0)]
+    rows += [(None, 3, "USD", "EUR", 1.0), ("desk", None, "USD", "EUR", 1.0), ("desk", 3, None, None, 1.0)]
+    expected = []
+    for time, rate in points.items():
+        past = [points[second] for second in range(time - 6, time + 1) if second in points]
+        expected.append(("desk", "USD", "EUR", at(time), rate, len(past), sum(past) / len(past), min(past), max(past)))
+    assert_same_rows(moving_bands(frame(spark, rows), window_seconds=7), expected)
+
+
 @pytest.mark.parametrize("weight", [0.1, 0.99])
 def test_smoothing_carries_its_level_through_many_blocks(spark, weight):
     dice = random.Random(7)

@@ -1,5 +1,6 @@
 """More rates make more tasks, not tasks that hold more."""
 
+import math
 import re
 
 import pytest
@@ -82,6 +83,11 @@ def test_overlapping_blocks_take_tasks_for_their_repeats_too_and_one_shuffle(spa
     assert tasks < first_shuffle_width(plan) <= 2 * tasks and plan.count("Exchange") == 1
 
 
+def test_moving_bands_repeat_a_quarter_of_the_rates_and_sort_twice(spark, tasks):
+    plan = physical_plan(averages.moving_bands(hourly_rates(spark, tasks)))
+    assert first_shuffle_width(plan) == math.ceil(1.25 * tasks) and plan.count("Sort [") == 2
+
+
 def test_coin_prices_take_more_tasks_for_more_rates_and_one_shuffle(spark, tasks, written_plans):
     agreement.rates_implied_by_coins(hourly_rates(spark, tasks, "coingecko"))
     (plan,) = written_plans

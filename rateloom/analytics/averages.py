Sort narrower rows in moving_rate_bands

Symptom: With very little memory per task, moving_rate_bands failed instead of spilling.
Evidence: The second sort held four helper columns and took the task's whole share, so the window feeding it got no buffer. With ample memory the largest task held 168 MB on 6.1 million rates.
Fix: Sort before those columns are added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 995 -> 708 s, shuffle 1.61 -> 0.99 GB, spill 1.47 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 906 -> 201 MB; at 6 GB of input CPU 4052 -> 2786 s, shuffle 8.86 -> 5.40 GB, spill 8.43 -> 0.00 GB, read 10.06 -> 10.06 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 973 -> 872 MB; with hot keys, at 1 GB of input CPU 864 -> 698 s, shuffle 1.72 -> 1.06 GB, spill 1.57 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 906 -> 201 MB.

@@ -76,10 +76,13 @@ def moving_bands(raw: DataFrame, window_seconds: int = HOUR) -> DataFrame:
     blocked = into_blocks(usable_rates(raw), "timestamp", _WINDOWS_PER_BLOCK * window_seconds, window_seconds)
     period = F.floor((F.col("timestamp") - F.col(BLOCK)) / window_seconds)
     block = Window.partitionBy(BLOCK, *SERIES).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    forward, backward = block.orderBy("timestamp"), block.orderBy(F.desc("offset"), F.desc("timestamp"))
+    tail_order = F.desc("offset"), F.desc("timestamp")
+    forward, backward = block.orderBy("timestamp"), block.orderBy(*tail_order)
     heads = _with_running_band(block_points(blocked, BLOCK), "head", forward, period, periods_back=0)
     offsets = heads.withColumn("offset", F.pmod("timestamp", F.lit(window_seconds)))
-    halves = _with_running_band(offsets, "tail", backward, period, periods_back=1)
+    # Left to the window, the sort would also hold a column of rates for each period.
+    ordered = offsets.sortWithinPartitions(BLOCK, *SERIES, *tail_order)
+    halves = _with_running_band(ordered, "tail", backward, period, periods_back=1)
     n_points = F.col("head_count") + F.col("tail_count")
     bands = {
         "n_points": n_points,
